@@ -1,0 +1,228 @@
+"""Logistic and Poisson regression by Newton's method.
+
+A penalty search needs a model per group, fold and penalty. All of them advance in the same pass over
+the rows, so a search of hundreds of models costs about as many scans as a single fit.
+"""
+
+from collections.abc import Callable, Hashable, Sequence
+from dataclasses import dataclass
+from itertools import batched
+from typing import Literal
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from aislewise.functions.draws import SEED, one_of
+from aislewise.functions.numeric import vector
+from aislewise.models.distributions import normal_two_sided
+from aislewise.models.linear import LinearModel
+from aislewise.models.passes import repeated_passes
+from aislewise.models.scaling import Scaling, read_stats, stats_aggregate
+
+_MAX_PASSES = 60
+_MAX_GROUPS = 10_000
+_GROUPS_PER_PASS = 16
+_SCORE_BINS = 1024
+
+
+@dataclass(frozen=True)
+class LogisticSearch:
+    """How to choose the L2 penalty. The defaults try inverse strengths 1e-10 to 1e9 by five-fold AUC."""
+
+    inverse_strengths: tuple[float, ...] = tuple(10.0**power for power in range(-10, 10))
+    folds: int = 5
+    criterion: Literal["auc", "log_loss"] = "auc"
+    scaling: Scaling = "range"
+    seed: int = SEED
+
+
+@dataclass(frozen=True)
+class Estimate:
+    """One coefficient with its Wald test."""
+
+    term: str
+    coefficient: float
+    std_error: float
+    z_value: float
+    p_value: float
+
+
+def sigmoid(log_odds: Column) -> Column:
+    """Turn log-odds into a probability."""
+    return 1 / (1 + F.exp(-log_odds))
+
+
+def fit_logistic(
+    training: DataFrame, features: Sequence[str], label: str, row_key: str, search: LogisticSearch
+) -> LinearModel:
+    """Fit one logistic model with a validated L2 penalty. Without rows, the model says 0.5."""
+    models = fit_logistic_by(training.withColumn("_all", F.lit(0)), "_all", features, label, row_key, search)
+    return models.get(0, LinearModel(0.0, {}, {}, search.scaling, 1.0))
+
+
+def fit_logistic_by(
+    training: DataFrame, by: str, features: Sequence[str], label: str, row_key: str, search: LogisticSearch
+) -> dict[Hashable, LinearModel]:
+    """Fit a logistic model, with its own scaling and penalty, for each value of a category column."""
+    training = training.fillna(0, list(features))
+    summary = training.groupBy(F.col(by).alias("group")).agg(
+        F.count("*").alias("rows"),
+        F.avg(F.col(label).cast("double")).alias("rate"),
+        stats_aggregate(features).alias("stats"),
+    )
+    groups = summary.limit(_MAX_GROUPS + 1).collect()
+    if len(groups) > _MAX_GROUPS:
+        raise ValueError(f"More than {_MAX_GROUPS} values in {by}: not usable as a category")
+    models = {}
+    for wave in batched(groups, _GROUPS_PER_PASS):
+        position = F.coalesce(*[F.when(F.col(by).eqNullSafe(g.group), at) for at, g in enumerate(wave)])
+        row = vector([position, one_of(row_key, search.folds, search.seed), label, *features])
+        with repeated_passes(training.where(position.isNotNull()), row, sum(g.rows for g in wave)) as run_pass:
+            models |= _search_penalties(run_pass, wave, search)
+    return models
+
+
+def fit_poisson(training: DataFrame, features: Sequence[str], label: str) -> list[Estimate]:
+    """Unpenalized log-link regression of a count on an intercept and unscaled features."""
+    rows, mean = training.agg(F.count("*"), F.avg(label)).first()
+    start = np.r_[np.log(mean), np.zeros(len(features))][None]
+    with repeated_passes(training, vector([label, F.lit(1), *features]), rows) as run_pass:
+
+        def measure(coefficients: np.ndarray) -> np.ndarray:
+            def summarize(block: np.ndarray) -> np.ndarray:
+                counts, design = block[:, :1], block[:, 1:]
+                log_mean = (design @ coefficients.T).clip(max=300)
+                expected = np.exp(log_mean)
+                return _derivatives(design, expected - counts * log_mean, expected - counts, expected).ravel()
+
+            return run_pass(summarize)[None]
+
+        (coefficients,), (curvature,) = _newton(measure, start, np.zeros(1), np.array([rows]), 1e-12)
+    errors = np.sqrt(np.diag(np.linalg.inv(curvature)))
+    return [
+        Estimate(term, value, error, value / error, normal_two_sided(value / error))
+        for term, value, error in zip(["intercept", *features], coefficients.tolist(), errors.tolist())
+    ]
+
+
+def _search_penalties(run_pass: Callable, groups: Sequence[Row], search: LogisticSearch) -> dict:
+    """Fit all models of some groups. Axes are group, left-out fold (the last leaves none out), penalty."""
+    stats = [read_stats(group.stats) for group in groups]
+    origins = np.array([[s.origin(search.scaling) for s in of_group.values()] for of_group in stats])
+    factors = np.array([[s.factor(search.scaling) for s in of_group.values()] for of_group in stats])
+    # Equal scores go to the most moderate penalty, which comes first.
+    penalties = 1 / np.array(sorted(search.inverse_strengths, key=lambda value: abs(np.log(value))))
+    shape = (len(groups), search.folds + 1, len(penalties))
+    width = origins.shape[1] + 1
+
+    def by_group(block: np.ndarray):
+        for group in np.unique(block[:, 0]).astype(int):
+            rows = block[block[:, 0] == group]
+            design = np.c_[np.ones(len(rows)), (rows[:, 3:] - origins[group]) * factors[group]]
+            yield group, rows[:, 1].astype(int), rows[:, 2:3], design
+
+    def measure(coefficients: np.ndarray) -> np.ndarray:
+        def summarize(block: np.ndarray) -> np.ndarray:
+            sums = np.zeros((*shape, 1 + width + width * (width + 1) // 2))
+            for group, fold, outcome, design in by_group(block):
+                trains = np.repeat(fold[:, None] != np.arange(shape[1]), shape[2], axis=1)
+                log_odds = design @ coefficients[group].reshape(-1, width).T
+                loss = np.logaddexp(0, log_odds) - outcome * log_odds
+                chance = (1 + np.tanh(log_odds / 2)) / 2
+                parts = (loss * trains, (chance - outcome) * trains, chance * (1 - chance) * trains)
+                sums[group] = _derivatives(design, *parts).reshape(sums.shape[1:])
+            return sums.ravel()
+
+        return run_pass(summarize).reshape(*shape, -1)
+
+    rates = np.array([group.rate for group in groups]).clip(1e-6, 1 - 1e-6)
+    start = np.zeros((*shape, width))
+    start[..., 0] = np.log(rates / (1 - rates))[:, None, None]
+    rows = np.array([group.rows for group in groups])[:, None, None]
+    fitted, _ = _newton(measure, start, penalties, rows, 1e-6)
+
+    if search.criterion == "auc":
+        extremes = np.array([[(s.minimum, s.maximum) for s in of_group.values()] for of_group in stats])
+        scores = _left_out_auc(run_pass, by_group, fitted[:, :-1], (extremes.T - origins.T).T * factors[..., None])
+    else:
+        scores = -_left_out_loss(run_pass, by_group, fitted[:, :-1]) / rows[:, 0]
+    models = {}
+    for at, (group, best) in enumerate(zip(groups, scores.round(9).argmax(axis=1))):
+        intercept, *weights = fitted[at, -1, best].tolist()
+        models[group.group] = LinearModel(
+            intercept, dict(zip(stats[at], weights)), stats[at], search.scaling, penalties[best], group.rows, group.rate
+        )
+    return models
+
+
+def _left_out_loss(run_pass: Callable, by_group: Callable, fitted: np.ndarray) -> np.ndarray:
+    """Summed log loss of left-out rows, by group and penalty."""
+
+    def summarize(block: np.ndarray) -> np.ndarray:
+        losses = np.zeros((fitted.shape[0], fitted.shape[2]))
+        for group, fold, outcome, design in by_group(block):
+            log_odds = np.einsum("rw,rpw->rp", design, fitted[group, fold])
+            losses[group] = (np.logaddexp(0, log_odds) - outcome * log_odds).sum(axis=0)
+        return losses.ravel()
+
+    return run_pass(summarize).reshape(len(fitted), -1)
+
+
+def _left_out_auc(run_pass: Callable, by_group: Callable, fitted: np.ndarray, extremes: np.ndarray) -> np.ndarray:
+    """Mean AUC of left-out folds, by group and penalty. Scores are binned, so nothing is sorted."""
+    reach = fitted[..., 1:, None] * extremes[:, None, None]
+    lowest, span = reach.min(axis=-1).sum(axis=-1), np.ptp(reach, axis=-1).sum(axis=-1).clip(1e-300)
+    shape = (2, *lowest.shape, _SCORE_BINS)
+
+    def summarize(block: np.ndarray) -> np.ndarray:
+        counts = np.zeros(shape)
+        for group, fold, outcome, design in by_group(block):
+            scores = np.einsum("rw,rpw->rp", design[:, 1:], fitted[group, fold, :, 1:])
+            bins = ((scores - lowest[group, fold]) / span[group, fold] * _SCORE_BINS).clip(0, _SCORE_BINS - 1)
+            np.add.at(counts, (outcome.astype(int), group, fold[:, None], np.arange(shape[3]), bins.astype(int)), 1)
+        return counts.ravel()
+
+    negatives, positives = run_pass(summarize).reshape(shape)
+    won = (positives * (negatives.cumsum(axis=-1) - negatives / 2)).sum(axis=-1)
+    pairs = positives.sum(axis=-1) * negatives.sum(axis=-1)
+    return np.where(pairs > 0, won / pairs.clip(1), 0.5).mean(axis=1)
+
+
+def _derivatives(design: np.ndarray, loss: np.ndarray, slope: np.ndarray, bend: np.ndarray) -> np.ndarray:
+    """Per model: the summed loss, its gradient and the upper triangle of its Hessian."""
+    left, right = np.triu_indices(design.shape[1])
+    return np.c_[loss.sum(axis=0), slope.T @ design, bend.T @ (design[:, left] * design[:, right])]
+
+
+def _newton(
+    measure: Callable[[np.ndarray], np.ndarray],
+    start: np.ndarray,
+    penalties: np.ndarray,
+    rows: np.ndarray,
+    tolerance: float,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Minimize a stack of penalized losses; a model whose step made it worse tries half that step."""
+    width = start.shape[-1]
+    left, right = np.triu_indices(width)
+    shrink = penalties[:, None] * (np.arange(width) > 0)
+    # A sliver on the diagonal keeps steps finite where features are collinear.
+    diagonal = (shrink + 1e-12 * rows[..., None])[..., None] * np.eye(width)
+    accepted, step, lowest = start, np.zeros_like(start), np.inf
+    for _ in range(_MAX_PASSES):
+        trial = accepted + step
+        sums = measure(trial)
+        loss = sums[..., 0] + (shrink * trial**2).sum(axis=-1) / 2
+        gradient = sums[..., 1 : width + 1] + shrink * trial
+        curvature = np.zeros((*trial.shape, width))
+        curvature[..., left, right] = curvature[..., right, left] = sums[..., width + 1 :]
+        curvature += diagonal
+        better = loss <= lowest + 1e-12 * rows
+        usable = np.where(better[..., None, None], curvature, np.eye(width))
+        proposal = -np.linalg.solve(usable, gradient[..., None])[..., 0]
+        accepted = np.where(better[..., None], trial, accepted)
+        step = np.where(better[..., None], proposal, step / 2)
+        lowest = np.where(better, loss, lowest)
+        if better.all() and (-(gradient * step).sum(axis=-1) < tolerance * rows).all():
+            return accepted + step, curvature
+    return accepted, curvature
