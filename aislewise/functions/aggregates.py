@@ -24,6 +24,11 @@ def correlation(left: ColumnOrName, right: ColumnOrName) -> Column:
     return F.when(varies(x) & varies(y), F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
 
 
+def slope(y: ColumnOrName, x: ColumnOrName) -> Column:
+    """Aggregate over rows without nulls: the least-squares slope of y on x; null if x is constant."""
+    return F.when(varies(x), F.when(varies(y), F.try_divide(F.covar_pop(y, x), F.var_pop(x))).otherwise(0.0))
+
+
 def percentage_error(actual: ColumnOrName, forecast: ColumnOrName) -> Column:
     """Absolute error of one row as a fraction of the actual; null unless that is positive."""
     actual = as_column(actual)

@@ -41,6 +41,11 @@ def from_epoch(seconds: ColumnOrName) -> Column:
     return moment(date(1970, 1, 1)) + known.cast("interval second")
 
 
+def to_epoch(clock: ColumnOrName) -> Column:
+    """Whole seconds since the start of 1970 on the same clock."""
+    return elapsed_seconds(moment(date(1970, 1, 1)), clock)
+
+
 def is_time_zone(name: ColumnOrName) -> Column:
     """Whether Spark knows the time zone."""
     return F.try_make_timestamp(*map(F.lit, (2000, 1, 1, 0, 0, 0)), as_column(name)).isNotNull()
@@ -76,9 +81,10 @@ def date_and_hour(number: ColumnOrName) -> list[Column]:
     ]
 
 
-def elapsed_seconds(start: ColumnOrName, end: ColumnOrName, kind: str = "bigint") -> Column:
-    """Seconds from one timestamp to another, days included; whole seconds unless ``kind`` is double."""
-    return (as_column(end) - as_column(start)).cast("decimal(20, 6)").cast(kind)
+def elapsed_seconds(start: ColumnOrName, end: ColumnOrName, fractions: bool = False) -> Column:
+    """Seconds from one timestamp to another, days included; whole seconds unless ``fractions``."""
+    interval = as_column(end) - as_column(start)
+    return interval.cast("decimal(18, 6)").cast("double") if fractions else interval.cast("bigint")
 
 
 def month_id(day: ColumnOrName, shift: int = 0) -> Column:

@@ -49,6 +49,11 @@ def total(terms: Iterable[Column]) -> Column:
     return reduce(operator.add, terms) if terms else F.lit(0)
 
 
+def all_of(conditions: Iterable[Column]) -> Column:
+    """Whether several conditions all hold; true for none."""
+    return reduce(operator.and_, conditions, F.lit(True))
+
+
 def array_sum(values: ColumnOrName, kind: str = "double") -> Column:
     """Sum of a list, skipping nulls; 0 for a null or empty list."""
     summed = F.aggregate(values, F.lit(0).cast(kind), lambda so_far, value: so_far + or_default(value))

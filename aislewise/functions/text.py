@@ -5,8 +5,6 @@ from pyspark.sql import functions as F
 
 from aislewise.functions import ColumnOrName, as_column
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
 
 def without_characters(text: ColumnOrName, characters: str) -> Column:
     """Remove every occurrence of the given characters."""
@@ -42,7 +40,7 @@ def zip5(postal_code: ColumnOrName) -> Column:
 
 def json_fields(payload: ColumnOrName, schema: str) -> Column:
     """Parse a JSON object. Broken JSON has no fields, and a field of the wrong type is null."""
-    return F.from_json(payload, schema, _STRICT_JSON)
+    return F.from_json(payload, schema, {"allowSingleQuotes": "false"})
 
 
 def is_json(payload: ColumnOrName) -> Column:

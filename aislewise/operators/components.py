@@ -20,7 +20,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _ordered(edges: DataFrame, a: str, b: str) -> DataFrame:
-    return edges.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct()
+    ends = [F.greatest(a, b).alias("high"), F.least(a, b).alias("low")]
+    return edges.where(F.col(a) != F.col(b)).select(*ends).distinct()
 
 
 def _smallest_neighbor(links: DataFrame, node: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Exact density clustering of points in the plane (DBSCAN; Ester and others 1996), for several radii.
 
-Points fall into square cells whose diagonal is the radius (Gunawan 2013). A cell's points are all
-neighbours of each other, so a crowded cell is core without comparing anything, and clusters are found
-on cells instead of points. Only points of sparse cells are ever paired with other points.
+Equal points are merged into *spots*. These fall into square cells whose diagonal is the radius
+(Gunawan 2013). A cell's points are all neighbours of each other, so a crowded cell is core without
+comparing anything, and clusters are found on cells. Only spots of sparse cells are paired with others.
 """
 
 import math
@@ -19,12 +19,15 @@ from aislewise.operators.joins import lookup
 from aislewise.operators.reshape import stack
 from aislewise.session import materialize
 
+_SPOT = ["setting", "x", "y"]
 _CELL = ["setting", "column", "row"]
 _STEPS = [(across, up) for across in range(-2, 3) for up in range(-2, 3)]
-_TILE_BITS = 8
+_TILE_CELLS = 256
 
 
-def density_clusters(frame: DataFrame, key: str, x: str, y: str, radii: Mapping[int, float], min_points: int) -> DataFrame:
+def density_clusters(
+    frame: DataFrame, key: str, x: str, y: str, radii: Mapping[int, float], min_points: int
+) -> DataFrame:
     """One row per point and ``setting``, the key of a radius, with ``role`` and ``cluster_id``.
 
     A point is 'core' with ``min_points`` points within the radius, itself included, else 'border' if
@@ -45,12 +48,12 @@ def density_clusters(frame: DataFrame, key: str, x: str, y: str, radii: Mapping[
 
     borders = (
         _near(spots.where(~F.col("is_core")), labelled, "cluster_id")
-        .groupBy("setting", "x", "y")
+        .groupBy(*_SPOT)
         .agg(F.min("cluster_id").alias("cluster_id"))
     )
     clusters = labelled.select(*borders.columns).union(borders)
     role = F.when(F.col("is_core"), "core").when(F.col("cluster_id").isNotNull(), "border").otherwise("noise")
-    answers = spots.join(clusters, ["setting", "x", "y"], "left").select("x", "y", "setting", role.alias("role"), "cluster_id")
+    answers = spots.join(clusters, _SPOT, "left").select(*_SPOT, role.alias("role"), "cluster_id")
     return lookup(located, materialize(answers), ["x", "y"]).select("setting", key, "role", "cluster_id")
 
 
@@ -58,10 +61,10 @@ def _with_core_flag(spots: DataFrame, min_points: int) -> DataFrame:
     sparse_cells = spots.groupBy(*_CELL).agg(F.sum("copies").alias("points")).where(F.col("points") < min_points)
     lonely = (
         _near(spots.join(sparse_cells, _CELL, "left_semi"), spots, "copies")
-        .groupBy("setting", "x", "y")
+        .groupBy(*_SPOT)
         .agg((F.sum("copies") >= min_points).alias("is_core"))
     )
-    return spots.join(lonely, ["setting", "x", "y"], "left").withColumn("is_core", or_default("is_core", True))
+    return spots.join(lonely, _SPOT, "left").withColumn("is_core", or_default("is_core", True))
 
 
 def _near(spots: DataFrame, others: DataFrame, carried: str) -> DataFrame:
@@ -124,7 +127,7 @@ def _joined_within_tiles(links: DataFrame) -> DataFrame:
             root = root[root]
         return pa.table({"setting": pa.repeat(tile["setting"][0], len(names)), "a": names, "b": names[root]})
 
-    tiled = links.withColumns({name: F.shiftright(F.col(name) + 2 ** (_TILE_BITS - 1), _TILE_BITS) for name in _CELL[1:]})
+    tiled = links.withColumns({axis: F.round(F.col(axis) / _TILE_CELLS) for axis in ("column", "row")})
     return tiled.groupBy(*_CELL).applyInArrow(to_stars, links.select("setting", "a", "b").schema.toNullable())
 
 

@@ -1,11 +1,13 @@
 """Totals over the intervals before and after each interval, without pairing them up."""
 
 from collections.abc import Mapping, Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aislewise.functions.numeric import or_default
+from aislewise.functions.numeric import all_of, or_default
+from aislewise.operators.reshape import each
 
 
 def neighbor_totals(
@@ -25,40 +27,47 @@ def neighbor_totals(
     Amounts are first summed per key and second, so even the busiest key has one row per second in
     the running sums that answer all intervals.
     """
-    intervals = intervals.fillna(0, list(amounts))
-    has_keys = F.array_size(F.array_compact(F.array(*[F.col(key).cast("string") for key in keys]))) == len(keys)
-    endpoints = intervals.withColumn("is_start", F.explode(F.array(F.lit(True), F.lit(False)))).withColumn(
-        "second", F.when(has_keys, F.when(F.col("is_start"), F.col("start")).otherwise(F.col("end")))
+    has_keys, is_start = all_of(F.col(key).isNotNull() for key in keys), F.col("is_start")
+    endpoints = (
+        intervals.fillna(0, list(amounts))
+        .withColumn("is_start", each([True, False]))
+        .withColumn("second", F.when(is_start, F.col("start")).otherwise(F.col("end")))
     )
     seconds = (
-        endpoints.where(F.col("second").isNotNull())
+        endpoints.where(has_keys & F.col("second").isNotNull())
         .groupBy(*keys, "second")
         .agg(
-            *[F.sum(F.when(~F.col("is_start"), F.col(name))).alias(f"{name}_ended") for name in amounts],
-            *[F.sum(F.when(F.col("is_start"), F.col(name))).alias(f"{name}_started") for name in amounts],
+            *[F.sum(F.when(~is_start, F.col(name))).alias(f"{name}_ended") for name in amounts],
+            *[F.sum(F.when(is_start, F.col(name))).alias(f"{name}_started") for name in amounts],
         )
     )
 
-    def up_to(column: str, offset: int) -> Column:
-        frame = Window.partitionBy(*keys).orderBy("second").rangeBetween(Window.unboundedPreceding, offset)
-        return or_default(F.sum(column).over(frame))
-
     around, totals = {}, []
-    for suffix, reach in reaches.items():
+    reversed_by = F.when(has_keys, F.col("start") - F.col("end"))
+    for (suffix, reach), side, name in product(reaches.items(), ("before", "after"), amounts):
+        column = f"{name}_{side}{suffix}"
+        around[column] = _ended_before(name, keys, reach) if side == "before" else _started_after(name, keys, reach)
         # An interval that ends before it starts would otherwise count as its own neighbour.
-        reversed_by = F.when(has_keys, F.col("start") - F.col("end"))
         sees_itself = reversed_by > 0 if reach is None else reversed_by.between(1, reach - 1)
-        for side, at_start in (("before", True), ("after", False)):
-            for name in amounts:
-                column = f"{name}_{side}{suffix}"
-                if at_start:
-                    too_early = F.lit(0) if reach is None else up_to(f"{name}_ended", -reach)
-                    around[column] = up_to(f"{name}_ended", -1) - too_early
-                else:
-                    last = Window.unboundedFollowing if reach is None else reach - 1
-                    around[column] = up_to(f"{name}_started", last) - up_to(f"{name}_started", 0)
-                others = F.col(column) - F.when(sees_itself, F.col(name)).otherwise(0)
-                totals.append(or_default(F.sum(F.when(F.col("is_start") == at_start, others))).alias(column))
+        others = or_default(column) - F.when(sees_itself, F.col(name)).otherwise(0)
+        totals.append(F.sum(F.when(is_start == (side == "before"), others)).alias(column))
 
     answers = seconds.select(*keys, "second", *[value.alias(name) for name, value in around.items()])
+    # Most intervals have no neighbour, and zeros need not be joined back.
+    answers = answers.where(~all_of(F.col(name) == 0 for name in around))
     return endpoints.join(answers, [*keys, "second"], "left").groupBy(row_key).agg(*totals)
+
+
+def _ended_before(amount: str, keys: Sequence[str], reach: int | None) -> Column:
+    ended = _sum_up_to(f"{amount}_ended", keys, -1)
+    return ended if reach is None else ended - _sum_up_to(f"{amount}_ended", keys, -reach)
+
+
+def _started_after(amount: str, keys: Sequence[str], reach: int | None) -> Column:
+    last = Window.unboundedFollowing if reach is None else reach - 1
+    return _sum_up_to(f"{amount}_started", keys, last) - _sum_up_to(f"{amount}_started", keys, 0)
+
+
+def _sum_up_to(column: str, keys: Sequence[str], offset: int) -> Column:
+    frame = Window.partitionBy(*keys).orderBy("second").rangeBetween(Window.unboundedPreceding, offset)
+    return or_default(F.sum(column).over(frame))

@@ -106,12 +106,13 @@ def _descend(search: DataFrame, boxes: DataFrame, count: int, key: str, xs: Sequ
     gaps = [(F.col(f"low_{x}") - F.col(x), F.col(x) - F.col(f"high_{x}")) for x in xs]
     nearest = total(_square(F.greatest(below, above, F.lit(0.0))) for below, above in gaps)
     farthest = total(_square(F.least(below, above)) for below, above in gaps)
-    holds_enough = F.min("reach").over(Window.partitionBy(key))
+    # A box with k members proves that k candidates lie within its farthest corner.
+    reach = F.when(F.col("members") >= k, farthest)
     return (
         _join(search, boxes.withColumn("run", F.shiftright("box", _RUN_BITS)), "run", count)
         .where(nearest <= F.col("limit"))
-        .select(key, *xs, "limit", "box", nearest.alias("nearest"), F.when(F.col("members") >= k, farthest).alias("reach"))
-        .withColumn("limit", F.least("limit", holds_enough * _SLACK))
+        .select(key, *xs, "limit", "box", nearest.alias("nearest"), reach.alias("reach"))
+        .withColumn("limit", F.least("limit", F.min("reach").over(Window.partitionBy(key)) * _SLACK))
         .where(F.col("nearest") <= F.col("limit"))
         .select(key, *xs, "limit", F.col("box").alias("run"))
     )

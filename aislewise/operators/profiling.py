@@ -37,6 +37,20 @@ def column_profile(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def duplicate_counts(frame: DataFrame, keys: Sequence[str], identity: Sequence[str]) -> DataFrame:
+    """Per group: its ``rows``, how many are ``surplus`` copies, and the ``most_copies`` of one identity."""
+    return (
+        frame.groupBy(*keys, *identity)
+        .agg(F.count("*").alias("copies"))
+        .groupBy(*keys)
+        .agg(
+            F.sum("copies").alias("rows"),
+            F.sum(F.col("copies") - 1).alias("surplus"),
+            F.max("copies").alias("most_copies"),
+        )
+    )
+
+
 def correlations(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's correlation of each two columns over the rows that have both, in one pass."""
     couples = list(combinations(sorted(columns), 2))

@@ -72,5 +72,5 @@ def category_flags(training: DataFrame, columns: Sequence[str]) -> dict[str, Col
 
 def drop_empty_columns(frame: DataFrame) -> DataFrame:
     """Drop the columns that hold no value at all, as the margins of a spreadsheet do."""
-    filled = frame.agg(*[F.count(frame[name]) for name in frame.columns]).first()
+    filled = frame.agg(*[F.count(f"`{name}`") for name in frame.columns]).first()
     return frame.drop(*[name for name, count in zip(frame.columns, filled) if count == 0])

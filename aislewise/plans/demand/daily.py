@@ -30,11 +30,12 @@ def daily_demand_forecast(
     learner: str = "forest",
     depth: int = 7,
     trees: int = 30,
+    keep_model: bool = False,
     seed: int = SEED,
 ) -> DataFrame:
     """Forecast a ``yyyymm`` month with one tree model over all zones, beside the forecast in use.
 
-    Publishes ``demand_errors`` and ``demand_feature_importance``.
+    Publishes ``demand_errors`` and ``demand_feature_importance``, and ``demand_model`` with ``keep_model``.
     """
     days = daily_totals(read_table(spark, data_dir, "zone_days"), "demand", "forecast")
     days = days.where(F.col("local_date") < month_start(month, 1)).withColumnRenamed("forecast", "current_forecast")
@@ -55,7 +56,10 @@ def daily_demand_forecast(
         )
     )
     errors = forecasts.unpivot([], ["current_ape", "ape"], "error", "value").groupBy("error")
-    Outputs(spark, out_dir).write_reports(
+    outputs = Outputs(spark, out_dir)
+    if keep_model and model:
+        outputs.write_model("demand_model", model)
+    outputs.write_reports(
         demand_errors=errors.agg(F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd")),
         demand_feature_importance=feature_importances(spark, model),
     )
@@ -73,10 +77,11 @@ def detrended_demand_forecast(
     days = daily_totals(read_table(spark, data_dir, "zone_days"), "demand").where(F.col("demand").isNotNull())
     seasonal = seasonal_features("local_date")
     date_parts = vector([seasonal["weekday"], F.month("local_date"), F.year("local_date"), seasonal["to_thanksgiving"]])
+    flags = calendar.select(F.col("cal_date").alias("local_date"), holiday_flags().alias("flags"))
     holidays = flag_vector(F.coalesce("flags", F.array()), flag_names(calendar, holiday_flags()))
     residuals = (
         with_trend(days, "zone_id", "local_date", "demand", is_past)
-        .join(calendar.select(F.col("cal_date").alias("local_date"), holiday_flags().alias("flags")), "local_date", "left")
+        .join(flags, "local_date", "left")
         .select(
             *days.columns,
             "trend",

@@ -31,7 +31,8 @@ def hourly_shares(zone_days: DataFrame) -> DataFrame:
         .repartition("zone_id")
         .withColumn("day_demand", group_total("demand", *ZONE_DAY))
         .where("day_demand > 0")
-        .withColumns({"share": F.col("demand") / F.col("day_demand"), "season": season, "weekday": F.weekday("local_date")})
+        .withColumn("share", F.col("demand") / F.col("day_demand"))
+        .withColumns({"season": season, "weekday": F.weekday("local_date")})
     )
 
 

@@ -26,7 +26,8 @@ def recent_weeks(as_of: date, weeks: int) -> Column:
 def zone_baselines(zone_days: DataFrame, as_of: date) -> DataFrame:
     """Per zone: last week's ``size``, two weeks of demand, and the ``supply_score`` since three Mondays ago."""
     scored_span = F.col("local_date").between(as_of - timedelta(weeks=2, days=as_of.weekday()), as_of)
-    score = F.when(scored_span & F.col("supply_state").isNotNull(), or_default(recode("supply_state", SUPPLY_SCORES), -1))
+    is_scored = scored_span & F.col("supply_state").isNotNull()
+    score = F.when(is_scored, or_default(recode("supply_state", SUPPLY_SCORES), -1))
 
     def summed(column: str, weeks: int) -> Column:
         return or_default(F.sum(F.when(recent_weeks(as_of, weeks), F.col(column))))
@@ -45,7 +46,9 @@ def zone_baselines(zone_days: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def arm_balance(units: DataFrame, covariates: Sequence[str], zones: DataFrame, zone_days: DataFrame, as_of: date) -> DataFrame:
+def arm_balance(
+    units: DataFrame, covariates: Sequence[str], zones: DataFrame, zone_days: DataFrame, as_of: date
+) -> DataFrame:
     """Per ``arm``: its ``units``, their mean covariates, and eight weeks of its daily lost-demand ratio.
 
     Both ``units`` and ``zones``, which lists the zones of those units, have a ``treated`` column.

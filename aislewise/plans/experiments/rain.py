@@ -7,17 +7,19 @@ from pyspark.sql import functions as F
 
 from aislewise.functions.draws import SEED
 from aislewise.functions.numeric import settled
+from aislewise.operators.profiling import histogram
 from aislewise.operators.ranking import nth_row
 from aislewise.operators.sampling import block_randomize, with_decile_tiers
 from aislewise.plans.experiments.baselines import AS_OF, arm_balance, zone_baselines
 from aislewise.plans.marketplace import feed_records, lost_ratio, near_dates
 from aislewise.session import materialize
 from aislewise.sources.outputs import Outputs
-from aislewise.sources.tables import read_table
+from aislewise.sources.tables import read_table, read_tables
 
 # Parts of a zone's name that say it makes no real deliveries.
 NON_DELIVERY_TAGS = ("pickup only", "pickuponly", "cnc", "test")
 SETTLED_REVISION = 3
+TIERS = ("rain_tier", "size_tier", "loss_tier")
 
 
 def rain_forecasts(feeds: DataFrame, zones: DataFrame, revision: int = SETTLED_REVISION) -> DataFrame:
@@ -59,20 +61,19 @@ def covariates(zones: DataFrame, zone_days: DataFrame, feeds: DataFrame, as_of:
 
 def assign_pairs(regions: DataFrame, seed: int) -> DataFrame:
     """Pair regions that are next to each other by rain, size, loss and supply, and treat one of each pair."""
-    tiers = ["rain_tier", "size_tier", "loss_tier"]
     tiered = with_decile_tiers(regions, {"rain_tier": "rain", "size_tier": "size"}, {"loss_tier": "lost_ratio"})
-    pairs = block_randomize(tiered, [*tiers, settled("supply_score").desc(), "region_id"], 2, seed)
-    return pairs.select("region_id", *tiers, "place", "block", F.col("picked").alias("treated"))
+    pairs = block_randomize(tiered, [*TIERS, settled("supply_score").desc(), "region_id"], 2, seed)
+    return pairs.select("region_id", *TIERS, "place", "block", F.col("picked").alias("treated"))
 
 
 def rain_forecast_revisions(spark: SparkSession, data_dir: str, revision: int = SETTLED_REVISION) -> DataFrame:
     """The third-newest revision of each hourly rain forecast: what was known in time to act on it."""
-    return rain_forecasts(read_table(spark, data_dir, "zone_feeds"), read_table(spark, data_dir, "zones"), revision)
+    return rain_forecasts(*read_tables(spark, data_dir, "zone_feeds", "zones"), revision)
 
 
 def region_covariates(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The measures that regions are matched on, as of a date."""
-    return covariates(*[read_table(spark, data_dir, name) for name in ("zones", "zone_days", "zone_feeds")], as_of)
+    return covariates(*read_tables(spark, data_dir, "zones", "zone_days", "zone_feeds"), as_of)
 
 
 def region_rain_randomization(
@@ -92,3 +93,11 @@ def experiment_balance_report(spark: SparkSession, data_dir: str, as_of: date =
     zones = read_table(spark, data_dir, "zones").join(units, "region_id")
     balance = arm_balance(units, ["size", "rain"], zones, read_table(spark, data_dir, "zone_days"), as_of)
     return balance.withColumnRenamed("units", "regions")
+
+
+def experiment_tier_balance(spark: SparkSession, data_dir: str, as_of: date = AS_OF, seed: int = SEED) -> DataFrame:
+    """How treated and control regions spread over the ten tiers of each covariate; means can hide a skew."""
+    assignment = assign_pairs(materialize(region_covariates(spark, data_dir, as_of)), seed)
+    tiers = assignment.unpivot("treated", TIERS, "covariate", "tier")
+    spread = histogram(tiers, ["covariate", "treated"], "tier", 0.5, 10.5, 10)
+    return spread.withColumnsRenamed({"bin": "tier", "rows": "regions"})

@@ -1,21 +1,42 @@
 """Service quality of zones: late deliveries and lost demand."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.functions.dates import elapsed_seconds, to_local
 from aislewise.functions.numeric import or_default
 from aislewise.plans.marketplace import ZONE_DAY, daily_totals, lost_ratio, with_time_zone
-from aislewise.sources.tables import read_table
+from aislewise.sources.tables import read_table, read_tables, run_sql
 
 # Quantile ranks are off by at most 1 / 2,000; distinct counts have a standard error near 1%.
 _QUANTILE_ACCURACY = 2000
 _SKETCH_BITS = 13
 
+# The bounds on UTC reach the scan; those on the local clock then cut exactly.
+_RECENT_ORDERS = """
+    WITH orders AS (
+        SELECT DISTINCT order_id, zone_id, delivery_type, created_at, window_ends_at, delivered_at
+        FROM {deliveries}
+        WHERE workflow_state <> 'canceled'
+          AND created_at BETWEEN to_timestamp_ntz(:scan_from) AND to_timestamp_ntz(:scan_until)
+    ), local_orders AS (
+        SELECT *, convert_timezone('UTC', time_zone, created_at) AS created_locally
+        FROM orders JOIN {zones} USING (zone_id)
+        WHERE try_make_timestamp(2000, 1, 1, 0, 0, 0, time_zone) IS NOT NULL
+    )
+    SELECT zone_id, delivery_type, count(*) AS orders, count_if(delivered_at > window_ends_at) AS late_orders,
+           avg(cast(window_ends_at - created_at AS bigint)) / 60 AS mean_lead_minutes
+    FROM local_orders
+    WHERE date(created_locally) >= :first_day AND date(created_locally) < :as_of
+    GROUP BY zone_id, delivery_type
+"""
+
 
 def service_rates(deliveries: DataFrame, zone_days: DataFrame, zones: DataFrame) -> DataFrame:
     """Late share and lost-demand ratio for the zone-days that have both deliveries and demand figures."""
-    delivered = deliveries.where((F.col("workflow_state") == "delivered") & ~F.col("delivery_type").eqNullSafe("pickup"))
+    delivered = deliveries.where("workflow_state = 'delivered' and delivery_type is distinct from 'pickup'")
     is_late = or_default(F.col("delivered_at") > F.col("window_ends_at"), False)
     return (
         with_time_zone(delivered.select("order_id", "zone_id", "window_ends_at", is_late.alias("is_late")), zones)
@@ -31,12 +52,12 @@ def service_rates(deliveries: DataFrame, zone_days: DataFrame, zones: DataFrame)
 
 def zone_daily_service_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of late deliveries and of lost demand for every zone and day."""
-    return service_rates(*[read_table(spark, data_dir, name) for name in ("deliveries", "zone_days", "zones")])
+    return service_rates(*read_tables(spark, data_dir, "deliveries", "zone_days", "zones"))
 
 
 def delivery_lateness_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deciles of lateness in seconds, and the number of customers, by zone, from mergeable sketches."""
-    lateness = elapsed_seconds("window_ends_at", "delivered_at", "double")
+    lateness = elapsed_seconds("window_ends_at", "delivered_at", fractions=True)
     deciles = F.percentile_approx("lateness", [step / 10 for step in range(1, 10)], _QUANTILE_ACCURACY)
     return (
         read_table(spark, data_dir, "deliveries")
@@ -53,3 +74,17 @@ def delivery_lateness_approx(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("*", F.posexplode("deciles").alias("position", "lateness"))
         .select("zone_id", (F.col("position") + 1).alias("decile"), "orders", "lateness", "customers")
     )
+
+
+def zone_recent_order_mix(
+    spark: SparkSession, data_dir: str, as_of: date = date(2021, 3, 22), lookback_days: int = 56
+) -> DataFrame:
+    """Orders, late orders and booking lead time by zone and delivery type, over the days before a date."""
+    first_day = as_of - timedelta(days=lookback_days)
+    parameters = {
+        "first_day": first_day,
+        "as_of": as_of,
+        "scan_from": str(first_day - timedelta(days=1)),
+        "scan_until": str(as_of + timedelta(days=1)),
+    }
+    return run_sql(spark, data_dir, _RECENT_ORDERS, parameters)

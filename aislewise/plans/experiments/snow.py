@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aislewise.functions.draws import SEED
 from aislewise.functions.numeric import clip, flag, settled
 from aislewise.operators.sampling import block_randomize, with_decile_tiers
-from aislewise.plans.experiments.baselines import AS_OF, zone_baselines
+from aislewise.plans.experiments.baselines import AS_OF, arm_balance, zone_baselines
 from aislewise.plans.experiments.service import service_rates
 from aislewise.plans.marketplace import ZONE_DAY, feed_records, near_dates
 from aislewise.session import materialize
@@ -121,3 +121,12 @@ def zone_snow_randomization(
     )
     outputs.write_csv("zone_assignment", assign_triples(materialize(covariates(days, baselines)), seed))
     return outputs.read_table("zone_assignment")
+
+
+def zone_snow_balance_report(spark: SparkSession, data_dir: str, as_of: date = AS_OF, seed: int = SEED) -> DataFrame:
+    """Whether treatment and control zones were alike in size, snow and lost demand beforehand."""
+    zones = materialize(zone_snow_covariates(spark, data_dir, as_of))
+    units = materialize(zones.join(assign_triples(zones, seed).select("zone_id", "treated"), "zone_id"))
+    zone_days = read_table(spark, data_dir, "zone_days")
+    balance = arm_balance(units, ["size", "snow_days", "mean_snow"], units, zone_days, as_of)
+    return balance.withColumnRenamed("units", "zones")

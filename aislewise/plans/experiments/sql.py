@@ -14,7 +14,8 @@ QUALIFY row_number() OVER (PARTITION BY zone_id, observed_at ORDER BY logged_at
 
 _ZONE_BASELINES = """(
     SELECT zone_id,
-           coalesce(sum(fulfilled) FILTER (local_date BETWEEN DATE '2022-01-19' AND DATE '2022-01-25'), 0)::BIGINT AS size,
+           coalesce(sum(fulfilled) FILTER (local_date BETWEEN DATE '2022-01-19' AND DATE '2022-01-25'), 0)::BIGINT
+               AS size,
            avg(CASE supply_state WHEN 'oversupplied' THEN 1 WHEN 'balanced' THEN 0 ELSE -1 END)
                FILTER (supply_state IS NOT NULL AND local_date BETWEEN DATE '2022-01-10' AND DATE '2022-01-27')
                AS supply_score
@@ -42,8 +43,9 @@ FROM supply JOIN demand USING (region_id) LEFT JOIN rain USING (region_id) WHERE
 """
 
 ZONE_DAILY_SERVICE_RATES = f"""
-SELECT zone_id, local_date, orders, late_orders, 100 * late_orders / orders AS late_pct, coalesce(d.demand, 0) AS demand,
-       coalesce(d.lost_demand, 0) AS lost_demand, if(d.demand > 0, coalesce(d.lost_demand, 0) / d.demand, 1) AS lost_ratio
+SELECT zone_id, local_date, orders, late_orders, 100 * late_orders / orders AS late_pct,
+       coalesce(d.demand, 0) AS demand, coalesce(d.lost_demand, 0) AS lost_demand,
+       if(d.demand > 0, coalesce(d.lost_demand, 0) / d.demand, 1) AS lost_ratio
 FROM (
     SELECT zone_id, {local("window_ends_at")}::DATE AS local_date, count(DISTINCT order_id) AS orders,
            count(DISTINCT order_id) FILTER (delivered_at > window_ends_at) AS late_orders
@@ -65,7 +67,8 @@ WITH snow AS (
     FROM days WHERE hours IS NULL GROUP BY ALL
 )
 SELECT zone_id, local_date, demand, coalesce(hours, 0) AS snow_hours, snow_amount,
-       if(hours > 0 AND usual_lost IS NOT NULL, least(greatest(lost_ratio - usual_lost, -0.1), 0.3), NULL) AS lost_delta,
+       if(hours > 0 AND usual_lost IS NOT NULL, least(greatest(lost_ratio - usual_lost, -0.1), 0.3), NULL)
+           AS lost_delta,
        if(hours > 0 AND usual_late IS NOT NULL, least(greatest(late_pct - usual_late, -25), 45), NULL) AS late_delta
 FROM days LEFT JOIN usual USING (zone_id, weekday)
 """
@@ -82,3 +85,11 @@ FROM {_ZONE_BASELINES}
 JOIN (SELECT zone_id, count(*) FILTER (snow_hours > 0) AS snow_days FROM days GROUP BY zone_id HAVING bool_or(busy))
 USING (zone_id) LEFT JOIN responses USING (zone_id) WHERE supply_score IS NOT NULL
 """
+
+ZONE_RECENT_ORDER_MIX = f"""
+SELECT zone_id, delivery_type, count(*) AS orders, count(*) FILTER (delivered_at > window_ends_at) AS late_orders,
+       avg(date_sub('second', created_at, window_ends_at)) / 60 AS mean_lead_minutes
+FROM (SELECT DISTINCT * EXCLUDE (trip, ride) FROM deliveries) JOIN {VALID_ZONES} USING (zone_id)
+WHERE workflow_state <> 'canceled' AND {local("created_at")}::DATE BETWEEN DATE '2021-01-25' AND DATE '2021-03-21'
+GROUP BY zone_id, delivery_type
+"""

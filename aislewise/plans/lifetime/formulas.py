@@ -11,31 +11,40 @@ import numpy as np
 
 from aislewise.models.distributions import beta_quadrature, unit_quadrature
 
-_NODES, _WEIGHTS = unit_quadrature(24)
+type Parameters = Sequence[float]
+type Values = np.ndarray
 
+_NODES, _WEIGHTS = unit_quadrature(32)
 
-def bgnbd_log_likelihood(parameters: Sequence[float], frequency: np.ndarray, recency: np.ndarray, age: np.ndarray) -> np.ndarray:
+
+def bgnbd_log_likelihood(parameters: Parameters, frequency: Values, recency: Values, age: Values) -> Values:
+    """The customer either is still active or left right after the last purchase."""
     r, alpha, a, b = parameters
     never_left = _log_rising(b, frequency) - _log_rising(a + b, frequency)
-    return _log_purchases(r, alpha, frequency, age) + never_left + np.logaddexp(0, _log_odds_gone(parameters, frequency, recency, age))
+    odds_gone = _log_odds_gone(parameters, frequency, recency, age)
+    return _log_purchases(r, alpha, frequency, age) + never_left + np.logaddexp(0, odds_gone)
 
 
-def pareto_log_likelihood(parameters: Sequence[float], frequency: np.ndarray, recency: np.ndarray, age: np.ndarray) -> np.ndarray:
+def pareto_log_likelihood(parameters: Parameters, frequency: Values, recency: Values, age: Values) -> Values:
+    """The customer either is still active or left at some time since the last purchase."""
     r, alpha, s, beta = parameters
+
+    def active_and_silent(delay: Values) -> Values:
+        return np.exp(-(r + frequency) * np.log1p(delay / (alpha + recency)) - s * np.log1p(delay / (beta + recency)))
+
     # The time of leaving is integrated on a log scale that starts at the integrand's own decay length.
     length = 1 / ((r + frequency) / (alpha + recency) + (s + 1) / (beta + recency))
     extent = np.log1p((age - recency) / length)
-    stretch = np.outer(_NODES, extent)
-
-    def log_decay(delay: np.ndarray, dropout_power: float) -> np.ndarray:
-        return -(r + frequency) * np.log1p(delay / (alpha + recency)) - dropout_power * np.log1p(delay / (beta + recency))
+    delays = length * np.expm1(np.outer(_NODES, extent))
+    leaving_rate = s / (beta + recency + delays)
+    gone = extent * (_WEIGHTS @ (active_and_silent(delays) * leaving_rate * (delays + length)))
 
-    left = s / (beta + recency) * length * extent * (_WEIGHTS @ np.exp(stretch + log_decay(length * np.expm1(stretch), s + 1)))
-    until_last = _log_purchases(r, alpha, frequency, recency) - s * np.log1p(recency / beta)
-    return until_last + np.log(left + np.exp(log_decay(age - recency, s)))
+    until_last_purchase = _log_purchases(r, alpha, frequency, recency) - s * np.log1p(recency / beta)
+    return until_last_purchase + np.log(gone + active_and_silent(age - recency))
 
 
-def spend_log_likelihood(parameters: Sequence[float], frequency: np.ndarray, money: np.ndarray) -> np.ndarray:
+def spend_log_likelihood(parameters: Parameters, frequency: Values, money: Values) -> Values:
+    """Density of a repeat buyer's mean purchase value."""
     p, q, gamma = parameters
     counts, positions = np.unique(frequency, return_inverse=True)
     constant = np.array([math.lgamma(p * x + q) - math.lgamma(p * x) - math.lgamma(q) for x in counts])[positions]
@@ -44,8 +53,8 @@ def spend_log_likelihood(parameters: Sequence[float], frequency: np.ndarray, mon
 
 
 def bgnbd_expected_purchases(
-    parameters: Sequence[float], weeks: float, frequency: np.ndarray, recency: np.ndarray, age: np.ndarray
-) -> np.ndarray:
+    parameters: Parameters, weeks: float, frequency: Values, recency: Values, age: Values
+) -> Values:
     """Expected purchases in the next ``weeks``.
 
     This is the published hypergeometric form, computed as the mean over the customer's dropout chance,
@@ -61,17 +70,17 @@ def bgnbd_expected_purchases(
     return while_active * np.exp(-np.logaddexp(0, _log_odds_gone(parameters, frequency, recency, age)))
 
 
-def _log_odds_gone(parameters: Sequence[float], frequency: np.ndarray, recency: np.ndarray, age: np.ndarray) -> np.ndarray:
+def _log_odds_gone(parameters: Parameters, frequency: Values, recency: Values, age: Values) -> Values:
     r, alpha, a, b = parameters
     silence = (r + frequency) * np.log1p((age - recency) / (alpha + recency))
     return np.where(frequency > 0, np.log(a / (b + np.maximum(frequency - 1, 0))) + silence, -np.inf)
 
 
-def _log_purchases(r: float, alpha: float, frequency: np.ndarray, weeks: np.ndarray) -> np.ndarray:
+def _log_purchases(r: float, alpha: float, frequency: Values, weeks: Values) -> Values:
     """Log-likelihood of the purchases of a customer who was active for all of ``weeks``."""
     return _log_rising(r, frequency) - r * np.log1p(weeks / alpha) - frequency * np.log(alpha + weeks)
 
 
-def _log_rising(start: float, factors: np.ndarray) -> np.ndarray:
+def _log_rising(start: float, factors: Values) -> Values:
     """Log of start * (start + 1) * ... with the given number of factors."""
     return np.r_[0.0, np.log(start + np.arange(factors.max())).cumsum()][factors.astype(int)]

@@ -32,7 +32,8 @@ def fit_pareto_nbd(customers: DataFrame) -> Fit:
 def fit_spend(customers: DataFrame) -> Fit:
     """A repeat buyer's purchases scatter around their own mean value."""
     starts = [(5.0, 4.0, gamma) for gamma in (0.5, 5.0, 50.0, 500.0, 5000.0)]
-    return maximize_likelihood(customers.where("frequency > 0"), ("frequency", "money"), formulas.spend_log_likelihood, starts)
+    repeat_buyers = customers.where("frequency > 0")
+    return maximize_likelihood(repeat_buyers, ("frequency", "money"), formulas.spend_log_likelihood, starts)
 
 
 def expected_purchases(fit: Fit, weeks: float) -> Column:

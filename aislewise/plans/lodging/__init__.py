@@ -2,6 +2,7 @@
 
 from aislewise.plans.lodging.bookings import (
     booking_feature_importance,
+    booking_rate_by_segment,
     booking_request_models,
     booking_score_metrics,
     booking_threshold_sweep,
@@ -10,6 +11,7 @@ from aislewise.plans.lodging.listings import listing_column_profile, listing_cor
 
 __all__ = [
     "booking_feature_importance",
+    "booking_rate_by_segment",
     "booking_request_models",
     "booking_score_metrics",
     "booking_threshold_sweep",

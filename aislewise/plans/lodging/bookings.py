@@ -5,14 +5,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aislewise.functions.aggregates import share
 from aislewise.functions.draws import SEED, chosen
 from aislewise.models.glm import LogisticSearch, fit_logistic_by, sigmoid
 from aislewise.models.linear import LinearModel, importance_table, with_group_values
+from aislewise.operators.profiling import by_segment
 from aislewise.operators.scoring import best_thresholds, classification_metrics, threshold_sweep
 from aislewise.plans.lodging.listings import night_features
 from aislewise.session import materialize
 from aislewise.sources.outputs import Outputs
-from aislewise.sources.tables import read_export, read_table
+from aislewise.sources.tables import read_export, read_table, read_tables
 
 HOLDOUT = 0.2
 
@@ -53,7 +55,10 @@ def booking_request_models(
         nights = read_table(spark, data_dir, "listing_nights")
     models = fit_booking_models(nights, read_table(spark, data_dir, "calendar_days"), seed)
     scored = with_group_values(models.nights, "market", models.by_market, "market_value").select(
-        *["row_id", "market", "requested", "held_out"],
+        "row_id",
+        "market",
+        "requested",
+        "held_out",
         sigmoid(models.pooled.value() if models.pooled else F.lit(0.0)).alias("pooled_probability"),
         sigmoid(F.col("market_value")).alias("market_probability"),
     )
@@ -71,7 +76,7 @@ def booking_request_models(
 
 def booking_feature_importance(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """What drives booking requests in each market, ranked by coefficient times spread."""
-    nights, calendar = read_table(spark, data_dir, "listing_nights"), read_table(spark, data_dir, "calendar_days")
+    nights, calendar = read_tables(spark, data_dir, "listing_nights", "calendar_days")
     return importance_table(spark, fit_booking_models(nights, calendar, seed).by_market, "market")
 
 
@@ -81,10 +86,20 @@ def booking_score_metrics(spark: SparkSession, data_dir: str, score: str = "clic
     return metrics.withColumnRenamed("rows", "nights")
 
 
-def booking_threshold_sweep(spark: SparkSession, data_dir: str, score: str = "click_score", steps: int = 30) -> DataFrame:
+def booking_threshold_sweep(
+    spark: SparkSession, data_dir: str, score: str = "click_score", steps: int = 30
+) -> DataFrame:
     """Precision, recall and F1 of a score column at evenly spaced thresholds, and the best one, by market."""
     return threshold_sweep(_scored_nights(spark, data_dir, score), ["market"], "requested", score, steps)
 
 
+def booking_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of nights with a request, by market, room type, instant booking and month, and overall."""
+    nights = read_table(spark, data_dir, "listing_nights").dropna(subset=["requested"])
+    nights = nights.withColumn("month", F.month("night"))
+    segments = by_segment(nights, ["market", "room_type", "instant_book", "month"])
+    return segments.agg(F.count("*").alias("nights"), share("requested").alias("request_rate"))
+
+
 def _scored_nights(spark: SparkSession, data_dir: str, score: str) -> DataFrame:
     return read_table(spark, data_dir, "listing_nights").where(F.col("market").isNotNull() & F.col(score).between(0, 1))

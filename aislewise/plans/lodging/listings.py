@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.functions.dates import is_weekend
-from aislewise.functions.numeric import clip, finite, flag, or_default
+from aislewise.functions.numeric import finite, flag, or_default
 from aislewise.operators.profiling import column_profile, correlations
 from aislewise.operators.quantiles import exact_median
 from aislewise.sources.outputs import Outputs
@@ -22,11 +22,12 @@ def night_features(nights: DataFrame, calendar: DataFrame, training: DataFrame,
     price, fee = F.col("price"), or_default("cleaning_fee")
     premium = F.coalesce(price - F.col("nearby_price"), price / 2)
     lowest_premium = training.agg(F.min(premium)).first()[0]
+    fee_dominates = (price <= 0) | (fee > price)
     features = {
         "occupancy": or_default("occupancy"),
         "click_score": or_default("click_score"),
         "image_score": or_default("image_score", exact_median(training, "image_score")),
-        "fee_ratio": F.when(fee == 0, 0.0).when(price <= 0, 1.0).otherwise(clip(F.try_divide(fee, price), float("-inf"), 1.0)),
+        "fee_ratio": F.when(fee == 0, 0.0).when(fee_dominates, 1.0).otherwise(F.try_divide(fee, price)),
         "log_true_price": finite(F.log1p(F.try_divide(fee + price, "guests"))),
         "log_price_diff": finite(F.log1p(premium - lowest_premium)),
         "log_minimum_nights": F.log(or_default("minimum_nights", 1)),
@@ -53,9 +54,12 @@ def listing_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_profile(read_table(spark, data_dir, "listing_nights"), NUMERIC_COLUMNS)
 
 
-def listing_correlations(spark: SparkSession, data_dir: str, out_dir: str | None = None, above: float = 0.3) -> DataFrame:
+def listing_correlations(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, above: float = 0.3
+) -> DataFrame:
     """The pairs of signals that are notably correlated. Publishes ``listing_correlations``."""
-    matrix = correlations(read_table(spark, data_dir, "listing_nights"), [*NUMERIC_COLUMNS, "requested", "instant_book"])
+    signals = [*NUMERIC_COLUMNS, "requested", "instant_book"]
+    matrix = correlations(read_table(spark, data_dir, "listing_nights"), signals)
     outputs = Outputs(spark, out_dir)
     outputs.write_csv("listing_correlations", matrix.where(F.abs("correlation") > above))
     return outputs.read_table("listing_correlations")

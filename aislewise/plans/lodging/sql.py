@@ -12,7 +12,8 @@ def _ln(value: str) -> str:
 
 
 def _cells(columns: tuple[str, ...]) -> str:
-    return " UNION ALL ".join(f"SELECT row_id, '{name}' AS column_name, {name}::DOUBLE AS x FROM nights" for name in columns)
+    selects = [f"SELECT row_id, '{name}' AS column_name, {name}::DOUBLE AS x FROM nights" for name in columns]
+    return " UNION ALL ".join(selects)
 
 
 LISTING_FEATURES = f"""
@@ -43,7 +44,9 @@ FROM ({_cells(_NUMBERS)}) GROUP BY column_name
 """
 
 LISTING_CORRELATIONS = f"""
-WITH nights AS {_NIGHTS}, cells AS (SELECT * FROM ({_cells((*_NUMBERS, "requested", "instant_book"))}) WHERE x IS NOT NULL)
+WITH nights AS {_NIGHTS}, cells AS (
+    SELECT * FROM ({_cells((*_NUMBERS, "requested", "instant_book"))}) WHERE x IS NOT NULL
+)
 SELECT a.column_name AS column_a, b.column_name AS column_b, count(*) AS pairs, {pearson("a.x", "b.x")} AS correlation
 FROM cells a JOIN cells b ON a.row_id = b.row_id AND a.column_name < b.column_name
 GROUP BY 1, 2 HAVING abs(correlation) > 0.3
@@ -83,3 +86,13 @@ FROM (
     FROM (SELECT *, unnest(range(1, 30))::INT AS step FROM {_SCORED}) GROUP BY market, step
 )
 """
+
+BOOKING_RATE_BY_SEGMENT = """
+SELECT dimension, segment, count(*) AS nights, avg(requested::INT) AS request_rate
+FROM (
+    SELECT requested, unnest(['market', 'room_type', 'instant_book', 'month', 'all']) AS dimension,
+           unnest([market, room_type, instant_book::VARCHAR, month(night)::VARCHAR, 'all']) AS segment
+    FROM listing_nights WHERE requested IS NOT NULL
+)
+GROUP BY dimension, segment
+"""

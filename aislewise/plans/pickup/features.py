@@ -11,7 +11,7 @@ from aislewise.operators.reshape import complete_grid, stack
 from aislewise.operators.series import group_total
 from aislewise.plans.pickup.sessions import day_totals, timed_sessions
 from aislewise.session import materialize
-from aislewise.sources.tables import literal_table, read_table
+from aislewise.sources.tables import literal_table, read_table, read_tables
 
 # The edges between the tiers of each feature. Length is in minutes.
 BEHAVIOR_EDGES = {
@@ -34,11 +34,11 @@ OUTCOMES = ("reached_checkout", "placed_order", "orders_before", "orders_after")
 def behavior_features(sessions: DataFrame) -> DataFrame:
     """Tiers and flags of each distinct session, followed by its ``OUTCOMES``."""
     timed = materialize(timed_sessions(sessions, "cart_items", "express_ind", "wait_minutes"))
-    counts = {"events_tier": "events", "cart_tier": "cart_items", "before_tier": "events_before", "after_tier": "events_after"}
+    counts = {"events": "events", "cart": "cart_items", "before": "events_before", "after": "events_after"}
     minutes, on_weekday = (F.col("end") - F.col("start")) / 60, flag(F.weekday("started") < 5)
     features = {
         "length_tier": tier(minutes, BEHAVIOR_EDGES["length_tier"], edge_goes_up=True),
-        **{name: tier(or_default(column), BEHAVIOR_EDGES[name]) for name, column in counts.items()},
+        **{f"{name}_tier": tier(or_default(count), BEHAVIOR_EDGES[f"{name}_tier"]) for name, count in counts.items()},
         "checkout_before": flag(F.col("checkouts_before") > 0),
         "checkout_after": flag(F.col("checkouts_after") > 0),
         "is_express": flag(F.col("express_ind") == 1),
@@ -60,14 +60,17 @@ def behavior_features(sessions: DataFrame) -> DataFrame:
 def volume_features(sessions: DataFrame, zones: DataFrame, accounts: DataFrame) -> DataFrame:
     """Order volumes of each session's zone, site and user. An unknown site gets its zone's median site."""
     zone_volumes = zones.select(
-        "zone_id", F.col("pickup_orders").alias("zone_orders"), array_median("pickup_sites.pickup_orders").alias("median_site")
+        "zone_id",
+        F.col("pickup_orders").alias("zone_orders"),
+        array_median("pickup_sites.pickup_orders").alias("median_site"),
     )
     site_volumes = (
         zones.select("zone_id", F.posexplode("pickup_sites").alias("position", "site"))
         .groupBy("zone_id", "site.site_no")
         .agg(F.min_by("site.pickup_orders", "position").alias("listed_orders"))
     )
-    habits = accounts.select("user_id", (F.col("orders_count") / F.greatest("active_days", F.lit(1))).alias("daily_orders"))
+    daily_orders = F.col("orders_count") / F.greatest("active_days", F.lit(1))
+    habits = accounts.select("user_id", daily_orders.alias("daily_orders"))
 
     rows = sessions.select("visit_token", "zone_id", "site_no", "user_id").distinct()
     for dimension, keys in ((zone_volumes, ["zone_id"]), (site_volumes, ["zone_id", "site_no"]), (habits, ["user_id"])):
@@ -110,7 +113,7 @@ def session_behavior_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_volume_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """How busy each session's zone and site are, and how often its user orders."""
-    return volume_features(*[read_table(spark, data_dir, name) for name in ("pickup_sessions", "zones", "accounts")])
+    return volume_features(*read_tables(spark, data_dir, "pickup_sessions", "zones", "accounts"))
 
 
 def checkout_offer_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from aislewise.functions.draws import SEED, chosen
 from aislewise.functions.numeric import flag
 from aislewise.models.glm import LogisticSearch, fit_logistic, sigmoid
+from aislewise.models.pooled_trees import fit_pooled_trees, with_prediction
+from aislewise.models.tree_settings import TreeSettings
 from aislewise.operators.scoring import classification_metrics
 from aislewise.plans.pickup.features import behavior_features, offer_features, session_volume_features
-from aislewise.session import materialize
+from aislewise.session import materialize, run_together
 from aislewise.sources.outputs import Outputs
 from aislewise.sources.tables import read_table
 
@@ -87,5 +89,29 @@ def pickup_checkout_lost_demand(
     return estimate_lost_demand(sessions, CHECKOUT_FEATURES, "placed_order", ideal, Outputs(spark, out_dir), seed)
 
 
+def pickup_model_comparison(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """Held-out quality of the logistic checkout model beside a forest and boosted trees.
+
+    Lost demand rests on the logistic model; this shows how much its simple form gives away.
+    """
+    label, key = "reached_checkout", "visit_token"
+    rows = labelled_sessions(browsing_sessions(spark, data_dir), BROWSING_FEATURES, label, seed)
+    training = rows.where(~F.col("held_out"))
+    learners = {
+        "forest": TreeSettings("forest", depth=7, trees=30, min_leaf_rows=5, seed=seed),
+        "boosting": TreeSettings("boosting", depth=3, trees=20, learning_rate=0.2, seed=seed),
+    }
+
+    def fit(settings: TreeSettings):
+        return fit_pooled_trees(training, BROWSING_FEATURES, label, [key], [settings], classify=True)
+
+    logistic = fit_logistic(training, BROWSING_FEATURES, label, key, LogisticSearch(seed=seed))
+    scored = rows.where("held_out").withColumn("logistic", sigmoid(logistic.value()))
+    for name, model in zip(learners, run_together(spark, fit, learners.values())):
+        scored = with_prediction(scored, model, name, default=0.5)
+    scores = materialize(scored.unpivot(label, ["logistic", *learners], "model", "score"))
+    return classification_metrics(scores, ["model"], label, "score").withColumnRenamed("rows", "sessions")
+
+
 def _offered_if_eligible(*flags: str) -> dict[str, Column]:
     return {name: F.greatest(name, "eligible") for name in flags}

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislewise.functions.dates import elapsed_seconds, from_epoch, parse_wall_clock
+from aislewise.functions.dates import parse_wall_clock, to_epoch
 from aislewise.operators.intervals import neighbor_totals
 from aislewise.sources.tables import read_table
 
@@ -13,7 +13,7 @@ AMOUNTS = {"events": "event_count", "checkouts": "reached_checkout", "orders": "
 
 def timed_sessions(sessions: DataFrame, *carried: str) -> DataFrame:
     """Distinct sessions with ``AMOUNTS``, and ``start`` and ``end`` in seconds of the local clock."""
-    seconds = [elapsed_seconds(from_epoch(F.lit(0)), parse_wall_clock(f"{end}_time")).alias(end) for end in ("start", "end")]
+    seconds = [to_epoch(parse_wall_clock(f"{side}_time")).alias(side) for side in ("start", "end")]
     amounts = [F.col(column).alias(name) for name, column in AMOUNTS.items()]
     return sessions.select("visit_token", *NEIGHBOR_KEYS, *seconds, *amounts, *carried).distinct()
 

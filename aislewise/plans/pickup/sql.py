@@ -58,7 +58,7 @@ SELECT *, {edges_passed("zone_orders", "100, 200, 500, 1000, 2000")} AS zone_tie
 FROM (
     SELECT visit_token, coalesce(zones.pickup_orders, 0) AS zone_orders,
            coalesce(list_filter(pickup_sites, lambda site: site.site_no = s.site_no)[1].pickup_orders,
-                    list_median(list_transform(pickup_sites, lambda site: site.pickup_orders)), 0)::DOUBLE AS site_orders,
+                    list_median(list_transform(pickup_sites, lambda site: site.pickup_orders)), 0) AS site_orders,
            coalesce(orders_count, 0) / if(active_days >= 1, active_days, 1) AS daily_orders
     FROM {_SESSIONS} s LEFT JOIN zones USING (zone_id) LEFT JOIN accounts USING (user_id)
 )

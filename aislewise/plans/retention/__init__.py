@@ -8,12 +8,18 @@ from aislewise.plans.retention.features import (
     retention_split_and_scale,
 )
 from aislewise.plans.retention.impact import lost_demand_churn_impact, lost_demand_visit_impact, visit_change_regression
-from aislewise.plans.retention.reports import churn_by_exposure, churn_rate_by_segment, conversion_by_exposure
+from aislewise.plans.retention.reports import (
+    churn_by_exposure,
+    churn_rate_by_segment,
+    conversion_by_exposure,
+    exposure_by_activity,
+)
 
 __all__ = [
     "churn_by_exposure",
     "churn_rate_by_segment",
     "conversion_by_exposure",
+    "exposure_by_activity",
     "lost_demand_churn_impact",
     "lost_demand_visit_impact",
     "retention_account_features",

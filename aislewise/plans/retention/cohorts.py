@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from aislewise.functions.numeric import or_default
 from aislewise.operators.joins import lookup
 from aislewise.session import materialize
-from aislewise.sources.tables import read_extracts, read_table
+from aislewise.sources.tables import read_extracts, read_table, read_tables
 
 COHORT_START = date(2018, 9, 3)
 WINDOW_DAYS = 28
@@ -44,7 +44,8 @@ def cohort_labels(visits: DataFrame, accounts: DataFrame, start: date) -> DataFr
             (F.count_if(day.between(WINDOW_DAYS, WINDOW_DAYS + 6)) == 0).alias("churn_7"),
         )
     )
-    canceled = F.exists("cancellations", lambda at: F.datediff(at.cast("date"), "first_date").between(0, 2 * WINDOW_DAYS))
+    cancellation_days = F.transform("cancellations", lambda at: F.datediff(at.cast("date"), "first_date"))
+    canceled = F.exists(cancellation_days, lambda number: number.between(0, 2 * WINDOW_DAYS))
     return users.join(accounts.where(F.size("cancellations") > 0), "user_id", "left").select(
         "user_id",
         "first_date",
@@ -59,7 +60,7 @@ def cohort_labels(visits: DataFrame, accounts: DataFrame, start: date) -> DataFr
 def build_study(visits: DataFrame, accounts: DataFrame, start: date) -> Study:
     """Feature rows are the checkout visits of returning, uncanceled users, with their ``day`` from 0."""
     cohort = materialize(cohort_labels(visits, accounts, start))
-    checkouts = _within(visits, start, windows=2).where((F.col("stage") == "checkout") & ~F.col("user_type").eqNullSafe("new"))
+    checkouts = _within(visits, start, windows=2).where("stage = 'checkout' and user_type is distinct from 'new'")
     rows = (
         lookup(checkouts, cohort.where(~F.col("canceled")).select("user_id", "first_date"), ["user_id"])
         .withColumn("day", F.datediff("visit_date", "first_date"))
@@ -76,7 +77,7 @@ def read_study(spark: SparkSession, data_dir: str, start: date, extracts: tuple[
 
 def retention_cohort_labels(spark: SparkSession, data_dir: str, start: date = COHORT_START) -> DataFrame:
     """Every cohort user's first date, whether they canceled, and their later visits, orders and churn."""
-    return cohort_labels(read_table(spark, data_dir, "visits"), read_table(spark, data_dir, "accounts"), start)
+    return cohort_labels(*read_tables(spark, data_dir, "visits", "accounts"), start)
 
 
 def _within(visits: DataFrame, start: date, windows: int) -> DataFrame:

@@ -46,8 +46,15 @@ def activity_features(rows: DataFrame) -> DataFrame:
         )
         .join(retailers, "user_id", "left")
         .select(
-            *["user_id", "visit_days", "order_days", "retailers", "daily_retailers", "visit_interval"],
-            *["type_first", "type_last", or_default(F.expr("type_first = type_last"), False).alias("stable")],
+            "user_id",
+            "visit_days",
+            "order_days",
+            "retailers",
+            "daily_retailers",
+            "visit_interval",
+            "type_first",
+            "type_last",
+            or_default(F.expr("type_first = type_last"), False).alias("stable"),
         )
     )
 
@@ -85,7 +92,8 @@ def account_features(cohort: DataFrame, accounts: DataFrame) -> DataFrame:
         "user_id",
         flag(F.col("phone").isNotNull()).alias("has_phone"),
         flag("receive_emails").alias("gets_emails"),
-        *[flag(F.col("gender").isin(gender, f"{gender} (hidden)")).alias(f"is_{gender}") for gender in ("male", "female")],
+        flag(F.col("gender").isin("male", "male (hidden)")).alias("is_male"),
+        flag(F.col("gender").isin("female", "female (hidden)")).alias("is_female"),
         (F.datediff("first_date", F.col("created_at").cast("date")) + WINDOW_DAYS).alias("life_days"),
         email_domain("email").alias("email_domain"),
     )
@@ -127,10 +135,11 @@ def retention_split_and_scale(
     split = materialize(with_stratified_holdout(users, "user_id", ["churned"], holdout, seed))
     stats = fit_stats(split.where(~F.col("held_out")), features)
     Outputs(spark, out_dir).write_table("retention_scaling", stats_table(spark, stats))
-    scalings = {"z": "standard", "unit": "range"}
-    return split.withColumns(
-        {f"{name}_{suffix}": stats[name].scale(F.col(name), how) for name in features for suffix, how in scalings.items()}
-    )
+    scaled = {}
+    for name in features:
+        scaled[f"{name}_z"] = stats[name].scale(F.col(name), "standard")
+        scaled[f"{name}_unit"] = stats[name].scale(F.col(name), "range")
+    return split.withColumns(scaled)
 
 
 def _exposures() -> dict[str, Column]:

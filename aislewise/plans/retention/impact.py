@@ -73,9 +73,15 @@ def lost_demand_visit_impact(
     Publishes ``visit_coefficients``, ``visit_errors`` and ``visit_sensitivity``.
     """
     users = model_users(read_study(spark, data_dir, start, extracts), user_type, seed)
-    model = fit_penalized(users.where(~F.col("held_out")), FEATURES, "label", one_of("user_id", 10, seed), PENALTIES, kind)
+    fold = one_of("user_id", 10, seed)
+    model = fit_penalized(users.where(~F.col("held_out")), FEATURES, "label", fold, PENALTIES, kind)
     impact = with_steps(users, step_size).select(
-        *["user_id", "step", "delta", "label", "visit_days", "held_out"],
+        "user_id",
+        "step",
+        "delta",
+        "label",
+        "visit_days",
+        "held_out",
         F.lit(model.penalty).alias("penalty"),
         _at_raised_exposure(model).alias("prediction"),
         ((_at_raised_exposure(model) - model.value()) / F.col("visit_days")).alias("change_per_visit"),
@@ -105,7 +111,11 @@ def lost_demand_churn_impact(
     model = fit_logistic(users.where(~F.col("held_out")), FEATURES, "churned", "user_id", search)
     probability = sigmoid(_at_raised_exposure(model))
     impact = with_steps(users, step_size).select(
-        *["user_id", "step", "delta", "churned", "held_out"],
+        "user_id",
+        "step",
+        "delta",
+        "churned",
+        "held_out",
         probability.alias("probability"),
         (probability - sigmoid(model.value())).alias("change"),
     )

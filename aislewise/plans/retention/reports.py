@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislewise.functions.aggregates import share
+from aislewise.functions.aggregates import correlation, share, slope
 from aislewise.functions.numeric import or_default, settled
 from aislewise.functions.tiers import equal_width_bin, tier
 from aislewise.operators.joins import lookup
@@ -38,7 +38,8 @@ def churn_rate_by_segment(spark: SparkSession, data_dir: str, start: date = COHO
 def conversion_by_exposure(spark: SparkSession, data_dir: str, start: date = COHORT_START) -> DataFrame:
     """How a visit's chance of an order falls with its lost demand, for users who kept their type."""
     rows = read_study(spark, data_dir, start).feature_rows
-    types = materialize(activity_features(rows).where("stable").select("user_id", F.col("type_last").alias("user_type")))
+    stable = activity_features(rows).where("stable")
+    types = materialize(stable.select("user_id", F.col("type_last").alias("user_type")))
     visits = (
         rows.dropna(subset=["converted", "lost_estimate"])
         .groupBy("user_id", "day", "visit_hour", "retailer_id", "converted")
@@ -58,13 +59,39 @@ def conversion_by_exposure(spark: SparkSession, data_dir: str, start: date = COH
 def churn_by_exposure(spark: SparkSession, data_dir: str, start: date = COHORT_START) -> DataFrame:
     """How four-week churn rises with lost demand per visit, in ten bins up to 0.2, by membership type."""
     study = read_study(spark, data_dir, start)
-    exposures = exposure_features(study.feature_rows).select("user_id", settled("unconverted_per_visit").alias("exposure"))
+    exposures = exposure_features(study.feature_rows).withColumn("exposure", settled("unconverted_per_visit"))
+    bins = exposures.select("user_id", equal_width_bin("exposure", 0.0, 0.2, 10).alias("bin"))
     return (
         activity_features(study.feature_rows)
-        .join(exposures, "user_id")
+        .join(bins, "user_id")
         .join(study.cohort, "user_id")
-        .select(F.col("type_last").alias("user_type"), equal_width_bin("exposure", 0.0, 0.2, 10).alias("bin"), "churn_28")
+        .select(F.col("type_last").alias("user_type"), "bin", "churn_28")
         .dropna()
         .groupBy("user_type", "bin")
-        .agg(F.count("*").alias("users"), F.count_if("churn_28").alias("churned"), share("churn_28").alias("churn_rate"))
+        .agg(
+            F.count("*").alias("users"),
+            F.count_if("churn_28").alias("churned"),
+            share("churn_28").alias("churn_rate"),
+        )
+    )
+
+
+def exposure_by_activity(spark: SparkSession, data_dir: str, start: date = COHORT_START) -> DataFrame:
+    """How much of a user's lost demand each activity measure explains on its own, by membership type.
+
+    Busy users meet more lost demand simply by visiting more, so these are the confounders of its effect.
+    """
+    rows = read_study(spark, data_dir, start).feature_rows
+    measures = ["visit_days", "order_days", "retailers", "daily_retailers", "visit_interval"]
+    return (
+        activity_features(rows)
+        .join(exposure_features(rows), "user_id")
+        .unpivot([F.col("type_last").alias("user_type"), "unconverted_sum"], measures, "feature", "value")
+        .dropna()
+        .groupBy("user_type", "feature")
+        .agg(
+            F.count("*").alias("users"),
+            slope("unconverted_sum", "value").alias("slope"),
+            F.pow(correlation("unconverted_sum", "value"), 2).alias("r2"),
+        )
     )

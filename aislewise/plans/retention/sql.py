@@ -1,6 +1,6 @@
 """The retention results stated in DuckDB SQL; the tests compare the jobs with them."""
 
-from aislewise.plans.shared_sql import edges_passed, finite, flag
+from aislewise.plans.shared_sql import edges_passed, finite, flag, pearson
 
 RETENTION_COHORT_LABELS = """
 WITH firsts AS (
@@ -33,7 +33,8 @@ WITH feature_rows AS MATERIALIZED {_FEATURE_ROWS}, days AS (
 )
 SELECT *, coalesce(type_first = type_last, false) AS stable
 FROM (
-    SELECT user_id, count(DISTINCT visit_date) AS visit_days, count(DISTINCT visit_date) FILTER (converted) AS order_days,
+    SELECT user_id, count(DISTINCT visit_date) AS visit_days,
+           count(DISTINCT visit_date) FILTER (converted) AS order_days,
            count(DISTINCT retailer_id) AS retailers
     FROM feature_rows GROUP BY user_id
 ) JOIN (
@@ -91,3 +92,15 @@ JOIN (SELECT user_id, round(unconverted_per_visit, 9) AS exposure FROM ({RETENTI
 JOIN ({RETENTION_COHORT_LABELS}) USING (user_id)
 WHERE type_last IS NOT NULL AND exposure BETWEEN 0 AND 0.2 GROUP BY 1, 2
 """
+
+EXPOSURE_BY_ACTIVITY = f"""
+SELECT user_type, feature, count(*) AS users, if(min(x) < max(x), regr_slope(y, x), NULL) AS slope,
+       pow({pearson("x", "y")}, 2) AS r2
+FROM (
+    SELECT type_last AS user_type, unconverted_sum AS y,
+           unnest(['visit_days', 'order_days', 'retailers', 'daily_retailers', 'visit_interval']) AS feature,
+           unnest([visit_days, order_days, retailers, daily_retailers, visit_interval]) AS x
+    FROM ({RETENTION_ACTIVITY_FEATURES}) JOIN ({RETENTION_EXPOSURE_FEATURES}) USING (user_id)
+)
+WHERE user_type IS NOT NULL AND y IS NOT NULL GROUP BY user_type, feature
+"""

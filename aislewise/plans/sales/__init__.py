@@ -1,7 +1,13 @@
 """Store sales: daily forecasts, and how sales follow labor hours."""
 
 from aislewise.plans.sales.days import sales_log_diff_frame
-from aislewise.plans.sales.forecast import sales_comparable_forecast, sales_level_forecast
+from aislewise.plans.sales.forecast import sales_comparable_forecast, sales_level_forecast, sales_model_search
 from aislewise.plans.sales.funding import store_funding_ranking
 
-__all__ = ["sales_comparable_forecast", "sales_level_forecast", "sales_log_diff_frame", "store_funding_ranking"]
+__all__ = [
+    "sales_comparable_forecast",
+    "sales_level_forecast",
+    "sales_log_diff_frame",
+    "sales_model_search",
+    "store_funding_ranking",
+]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aislewise.functions.aggregates import correlation, varies
+from aislewise.functions.aggregates import correlation, slope
 from aislewise.functions.numeric import settled
 from aislewise.plans.sales.days import sales_days
 from aislewise.sources.outputs import Outputs
@@ -12,13 +12,12 @@ from aislewise.sources.tables import read_table
 
 def labor_slopes(days: DataFrame) -> DataFrame:
     """Per store whose labor hours vary: the least-squares ``slope`` of sales on them, and its ``r2``."""
-    slope = F.try_divide(F.covar_pop("net_sales", "labor_hours"), F.var_pop("labor_hours"))
     return (
         days.where("labor_hours > 0")
         .groupBy("store_id")
         .agg(
             F.count("*").alias("days"),
-            F.when(varies("labor_hours"), F.when(varies("net_sales"), slope).otherwise(0.0)).alias("slope"),
+            slope("net_sales", "labor_hours").alias("slope"),
             F.pow(correlation("net_sales", "labor_hours"), 2).alias("r2"),
         )
         .where(F.col("slope").isNotNull())
@@ -30,7 +29,8 @@ def store_funding_ranking(
 ) -> DataFrame:
     """The stores with the steepest and the flattest slope of sales on labor. Publishes ``funding_lists``."""
     steepest = F.col("list_name") == "under_funded"
-    extreme_first = Window.partitionBy("list_name").orderBy(F.when(steepest, -1).otherwise(1) * settled("slope"), "store_id")
+    direction = F.when(steepest, -1).otherwise(1)
+    extreme_first = Window.partitionBy("list_name").orderBy(direction * settled("slope"), "store_id")
     lists = (
         labor_slopes(sales_days(read_table(spark, data_dir, "stores")))
         .withColumn("list_name", F.explode(F.lit(["under_funded", "over_funded"])))

@@ -6,8 +6,14 @@ from aislewise.plans.shoppers.scores import (
     shopper_contribution_scores,
     shopper_segments,
     shopper_tenure_report,
+    shopper_volume_by_tenure,
+)
+from aislewise.plans.shoppers.signups import (
+    signup_cohort_conversion,
+    signup_conversion_model,
+    signup_daily_conversion,
+    signup_funnel,
 )
-from aislewise.plans.shoppers.signups import signup_cohort_conversion, signup_conversion_model, signup_funnel
 
 __all__ = [
     "incident_count_model",
@@ -15,7 +21,9 @@ __all__ = [
     "shopper_contribution_scores",
     "shopper_segments",
     "shopper_tenure_report",
+    "shopper_volume_by_tenure",
     "signup_cohort_conversion",
     "signup_conversion_model",
+    "signup_daily_conversion",
     "signup_funnel",
 ]

@@ -35,9 +35,11 @@ def incident_count_model(spark: SparkSession, data_dir: str, out_dir: str | None
     flags = one_hot("channel", channels[1:], "channel")
     rows = active.withColumns({"speed": or_default("minutes_per_item", typical_speed), "intercept": F.lit(1), **flags})
     in_fit = F.col("channel").isin(channels)
-    estimates = fit_poisson(rows.where(F.col("is_training") & in_fit), ["speed", *flags], "incidents") if channels else []
+    training = rows.where(F.col("is_training") & in_fit)
+    estimates = fit_poisson(training, ["speed", *flags], "incidents") if channels else []
 
     schema = "term string, coefficient double, std_error double, z_value double, p_value double"
     Outputs(spark, out_dir).write_csv("incident_coefficients", literal_table(spark, map(astuple, estimates), schema))
     log_mean = total(or_default(estimate.term) * estimate.coefficient for estimate in estimates)
-    return rows.select("shopper_id", "is_training", "speed", F.when(in_fit, F.exp(log_mean)).alias("expected_incidents"))
+    expected = F.when(in_fit, F.exp(log_mean))
+    return rows.select("shopper_id", "is_training", "speed", expected.alias("expected_incidents"))

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.functions.aggregates import share
-from aislewise.functions.numeric import array_sum, settled
+from aislewise.functions.numeric import array_sum, safe_ratio, settled
 from aislewise.functions.tiers import tier
 from aislewise.operators.reshape import complete_grid, with_computed
+from aislewise.operators.series import group_total
 from aislewise.sources.outputs import Outputs
 from aislewise.sources.tables import read_table
 
@@ -65,7 +66,8 @@ def segments(shoppers: DataFrame, as_of: date, *carried: str) -> DataFrame:
 def contributions(shoppers: DataFrame, as_of: date) -> DataFrame:
     """The percentage of the zone's daily batches that a shopper did, per day of tenure."""
     shares = F.transform(
-        "work_days", lambda day: F.when((day.work_date <= as_of) & (day.zone_batches > 0), day.batches / day.zone_batches)
+        "work_days",
+        lambda day: F.when((day.work_date <= as_of) & (day.zone_batches > 0), day.batches / day.zone_batches),
     )
     contribution = F.when(F.size(F.array_compact(shares)) > 0, F.try_divide(100 * array_sum(shares), "tenure"))
     tenured = shoppers.withColumn("tenure", _tenure(as_of)).where(F.col("tenure") > TRIAL_DAYS)
@@ -86,7 +88,8 @@ def composite_scores(shoppers: DataFrame) -> DataFrame:
         "batch_tier": tier("recent_batches", BATCH_EDGES, first=1),
         "incident_tier": F.least(strikes, F.lit(10)).cast("int"),
     }
-    helpful, fast, busy, safe = F.col("contribution_tier"), 9 - F.col("speed_tier"), F.col("batch_tier"), 11 - F.col("incident_tier")
+    helpful, busy = F.col("contribution_tier"), F.col("batch_tier")
+    fast, safe = 9 - F.col("speed_tier"), 11 - F.col("incident_tier")
     output = F.col("contribution") * F.col("recent_batches")
     return shoppers.withColumns(tiers).select(
         "shopper_id",
@@ -154,7 +157,23 @@ def shopper_tenure_report(spark: SparkSession, data_dir: str, as_of: date = AS_O
         .groupBy("tenure_tier")
         .agg(*[measure.alias(name) for name, measure in measures.items()])
     )
-    return complete_grid(tiers, {"tenure_tier": range(1, len(DAY_EDGES) + 2)}).fillna(0, list(totals))
+    return complete_grid(tiers, {"tenure_tier": _all_tiers(DAY_EDGES)}).fillna(0, list(totals))
+
+
+def shopper_volume_by_tenure(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """How each tenure tier's shoppers spread over the tiers of recent volume, empty cells included."""
+    counts = (
+        segments(read_table(spark, data_dir, "shoppers"), as_of)
+        .groupBy("tenure_tier", "recent_tier")
+        .agg(F.count("*").alias("shoppers"))
+    )
+    cells = complete_grid(counts, {"tenure_tier": _all_tiers(DAY_EDGES), "recent_tier": _all_tiers(RECENT_EDGES)})
+    within_tenure = safe_ratio("shoppers", group_total("shoppers", "tenure_tier"), on_zero=0.0)
+    return cells.fillna(0, ["shoppers"]).withColumn("share", within_tenure)
+
+
+def _all_tiers(edges: tuple[float, ...]) -> range:
+    return range(1, len(edges) + 2)
 
 
 def _tenure(as_of: date) -> Column:

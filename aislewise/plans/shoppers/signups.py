@@ -19,10 +19,16 @@ from aislewise.sources.outputs import Outputs
 from aislewise.sources.tables import read_table
 
 # Each stage with the name of its count and its date column.
-STAGES = {"check": ("checked", "check_date"), "vehicle": ("with_vehicle", "vehicle_date"), "trip": ("converted", "first_trip_date")}
+STAGES = {
+    "check": ("checked", "check_date"),
+    "vehicle": ("with_vehicle", "vehicle_date"),
+    "trip": ("converted", "first_trip_date"),
+}
 LONGEST_DELAY = 30
 UNKNOWN_VEHICLE_AGE = 23
 HOLDOUT = 0.2
+# Stronger penalties can rank applicants as well, but flatten every probability to the base rate.
+INVERSE_STRENGTHS = tuple(10.0**power for power in range(-1, 5))
 
 _NUMBERS = ("check_days", "vehicle_days", "between_days", "vehicle_age")
 
@@ -52,7 +58,8 @@ def applicants(shoppers: DataFrame) -> DataFrame:
 def signup_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many applicants reach each stage and how fast, by city, device, channel and overall."""
     # A median keeps one counter per distinct value, and whole days are few.
-    medians = [F.median(F.datediff(day, "signup_date")).alias(f"median_{stage}_days") for stage, (_, day) in STAGES.items()]
+    delays = {stage: F.datediff(day, "signup_date") for stage, (_, day) in STAGES.items()}
+    medians = [F.median(delay).alias(f"median_{stage}_days") for stage, delay in delays.items()]
     return by_segment(read_table(spark, data_dir, "shoppers"), ["city", "signup_os", "channel"]).agg(
         F.count("*").alias("signups"),
         *[F.count(day).alias(name) for name, day in STAGES.values()],
@@ -73,32 +80,50 @@ def signup_cohort_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def signup_conversion_model(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED) -> DataFrame:
+def signup_daily_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signups and their conversion by day, which shows weekly rhythms and cohorts that are still young."""
+    return (
+        read_table(spark, data_dir, "shoppers")
+        .groupBy("signup_date", F.weekday("signup_date").alias("weekday"))
+        .agg(F.count("*").alias("signups"), F.count("first_trip_date").alias("converted"))
+        .withColumn("conversion_rate", F.col("converted") / F.col("signups"))
+    )
+
+
+def signup_conversion_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED
+) -> DataFrame:
     """Each applicant's chance of a first trip, by logistic regression and by a random forest.
 
     Publishes ``signup_thresholds``, ``signup_logistic_importance`` and ``signup_forest_importance``.
     """
-    rows = applicants(read_table(spark, data_dir, "shoppers")).withColumn("held_out", chosen("shopper_id", HOLDOUT, seed))
+    rows = applicants(read_table(spark, data_dir, "shoppers"))
+    rows = rows.withColumn("held_out", chosen("shopper_id", HOLDOUT, seed))
     flags = category_flags(rows.where(~F.col("held_out")), ["signup_os", "channel"])
     features = [*_NUMBERS, "is_checked", "has_vehicle", "weekend_signup", *flags]
     rows = materialize(rows.withColumns(flags))
     training, settings = rows.where(~F.col("held_out")), TreeSettings("forest", 6, 40, min_leaf_rows=5, seed=seed)
+    search = LogisticSearch(INVERSE_STRENGTHS, seed=seed)
     logistic, forest = run_together(
         spark,
         lambda fit: fit(),
         [
-            lambda: fit_logistic(training, features, "converted", "shopper_id", LogisticSearch(seed=seed)),
+            lambda: fit_logistic(training, features, "converted", "shopper_id", search),
             lambda: fit_pooled_trees(training, features, "converted", ["shopper_id"], [settings], classify=True),
         ],
     )
     scored = materialize(
         with_prediction(rows, forest, "forest_probability", default=0.5).select(
-            *["shopper_id", *_NUMBERS, "converted", "held_out"],
+            "shopper_id",
+            *_NUMBERS,
+            "converted",
+            "held_out",
             sigmoid(logistic.value()).alias("logistic_probability"),
             "forest_probability",
         )
     )
-    held_out = scored.where("held_out").unpivot("converted", ["logistic_probability", "forest_probability"], "model", "score")
+    probabilities = ["logistic_probability", "forest_probability"]
+    held_out = scored.where("held_out").unpivot("converted", probabilities, "model", "score")
     Outputs(spark, out_dir).write_reports(
         signup_thresholds=best_thresholds(held_out, ["model"], "converted", "score"),
         signup_logistic_importance=importance_table(spark, {"logistic": logistic}, "model"),

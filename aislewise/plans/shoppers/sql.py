@@ -19,7 +19,8 @@ SELECT *, 1 + {edges_passed("tenure", _DAY_EDGES)} AS tenure_tier,
        1 + {edges_passed("batches_per_day", "0.2, 2, 5")} AS per_day_tier
 FROM (
     SELECT shopper_id, (sum(batches) OVER (PARTITION BY shopper_id))::BIGINT AS recent_batches,
-           running_batches::BIGINT AS total_batches, tenure, running_batches / tenure AS batches_per_day, activation_days
+           running_batches::BIGINT AS total_batches, tenure, running_batches / tenure AS batches_per_day,
+           activation_days
     FROM {_ENTRIES}
     WHERE work_date BETWEEN DATE '2019-07-22' AND DATE '2019-08-18' AND batches IS NOT NULL AND tenure >= 1
     QUALIFY row_number() OVER (PARTITION BY shopper_id ORDER BY work_date DESC, position DESC) = 1
@@ -86,6 +87,20 @@ cohorts AS (
     SELECT cohort_week, count(*) AS cohort_size, count(first_trip_date) / count(*) AS cohort_conversion
     FROM members GROUP BY cohort_week
 )
-SELECT cohort_week, first_trip_date, count(*) AS shoppers, cohort_size, count(*) / cohort_size AS share, cohort_conversion
+SELECT cohort_week, first_trip_date, count(*) AS shoppers, cohort_size, count(*) / cohort_size AS share,
+       cohort_conversion
 FROM members JOIN cohorts USING (cohort_week) GROUP BY cohort_week, first_trip_date, cohort_size, cohort_conversion
 """
+
+SIGNUP_DAILY_CONVERSION = """
+SELECT signup_date, (isodow(signup_date) - 1)::INT AS weekday, count(*) AS signups,
+       count(first_trip_date) AS converted, avg((first_trip_date IS NOT NULL)::INT) AS conversion_rate
+FROM shoppers GROUP BY signup_date
+"""
+
+SHOPPER_VOLUME_BY_TENURE = f"""
+SELECT tenure_tier, recent_tier, count(shopper_id) AS shoppers,
+       count(shopper_id) / greatest(sum(count(shopper_id)) OVER (PARTITION BY tenure_tier), 1) AS share
+FROM (SELECT *, unnest(range(1, 11))::INT AS recent_tier FROM (SELECT unnest(range(1, 10))::INT AS tenure_tier))
+LEFT JOIN ({SHOPPER_SEGMENTS}) USING (tenure_tier, recent_tier) GROUP BY tenure_tier, recent_tier
+"""

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislewise.functions.numeric import finite, settled, total
+from aislewise.functions.numeric import all_of, finite, settled, total
 from aislewise.operators.reshape import stack, with_computed
 from aislewise.sources.tables import read_table
 
@@ -18,10 +18,11 @@ def snapshot_scores(stores: DataFrame, snapshots: Sequence[date]) -> DataFrame:
     """One row per ``measure`` with ``score_1``, ``score_2``, ... for the stores that have every snapshot."""
 
     def is_complete(entry):
-        return F.size(F.array_compact(F.array(*[finite(entry[name]) for name in MEASURES]))) == len(MEASURES)
+        return all_of(finite(entry[name]).isNotNull() for name in MEASURES)
 
     def last_entry_of(day):
-        return F.try_element_at(F.filter("scores", lambda entry: (entry.effective == day) & is_complete(entry)), F.lit(-1))
+        usable = F.filter("scores", lambda entry: (entry.effective == day) & is_complete(entry))
+        return F.try_element_at(usable, F.lit(-1))
 
     return (
         with_computed(stores, "entries", F.array_compact(F.transform(F.lit(list(snapshots)), last_entry_of)))

@@ -4,7 +4,8 @@ _MEASURES = ("staffing", "turnover", "recruiting", "unemployment", "pay_gap", "c
 
 STORE_WAGE_PRESSURE = f"""
 WITH entries AS (
-    SELECT * FROM (SELECT store_id, unnest(scores, recursive := true), generate_subscripts(scores, 1) AS position FROM stores)
+    SELECT *
+    FROM (SELECT store_id, unnest(scores, recursive := true), generate_subscripts(scores, 1) AS position FROM stores)
     WHERE {" AND ".join(f"isfinite({name})" for name in _MEASURES)}
       AND effective IN (DATE '2017-04-01', DATE '2017-07-29', DATE '2017-10-28', DATE '2018-01-27')
     QUALIFY position = max(position) OVER (PARTITION BY store_id, effective)
@@ -24,9 +25,11 @@ SELECT *, trend * (abs(score_4 - baseline) + if((trend >= 0) = (score_4 >= basel
 STORE_TURNOVER_RATES = """
 SELECT *, CASE WHEN headcount = 0 THEN abs(sign(leavers)) ELSE leavers / headcount END AS rate
 FROM (
-    SELECT store_id, fiscal_week, fiscal_month, voluntary_leavers[fiscal_week] AS leavers, headcount[fiscal_month] AS headcount
+    SELECT store_id, fiscal_week, fiscal_month, voluntary_leavers[fiscal_week] AS leavers,
+           headcount[fiscal_month] AS headcount
     FROM (
-        SELECT *, 1 + len(list_filter([4, 8, 12, 17, 21, 25, 30, 34, 39, 43, 47], lambda w: w < fiscal_week))::INT AS fiscal_month
+        SELECT *, 1 + len(list_filter([4, 8, 12, 17, 21, 25, 30, 34, 39, 43, 47], lambda w: w < fiscal_week))::INT
+                   AS fiscal_month
         FROM (SELECT store_id, voluntary_leavers, headcount, unnest(range(1, 54))::INT AS fiscal_week FROM stores)
     )
 )

@@ -8,6 +8,7 @@ from aislewise.plans.supply.forecast import (
     gap_model_scorecard,
 )
 from aislewise.plans.supply.hourly import availability_weekly_autocorrelation, gap_hourly_table
+from aislewise.plans.supply.quality import resent_row_report
 from aislewise.plans.supply.records import hourly_record_upsert
 from aislewise.plans.supply.wait_times import wait_time_mixed_effects, wait_time_targets, wait_time_zone_ridge
 
@@ -20,6 +21,7 @@ __all__ = [
     "gap_lag_features",
     "gap_model_scorecard",
     "hourly_record_upsert",
+    "resent_row_report",
     "wait_time_mixed_effects",
     "wait_time_targets",
     "wait_time_zone_ridge",

@@ -105,3 +105,15 @@ WITH waits AS (
 SELECT * FROM (SELECT zone_id, median(wait) AS hourly_median FROM waits GROUP BY zone_id)
 JOIN by_day USING (zone_id) WHERE lost_median IS NOT NULL
 """
+
+RESENT_ROW_REPORT = """
+SELECT source, count(*) AS "rows", count(*) - count(DISTINCT id) AS surplus, max(copies) AS most_copies
+FROM (
+    SELECT *, count(*) OVER (PARTITION BY source, id) AS copies
+    FROM (
+        SELECT 'orders' AS source, order_id AS id FROM deliveries
+        UNION ALL SELECT 'feed ' || feed, record_id FROM zone_feeds
+    )
+)
+GROUP BY source
+"""

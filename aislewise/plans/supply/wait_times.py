@@ -13,7 +13,7 @@ from aislewise.operators.ranking import with_place
 from aislewise.plans.marketplace import ZONE_DAY, daily_totals, feed_records
 from aislewise.session import materialize
 from aislewise.sources.outputs import Outputs
-from aislewise.sources.tables import literal_table, read_table
+from aislewise.sources.tables import literal_table, read_table, read_tables
 
 MAX_SUPPLY_RATIO = 4.5
 PENALTIES = (0.001, 0.01, 0.1, 1.0, 10.0, 100.0)
@@ -22,7 +22,7 @@ TERMS = ("intercept", "slope", *[f"weekday_{day}" for day in range(1, 7)])
 
 def wait_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct hourly wait records that state a wait."""
-    records = feed_records(read_table(spark, data_dir, "zone_feeds"), read_table(spark, data_dir, "zones"), "wait")
+    records = feed_records(*read_tables(spark, data_dir, "zone_feeds", "zones"), "wait")
     return records.where(F.col("median_wait").isNotNull())
 
 

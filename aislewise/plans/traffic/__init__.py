@@ -8,13 +8,19 @@ from aislewise.plans.traffic.counts import (
 )
 from aislewise.plans.traffic.files import traffic_store_files_gather
 from aislewise.plans.traffic.forecast import traffic_daily_backtest, traffic_forecast_publish
-from aislewise.plans.traffic.inspection import store_informative_flags, traffic_store_sample, traffic_year_alignment
+from aislewise.plans.traffic.inspection import (
+    store_informative_flags,
+    store_source_coverage,
+    traffic_store_sample,
+    traffic_year_alignment,
+)
 from aislewise.plans.traffic.providers import traffic_provider_comparison
 from aislewise.plans.traffic.shares import traffic_comparable_shares
 
 __all__ = [
     "store_informative_flags",
     "store_opening_hours",
+    "store_source_coverage",
     "traffic_clean_hourly",
     "traffic_comparable_shares",
     "traffic_daily_backtest",

@@ -19,7 +19,8 @@ def export_store_files(outputs: Outputs, daily: DataFrame) -> str:
     """Publish ``store_files``: numbered rows in one file per store, whose id is only in the path."""
     row_number = F.row_number().over(Window.partitionBy("store_id").orderBy("cal_date"))
     columns = [F.col(name).alias(name.upper()) for name in ("cal_date", "in_count", "out_count")]
-    return outputs.write_csv("store_files", daily.select("store_id", row_number.alias("ROW_NUMBER"), *columns), by="store_id")
+    numbered = daily.select("store_id", row_number.alias("ROW_NUMBER"), *columns)
+    return outputs.write_csv("store_files", numbered, by="store_id")
 
 
 def gather_store_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,5 +42,6 @@ def traffic_store_files_gather(
     """
     outputs = Outputs(spark, out_dir)
     folder = folder or export_store_files(outputs, daily_traffic(read_table(spark, data_dir, "store_traffic")))
-    outputs.write_csv("stacked_traffic", gather_store_files(spark, folder).where(F.col("cal_date").between(first_day, last_day)))
+    in_span = F.col("cal_date").between(first_day, last_day)
+    outputs.write_csv("stacked_traffic", gather_store_files(spark, folder).where(in_span))
     return outputs.read_table("stacked_traffic")

@@ -10,7 +10,7 @@ from aislewise.plans.calendars.flags import promotion_flags
 from aislewise.plans.calendars.seasons import anchors
 from aislewise.plans.traffic.counts import STORE_DAY, daily_traffic
 from aislewise.session import materialize
-from aislewise.sources.tables import read_table
+from aislewise.sources.tables import read_table, read_tables
 
 
 def store_informative_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +51,16 @@ def traffic_store_sample(spark: SparkSession, data_dir: str, size: int = 10, see
     """The whole daily series of a few stores, drawn at random."""
     days = materialize(daily_traffic(read_table(spark, data_dir, "store_traffic")).drop("hours_reported"))
     return days.join(sample_keys(days, "store_id", size, seed), "store_id", "left_semi")
+
+
+def store_source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stores have door counters, opening hours or both; only those with both can be forecast."""
+    traffic, stores = read_tables(spark, data_dir, "store_traffic", "stores")
+    counted = materialize(traffic.select("store_id").distinct())
+    scheduled = stores.where(F.exists("trading_days.trade_date", F.isnotnull)).select("store_id")
+    return (
+        counted.intersect(scheduled)
+        .withColumn("coverage", F.lit("both"))
+        .union(counted.subtract(scheduled).withColumn("coverage", F.lit("traffic_only")))
+        .union(scheduled.subtract(counted).withColumn("coverage", F.lit("hours_only")))
+    )

@@ -11,7 +11,7 @@ from aislewise.operators.scoring import hourly_forecast_scores
 from aislewise.plans.traffic.counts import STORE_DAY, clean_traffic, opening_hours
 from aislewise.session import materialize
 from aislewise.sources.outputs import Outputs
-from aislewise.sources.tables import read_table, require_columns
+from aislewise.sources.tables import read_table, read_tables, require_columns
 
 PROVIDERS = ("provider_a", "provider_b")
 
@@ -44,8 +44,9 @@ def traffic_provider_comparison(
     last_day: date = date(2018, 7, 28),
 ) -> DataFrame:
     """Which provider forecasts each store's hourly entries best. Publishes ``provider_scores``."""
-    traffic = read_table(spark, data_dir, "store_traffic", required=("traffic_date", "sale_hour", "in_count", *PROVIDERS))
-    stores, calendar = read_table(spark, data_dir, "stores"), read_table(spark, data_dir, "calendar_days")
+    required = ("store_id", "traffic_date", "sale_hour", "in_count", *PROVIDERS)
+    traffic = read_table(spark, data_dir, "store_traffic", required)
+    stores, calendar = read_tables(spark, data_dir, "stores", "calendar_days")
     clean = clean_traffic(traffic, opening_hours(stores), calendar, also_sum=PROVIDERS)
     scores = materialize(provider_scores(clean, calendar, PROVIDERS, first_day, last_day))
     Outputs(spark, out_dir).write_csv("provider_scores", scores, by="provider")

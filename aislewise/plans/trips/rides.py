@@ -12,7 +12,7 @@ from aislewise.operators.reshape import stack
 from aislewise.plans.trips.durations import publish_predictions, with_role
 from aislewise.session import materialize
 from aislewise.sources.outputs import Outputs
-from aislewise.sources.tables import read_table
+from aislewise.sources.tables import read_table, read_tables
 
 TIME_ZONE = "America/New_York"
 # Each coordinate with its largest possible size in degrees.
@@ -98,7 +98,7 @@ def ride_duration_model(
 
 
 def _read_rides(spark: SparkSession, data_dir: str, time_zone: str) -> DataFrame:
-    return described_rides(read_table(spark, data_dir, "deliveries"), read_table(spark, data_dir, "calendar_days"), time_zone)
+    return described_rides(*read_tables(spark, data_dir, "deliveries", "calendar_days"), time_zone)
 
 
 def _cell(axis: str) -> Column:

@@ -5,13 +5,19 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aislewise.functions.dates import parse_date
+from aislewise.operators.reshape import drop_empty_columns
+
 
 def read_delimited(
-    spark: SparkSession, path: str, schema: str, separator: str = ",", check_header: bool = True
+    spark: SparkSession, path: str, schema: str | None = None, separator: str = ",", check_header: bool = True
 ) -> DataFrame:
-    """Read CSV or TSV files. With ``check_header``, a header that contradicts the schema fails the read."""
+    """Read CSV or TSV files; without a schema, types are inferred in an extra pass.
+
+    With ``check_header``, a header that contradicts the schema fails the read.
+    """
     reader = spark.read.options(sep=separator, header=True, escape='"', recursiveFileLookup=True)
-    return reader.csv(path, schema=schema, enforceSchema=not check_header)
+    return reader.csv(path, schema=schema, inferSchema=schema is None, enforceSchema=not check_header)
 
 
 def read_keyed_files(spark: SparkSession, folder: str, schema: str, key: str, pattern: str) -> DataFrame:
@@ -21,6 +27,18 @@ def read_keyed_files(spark: SparkSession, folder: str, schema: str, key: str, pa
     return rows.select(id_text.cast("bigint").alias(key), "*")
 
 
+def read_date_sheet(spark: SparkSession, path: str, key: str, value: str) -> DataFrame:
+    """Unpivot a sheet with ids in its first column and a column per date into ``cal_date`` and a text value.
+
+    Blank rows, blank columns and columns whose header is not a date are ignored.
+    """
+    sheet = read_delimited(spark, path)
+    sheet = drop_empty_columns(sheet.withColumnRenamed(sheet.columns[0], key).dropna(subset=[key]))
+    cells = sheet.unpivot(key, [F.col(f"`{name}`").cast("string") for name in sheet.columns[1:]], "header", value)
+    dated = cells.select(F.col(key).cast("bigint"), parse_date("header").alias("cal_date"), value)
+    return dated.dropna(subset=["cal_date"])
+
+
 def normalize_names(frame: DataFrame, letters_only: bool = False) -> DataFrame:
     """Lower-case the column names, optionally keeping letters only. Fails if two names collide."""
     names = [name.strip().lower() for name in frame.columns]

@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 from aislewise.session import run_together, shared_folder, task_count
 from aislewise.sources.folders import Folder
 
+_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 class Outputs:
     """Named outputs under one root, each kept as ``<root>/<name>/v00000001``, ``v00000002`` and so on.
@@ -36,7 +38,9 @@ class Outputs:
 
     def write_csv(self, name: str, frame: DataFrame, by: str | None = None) -> str:
         """Publish CSV with a header, in one subfolder and file per value of ``by`` if that is given."""
-        return self._write(name, frame, by, "csv", header=True, escape='"')
+        # Unquoted, a null in a file's only column would be a blank line, which readers skip.
+        lone_column = len(frame.columns) - bool(by) == 1
+        return self._write(name, frame, by, "csv", **_CSV, quoteAll=lone_column)
 
     def write_reports(self, **reports: DataFrame) -> None:
         """Publish several CSV outputs at the same time, each under its keyword."""

@@ -24,6 +24,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str, required: Sequence
     return read_extracts(spark, [path], name)
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Read several tables from one folder."""
+    return [read_table(spark, data_dir, name) for name in names]
+
+
 def read_extracts(spark: SparkSession, paths: Sequence[str], name: str) -> DataFrame:
     """Stack Parquet extracts of a table by column name; a column that an extract lacks is null."""
     return _missing_as_null(spark.read.schema(SCHEMAS[name]).parquet(*paths))
