@@ -4,6 +4,8 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from aislewise.sources.schemas import SCHEMAS
@@ -24,6 +26,22 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in frame.toArrow().columns]))
 
 
+def as_pandas(frame: DataFrame, *order: str) -> pd.DataFrame:
+    rows = frame.toArrow().to_pandas()
+    return rows.sort_values(list(order), ignore_index=True) if order else rows
+
+
+def sql_frame(data_dir: str, sql: str) -> pd.DataFrame:
+    with duckdb_over(data_dir) as connection:
+        return connection.sql(sql).to_arrow_table().to_pandas()
+
+
+def pairwise_auc(labels: pd.Series, scores: pd.Series) -> float:
+    """AUC by comparing every positive with every negative."""
+    positive = labels.astype(bool)
+    return (np.sign(np.subtract.outer(scores[positive].to_numpy(), scores[~positive].to_numpy())).mean() + 1) / 2
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple], tolerance: float = 1e-9) -> None:
     """Equal as multisets, with doubles compared within a tolerance."""
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
