@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-type ColumnOrName = Column | str
+ColumnOrName = Column | str
 
 
 def as_column(value: ColumnOrName) -> Column:

@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import cache
+from zoneinfo import available_timezones
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -47,8 +49,10 @@ def to_epoch(clock: ColumnOrName) -> Column:
 
 
 def is_time_zone(name: ColumnOrName) -> Column:
-    """Whether Spark knows the time zone."""
-    return F.try_make_timestamp(*map(F.lit, (2000, 1, 1, 0, 0, 0)), as_column(name)).isNotNull()
+    """Whether the text is an IANA time zone name that Spark knows."""
+    name = as_column(name)
+    usable = F.try_make_timestamp(*map(F.lit, (2000, 1, 1, 0, 0, 0)), name).isNotNull()
+    return F.when(F.array_contains(F.split(F.lit(_time_zone_names()), " "), name), usable).otherwise(False)
 
 
 def to_local(utc: ColumnOrName, time_zone: ColumnOrName = "time_zone") -> Column:
@@ -112,3 +116,8 @@ def in_hours(clock: ColumnOrName, *spans: tuple[int, int]) -> Column:
 def weekday_on_or_after(year: Column, month: int, day: int, weekday: str) -> Column:
     """The first date on or after a day of the year that falls on the named weekday."""
     return F.next_day(F.date_sub(F.make_date(year, F.lit(month), F.lit(day)), 1), weekday)
+
+
+@cache
+def _time_zone_names() -> str:
+    return " ".join(sorted(available_timezones()))

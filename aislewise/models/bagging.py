@@ -2,63 +2,61 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, Transformer
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions.draws import chosen
-from aislewise.functions.numeric import or_default, total
-from aislewise.functions.tiers import recode
+from aislewise.functions.numeric import total
 from aislewise.models.scaling import fit_stats
-from aislewise.session import cached, run_together
+from aislewise.session import materialize, run_together
 
 # Complete sets of flags make least squares ambiguous; a vanishing penalty picks the smallest solution.
 _TIE_BREAK_PENALTY = 1e-4
 
 
-def fit_bagged_linear(
-    training: DataFrame,
+def random_samples(row_key: str, count: int, fraction: float, seed: int) -> list[Column]:
+    """Conditions that each pick an independent share of the rows."""
+    return [chosen(row_key, fraction, seed, f"bag {number}") for number in range(count)]
+
+
+def with_bagged_prediction(
+    rows: DataFrame,
+    is_training: Column,
     numbers: Sequence[str],
     categories: Sequence[str],
     label: str,
-    row_key: str,
-    models: int,
-    fraction: float,
-    seed: int,
-) -> Column:
-    """Fit on range-scaled numbers and one flag per category level, and return the mean prediction.
+    samples: Sequence[Column],
+) -> DataFrame:
+    """Add ``prediction``, the mean of one model per sample of the training rows.
 
-    The mean of linear models is itself linear, so scoring is one expression however many models there
-    are. A level unseen in training sets no flag. If every sample is empty, the mean label is predicted.
+    The models see range-scaled numbers and one flag per category level, so categories must have a
+    bounded domain. A level unseen in training sets no flag. If every sample is empty, the mean label
+    is predicted.
     """
-    samples = [chosen(row_key, fraction, seed, f"bag {number}") for number in range(models)]
-    mean, *sizes = training.agg(F.avg(label), *[F.count_if(sample) for sample in samples]).first()
-    samples = [sample for sample, size in zip(samples, sizes) if size]
-    if not samples:
-        return F.lit(mean or 0.0)
-
-    scaled = {name: stats.scale(F.col(name), "range") for name, stats in fit_stats(training, numbers).items()}
-    codes, flags = [f"{name}_code" for name in categories], [f"{name}_flags" for name in categories]
-    encoder = Pipeline(
-        stages=[
-            StringIndexer(inputCols=list(categories), outputCols=codes, stringOrderType="alphabetAsc"),
-            OneHotEncoder(inputCols=codes, outputCols=flags, handleInvalid="keep"),
-            VectorAssembler(inputCols=[*numbers, *flags], outputCol="features"),
-        ]
-    ).fit(training)
-
-    with cached(encoder.transform(training.withColumns(scaled)).select(row_key, label, "features")) as rows:
-
-        def fit(sample: Column) -> np.ndarray:
-            model = LinearRegression(labelCol=label, regParam=_TIE_BREAK_PENALTY).fit(rows.where(sample))
-            return np.r_[model.intercept, model.coefficients.toArray()]
-
-        weights = iter(np.mean(run_together(training.sparkSession, fit, samples), axis=0).tolist())
-
-    terms = [F.lit(next(weights)), *[value * next(weights) for value in scaled.values()]]
-    for name, levels in zip(categories, encoder.stages[0].labelsArray):
-        terms.append(or_default(recode(F.col(name).cast("string"), {level: next(weights) for level in levels})))
-    return total(terms)
+    training = rows.where(is_training)
+    mean, *sizes = training.agg(F.avg(label), *map(F.count_if, samples)).first()
+    filled = {f"_bag_{number}": sample for number, sample in enumerate(samples) if sizes[number]}
+    if not filled:
+        return rows.withColumn("prediction", F.lit(mean or 0.0))
+
+    scaled = {f"_{name}": stats.scale(F.col(name), "range") for name, stats in fit_stats(training, numbers).items()}
+    codes, flags = [f"_{name}_code" for name in categories], [f"_{name}_flags" for name in categories]
+    stages = [
+        StringIndexer(inputCols=list(categories), outputCols=codes, handleInvalid="keep"),
+        OneHotEncoder(inputCols=codes, outputCols=flags),
+        VectorAssembler(inputCols=[*scaled, *flags], outputCol="features"),
+    ]
+    encoder = Pipeline(stages=stages).fit(training.withColumns(scaled))
+    encoded = materialize(encoder.transform(rows.withColumns(scaled)).select(*rows.columns, "features"))
+
+    def fit(name: str) -> Transformer:
+        estimator = LinearRegression(labelCol=label, predictionCol=name, regParam=_TIE_BREAK_PENALTY)
+        return estimator.fit(encoded.where(is_training & filled[name]))
+
+    scored = encoded
+    for model in run_together(rows.sparkSession, fit, filled):
+        scored = model.transform(scored)
+    return scored.select(*rows.columns, (total(map(F.col, filled)) / len(filled)).alias("prediction"))

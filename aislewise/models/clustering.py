@@ -13,6 +13,7 @@ from aislewise.functions.numeric import total, vector
 from aislewise.session import materialize, run_together
 
 _POINTS_PER_TASK = 200_000
+_MAX_STARTS = 5
 
 
 def hierarchical_segments(frame: DataFrame, features: Sequence[str], segments: int, seed: int) -> DataFrame:
@@ -52,7 +53,13 @@ def _distinct_points(frame: DataFrame, features: Sequence[str]) -> tuple[DataFra
 def _assign(
     frame: DataFrame, features: Sequence[str], points: DataFrame, estimator: KMeans | BisectingKMeans, k: int, name: str
 ) -> DataFrame:
+    """Add the cluster number as ``name``. An unlucky start that leaves a cluster empty is redrawn."""
     if k < 2:
         return frame.withColumn(name, F.lit(0))
-    model = estimator.setK(k).setWeightCol("copies").setPredictionCol(name).fit(points)
+    estimator.setK(k).setWeightCol("copies").setPredictionCol(name)
+    for _ in range(_MAX_STARTS):
+        model = estimator.fit(points)
+        if all(model.summary.clusterSizes):
+            break
+        estimator.setSeed(estimator.getSeed() + 1)
     return model.transform(frame.withColumn("features", array_to_vector(vector(features)))).drop("features")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from aislewise.session import cached, task_count
 
-type BlockSum = Callable[[np.ndarray], np.ndarray]
+BlockSum = Callable[[np.ndarray], np.ndarray]
 
 _BLOCK_ROWS = 2048
 _FAN_IN = 32

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from aislewise.sources.tables import literal_table
 
-type Scaling = Literal["standard", "range"]
+Scaling = Literal["standard", "range"]
 
 
 @dataclass(frozen=True)

@@ -22,6 +22,7 @@ from aislewise.session import materialize
 _SPOT = ["setting", "x", "y"]
 _CELL = ["setting", "column", "row"]
 _STEPS = [(across, up) for across in range(-2, 3) for up in range(-2, 3)]
+_HEADINGS = [(1, 0), (-1, 0), (0, 1), (0, -1), (1, 1), (1, -1), (-1, 1), (-1, -1)]
 _TILE_CELLS = 256
 
 
@@ -43,8 +44,7 @@ def density_clusters(
         .withColumns({"column": F.floor(F.col("x") / side), "row": F.floor(F.col("y") / side)})
     )
     spots = materialize(_with_core_flag(spots, min_points))
-    cores = spots.where("is_core")
-    labelled = materialize(cores.join(_cell_clusters(cores), _CELL))
+    labelled = materialize(_with_clusters(spots.where("is_core")))
 
     borders = (
         _near(spots.where(~F.col("is_core")), labelled, "cluster_id")
@@ -74,46 +74,45 @@ def _near(spots: DataFrame, others: DataFrame, carried: str) -> DataFrame:
     return ours.join(theirs, _CELL).where(_within_radius(F.struct("x", "y"), F.col("other")))
 
 
-def _cell_clusters(cores: DataFrame) -> DataFrame:
-    """The ``cluster_id`` of every cell that has a core spot."""
-    headings = [(1, 0), (-1, 0), (0, 1), (0, -1), (1, 1), (1, -1), (-1, 1), (-1, -1)]
-    outposts = [F.max_by(F.struct("x", "y"), F.col("x") * across + F.col("y") * up) for across, up in headings]
+def _with_clusters(cores: DataFrame) -> DataFrame:
+    """Add ``cluster_id`` to the core spots."""
+    outposts = [F.max_by(F.struct("x", "y"), F.col("x") * across + F.col("y") * up) for across, up in _HEADINGS]
     cells = materialize(
         cores.groupBy(*_CELL, "radius").agg(F.min("first_key").alias("cell"), F.array(*outposts).alias("outposts"))
     )
-    links = _joined_within_tiles(_cell_links(cells, cores))
-    ends = {name: F.struct("setting", F.col(name).alias("cell")) for name in ("a", "b")}
-    components = connected_components(links.withColumns(ends)).select("node.*", F.col("component.cell").alias("least"))
-    return cells.join(components, ["setting", "cell"], "left").select(
-        *_CELL, F.coalesce("least", "cell").alias("cluster_id")
-    )
+    members = lookup(cores, cells.select(*_CELL, "cell"), _CELL)
+    links = _joined_within_tiles(_cell_links(cells, members))
+    ends = {end: F.struct("setting", F.col(end).alias("cell")) for end in ("a", "b")}
+    nodes = connected_components(links.withColumns(ends))
+    names = nodes.select("node.*", F.col("component.cell").alias("smallest_cell"))
+    named = lookup(members, names, ["setting", "cell"], "left")
+    return named.withColumn("cluster_id", F.coalesce("smallest_cell", "cell"))
 
 
-def _cell_links(cells: DataFrame, cores: DataFrame) -> DataFrame:
+def _cell_links(cells: DataFrame, members: DataFrame) -> DataFrame:
     """Cells ``a`` and ``b`` that have core spots within the radius of each other, at the position of ``b``.
 
-    The outermost spots of two cells nearly always settle it. Otherwise the spots of one cell that are
-    near the bounding box of the other look for a first partner there.
+    The outermost spots of two cells nearly always settle it. Otherwise only the spots that are near
+    the other cell's bounding box look for a partner, and stop at the first.
     """
-    ours = _stepped(cells.withColumnsRenamed({"cell": "a", "outposts": "ours"}), [s for s in _STEPS if s > (0, 0)])
-    pairs = ours.join(cells.select(*_CELL, F.col("cell").alias("b"), "outposts"), _CELL)
-    settled = F.exists("ours", lambda one: F.exists("outposts", lambda other: _within_radius(one, other)))
-    pairs = materialize(pairs.withColumn("settled", settled).drop("ours"))
-
-    box = F.col("outposts")
-    box_edge = F.struct(
-        F.greatest(box[1].x, F.least("spot.x", box[0].x)).alias("x"),
-        F.greatest(box[3].y, F.least("spot.y", box[2].y)).alias("y"),
-    )
-    members = cores.join(cells.select(*_CELL, "cell"), _CELL).select("setting", "cell", F.struct("x", "y"))
-    is_partner = F.expr("setting = their_setting and b = their_cell") & _within_radius(F.col("spot"), F.col("other"))
-    searched = (
-        pairs.where(~F.col("settled"))
-        .join(members.toDF("setting", "a", "spot"), ["setting", "a"])
-        .where(_within_radius(F.col("spot"), box_edge))
-        .join(members.toDF("their_setting", "their_cell", "other"), is_partner, "left_semi")
-    )
-    return pairs.where("settled").select(*_CELL, "a", "b").union(searched.select(*_CELL, "a", "b").distinct())
+    forward_steps = [step for step in _STEPS if step > (0, 0)]
+    ours = _stepped(cells.withColumnsRenamed({"cell": "a", "outposts": "a_outposts"}), forward_steps)
+    theirs = cells.drop("radius").withColumnsRenamed({"cell": "b", "outposts": "b_outposts"})
+    touch = F.exists("a_outposts", lambda one: F.exists("b_outposts", lambda other: _within_radius(one, other)))
+    pairs = materialize(ours.join(theirs, _CELL).withColumn("touch", touch))
+
+    def facing_spots(side: str, other_side: str) -> DataFrame:
+        spot = F.col(f"{side}_spot")
+        right, left, top, bottom = (F.col(f"{other_side}_outposts")[heading] for heading in range(4))
+        x, y = F.greatest(left.x, F.least(spot.x, right.x)), F.greatest(bottom.y, F.least(spot.y, top.y))
+        spots = members.select("setting", "cell", F.struct("x", "y")).toDF("setting", side, f"{side}_spot")
+        undecided = lookup(spots, pairs.where(~F.col("touch")), ["setting", side])
+        return undecided.where(_within_radius(spot, F.struct(x.alias("x"), y.alias("y"))))
+
+    partners = facing_spots("b", "a").select(F.struct("setting", "a", "b").alias("pair"), "b_spot")
+    is_partner = (F.struct("setting", "a", "b") == F.col("pair")) & _within_radius(F.col("a_spot"), F.col("b_spot"))
+    searched = facing_spots("a", "b").join(partners, is_partner, "left_semi")
+    return pairs.where("touch").select(*_CELL, "a", "b").union(searched.select(*_CELL, "a", "b").distinct())
 
 
 def _joined_within_tiles(links: DataFrame) -> DataFrame:

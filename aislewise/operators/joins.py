@@ -13,33 +13,21 @@ ROWS_PER_TASK = 2_000_000
 _SALTED_KEYS = 100_000
 
 
-def lookup(
-    facts: DataFrame,
-    dimension: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    broadcast_rows: int = BROADCAST_ROWS,
-) -> DataFrame:
+def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Inner, left or semi join with a narrow dimension: broadcast if it is small, else salted."""
-    if dimension.limit(broadcast_rows + 1).count() <= broadcast_rows:
+    if dimension.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
         return facts.join(F.broadcast(dimension), list(keys), how)
     return salted_join(facts, dimension, keys, how)
 
 
-def salted_join(
-    facts: DataFrame,
-    dimension: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    rows_per_task: int = ROWS_PER_TASK,
-) -> DataFrame:
+def salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Shuffle join that spreads each hot key, null included, over as many tasks as its rows need.
 
     Only the dimension rows of hot keys are copied. Keys beyond the hottest ones join unsalted, which
     bounds the broadcast and leaves the result unchanged.
     """
     key_hash = F.xxhash64(*keys).alias("_key")
-    counts = facts.groupBy(key_hash).agg(F.ceil(F.count("*") / rows_per_task).alias("_ways"))
+    counts = facts.groupBy(key_hash).agg(F.ceil(F.count("*") / ROWS_PER_TASK).alias("_ways"))
     hot = F.broadcast(materialize(counts.where("_ways > 1").orderBy(F.desc("_ways")).limit(_SALTED_KEYS)))
     ways = or_default("_ways", 1)
     same_types = {name: F.col(name).cast(facts.schema[name].dataType) for name in keys}

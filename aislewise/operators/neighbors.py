@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewise.functions.numeric import flag, total
-from aislewise.operators.joins import BROADCAST_ROWS
+from aislewise.operators import joins
 from aislewise.operators.ranking import with_running_totals
 from aislewise.session import materialize
 
@@ -119,7 +119,9 @@ def _descend(search: DataFrame, boxes: DataFrame, count: int, key: str, xs: Sequ
 
 
 def _join(search: DataFrame, table: DataFrame, on: str, table_rows: int) -> DataFrame:
-    return search.join(F.broadcast(table) if table_rows <= BROADCAST_ROWS else table, on)
+    if table_rows <= joins.BROADCAST_ROWS:
+        return search.join(F.broadcast(table), on)
+    return joins.salted_join(materialize(search), table, [on])
 
 
 def _square(value: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from aislewise.functions.numeric import or_default
 from aislewise.functions.tiers import recode
-from aislewise.plans.marketplace import live_days, lost_ratio
+from aislewise.plans.marketplace import daily_totals, live_days, lost_ratio
 
 AS_OF = date(2022, 1, 27)
 # Any other supply state scores -1.
@@ -54,8 +54,7 @@ def arm_balance(
     Both ``units`` and ``zones``, which lists the zones of those units, have a ``treated`` column.
     """
     ratios = (
-        live_days(zone_days)
-        .where(recent_weeks(as_of, 8))
+        daily_totals(zone_days.where(recent_weeks(as_of, 8)), "lost_demand", "demand")
         .join(zones.select("zone_id", "treated"), "zone_id")
         .groupBy("treated", "local_date")
         .agg(lost_ratio(F.sum("lost_demand"), F.sum("demand")).alias("ratio"))

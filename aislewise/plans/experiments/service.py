@@ -7,29 +7,23 @@ from pyspark.sql import functions as F
 
 from aislewise.functions.dates import elapsed_seconds, to_local
 from aislewise.functions.numeric import or_default
-from aislewise.plans.marketplace import ZONE_DAY, daily_totals, lost_ratio, with_time_zone
+from aislewise.plans.marketplace import ZONE_DAY, daily_totals, lost_ratio, near_dates, with_time_zone
 from aislewise.sources.tables import read_table, read_tables, run_sql
 
 # Quantile ranks are off by at most 1 / 2,000; distinct counts have a standard error near 1%.
 _QUANTILE_ACCURACY = 2000
 _SKETCH_BITS = 13
 
-# The bounds on UTC reach the scan; those on the local clock then cut exactly.
-_RECENT_ORDERS = """
-    WITH orders AS (
+_ORDER_MIX = """
+    WITH recent AS (
         SELECT DISTINCT order_id, zone_id, delivery_type, created_at, window_ends_at, delivered_at
-        FROM {deliveries}
+        FROM {orders}
         WHERE workflow_state <> 'canceled'
-          AND created_at BETWEEN to_timestamp_ntz(:scan_from) AND to_timestamp_ntz(:scan_until)
-    ), local_orders AS (
-        SELECT *, convert_timezone('UTC', time_zone, created_at) AS created_locally
-        FROM orders JOIN {zones} USING (zone_id)
-        WHERE try_make_timestamp(2000, 1, 1, 0, 0, 0, time_zone) IS NOT NULL
+          AND date(convert_timezone('UTC', time_zone, created_at)) BETWEEN :first_day AND :last_day
     )
     SELECT zone_id, delivery_type, count(*) AS orders, count_if(delivered_at > window_ends_at) AS late_orders,
            avg(cast(window_ends_at - created_at AS bigint)) / 60 AS mean_lead_minutes
-    FROM local_orders
-    WHERE date(created_locally) >= :first_day AND date(created_locally) < :as_of
+    FROM recent
     GROUP BY zone_id, delivery_type
 """
 
@@ -80,11 +74,7 @@ def zone_recent_order_mix(
     spark: SparkSession, data_dir: str, as_of: date = date(2021, 3, 22), lookback_days: int = 56
 ) -> DataFrame:
     """Orders, late orders and booking lead time by zone and delivery type, over the days before a date."""
-    first_day = as_of - timedelta(days=lookback_days)
-    parameters = {
-        "first_day": first_day,
-        "as_of": as_of,
-        "scan_from": str(first_day - timedelta(days=1)),
-        "scan_until": str(as_of + timedelta(days=1)),
-    }
-    return run_sql(spark, data_dir, _RECENT_ORDERS, parameters)
+    span = {"first_day": as_of - timedelta(days=lookback_days), "last_day": as_of - timedelta(days=1)}
+    deliveries, zones = read_tables(spark, data_dir, "deliveries", "zones")
+    orders = with_time_zone(deliveries.drop("trip", "ride").where(near_dates("created_at", **span)), zones)
+    return run_sql(spark, data_dir, _ORDER_MIX, span, orders=orders)

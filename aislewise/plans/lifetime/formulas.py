@@ -11,8 +11,8 @@ import numpy as np
 
 from aislewise.models.distributions import beta_quadrature, unit_quadrature
 
-type Parameters = Sequence[float]
-type Values = np.ndarray
+Parameters = Sequence[float]
+Values = np.ndarray
 
 _NODES, _WEIGHTS = unit_quadrature(32)
 

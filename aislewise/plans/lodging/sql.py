@@ -37,10 +37,11 @@ FROM filled
 
 LISTING_COLUMN_PROFILE = f"""
 WITH nights AS {_NIGHTS}
-SELECT column_name, count(x) AS filled, count(*) - count(x) AS missing, count(DISTINCT x) AS distinct_values,
+SELECT column_name, count(x) AS filled, count(row_id) - count(x) AS missing, count(DISTINCT x) AS distinct_values,
        avg(x) AS mean, stddev_samp(x) AS sd, min(x) AS minimum, quantile_cont(x, 0.25) AS q1, median(x) AS median,
        quantile_cont(x, 0.75) AS q3, max(x) AS maximum
-FROM ({_cells(_NUMBERS)}) GROUP BY column_name
+FROM (SELECT unnest({list(_NUMBERS)}) AS column_name) LEFT JOIN ({_cells(_NUMBERS)}) USING (column_name)
+GROUP BY column_name
 """
 
 LISTING_CORRELATIONS = f"""

@@ -16,9 +16,14 @@ ZONE_DAY = ["zone_id", "local_date"]
 ZONE_HOUR = [*ZONE_DAY, "local_hour"]
 
 
+def zone_clocks(zones: DataFrame) -> DataFrame:
+    """The ``time_zone`` of every zone that has a valid one."""
+    return zones.where(is_time_zone("time_zone")).select("zone_id", "time_zone")
+
+
 def with_time_zone(facts: DataFrame, zones: DataFrame) -> DataFrame:
     """Add ``time_zone``, dropping rows whose zone is unknown or has no valid one."""
-    return lookup(facts, zones.where(is_time_zone("time_zone")).select("zone_id", "time_zone"), ["zone_id"])
+    return lookup(facts, zone_clocks(zones), ["zone_id"])
 
 
 def near_dates(utc: str, first_day: date, last_day: date) -> Column:

@@ -1,11 +1,12 @@
 """Where an extra labor hour goes with the most, and the least, extra sales."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aislewise.functions.aggregates import correlation, slope
 from aislewise.functions.numeric import settled
 from aislewise.plans.sales.days import sales_days
+from aislewise.session import materialize
 from aislewise.sources.outputs import Outputs
 from aislewise.sources.tables import read_table
 
@@ -27,18 +28,18 @@ def labor_slopes(days: DataFrame) -> DataFrame:
 def store_funding_ranking(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, under_funded: int = 100, over_funded: int = 50
 ) -> DataFrame:
-    """The stores with the steepest and the flattest slope of sales on labor. Publishes ``funding_lists``."""
-    steepest = F.col("list_name") == "under_funded"
-    direction = F.when(steepest, -1).otherwise(1)
-    extreme_first = Window.partitionBy("list_name").orderBy(direction * settled("slope"), "store_id")
-    lists = (
-        labor_slopes(sales_days(read_table(spark, data_dir, "stores")))
-        .withColumn("list_name", F.explode(F.lit(["under_funded", "over_funded"])))
-        .select("list_name", F.row_number().over(extreme_first).alias("place"), "store_id", "days", "slope", "r2")
-        # The constant bound lets every task cut its own stores down before the shuffle.
-        .where(F.col("place") <= max(under_funded, over_funded))
-        .where(F.col("place") <= F.when(steepest, under_funded).otherwise(over_funded))
-    )
-    outputs = Outputs(spark, out_dir)
-    outputs.write_csv("funding_lists", lists, by="list_name")
-    return outputs.read_table("funding_lists")
+    """The stores with the steepest and the flattest slope of sales on labor.
+
+    Publishes the lists as ``under_funded`` and ``over_funded``.
+    """
+    slopes = materialize(labor_slopes(sales_days(read_table(spark, data_dir, "stores"))))
+
+    def top_list(name: str, size: int, extreme_first: Column) -> DataFrame:
+        place = F.row_number().over(Window.orderBy(extreme_first, "store_id"))
+        top = slopes.orderBy(extreme_first, "store_id").limit(size)
+        return top.select(F.lit(name).alias("list_name"), place.alias("place"), "*")
+
+    steepest = top_list("under_funded", under_funded, settled("slope").desc())
+    flattest = top_list("over_funded", over_funded, settled("slope").asc())
+    Outputs(spark, out_dir).write_reports(under_funded=steepest, over_funded=flattest)
+    return steepest.union(flattest)

@@ -43,11 +43,12 @@ def traffic_provider_comparison(
     first_day: date = date(2018, 7, 1),
     last_day: date = date(2018, 7, 28),
 ) -> DataFrame:
-    """Which provider forecasts each store's hourly entries best. Publishes ``provider_scores``."""
+    """Which provider forecasts each store's hourly entries best. Publishes ``<provider>_scores``."""
     required = ("store_id", "traffic_date", "sale_hour", "in_count", *PROVIDERS)
     traffic = read_table(spark, data_dir, "store_traffic", required)
     stores, calendar = read_tables(spark, data_dir, "stores", "calendar_days")
     clean = clean_traffic(traffic, opening_hours(stores), calendar, also_sum=PROVIDERS)
     scores = materialize(provider_scores(clean, calendar, PROVIDERS, first_day, last_day))
-    Outputs(spark, out_dir).write_csv("provider_scores", scores, by="provider")
+    reports = {f"{name}_scores": scores.where(F.col("provider") == name) for name in (*PROVIDERS, "comparable")}
+    Outputs(spark, out_dir).write_reports(**reports)
     return scores

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from aislewise.functions.dates import from_epoch, in_hours, is_weekend, to_local
 from aislewise.functions.draws import SEED
 from aislewise.functions.numeric import finite, flag
-from aislewise.models.bagging import fit_bagged_linear
+from aislewise.models.bagging import random_samples, with_bagged_prediction
 from aislewise.operators.neighbors import nearest_neighbors
 from aislewise.operators.reshape import stack
 from aislewise.plans.trips.durations import publish_predictions, with_role
@@ -92,9 +92,9 @@ def ride_duration_model(
     Publishes ``ride_errors`` and ``ride_predictions``.
     """
     rides = with_role(ride_features(spark, data_dir), seed)
-    training, numbers = rides.where("role = 'train'"), [*DELTAS, *TIME_FLAGS]
-    prediction = fit_bagged_linear(training, numbers, CELLS, "duration", "order_id", models, fraction, seed)
-    return publish_predictions(Outputs(spark, out_dir), "ride", rides.withColumn("prediction", prediction))
+    samples, trains = random_samples("order_id", models, fraction, seed), F.col("role") == "train"
+    scored = with_bagged_prediction(rides, trains, [*DELTAS, *TIME_FLAGS], CELLS, "duration", samples)
+    return publish_predictions(Outputs(spark, out_dir), "ride", scored)
 
 
 def _read_rides(spark: SparkSession, data_dir: str, time_zone: str) -> DataFrame:

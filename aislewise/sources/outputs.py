@@ -37,7 +37,7 @@ class Outputs:
         return self._current(name)[0]
 
     def write_csv(self, name: str, frame: DataFrame, by: str | None = None) -> str:
-        """Publish CSV with a header, in one subfolder and file per value of ``by`` if that is given."""
+        """Publish CSV with a header. ``by`` names an entity with bounded rows, to give each its own file."""
         # Unquoted, a null in a file's only column would be a blank line, which readers skip.
         lone_column = len(frame.columns) - bool(by) == 1
         return self._write(name, frame, by, "csv", **_CSV, quoteAll=lone_column)

@@ -53,11 +53,11 @@ def stream_table(
 
 
 def run_sql(
-    spark: SparkSession, data_dir: str, text: str, parameters: Mapping[str, object] | None = None
+    spark: SparkSession, data_dir: str, text: str, parameters: Mapping[str, object] | None = None, **frames: DataFrame
 ) -> DataFrame:
-    """Run Spark SQL that names input tables as ``{zones}`` and bound parameters as ``:as_of``."""
+    """Run Spark SQL that names input tables or given frames as ``{zones}``, and bound parameters as ``:as_of``."""
     tables = {name: read_table(spark, data_dir, name) for name in SCHEMAS if f"{{{name}}}" in text}
-    return spark.sql(text, args=dict(parameters or {}), **tables)
+    return spark.sql(text, args=dict(parameters or {}), **tables | frames)
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from aislewise.operators.components import connected_components
 from aislewise.operators.density import density_clusters
 from aislewise.operators.intervals import neighbor_totals
-from aislewise.operators.joins import lookup, salted_join
+from aislewise.operators.joins import lookup
 from aislewise.operators.neighbors import nearest_neighbors
 from aislewise.operators.quantiles import exact_quantiles
 from aislewise.operators.ranking import with_place
@@ -36,13 +36,11 @@ def test_places_run_on_across_partitions(spark, many_partitions):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_salted_join_equals_a_plain_join(spark, how):
+def test_salted_join_equals_a_plain_join(spark, large_dimensions, how):
     key = F.when(F.col("id") < 400, 1).when(F.col("id") < 700, F.col("id") % 50)
     facts = spark.range(1000).withColumn("key", key)
     dimension = spark.range(40).select(F.col("id").cast("int").alias("key"), (F.col("id") * 2).alias("value"))
-    expected = rows_of(facts.join(dimension, "key", how))
-    assert_same_rows(rows_of(salted_join(facts, dimension, ["key"], how, rows_per_task=50)), expected)
-    assert_same_rows(rows_of(lookup(facts, dimension, ["key"], how, broadcast_rows=10)), expected)
+    assert_same_rows(rows_of(lookup(facts, dimension, ["key"], how)), rows_of(facts.join(dimension, "key", how)))
 
 
 def test_a_shift_is_by_time_and_not_by_row(spark):
@@ -94,7 +92,7 @@ def test_components_of_a_shuffled_chain(spark):
 
 
 @pytest.mark.parametrize("candidates", [3, 900])
-def test_nearest_neighbours_are_exact(spark, candidates):
+def test_nearest_neighbours_are_exact(spark, large_dimensions, candidates):
     random = np.random.default_rng(3)
     points = random.normal(size=(candidates + 60, 3)).round(2) * random.choice([0.01, 1], (candidates + 60, 1))
     points[::3] = 0.5
