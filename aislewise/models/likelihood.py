@@ -6,11 +6,8 @@ from itertools import combinations
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from aislewise.functions.numeric import vector
-from aislewise.models.passes import repeated_passes
-from aislewise.session import materialize
+from aislewise.models.passes import weighted_passes
 
 _PROBE = 5e-4
 _STEP_LENGTHS = np.array([1.0, 2.5, 0.3])
@@ -37,36 +34,42 @@ def maximize_likelihood(
 ) -> Fit:
     """Maximize the sum of ``log_likelihood(parameters, *columns)``, from the best of ``starts``.
 
-    Equal rows are merged first. Each pass then tries several lengths of a Newton step on the log
-    parameters and, around each, the points that give the next step's finite differences.
+    Each pass tries several lengths of a Newton step on the log parameters and, around each, the points
+    that give the next step's finite differences. ``frame`` is read twice.
     """
-    distinct = materialize(frame.groupBy(*columns).agg(F.count("*").alias("copies")))
-    count, rows = distinct.agg(F.count("*"), F.sum("copies")).first()
-    if not count:
+    rows = frame.count()
+    if not rows:
         return Fit(0, 0.0, tuple(starts[0]))
-    offsets = _probe_offsets(len(starts[0]))
-
-    with repeated_passes(distinct, vector(["copies", *columns]), count) as run_pass:
-
-        def best_of(trials: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            points = np.exp(trials[:, None] + offsets).reshape(-1, trials.shape[1])
-            sums = run_pass(lambda block: np.array([block[:, 0] @ log_likelihood(p, *block.T[1:]) for p in points]))
-            sums = sums.reshape(len(trials), -1)
-            best = np.where(np.isfinite(sums).all(axis=1), sums[:, 0], -np.inf).argmax()
-            return trials[best], sums[best]
-
-        point, around = best_of(np.log(starts))
-        lowest, highest, caution = point - _LOG_RANGE, point + _LOG_RANGE, 1.0
-        for _ in range(_MAX_PASSES):
-            step, promised = _newton_step(around, len(point))
-            if promised * caution < _TOLERANCE * abs(around[0]) or caution < 1e-4:
-                break
-            trial, around_trial = best_of((point + caution * _STEP_LENGTHS[:, None] * step).clip(lowest, highest))
-            if np.isfinite(around_trial).all() and around_trial[0] > around[0] + _TOLERANCE * abs(around[0]) / 10:
-                point, around, caution = trial, around_trial, min(1.0, caution * 4)
-            else:
-                caution /= 20
-    return Fit(rows, float(around[0]), tuple(np.exp(point).tolist()))
+    with weighted_passes(frame, columns) as run_pass:
+
+        def summed_at(points: np.ndarray) -> np.ndarray:
+            return run_pass(lambda block: np.array([block[:, 0] @ log_likelihood(p, *block.T[1:]) for p in points]))
+
+        point, best = _climb(summed_at, np.log(starts))
+    return Fit(rows, best, tuple(np.exp(point).tolist()))
+
+
+def _climb(summed_at: Callable[[np.ndarray], np.ndarray], starts: np.ndarray) -> tuple[np.ndarray, float]:
+    offsets = _probe_offsets(starts.shape[1])
+
+    def best_of(trials: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        sums = summed_at(np.exp(trials[:, None] + offsets).reshape(-1, trials.shape[1])).reshape(len(trials), -1)
+        sums[~np.isfinite(sums).all(axis=1)] = -np.inf
+        return trials[sums[:, 0].argmax()], sums[sums[:, 0].argmax()]
+
+    point, around = best_of(starts)
+    lowest, highest, caution = point - _LOG_RANGE, point + _LOG_RANGE, 1.0
+    for _ in range(_MAX_PASSES):
+        step, promised = _newton_step(around, len(point))
+        negligible = _TOLERANCE * max(abs(around[0]), 1)
+        if promised * caution < negligible or caution < 1e-4:
+            break
+        trial, around_trial = best_of((point + caution * _STEP_LENGTHS[:, None] * step).clip(lowest, highest))
+        if around_trial[0] > around[0] + negligible / 10:
+            point, around, caution = trial, around_trial, min(1.0, caution * 4)
+        else:
+            caution /= 20
+    return point, float(around[0])
 
 
 def _probe_offsets(size: int) -> np.ndarray:

@@ -83,7 +83,7 @@ def fit_mixed(groups: DataFrame, terms: int, max_steps: int = 200, tolerance: fl
     count = groups.count()
     if not count:
         return model
-    with repeated_passes(groups, F.col("moments"), count) as run_pass:
+    with repeated_passes(groups, F.col("moments")) as run_pass:
         for _ in range(max_steps):
             deviance, products, joint = np.split(run_pass(model._expectations), [1, 1 + size**2])
             model = _maximize(products.reshape(size, size) / count, joint.reshape((size,) * 4))

@@ -1,8 +1,9 @@
 """Passes over a table that add up arrays: the sufficient statistics behind the linear models."""
 
+import io
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +12,12 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.session import cached, task_count
+from aislewise.functions import ColumnOrName
+from aislewise.functions.numeric import vector
+from aislewise.session import cached, materialize, task_count
 
 BlockSum = Callable[[np.ndarray], np.ndarray]
+Pass = Callable[[BlockSum], np.ndarray]
 
 _BLOCK_ROWS = 2048
 _FAN_IN = 32
@@ -26,17 +30,17 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 @contextmanager
-def repeated_passes(frame: DataFrame, row: Column, rows: int) -> Iterator[Callable[[BlockSum], np.ndarray]]:
-    """Cache one list of numbers per row, and yield a function that runs one pass over them.
+def repeated_passes(frame: DataFrame, row: Column) -> Iterator[Pass]:
+    """Store one list of numbers per row of a non-empty frame, and yield a function that runs a pass.
 
-    A pass applies a function to blocks of rows on the executors and returns the sum of its flat
-    results. Partial sums are combined in a tree, so no process receives more than a few of them.
+    A pass applies a function to blocks of rows on the executors and returns the sum of the resulting
+    arrays. Partial sums are combined in a tree, so no process receives more than a few of them.
     """
-    packed = frame.select(row.alias("row"))
-    wanted = min(task_count(frame.sparkSession), math.ceil(rows / _BLOCK_ROWS))
+    packed = materialize(frame.select(row.alias("row")))
     partitions = packed.rdd.getNumPartitions()
-    if partitions < wanted or rows <= _BLOCK_ROWS:
-        packed, partitions = packed.repartition(wanted), wanted
+    if partitions < task_count(frame.sparkSession):
+        partitions = max(1, min(task_count(frame.sparkSession), math.ceil(packed.count() / _BLOCK_ROWS)))
+        packed = packed.repartition(partitions)
 
     def run_pass(summarize: BlockSum) -> np.ndarray:
         def summarize_partition(batches):
@@ -45,18 +49,27 @@ def repeated_passes(frame: DataFrame, row: Column, rows: int) -> Iterator[Callab
             return _as_one_total(map(summarize, blocks))
 
         def combine(batches):
-            return _as_one_total(np.frombuffer(cell.as_py()) for batch in batches for cell in batch["total"])
+            return _as_one_total(_unpack(cell.as_py()) for batch in batches for cell in batch["total"])
 
         totals, count = packed.mapInArrow(summarize_partition, "total binary"), partitions
         while count > _FAN_IN:
             count = math.ceil(count / _FAN_IN)
             totals = totals.repartition(count).mapInArrow(combine, "total binary")
-        return sum(np.frombuffer(partial.total) for partial in totals.collect())
+        return sum(_unpack(partial.total) for partial in totals.collect())
 
     with cached(packed):
         yield run_pass
 
 
+def weighted_passes(frame: DataFrame, columns: Iterable[ColumnOrName]) -> AbstractContextManager[Pass]:
+    """``repeated_passes`` over the distinct rows of some columns, each led by its number of copies.
+
+    Tiers, flags and whole days repeat so often that the passes stop growing with the table.
+    """
+    distinct = frame.groupBy(vector(columns).alias("values")).agg(F.count("*").cast("double").alias("copies"))
+    return repeated_passes(distinct, F.array_prepend("values", F.col("copies")))
+
+
 def cross_products(frame: DataFrame, keys: Sequence[str], features: Column, label: Column) -> DataFrame:
     """Per group, the flat matrix ``moments`` = Z'Z of Z = [1, features, label].
 
@@ -93,6 +106,10 @@ def as_squares(flat: np.ndarray) -> np.ndarray:
 
 
 def _as_one_total(parts: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    total = sum(parts)
-    if isinstance(total, np.ndarray):
-        yield pa.record_batch({"total": [total.astype(np.float64).tobytes()]})
+    packed = io.BytesIO()
+    np.save(packed, sum(parts))
+    yield pa.record_batch({"total": [packed.getvalue()]})
+
+
+def _unpack(total: bytes) -> np.ndarray:
+    return np.load(io.BytesIO(total))

@@ -19,12 +19,6 @@ def group_total(value: ColumnOrName, *keys: ColumnOrName) -> Column:
     return F.sum(value).over(Window.partitionBy(*keys))
 
 
-def with_min_history(series: DataFrame, key: str, more_than: int) -> DataFrame:
-    """Keep the entities that have more than the given number of periods."""
-    counted = series.withColumn("_periods", group_total(F.lit(1), key))
-    return counted.where(F.col("_periods") > more_than).drop("_periods")
-
-
 def with_trend(series: DataFrame, key: str, day: str, value: str, is_training: Column) -> DataFrame:
     """Add ``trend``, each entity's least-squares line over its training days; it needs two of them."""
     entity = Window.partitionBy(key)

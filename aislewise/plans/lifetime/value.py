@@ -56,17 +56,20 @@ def expected_spend(fit: Fit) -> Column:
 
 def purchase_model_bgnbd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maximum-likelihood parameters of the BG/NBD model of repeat buying."""
-    return _fit_table(spark, fit_bgnbd(customer_purchase_summary(spark, data_dir)), BGNBD_PARAMETERS)
+    customers = materialize(customer_purchase_summary(spark, data_dir))
+    return _fit_table(spark, fit_bgnbd(customers), BGNBD_PARAMETERS)
 
 
 def purchase_model_pareto_nbd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maximum-likelihood parameters of the Pareto/NBD model of repeat buying."""
-    return _fit_table(spark, fit_pareto_nbd(customer_purchase_summary(spark, data_dir)), PARETO_PARAMETERS)
+    customers = materialize(customer_purchase_summary(spark, data_dir))
+    return _fit_table(spark, fit_pareto_nbd(customers), PARETO_PARAMETERS)
 
 
 def spend_model_gamma_gamma(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maximum-likelihood parameters of the Gamma-Gamma model of spend per purchase."""
-    return _fit_table(spark, fit_spend(customer_purchase_summary(spark, data_dir)), SPEND_PARAMETERS)
+    customers = materialize(customer_purchase_summary(spark, data_dir))
+    return _fit_table(spark, fit_spend(customers), SPEND_PARAMETERS)
 
 
 def customer_lifetime_value(

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from aislewise.functions.aggregates import share
 from aislewise.functions.draws import SEED, chosen
-from aislewise.models.glm import LogisticSearch, fit_logistic_by, sigmoid
-from aislewise.models.linear import LinearModel, importance_table, with_group_values
+from aislewise.functions.numeric import dot, vector
+from aislewise.models.linear import LinearModel, importance_table, model_table
+from aislewise.models.logistic import LogisticSearch, fit_logistic_by, sigmoid
+from aislewise.operators.joins import lookup
 from aislewise.operators.profiling import by_segment
 from aislewise.operators.scoring import best_thresholds, classification_metrics, threshold_sweep
 from aislewise.plans.lodging.listings import night_features
@@ -21,9 +23,10 @@ HOLDOUT = 0.2
 
 @dataclass(frozen=True)
 class BookingModels:
-    """The labelled ``nights`` with their features, the model of all markets, and that of each market."""
+    """The labelled ``nights`` with their ``features``, the model of all markets, and that of each market."""
 
     nights: DataFrame
+    features: list[str]
     pooled: LinearModel | None
     by_market: dict[str, LinearModel]
 
@@ -38,7 +41,8 @@ def fit_booking_models(nights: DataFrame, calendar: DataFrame, seed: int) -> Boo
     features = rows.drop("row_id", *carried).columns
     models = fit_logistic_by(training, "scope", features, "requested", "row_id", LogisticSearch(seed=seed))
     pooled = models.pop(None, None)
-    return BookingModels(rows, pooled, {market: model for market, model in models.items() if 0 < model.label_mean < 1})
+    by_market = {market: model for market, model in models.items() if 0 < model.label_mean < 1}
+    return BookingModels(rows, features, pooled, by_market)
 
 
 def booking_request_models(
@@ -54,23 +58,22 @@ def booking_request_models(
     else:
         nights = read_table(spark, data_dir, "listing_nights")
     models = fit_booking_models(nights, read_table(spark, data_dir, "calendar_days"), seed)
-    scored = with_group_values(models.nights, "market", models.by_market, "market_value").select(
+    outputs = Outputs(spark, out_dir)
+    coefficients = outputs.write_table("booking_coefficients", model_table(spark, models.by_market, "market"))
+    scored = lookup(models.nights, coefficients, ["market"], "left").select(
         "row_id",
         "market",
         "requested",
         "held_out",
         sigmoid(models.pooled.value() if models.pooled else F.lit(0.0)).alias("pooled_probability"),
-        sigmoid(F.col("market_value")).alias("market_probability"),
+        sigmoid(F.col("intercept") + dot("slopes", vector(models.features))).alias("market_probability"),
     )
     held_out = (
         scored.where("held_out")
         .unpivot(["market", "requested"], ["pooled_probability", "market_probability"], "model", "score")
         .withColumn("market", F.when(F.col("model") == "market_probability", F.col("market")))
     )
-    Outputs(spark, out_dir).write_reports(
-        booking_thresholds=best_thresholds(held_out, ["model", "market"], "requested", "score"),
-        booking_coefficients=importance_table(spark, models.by_market, "market"),
-    )
+    outputs.write_csv("booking_thresholds", best_thresholds(held_out, ["model", "market"], "requested", "score"))
     return scored
 
 

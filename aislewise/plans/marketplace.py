@@ -49,7 +49,7 @@ def lost_ratio(lost_demand: Column, demand: Column) -> Column:
 def feed_records(feeds: DataFrame, zones: DataFrame, feed: str) -> DataFrame:
     """The distinct records of one feed, with ``local_date`` and the payload's fields as columns."""
     records = with_time_zone(feeds.where((F.col("feed") == feed) & F.col("observed_at").isNotNull()), zones)
-    parsed = with_computed(records, "fields", json_fields("payload", FEED_FIELDS[feed])).select(
+    parsed = with_computed(records.distinct(), "fields", json_fields("payload", FEED_FIELDS[feed])).select(
         "record_id",
         "zone_id",
         "observed_at",
@@ -57,4 +57,4 @@ def feed_records(feeds: DataFrame, zones: DataFrame, feed: str) -> DataFrame:
         to_local("observed_at").cast("date").alias("local_date"),
         "fields.*",
     )
-    return parsed.withColumns({name: finite(name) for name, kind in parsed.dtypes if kind == "double"}).distinct()
+    return parsed.withColumns({name: finite(name) for name, kind in parsed.dtypes if kind == "double"})

@@ -32,13 +32,18 @@ OUTCOMES = ("reached_checkout", "placed_order", "orders_before", "orders_after")
 
 
 def behavior_features(sessions: DataFrame) -> DataFrame:
-    """Tiers and flags of each distinct session, followed by its ``OUTCOMES``."""
+    """Tiers and flags of each distinct session, followed by its ``OUTCOMES``.
+
+    A missing cart is an empty one; a missing length or event count takes the top tier.
+    """
     timed = materialize(timed_sessions(sessions, "cart_items", "express_ind", "wait_minutes"))
-    counts = {"events": "events", "cart": "cart_items", "before": "events_before", "after": "events_after"}
     minutes, on_weekday = (F.col("end") - F.col("start")) / 60, flag(F.weekday("started") < 5)
     features = {
         "length_tier": tier(minutes, BEHAVIOR_EDGES["length_tier"], edge_goes_up=True),
-        **{f"{name}_tier": tier(or_default(count), BEHAVIOR_EDGES[f"{name}_tier"]) for name, count in counts.items()},
+        "events_tier": tier("events", BEHAVIOR_EDGES["events_tier"]),
+        "cart_tier": tier(or_default("cart_items"), BEHAVIOR_EDGES["cart_tier"]),
+        "before_tier": tier("events_before", BEHAVIOR_EDGES["before_tier"]),
+        "after_tier": tier("events_after", BEHAVIOR_EDGES["after_tier"]),
         "checkout_before": flag(F.col("checkouts_before") > 0),
         "checkout_after": flag(F.col("checkouts_after") > 0),
         "is_express": flag(F.col("express_ind") == 1),

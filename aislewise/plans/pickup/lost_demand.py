@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aislewise.functions.draws import SEED, chosen
 from aislewise.functions.numeric import flag
-from aislewise.models.glm import LogisticSearch, fit_logistic, sigmoid
+from aislewise.models.logistic import LogisticSearch, fit_logistic, sigmoid
 from aislewise.models.pooled_trees import fit_pooled_trees, with_prediction
 from aislewise.models.tree_settings import TreeSettings
 from aislewise.operators.scoring import classification_metrics
@@ -63,9 +63,12 @@ def estimate_lost_demand(
         sigmoid(model.value()).alias("probability"),
         sigmoid(model.value(ideal)).alias("ideal_probability"),
     ).withColumn("lost_demand", F.col("ideal_probability") - F.col("probability"))
+    metrics = classification_metrics(estimates.where("held_out"), [], label, "probability")
+    lost = F.col("lost_demand")
+    signs = {"positive": lost > 0, "zero": lost == 0, "negative": lost < 0}
     reports = {
-        f"{label}_metrics": classification_metrics(estimates.where("held_out"), [], label, "probability"),
-        f"{label}_signs": estimates.groupBy(F.signum("lost_demand").cast("int").alias("sign")).count(),
+        f"{label}_metrics": metrics.withColumn("micro_f1", F.col("accuracy")),
+        f"{label}_signs": estimates.agg(*[F.count_if(has_sign).alias(name) for name, has_sign in signs.items()]),
         f"{label}_coefficients": model.coefficients(outputs.spark),
     }
     outputs.write_reports(**reports)

@@ -38,7 +38,7 @@ SESSION_NEIGHBOR_WINDOWS = f"SELECT visit_token, {_WINDOWS} FROM {_NEIGHBORS} GR
 SESSION_BEHAVIOR_FEATURES = f"""
 SELECT visit_token,
        {edges_passed("date_diff('second', started, ended) / 60", "1, 2, 5, 10, 20, 50, 100, 200", ">=")} AS length_tier,
-       {edges_passed("coalesce(event_count, 0)", "1, 2, 5, 10, 20")} AS events_tier,
+       {edges_passed("event_count", "1, 2, 5, 10, 20")} AS events_tier,
        {edges_passed("coalesce(cart_items, 0)", "1, 2, 5, 10, 20")} AS cart_tier,
        {edges_passed("events_before", "1, 2, 5, 10, 20, 50")} AS before_tier,
        {edges_passed("events_after", "1, 2, 5, 10, 20, 50")} AS after_tier,

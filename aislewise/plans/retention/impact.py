@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from aislewise.functions.aggregates import regression_errors
 from aislewise.functions.draws import SEED, chosen, one_of
-from aislewise.models.glm import LogisticSearch, fit_logistic, sigmoid
 from aislewise.models.linear import LinearModel, fit_penalized, least_squares_summary
+from aislewise.models.logistic import LogisticSearch, fit_logistic, sigmoid
 from aislewise.operators.reshape import each
 from aislewise.plans.retention.cohorts import COHORT_START, Study, read_study
 from aislewise.plans.retention.features import account_features, activity_features, exposure_features

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aislewise.functions.numeric import or_default, total
 from aislewise.functions.tiers import one_hot
-from aislewise.models.glm import fit_poisson
+from aislewise.models.poisson import fit_poisson
 from aislewise.operators.quantiles import exact_median
 from aislewise.plans.shoppers.scores import CHANNELS
 from aislewise.sources.outputs import Outputs

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from aislewise.functions.dates import is_weekend
 from aislewise.functions.draws import SEED, chosen
 from aislewise.functions.numeric import flag, or_default
-from aislewise.models.glm import LogisticSearch, fit_logistic, sigmoid
 from aislewise.models.linear import importance_table
+from aislewise.models.logistic import LogisticSearch, fit_logistic, sigmoid
 from aislewise.models.pooled_trees import feature_importances, fit_pooled_trees, with_prediction
 from aislewise.models.tree_settings import TreeSettings
 from aislewise.operators.profiling import by_segment

@@ -7,14 +7,15 @@ from aislewise.plans.traffic.counts import (
     traffic_prediction_input,
 )
 from aislewise.plans.traffic.files import traffic_store_files_gather
-from aislewise.plans.traffic.forecast import traffic_daily_backtest, traffic_forecast_publish
+from aislewise.plans.traffic.forecast import traffic_daily_backtest, traffic_model_search
 from aislewise.plans.traffic.inspection import (
     store_informative_flags,
     store_source_coverage,
     traffic_store_sample,
     traffic_year_alignment,
 )
-from aislewise.plans.traffic.providers import traffic_provider_comparison
+from aislewise.plans.traffic.providers import traffic_hourly_backtest, traffic_provider_comparison
+from aislewise.plans.traffic.publish import traffic_forecast_publish
 from aislewise.plans.traffic.shares import traffic_comparable_shares
 
 __all__ = [
@@ -25,7 +26,9 @@ __all__ = [
     "traffic_comparable_shares",
     "traffic_daily_backtest",
     "traffic_forecast_publish",
+    "traffic_hourly_backtest",
     "traffic_ingest_daily",
+    "traffic_model_search",
     "traffic_prediction_input",
     "traffic_provider_comparison",
     "traffic_store_files_gather",

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 
 from aislewise.operators.reshape import stack
 from aislewise.operators.scoring import hourly_forecast_scores
-from aislewise.plans.traffic.counts import STORE_DAY, clean_traffic, opening_hours
+from aislewise.plans.calendars.backtest import calendar_trees
+from aislewise.plans.traffic.counts import STORE_DAY, STORE_HOUR, clean_traffic, opening_hours
+from aislewise.plans.traffic.publish import daily_forecasts, hourly_forecasts
 from aislewise.session import materialize
 from aislewise.sources.outputs import Outputs
 from aislewise.sources.tables import read_table, read_tables, require_columns
 
 PROVIDERS = ("provider_a", "provider_b")
+TRIAL_START, TRIAL_END = date(2018, 7, 1), date(2018, 7, 28)
 
 
 def provider_scores(
@@ -40,15 +43,34 @@ def traffic_provider_comparison(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    first_day: date = date(2018, 7, 1),
-    last_day: date = date(2018, 7, 28),
+    first_day: date = TRIAL_START,
+    last_day: date = TRIAL_END,
 ) -> DataFrame:
     """Which provider forecasts each store's hourly entries best. Publishes ``<provider>_scores``."""
-    required = ("store_id", "traffic_date", "sale_hour", "in_count", *PROVIDERS)
-    traffic = read_table(spark, data_dir, "store_traffic", required)
-    stores, calendar = read_tables(spark, data_dir, "stores", "calendar_days")
-    clean = clean_traffic(traffic, opening_hours(stores), calendar, also_sum=PROVIDERS)
+    clean, calendar = _read_with_providers(spark, data_dir), read_table(spark, data_dir, "calendar_days")
     scores = materialize(provider_scores(clean, calendar, PROVIDERS, first_day, last_day))
     reports = {f"{name}_scores": scores.where(F.col("provider") == name) for name in (*PROVIDERS, "comparable")}
     Outputs(spark, out_dir).write_reports(**reports)
     return scores
+
+
+def traffic_hourly_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = TRIAL_START,
+    last_day: date = TRIAL_END,
+    learner: str = "boosting",
+) -> DataFrame:
+    """The provider comparison with the library's own hourly forecast taking part as 'in_house'."""
+    clean, calendar = materialize(_read_with_providers(spark, data_dir)), read_table(spark, data_dir, "calendar_days")
+    daily = materialize(daily_forecasts(clean, calendar, first_day, last_day, calendar_trees(learner)))
+    own = hourly_forecasts(clean.drop("comparable_date"), daily, calendar, model_date=first_day)
+    entered = clean.join(own.select(*STORE_HOUR, F.col("in_forecast").alias("in_house")), STORE_HOUR, "left")
+    return provider_scores(entered, calendar, (*PROVIDERS, "in_house"), first_day, last_day)
+
+
+def _read_with_providers(spark: SparkSession, data_dir: str) -> DataFrame:
+    required = ("store_id", "traffic_date", "sale_hour", "in_count", *PROVIDERS)
+    traffic = read_table(spark, data_dir, "store_traffic", required)
+    stores, calendar = read_tables(spark, data_dir, "stores", "calendar_days")
+    return clean_traffic(traffic, opening_hours(stores), calendar, also_sum=PROVIDERS)

@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "4",
         "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
         # No result may depend on the session's time zone, so the tests run far from UTC.
         "spark.sql.session.timeZone": "Australia/Adelaide",
     }

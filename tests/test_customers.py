@@ -7,7 +7,7 @@ from aislewise.plans import pickup, retention
 from aislewise.plans.retention import sql
 from aislewise.plans.retention.impact import FEATURES
 from aislewise.sources.outputs import Outputs
-from tests.comparison import as_pandas, pairwise_auc, rows_of, sql_frame
+from tests.comparison import as_pandas, pairwise_auc, sql_frame
 
 
 def test_visit_regression_matches_direct_least_squares(spark, data_dir):
@@ -80,7 +80,7 @@ def test_only_improvable_sessions_lose_demand(spark, data_dir, tmp_path, job, la
     outputs = Outputs(spark, str(tmp_path))
     assert outputs.read_table(f"{label}_metrics").first().auc == pytest.approx(auc)
     assert auc > 0.7
-    assert dict(rows_of(outputs.read_table(f"{label}_signs")))[0] == (~rows.improvable).sum()
+    assert outputs.read_table(f"{label}_signs").first().zero == (~rows.improvable).sum()
 
 
 def test_every_compared_model_finds_the_planted_signal(spark, data_dir):

@@ -5,7 +5,7 @@ import numpy as np
 from aislewise.plans import lodging
 from aislewise.sources.outputs import Outputs
 from aislewise.sources.tables import read_table
-from tests.comparison import as_pandas, assert_same_rows, pairwise_auc, rows_of
+from tests.comparison import as_pandas, pairwise_auc
 
 
 def test_booking_models_from_a_text_export(spark, data_dir, tmp_path):
@@ -17,11 +17,11 @@ def test_booking_models_from_a_text_export(spark, data_dir, tmp_path):
     assert pairwise_auc(tested.requested, tested.pooled_probability) > 0.75
     assert pairwise_auc(tested.requested, tested.market_probability) > 0.75
 
-    importance = lodging.booking_feature_importance(spark, data_dir)
-    published = Outputs(spark, str(tmp_path)).read_table("booking_coefficients")
-    assert_same_rows(rows_of(published), rows_of(importance), 1e-6)
-    north = as_pandas(importance.where("market = 'North'")).set_index("feature")
-    training = nights.query("market == 'North' and ~held_out")
-    training = training.merge(as_pandas(lodging.listing_features(spark, data_dir)))
+    north = as_pandas(lodging.booking_feature_importance(spark, data_dir)).query("market == 'North'")
+    north, training = north.set_index("feature"), nights.query("market == 'North' and ~held_out")
+    occupancy = training.merge(as_pandas(lodging.listing_features(spark, data_dir))).occupancy
     assert (len(north), north.place["occupancy"], north.spread["is_peak"]) == (16, 1, 0)
-    assert np.isclose(north.spread["occupancy"], training.occupancy.std(ddof=0) / np.ptp(training.occupancy))
+    assert np.isclose(north.spread["occupancy"], occupancy.std(ddof=0) / np.ptp(occupancy))
+    stored = Outputs(spark, str(tmp_path)).read_table("booking_coefficients").where("market = 'North'").first()
+    slope = stored.slopes[stored.features.index("occupancy")]
+    assert np.isclose(slope * np.ptp(occupancy), north.coefficient["occupancy"])

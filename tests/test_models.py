@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from aislewise.functions.numeric import vector
 from aislewise.models.distributions import beta_quadrature, t_two_sided
-from aislewise.models.glm import LogisticSearch, fit_logistic, fit_logistic_by
 from aislewise.models.grouped_trees import fit_trees_by, predict_by, score_candidates_by, tree_prediction
 from aislewise.models.linear import L1_SHARES, fit_penalized, least_squares_summary
+from aislewise.models.logistic import LogisticSearch, fit_logistic, fit_logistic_by
 from aislewise.models.mixed import fit_mixed
 from aislewise.models.passes import cross_products, repeated_passes
 from aislewise.models.pooled_trees import feature_importances, fit_pooled_trees, with_prediction
@@ -43,7 +43,7 @@ def groups(rows):
 
 
 def test_partial_sums_of_many_partitions_are_combined(spark):
-    with repeated_passes(spark.range(0, 5000, 1, 40), vector(["id", F.lit(1)]), 5000) as run_pass:
+    with repeated_passes(spark.range(0, 5000, 1, 40), vector(["id", F.lit(1)])) as run_pass:
         assert run_pass(lambda block: block.sum(axis=0)).tolist() == [sum(range(5000)), 5000]
 
 

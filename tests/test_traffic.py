@@ -112,6 +112,21 @@ def test_published_forecasts_cover_the_span_and_resume(spark, tables, data_dir,
     assert traffic.traffic_forecast_publish(spark, without_counters, str(tmp_path)).count() == len(hours)
 
 
+def test_the_own_hourly_forecast_beats_last_years_counts_and_a_constant(spark, data_dir):
+    scores = traffic.traffic_hourly_backtest(spark, data_dir)
+    assert_matches_sql(scores.where("provider <> 'in_house'"), sql.TRAFFIC_PROVIDER_COMPARISON, data_dir)
+    errors = dict(rows_of(scores.where("store_id = 1").select("provider", "wmape")))
+    assert errors["in_house"] < min(errors["comparable"], errors["provider_b"])
+
+
+def test_searched_traffic_models_explain_the_promotions(spark, data_dir):
+    scores = as_pandas(traffic.traffic_model_search(spark, data_dir, first_month=201806, draws=2))
+    days = made_up.days(date(2018, 6, 1), date(2018, 8, 12))
+    unexplained = np.var([np.log(made_up.PROMOTION_LIFT) * made_up.has_promotion(day) for day in days]) * len(days)
+    assert scores.months.tolist() == [3, 3]
+    assert scores.squared_error.max() < 0.5 * unexplained
+
+
 def test_sales_follow_promotions_that_moved_since_last_year(spark, data_dir):
     backtest = sales.sales_comparable_forecast(spark, data_dir, first_month=201804)
     paired = f"SELECT store_id, cal_date, comparable_sales FROM ({SALES_LOG_DIFF_FRAME}) WHERE cal_date >= '2018-04-01'"
