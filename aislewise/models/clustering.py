@@ -1,10 +1,11 @@
-"""K-means and divisive hierarchical clustering by MLlib, on distinct points weighted by their copies."""
+"""K-means and Ward clustering. MLlib works on the distinct points, weighted by their copies."""
 
 import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.ml.clustering import BisectingKMeans, KMeans
+import numpy as np
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,15 +13,27 @@ from pyspark.sql import functions as F
 from aislewise.functions.numeric import total, vector
 from aislewise.session import materialize, run_together
 
+FINE_CLUSTERS = 200
+
 _POINTS_PER_TASK = 200_000
 _MAX_STARTS = 5
 
 
 def hierarchical_segments(frame: DataFrame, features: Sequence[str], segments: int, seed: int) -> DataFrame:
-    """Add ``segment``, from 0, by splitting the points in two again and again."""
+    """Add ``segment``, from 0, by Ward's method (Ward 1963).
+
+    Merging points pair by pair is quadratic, so k-means first reduces them to ``FINE_CLUSTERS`` and
+    the centres of those are merged. With no more distinct points than that, the result is exactly Ward's.
+    """
     points, distinct = _distinct_points(frame, features)
-    estimator = BisectingKMeans(minDivisibleClusterSize=2.0, maxIter=10, seed=seed)
-    return _assign(frame, features, points, estimator, min(segments, distinct), "segment")
+    if distinct < 2:
+        return frame.withColumn("segment", F.lit(0))
+    model = _kmeans(distinct, max(FINE_CLUSTERS, segments), seed).setMaxIter(10).fit(points)
+    weights = dict(model.transform(points).groupBy("cluster").sum("copies").collect())
+    centres = np.array(model.clusterCenters())
+    segment_of = _ward_segments(centres, np.array([weights.get(at, 0) for at in range(len(centres))]), segments)
+    clustered = _with_cluster(frame, features, model)
+    return clustered.select(*frame.columns, F.lit(segment_of)[F.col("cluster")].alias("segment"))
 
 
 def kmeans_sweep(frame: DataFrame, features: Sequence[str], sizes: Sequence[int], seed: int) -> DataFrame:
@@ -28,8 +41,14 @@ def kmeans_sweep(frame: DataFrame, features: Sequence[str], sizes: Sequence[int]
     points, distinct = _distinct_points(frame, features)
 
     def solve(k: int) -> DataFrame:
-        estimator = KMeans(maxIter=300, seed=seed)
-        return _assign(frame, features, points, estimator, min(k, distinct), "cluster").withColumn("k", F.lit(k))
+        if min(k, distinct) < 2:
+            return frame.withColumns({"cluster": F.lit(0), "k": F.lit(k)})
+        # An unlucky start that leaves a cluster empty is drawn again.
+        for start in range(_MAX_STARTS):
+            model = _kmeans(distinct, k, seed + start).setMaxIter(300).fit(points)
+            if all(model.summary.clusterSizes):
+                break
+        return _with_cluster(frame, features, model).withColumn("k", F.lit(k))
 
     solutions = materialize(reduce(DataFrame.unionByName, run_together(frame.sparkSession, solve, sizes)))
     inertia = (
@@ -50,16 +69,25 @@ def _distinct_points(frame: DataFrame, features: Sequence[str]) -> tuple[DataFra
     return materialize(points.select(array_to_vector(F.col("point")).alias("features"), "copies")), count
 
 
-def _assign(
-    frame: DataFrame, features: Sequence[str], points: DataFrame, estimator: KMeans | BisectingKMeans, k: int, name: str
-) -> DataFrame:
-    """Add the cluster number as ``name``. An unlucky start that leaves a cluster empty is redrawn."""
-    if k < 2:
-        return frame.withColumn(name, F.lit(0))
-    estimator.setK(k).setWeightCol("copies").setPredictionCol(name)
-    for _ in range(_MAX_STARTS):
-        model = estimator.fit(points)
-        if all(model.summary.clusterSizes):
-            break
-        estimator.setSeed(estimator.getSeed() + 1)
+def _kmeans(distinct: int, k: int, seed: int) -> KMeans:
+    """With no more points than clusters, a random start gives each point its own."""
+    start = "k-means||" if distinct > k else "random"
+    return KMeans(k=min(k, distinct), initMode=start, seed=seed, weightCol="copies", predictionCol="cluster")
+
+
+def _with_cluster(frame: DataFrame, features: Sequence[str], model: KMeansModel) -> DataFrame:
     return model.transform(frame.withColumn("features", array_to_vector(vector(features)))).drop("features")
+
+
+def _ward_segments(centres: np.ndarray, sizes: np.ndarray, segments: int) -> list[int]:
+    """Merge the two groups that add the least squared distance until ``segments`` are left; label the centres."""
+    centres, sizes, group = centres.copy(), sizes.astype(float), np.arange(len(sizes))
+    while len(alive := np.flatnonzero(sizes)) > segments:
+        gaps = np.square(centres[alive, None] - centres[alive]).sum(axis=2)
+        costs = gaps / (1 / sizes[alive, None] + 1 / sizes[alive])
+        np.fill_diagonal(costs, np.inf)
+        kept, merged = pair = alive[list(np.unravel_index(costs.argmin(), costs.shape))]
+        centres[kept] = np.average(centres[pair], axis=0, weights=sizes[pair])
+        sizes[kept], sizes[merged] = sizes[pair].sum(), 0
+        group[group == merged] = kept
+    return np.searchsorted(alive, group).tolist()

@@ -15,7 +15,7 @@ _SALTED_KEYS = 100_000
 
 def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Inner, left or semi join with a narrow dimension: broadcast if it is small, else salted."""
-    if dimension.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
+    if dimension.count() <= BROADCAST_ROWS:
         return facts.join(F.broadcast(dimension), list(keys), how)
     return salted_join(facts, dimension, keys, how)
 

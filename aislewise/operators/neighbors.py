@@ -7,6 +7,7 @@ so a crowded spot costs no more than an empty one.
 """
 
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,10 +15,11 @@ from pyspark.sql import functions as F
 from aislewise.functions.numeric import flag, total
 from aislewise.operators import joins
 from aislewise.operators.ranking import with_running_totals
-from aislewise.session import materialize
+from aislewise.session import materialize, task_count
 
 _RUN_BITS = 4
 _CURVE_BITS = 30
+_BITS_PER_LOOKUP = 6
 _SLACK = 1 + 1e-9
 
 
@@ -35,31 +37,20 @@ def nearest_neighbors(
     useful = candidates.select(*as_point).withColumn("copy", copy_number).where(F.col("copy") <= k).drop("copy")
     points = useful.withColumn("is_candidate", F.lit(True)).union(queries.select(*as_point, F.lit(False)))
     points = _along_curve(materialize(points), key, xs)
-
     targets = points.where("is_candidate").select(
         "position", F.col(key).alias("neighbor_id"), *[F.col(x).alias(f"at_{x}") for x in xs]
     )
     count = targets.count()
-    squared_distance = total(_square(F.col(x) - F.col(f"at_{x}")) for x in xs)
 
-    beside = points.where(~F.col("is_candidate")).select(
-        key, *xs, F.explode(F.sequence(F.col("position") - 2 * k, F.col("position") + 2 * k)).alias("position")
-    )
-    distances = F.sort_array(F.collect_list(squared_distance))
-    search = (
-        _join(beside, targets, "position", count)
-        .groupBy(key, *xs)
-        .agg((F.element_at(distances, F.least(F.lit(k), F.size(distances))) * _SLACK).alias("limit"))
-        .withColumn("run", F.lit(0).cast("bigint"))
-    )
+    search = _first_limits(points.where(~F.col("is_candidate")), targets, count, key, xs, k)
     for boxes, box_count in reversed(_box_levels(targets, xs, count)):
         search = _descend(search, boxes, box_count, key, xs, k)
 
     nearest_first = Window.partitionBy(key).orderBy("distance", "neighbor_id")
     return (
         _join(search, targets.withColumn("run", F.shiftright("position", _RUN_BITS)), "run", count)
-        .where(squared_distance <= F.col("limit"))
-        .withColumn("distance", F.sqrt(squared_distance))
+        .where(_squared_distance(xs) <= F.col("limit"))
+        .withColumn("distance", F.sqrt(_squared_distance(xs)))
         .select(key, F.row_number().over(nearest_first).alias("place"), "neighbor_id", "distance")
         .where(F.col("place") <= k)
     )
@@ -70,16 +61,39 @@ def _along_curve(points: DataFrame, key: str, xs: Sequence[str]) -> DataFrame:
     low, high = points.agg(F.min(F.array_min(F.array(*xs))), F.max(F.array_max(F.array(*xs)))).first()
     steps = (2**_CURVE_BITS - 1) / (high - low) if low != high else 0.0
     cells = {f"cell_{x}": ((F.col(x) - (low or 0.0)) * steps).cast("bigint") for x in xs}
-    bits = [f"(shiftright({cell}, {bit}) & 1)" for bit in reversed(range(_CURVE_BITS)) for cell in cells]
-    words = {
-        f"curve_{start}": F.expr(" | ".join(f"shiftleft({b}, {41 - at})" for at, b in enumerate(bits[start:][:42])))
-        for start in range(0, len(bits), 42)
-    }
+    words = _interleaved_bits(list(cells))
     curve = points.withColumns(cells).withColumns(words).drop(*cells)
     counted = with_running_totals(curve, [], [*words, key], {"candidates": flag("is_candidate")})
     return materialize(counted.select(*points.columns, (F.col("candidates_running") - 1).alias("position")))
 
 
+def _interleaved_bits(cells: Sequence[str]) -> dict[str, Column]:
+    """Sort keys that list the highest bit of every cell column, then the next highest, and so on."""
+    width = min(_BITS_PER_LOOKUP, 62 // len(cells))
+    # Entry n holds the bits of n, moved apart to leave room for those of the other columns.
+    spaced = [sum((n >> bit & 1) << bit * len(cells) for bit in range(width)) for n in range(2**width)]
+    table = F.lit(spaced).cast("array<bigint>")
+    return {
+        f"curve_{shift}": total(
+            F.shiftleft(table[(F.shiftright(cell, shift) % 2**width).cast("int")], at) for at, cell in enumerate(cells)
+        )
+        for shift in reversed(range(0, _CURVE_BITS, width))
+    }
+
+
+def _first_limits(queries: DataFrame, targets: DataFrame, count: int, key: str, xs: Sequence[str], k: int) -> DataFrame:
+    """Each query at the top ``run``, with the squared distance to the k-th nearest beside it as ``limit``."""
+    beside = F.explode(F.sequence(F.col("position") - 2 * k, F.col("position") + 2 * k))
+    spread = queries.repartition(task_count(queries.sparkSession), key)
+    distances = F.sort_array(F.collect_list(_squared_distance(xs)))
+    return (
+        _join(spread.select(key, *xs, beside.alias("position")), targets, "position", count)
+        .groupBy(key, *xs)
+        .agg((F.element_at(distances, F.least(F.lit(k), F.size(distances))) * _SLACK).alias("limit"))
+        .withColumn("run", F.lit(0).cast("bigint"))
+    )
+
+
 def _box_levels(targets: DataFrame, xs: Sequence[str], count: int) -> list[tuple[DataFrame, int]]:
     """Bounding boxes of ever longer runs with their number, until a handful covers all candidates."""
     boxes = targets.select(
@@ -124,5 +138,9 @@ def _join(search: DataFrame, table: DataFrame, on: str, table_rows: int) -> Data
     return joins.salted_join(materialize(search), table, [on])
 
 
+def _squared_distance(xs: Sequence[str]) -> Column:
+    return total(_square(F.col(x) - F.col(f"at_{x}")) for x in xs)
+
+
 def _square(value: Column) -> Column:
     return value * value

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewise.functions import ColumnOrName
+from aislewise.session import task_count
 
 
 def shifted(value: ColumnOrName, keys: Sequence[str], period: ColumnOrName, offset: int) -> Column:
@@ -38,6 +39,8 @@ def extend_hourly(
     future = (
         series.select(entity)
         .distinct()
+        # The ids are few bytes but each becomes thousands of rows, so Spark must not merge their partitions.
+        .repartition(task_count(series.sparkSession), entity)
         .withColumn(day, F.explode(F.sequence(F.lit(first), F.lit(last))))
         .withColumn(hour, F.explode(F.sequence(F.lit(0), F.lit(23))))
         .join(series.where(F.col(day).between(first, last)), list(keys), "left_anti")

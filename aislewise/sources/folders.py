@@ -26,14 +26,19 @@ class Folder:
         """Whether the path is a folder."""
         return self._files.isDirectory(self._location)
 
+    def versions(self) -> list[str]:
+        """Names of all finished and abandoned versions, newest first."""
+        entries = self._files.listStatus(self._location) if self.exists() else []
+        return sorted(filter(_VERSION.fullmatch, (e.getPath().getName() for e in entries)), reverse=True)
+
     def next_version(self) -> str:
         """Name for a new version, later than every finished or abandoned one."""
-        versions = self._versions()
+        versions = self.versions()
         return f"v{int(versions[0][1:]) + 1 if versions else 1:08d}"
 
     def latest_version(self) -> str | None:
         """Name of the newest finished version."""
-        return next((name for name in self._versions() if self._files.exists(self._marker(name))), None)
+        return next((name for name in self.versions() if self._files.exists(self._marker(name))), None)
 
     def finish(self, version: str, notes: dict) -> None:
         """Make a written version visible in one step, together with small notes about it."""
@@ -57,7 +62,3 @@ class Folder:
 
     def _marker(self, version: str):
         return self._location.suffix(f"/{version}/{MARKER}")
-
-    def _versions(self) -> list[str]:
-        entries = self._files.listStatus(self._location) if self.exists() else []
-        return sorted(filter(_VERSION.fullmatch, (e.getPath().getName() for e in entries)), reverse=True)

@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB results or with each other."""
+"""Comparing Spark results with DuckDB, with brute force or with each other."""
 
 import math
 from pathlib import Path
@@ -42,6 +42,19 @@ def pairwise_auc(labels: pd.Series, scores: pd.Series) -> float:
     return (np.sign(np.subtract.outer(scores[positive].to_numpy(), scores[~positive].to_numpy())).mean() + 1) / 2
 
 
+def brute_force_clusters(ids: np.ndarray, points: np.ndarray, radius: float, min_points: int) -> list[tuple]:
+    """Id, role and cluster of every point, from the full matrix of distances."""
+    near = np.linalg.norm(points[:, None] - points, axis=2) <= radius
+    core = near.sum(axis=1) >= min_points
+    labels, before = np.where(core, ids, np.inf), None
+    while not np.array_equal(labels, before):
+        labels, before = np.where(near & core, labels, np.inf).min(axis=1), labels
+    return [
+        (int(n), "noise", None) if label == np.inf else (int(n), "core" if is_core else "border", int(label))
+        for n, is_core, label in zip(ids, core, labels)
+    ]
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple], tolerance: float = 1e-9) -> None:
     """Equal as multisets, with doubles compared within a tolerance."""
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"

@@ -17,7 +17,7 @@ from aislewise.operators.reshape import vocabularies
 from aislewise.operators.sampling import block_randomize, with_stratified_holdout
 from aislewise.operators.series import extend_hourly, shifted
 from aislewise.sources.tables import literal_table
-from tests.comparison import as_pandas, assert_same_rows, rows_of
+from tests.comparison import as_pandas, assert_same_rows, brute_force_clusters, rows_of
 
 
 def test_quantiles_of_a_group_that_spans_partitions(spark, many_partitions):
@@ -108,18 +108,6 @@ def test_nearest_neighbours_are_exact(spark, large_dimensions, candidates):
     assert_same_rows(rows_of(found), expected)
 
 
-def brute_force_clusters(ids: np.ndarray, points: np.ndarray, radius: float, min_points: int) -> list[tuple]:
-    near = np.linalg.norm(points[:, None] - points, axis=2) <= radius
-    core = near.sum(axis=1) >= min_points
-    labels, before = np.where(core, ids, np.inf), None
-    while not np.array_equal(labels, before):
-        labels, before = np.where(near & core, labels, np.inf).min(axis=1), labels
-    return [
-        (int(n), "noise", None) if label == np.inf else (int(n), "core" if is_core else "border", int(label))
-        for n, is_core, label in zip(ids, core, labels)
-    ]
-
-
 def test_density_clusters_are_exact(spark):
     random = np.random.default_rng(4)
     long_line = np.c_[np.linspace(10, 70, 700), np.full(700, -20.0)]

@@ -67,6 +67,7 @@ def test_upsert_keeps_the_newest_row_and_rewrites_only_touched_periods(spark, ta
         table.upsert(batch, ["version"])
         assert_same_rows(rows_of(table.read()), [(JANUARY, 1, 1, 10), (MARCH, 1, 5, 20), (MARCH, 2, 1, None)])
     assert [path.name for path in Path(tmp_path, "v00000002").glob("period=*")] == ["period=2021-03-01"]
+    assert table.expired_versions() == [f"{tmp_path}/v00000002"]
 
 
 def test_a_replayed_or_failed_batch_adds_nothing(spark, table):

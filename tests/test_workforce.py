@@ -8,8 +8,7 @@ from aislewise.plans import shoppers, stores
 from aislewise.plans.stores.sql import STORE_WAGE_PRESSURE
 from aislewise.sources.outputs import Outputs
 from aislewise.sources.tables import literal_table
-from tests.comparison import as_pandas, assert_same_rows, pairwise_auc, rows_of, sql_frame
-from tests.test_operators import brute_force_clusters
+from tests.comparison import as_pandas, assert_same_rows, brute_force_clusters, pairwise_auc, rows_of, sql_frame
 
 
 @pytest.fixture(scope="module")
@@ -58,6 +57,15 @@ def test_few_distinct_points_get_a_segment_each(spark, distinct):
     assert sorted(segment for _, segment in found) == list(range(distinct))
 
 
+def test_ward_keeps_a_remote_few_apart_from_two_crowds(spark):
+    random = np.random.default_rng(10)
+    planted = np.repeat([0, 1, 2], [900, 600, 3])
+    x = np.array([0, 10, 400])[planted] + random.normal(size=len(planted))
+    points = literal_table(spark, zip(planted, x), "planted bigint, x double")
+    found = hierarchical_segments(points, ["x"], 3, seed=1).select("planted", "segment").distinct()
+    assert [sorted(column) for column in zip(*rows_of(found))] == [[0, 1, 2], [0, 1, 2]]
+
+
 def test_kmeans_has_converged_and_reports_its_inertia(spark, data_dir, pressure):
     solutions, points = as_pandas(stores.store_kmeans_sweep(spark, data_dir), "store_id"), pressure["trend"].to_numpy()
     assert set(solutions.k) == {2, 3, 4, 5}
