@@ -22,6 +22,7 @@ from aislewise.session import materialize
 _SPOT = ["setting", "x", "y"]
 _CELL = ["setting", "column", "row"]
 _STEPS = [(across, up) for across in range(-2, 3) for up in range(-2, 3)]
+# Right, left, top and bottom come first: the outermost spots in those directions span the bounding box.
 _HEADINGS = [(1, 0), (-1, 0), (0, 1), (0, -1), (1, 1), (1, -1), (-1, 1), (-1, -1)]
 _TILE_CELLS = 256
 
@@ -35,7 +36,7 @@ def density_clusters(
     a core point is that near, else 'noise'. A cluster is named by its smallest core key, and a border
     point joins the smallest cluster in reach.
     """
-    located = frame.select(key, (F.col(x) + 0.0).alias("x"), (F.col(y) + 0.0).alias("y"))
+    located = frame.select(key, F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
     side = F.col("radius") / math.sqrt(2) * (1 - 1e-9)
     spots = materialize(
         located.groupBy("x", "y")
@@ -58,6 +59,7 @@ def density_clusters(
 
 
 def _with_core_flag(spots: DataFrame, min_points: int) -> DataFrame:
+    """Add ``is_core``. Neighbours are counted only where a spot's own cell does not settle it."""
     sparse_cells = spots.groupBy(*_CELL).agg(F.sum("copies").alias("points")).where(F.col("points") < min_points)
     lonely = (
         _near(spots.join(sparse_cells, _CELL, "left_semi"), spots, "copies")

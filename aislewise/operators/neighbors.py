@@ -7,7 +7,6 @@ so a crowded spot costs no more than an empty one.
 """
 
 from collections.abc import Sequence
-from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
