@@ -3,6 +3,7 @@
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 import types
 import typing
@@ -43,6 +44,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, then publish its result or show its first rows."""
     arguments = vars(build_parser().parse_args(argv))
     name, result_dir = arguments.pop("job"), arguments.pop("result_dir")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("aislewise").setLevel(logging.INFO)
     spark = build_session()
     result = all_jobs()[name](spark, **arguments)
     if result_dir:

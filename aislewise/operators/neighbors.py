@@ -6,6 +6,7 @@ the boxes within that limit from the largest runs down to single candidates. Run
 so a crowded spot costs no more than an empty one.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from aislewise.functions.numeric import flag, total
 from aislewise.operators import joins
 from aislewise.operators.ranking import with_running_totals
+from aislewise.operators.reshape import each
 from aislewise.session import materialize, task_count
 
 _RUN_BITS = 4
@@ -42,8 +44,11 @@ def nearest_neighbors(
     count = targets.count()
 
     search = _first_limits(points.where(~F.col("is_candidate")), targets, count, key, xs, k)
-    for boxes, box_count in reversed(_box_levels(targets, xs, count)):
-        search = _descend(search, boxes, box_count, key, xs, k)
+    *lower_levels, (top_boxes, top_count) = _box_levels(targets, xs, count)
+    search = search.withColumn("run", each(range(top_count)))
+    search = _descend(search, top_boxes.withColumn("run", F.col("box")), top_count, key, xs, k)
+    for boxes, box_count in reversed(lower_levels):
+        search = _descend(search, boxes.withColumn("run", F.shiftright("box", _RUN_BITS)), box_count, key, xs, k)
 
     nearest_first = Window.partitionBy(key).orderBy("distance", "neighbor_id")
     return (
@@ -81,7 +86,7 @@ def _interleaved_bits(cells: Sequence[str]) -> dict[str, Column]:
 
 
 def _first_limits(queries: DataFrame, targets: DataFrame, count: int, key: str, xs: Sequence[str], k: int) -> DataFrame:
-    """Each query at the top ``run``, with the squared distance to the k-th nearest beside it as ``limit``."""
+    """Each query with the squared distance to the k-th nearest candidate beside it as ``limit``."""
     beside = F.explode(F.sequence(F.col("position") - 2 * k, F.col("position") + 2 * k))
     spread = queries.repartition(task_count(queries.sparkSession), key)
     distances = F.sort_array(F.collect_list(_squared_distance(xs)))
@@ -89,7 +94,6 @@ def _first_limits(queries: DataFrame, targets: DataFrame, count: int, key: str,
         _join(spread.select(key, *xs, beside.alias("position")), targets, "position", count)
         .groupBy(key, *xs)
         .agg((F.element_at(distances, F.least(F.lit(k), F.size(distances))) * _SLACK).alias("limit"))
-        .withColumn("run", F.lit(0).cast("bigint"))
     )
 
 
@@ -101,8 +105,8 @@ def _box_levels(targets: DataFrame, xs: Sequence[str], count: int) -> list[tuple
         *[F.col(f"at_{x}").alias(f"{side}_{x}") for x in xs for side in ("low", "high")],
     )
     levels = []
-    while count > 2**_RUN_BITS:
-        count = -(-count // 2**_RUN_BITS)
+    while not levels or count > 2**_RUN_BITS:
+        count = max(1, math.ceil(count / 2**_RUN_BITS))
         boxes = materialize(
             boxes.groupBy(F.shiftright("box", _RUN_BITS).alias("box")).agg(
                 F.sum("members").alias("members"),
@@ -115,14 +119,14 @@ def _box_levels(targets: DataFrame, xs: Sequence[str], count: int) -> list[tuple
 
 
 def _descend(search: DataFrame, boxes: DataFrame, count: int, key: str, xs: Sequence[str], k: int) -> DataFrame:
-    """Replace each run by its parts within the limit, and tighten the limit by the parts found."""
+    """Replace each ``run`` by its boxes within the limit, and tighten the limit by the boxes found."""
     gaps = [(F.col(f"low_{x}") - F.col(x), F.col(x) - F.col(f"high_{x}")) for x in xs]
     nearest = total(_square(F.greatest(below, above, F.lit(0.0))) for below, above in gaps)
     farthest = total(_square(F.least(below, above)) for below, above in gaps)
     # A box with k members proves that k candidates lie within its farthest corner.
     reach = F.when(F.col("members") >= k, farthest)
     return (
-        _join(search, boxes.withColumn("run", F.shiftright("box", _RUN_BITS)), "run", count)
+        _join(search, boxes, "run", count)
         .where(nearest <= F.col("limit"))
         .select(key, *xs, "limit", "box", nearest.alias("nearest"), reach.alias("reach"))
         .withColumn("limit", F.least("limit", F.min("reach").over(Window.partitionBy(key)) * _SLACK))

@@ -22,8 +22,10 @@ def with_running_totals(
     ``order`` must tell all rows of a group apart, and amounts must not be null.
     """
     # Range boundaries come from a sample, so the slices are stored before they are read twice.
-    sliced = materialize(frame.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
-    sliced = sliced.withColumn("_group", F.struct(*keys, F.lit(0).alias("_all")))
+    tags = {"_slice": F.spark_partition_id(), "_all": F.lit(0)}
+    sliced = materialize(frame.repartitionByRange(*keys, *order).withColumns(tags))
+    # As one struct, the keys may be null or none at all.
+    sliced = sliced.withColumn("_group", F.struct(*keys, "_all"))
 
     slices = Window.partitionBy("_group")
     earlier = slices.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

@@ -10,7 +10,6 @@ from aislewise.operators.joins import lookup
 from aislewise.operators.reshape import complete_grid, stack
 from aislewise.operators.series import group_total
 from aislewise.plans.pickup.sessions import day_totals, timed_sessions
-from aislewise.session import materialize
 from aislewise.sources.tables import literal_table, read_table, read_tables
 
 # The edges between the tiers of each feature. Length is in minutes.
@@ -36,7 +35,7 @@ def behavior_features(sessions: DataFrame) -> DataFrame:
 
     A missing cart is an empty one; a missing length or event count takes the top tier.
     """
-    timed = materialize(timed_sessions(sessions, "cart_items", "express_ind", "wait_minutes"))
+    timed = timed_sessions(sessions, "cart_items", "express_ind", "wait_minutes")
     minutes, on_weekday = (F.col("end") - F.col("start")) / 60, flag(F.weekday("started") < 5)
     features = {
         "length_tier": tier(minutes, BEHAVIOR_EDGES["length_tier"], edge_goes_up=True),

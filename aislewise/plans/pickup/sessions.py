@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from aislewise.functions.dates import parse_wall_clock, to_epoch
 from aislewise.operators.intervals import neighbor_totals
+from aislewise.session import materialize
 from aislewise.sources.tables import read_table
 
 NEIGHBOR_KEYS = ("session_date", "zone_id", "site_no", "user_id")
@@ -15,7 +16,7 @@ def timed_sessions(sessions: DataFrame, *carried: str) -> DataFrame:
     """Distinct sessions with ``AMOUNTS``, and ``start`` and ``end`` in seconds of the local clock."""
     seconds = [to_epoch(parse_wall_clock(f"{side}_time")).alias(side) for side in ("start", "end")]
     amounts = [F.col(column).alias(name) for name, column in AMOUNTS.items()]
-    return sessions.select("visit_token", *NEIGHBOR_KEYS, *seconds, *amounts, *carried).distinct()
+    return materialize(sessions.select("visit_token", *NEIGHBOR_KEYS, *seconds, *amounts, *carried).distinct())
 
 
 def day_totals(timed: DataFrame) -> DataFrame:

@@ -61,12 +61,14 @@ def build_study(visits: DataFrame, accounts: DataFrame, start: date) -> Study:
     """Feature rows are the checkout visits of returning, uncanceled users, with their ``day`` from 0."""
     cohort = materialize(cohort_labels(visits, accounts, start))
     checkouts = _within(visits, start, windows=2).where("stage = 'checkout' and user_type is distinct from 'new'")
+    members = cohort.where(~F.col("canceled")).select("user_id", "first_date")
     rows = (
-        lookup(checkouts, cohort.where(~F.col("canceled")).select("user_id", "first_date"), ["user_id"])
+        lookup(checkouts.drop("stage", "zone_id"), members, ["user_id"])
         .withColumn("day", F.datediff("visit_date", "first_date"))
         .where(F.col("day") < WINDOW_DAYS)
+        .drop("visit_date", "first_date")
     )
-    return Study(cohort, rows, accounts)
+    return Study(cohort, materialize(rows), accounts)
 
 
 def read_study(spark: SparkSession, data_dir: str, start: date, extracts: tuple[str, ...] = ()) -> Study:

@@ -23,7 +23,10 @@ MEMBERSHIPS = ("non_express", "free_express", "discount_express", "paid_express"
 
 
 def activity_features(rows: DataFrame) -> DataFrame:
-    """Visit and order days, retailers, the median gap between visits, and membership type per user."""
+    """Visit and order days, retailers, the median gap between visits, and membership type per user.
+
+    Rows are reduced to days first, so the window and the median see at most ``WINDOW_DAYS`` per user.
+    """
     ranks = dict(enumerate(MEMBERSHIPS))
     next_day = F.lead("day", default=WINDOW_DAYS).over(Window.partitionBy("user_id").orderBy("day"))
     retailers = rows.groupBy("user_id").agg(F.count_distinct("retailer_id").alias("retailers"))

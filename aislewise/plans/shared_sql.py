@@ -2,10 +2,12 @@
 
 
 def finite(value: str) -> str:
+    """The value, or null if it is NaN or infinite."""
     return f"(CASE WHEN isfinite({value}) THEN {value} END)"
 
 
 def flag(condition: str) -> str:
+    """1 where the condition holds, else 0."""
     return f"(CASE WHEN {condition} THEN 1 ELSE 0 END)"
 
 
@@ -15,19 +17,23 @@ def edges_passed(value: str, edges: str, comparison: str = ">") -> str:
 
 
 def local(utc: str) -> str:
+    """A UTC time on the clock of the row's ``time_zone``."""
     return f"timezone(time_zone, timezone('UTC', {utc}))"
 
 
 def json_text(path: str) -> str:
+    """A field of the row's JSON ``document`` as text."""
     return f"json_extract_string(document, '$.{path}')"
 
 
 def json_number(path: str) -> str:
+    """A field of the row's JSON ``document`` if it is a finite JSON number."""
     is_number = f"json_type(document, '$.{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
     return finite(f"(CASE WHEN {is_number} THEN try_cast({json_text(path)} AS DOUBLE) END)")
 
 
 def pearson(x: str, y: str) -> str:
+    """Correlation that is null if a side is constant."""
     return f"CASE WHEN min({x}) < max({x}) AND min({y}) < max({y}) THEN corr({x}, {y}) END"
 
 

@@ -85,6 +85,7 @@ def wait_time_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     scopes = wait_records(spark, data_dir).withColumn("local_date", F.explode(F.array("local_date", F.lit(None))))
     medians = exact_quantiles(scopes, ZONE_DAY, "median_wait", {"wait": 0.5})
     days = daily_totals(read_table(spark, data_dir, "zone_days"), "lost_demand", "demand").where("demand > 0")
+    # From here on a zone has one row per date, few enough for the built-in median.
     whole_zone = F.col("local_date").isNull()
     return (
         medians.join(days, ZONE_DAY, "left")

@@ -5,12 +5,14 @@ exists, so a stopped write is invisible and a rerun supersedes the earlier outpu
 """
 
 import json
+import logging
 import re
 
 from pyspark.sql import SparkSession
 
 MARKER = "_COMPLETE"
 _VERSION = re.compile(r"v\d{8}")
+_log = logging.getLogger(__name__)
 
 
 class Folder:
@@ -51,6 +53,7 @@ class Folder:
             stream.close()
         if not self._files.rename(draft, marker):
             raise OSError(f"Could not finish {self.path}/{version}")
+        _log.info("Published %s/%s", self.path, version)
 
     def notes(self, version: str) -> dict:
         """The notes that a version was finished with."""

@@ -1,5 +1,6 @@
 """The output folder of a job: CSV deliverables, reports, and stored stages to restart from."""
 
+import logging
 import uuid
 from collections.abc import Callable
 
@@ -11,6 +12,7 @@ from aislewise.session import run_together, shared_folder, task_count
 from aislewise.sources.folders import Folder
 
 _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_log = logging.getLogger(__name__)
 
 
 class Outputs:
@@ -60,7 +62,10 @@ class Outputs:
 
     def stage(self, name: str, build: Callable[[], DataFrame], resume: bool = True) -> DataFrame:
         """Return a stored stage of a job; build it unless ``resume`` is set and an earlier run did."""
-        return self.read_table(name) if resume and self.has(name) else self.write_table(name, build())
+        if not (resume and self.has(name)):
+            return self.write_table(name, build())
+        _log.info("Reusing %s", self.current(name))
+        return self.read_table(name)
 
     def write_model(self, name: str, model: PipelineModel) -> None:
         """Publish a fitted MLlib pipeline."""

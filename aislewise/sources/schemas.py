@@ -1,19 +1,23 @@
 """Declared schemas of the input tables. Timestamps carry no zone and hold UTC."""
 
 SCHEMAS = {
+    # One row per delivery zone.
     "zones": """
         zone_id bigint, region_id bigint, zone_name string, time_zone string, pickup_orders bigint,
         pickup_sites array<struct<site_no: int, pickup_orders: bigint>>
     """,
+    # Daily demand estimates. Rows with deleted_ind 'N' are live, and several for a day add up.
     "zone_days": """
         zone_id bigint, local_date date, fulfilled int, lost_demand double, demand double,
         forecast double, supply_state string, deleted_ind string,
         hourly array<struct<local_hour: int, fulfilled: int, lost: double>>
     """,
+    # JSON records of the feeds in FEED_FIELDS. Rows with the same record_id are copies.
     "zone_feeds": """
         record_id bigint, zone_id bigint, feed string, observed_at timestamp_ntz,
         logged_at timestamp_ntz, payload string
     """,
+    # Orders, due at window_ends_at. Rows with the same order_id are copies.
     "deliveries": """
         order_id bigint, zone_id bigint, user_id bigint, delivery_type string, workflow_state string,
         created_at timestamp_ntz, window_starts_at timestamp_ntz, window_ends_at timestamp_ntz,
@@ -27,21 +31,25 @@ SCHEMAS = {
             start_epoch: bigint, duration: double
         >
     """,
+    # One row per customer.
     "accounts": """
         user_id bigint, created_at timestamp_ntz, email string, phone string, gender string,
         receive_emails boolean, sign_in_count int, orders_count int, active_days int,
         cancellations array<timestamp_ntz>
     """,
+    # One row per stage of a storefront visit, without a key. lost_estimate runs from 0 to 1.
     "visits": """
         user_id bigint, visit_date date, visit_hour int, zone_id bigint, retailer_id bigint,
         user_type string, stage string, lost_estimate double, converted boolean
     """,
+    # Browsing sessions with local times as text. Rows with the same visit_token are copies.
     "pickup_sessions": """
         visit_token string, session_date date, zone_id bigint, site_no int, user_id bigint,
         start_time string, end_time string, event_count int, cart_items int, express_ind int,
         wait_minutes double, offers array<struct<wait_minutes: double, offered: int>>,
         reached_checkout int, placed_order int
     """,
+    # One row per applicant; first_trip_date marks the activation.
     "shoppers": """
         shopper_id bigint, city string, signup_os string, channel string, signup_date date,
         check_date date, vehicle_date date, vehicle_year int, first_trip_date date,
@@ -49,12 +57,14 @@ SCHEMAS = {
         top_rated_share double,
         work_days array<struct<work_date: date, batches: int, zone_batches: int, running_batches: int>>
     """,
+    # One row per night offered for booking.
     "listing_nights": """
         row_id bigint, listing_id string, night date, market string, room_type string,
         requested boolean, instant_book boolean, price double, cleaning_fee double, guests int,
         minimum_nights int, reviews int, page_views double, image_score double, occupancy double,
         click_score double, nearby_price double
     """,
+    # One row per store. In a dated list, a later entry corrects an earlier one of the same date.
     "stores": """
         store_id bigint, postal_code string,
         scores array<struct<
@@ -67,10 +77,12 @@ SCHEMAS = {
             trade_date: date, hours_text: string, net_sales: double, labor_hours: double
         >>
     """,
+    # Door counts per counter and local hour, with two outside forecasts of in_count.
     "store_traffic": """
         store_id bigint, counter_id bigint, traffic_date string, sale_hour int, in_count int,
         out_count int, provider_a double, provider_b double
     """,
+    # One row per date; comparable_date is the matching day a year earlier.
     "calendar_days": """
         cal_date date, comparable_date date, holiday string, observed_holiday string,
         promo1_name string, promo1_channel string, promo2_name string, promo2_channel string,

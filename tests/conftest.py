@@ -22,7 +22,7 @@ def spark(tmp_path_factory):
     }
     # Started elsewhere, Python workers cannot import the package, just as on a cluster.
     with contextlib.chdir(tmp_path_factory.mktemp("spark")):
-        session = build_session("local[*]", settings)
+        session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

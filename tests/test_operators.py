@@ -4,6 +4,7 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from aislewise.operators.components import connected_components
@@ -35,6 +36,16 @@ def test_places_run_on_across_partitions(spark, many_partitions):
     assert_same_rows(rows_of(placed), expected)
 
 
+def test_places_are_right_when_the_input_tasks_fail_once(spark, many_partitions):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    flaky = spark.range(0, 500, 1, 3).mapInArrow(fail_at_first, "id bigint")
+    assert_same_rows(rows_of(with_place(flaky, [], ["id"])), [(n, n + 1, 500) for n in range(500)])
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_join_equals_a_plain_join(spark, large_dimensions, how):
     key = F.when(F.col("id") < 400, 1).when(F.col("id") < 700, F.col("id") % 50)

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from aislewise.plans import demand, experiments, lifetime, pickup, sales, shoppers, stores, supply, traffic
+from aislewise.plans import demand, experiments, lifetime, pickup, sales, shoppers, stores, supply, traffic, trips
 
 
 @pytest.fixture
@@ -28,6 +28,7 @@ def plan_of(spark, data_dir, capsys):
         stores.store_wage_pressure,
         supply.gap_lag_features,
         traffic.traffic_year_alignment,
+        trips.ride_nearest_neighbors,
     ],
 )
 def test_feature_jobs_stay_in_the_jvm_and_never_pair_all_rows(plan_of, job):
