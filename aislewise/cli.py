@@ -55,7 +55,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    kind, required = parameter.annotation, parameter.default is parameter.empty
+    kind = parameter.annotation
+    required = parameter.default is parameter.empty
     option = {"required": True} if required else {"default": parameter.default, "help": "default: %(default)s"}
     if typing.get_origin(kind) is tuple:
         option["nargs"] = "+"

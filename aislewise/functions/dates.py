@@ -19,7 +19,8 @@ _ISO_CLOCK = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d"
 def parse_date(text: ColumnOrName) -> Column:
     """Read ``2/5/2017`` (month first) or ``2017-02-05``; null for anything else or an impossible date."""
     text = as_column(text)
-    month, year = F.substring_index(text, "/", 1), F.substring_index(text, "/", -1)
+    month = F.substring_index(text, "/", 1)
+    year = F.substring_index(text, "/", -1)
     day = F.substring_index(F.substring_index(text, "/", 2), "/", -1)
     iso = F.when(text.rlike(_US_DATE), F.concat_ws("-", year, month, day)).when(text.rlike(_ISO_DATE), text)
     return iso.try_cast("date")

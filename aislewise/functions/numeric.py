@@ -70,7 +70,9 @@ def array_median(values: ColumnOrName) -> Column:
 
 def vector(values: Iterable[ColumnOrName]) -> Column:
     """Pack model inputs into a list of doubles, with 0 for null."""
-    return F.array(*[or_default(as_column(value).cast("double")) for value in values]).cast("array<double>")
+    # Models have dozens of named inputs, and one SQL text is far quicker to build than three column calls.
+    filled = [F.expr(f"coalesce(double(`{v}`), 0)") if isinstance(v, str) else or_default(v) for v in values]
+    return F.array(*filled).cast("array<double>")
 
 
 def dot(left: ColumnOrName, right: ColumnOrName) -> Column:

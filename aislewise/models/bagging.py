@@ -43,7 +43,8 @@ def with_bagged_prediction(
         return rows.withColumn("prediction", F.lit(mean or 0.0))
 
     scaled = {f"_{name}": stats.scale(F.col(name), "range") for name, stats in fit_stats(training, numbers).items()}
-    codes, flags = [f"_{name}_code" for name in categories], [f"_{name}_flags" for name in categories]
+    codes = [f"_{name}_code" for name in categories]
+    flags = [f"_{name}_flags" for name in categories]
     stages = [
         StringIndexer(inputCols=list(categories), outputCols=codes, handleInvalid="keep"),
         OneHotEncoder(inputCols=codes, outputCols=flags),

@@ -88,6 +88,7 @@ def _ward_segments(centres: np.ndarray, sizes: np.ndarray, segments: int) -> lis
         np.fill_diagonal(costs, np.inf)
         kept, merged = pair = alive[list(np.unravel_index(costs.argmin(), costs.shape))]
         centres[kept] = np.average(centres[pair], axis=0, weights=sizes[pair])
-        sizes[kept], sizes[merged] = sizes[pair].sum(), 0
+        sizes[kept] = sizes[pair].sum()
+        sizes[merged] = 0
         group[group == merged] = kept
     return np.searchsorted(alive, group).tolist()

@@ -58,7 +58,9 @@ def _climb(summed_at: Callable[[np.ndarray], np.ndarray], starts: np.ndarray) ->
         return trials[sums[:, 0].argmax()], sums[sums[:, 0].argmax()]
 
     point, around = best_of(starts)
-    lowest, highest, caution = point - _LOG_RANGE, point + _LOG_RANGE, 1.0
+    lowest = point - _LOG_RANGE
+    highest = point + _LOG_RANGE
+    caution = 1.0
     for _ in range(_MAX_PASSES):
         step, promised = _newton_step(around, len(point))
         negligible = _TOLERANCE * max(abs(around[0]), 1)
@@ -66,7 +68,9 @@ def _climb(summed_at: Callable[[np.ndarray], np.ndarray], starts: np.ndarray) ->
             break
         trial, around_trial = best_of((point + caution * _STEP_LENGTHS[:, None] * step).clip(lowest, highest))
         if around_trial[0] > around[0] + negligible / 10:
-            point, around, caution = trial, around_trial, min(1.0, caution * 4)
+            point = trial
+            around = around_trial
+            caution = min(1.0, caution * 4)
         else:
             caution /= 20
     return point, float(around[0])
@@ -82,7 +86,8 @@ def _probe_offsets(size: int) -> np.ndarray:
 def _newton_step(around: np.ndarray, size: int) -> tuple[np.ndarray, float]:
     """An uphill step from the values at ``_probe_offsets``, and the gain that its slope promises."""
     up, down = np.split(around[1:] - around[0], 2)
-    gradient, bends = (up - down)[:size] / (2 * _PROBE), (up + down) / _PROBE**2
+    gradient = (up - down)[:size] / (2 * _PROBE)
+    bends = (up + down) / _PROBE**2
     hessian = np.diag(bends[:size])
     for (i, j), bend in zip(combinations(range(size), 2), bends[size:]):
         hessian[i, j] = hessian[j, i] = (bend - bends[i] - bends[j]) / 2

@@ -92,7 +92,8 @@ class _ModelStack:
         """Each group's final model at its best penalty."""
         groups, features = self.origins.shape
         start = np.zeros((groups, self.search.folds + 1, len(self.penalties), 1 + features))
-        rates, rows = self.rates.clip(1e-6, 1 - 1e-6)[:, None, None], self.rows[:, None, None]
+        rates = self.rates.clip(1e-6, 1 - 1e-6)[:, None, None]
+        rows = self.rows[:, None, None]
         start[..., 0] = np.log(rates / (1 - rates))
         fitted, _ = newton.minimize(
             lambda trial: run_pass(partial(self._derivatives, trial)), start, self.penalties, rows, _TOLERANCE
@@ -130,7 +131,8 @@ class _ModelStack:
         for group, fold, copies, outcome, design in self._folds(block):
             trained = np.arange(shape[1]) != fold
             loss, chance = _loss_and_chance(design @ coefficients[group, trained].reshape(-1, width).T, outcome)
-            slope, bend = copies * (chance - outcome), copies * chance * (1 - chance)
+            slope = copies * (chance - outcome)
+            bend = copies * chance * (1 - chance)
             found = newton.derivatives(design, copies * loss, slope, bend)
             sums[group, trained] += found.reshape(-1, *sums.shape[2:])
         return sums
@@ -148,7 +150,8 @@ class _ModelStack:
             weights = coefficients[group, fold, :, 1:]
             extremes = self._design(group, np.array([(s.minimum, s.maximum) for s in self.stats[group].values()]).T)
             reach = weights * extremes[:, None, 1:]
-            lowest, span = reach.min(axis=0).sum(axis=1), np.ptp(reach, axis=0).sum(axis=1).clip(1e-300)
+            lowest = reach.min(axis=0).sum(axis=1)
+            span = np.ptp(reach, axis=0).sum(axis=1).clip(1e-300)
             bins = ((design[:, 1:] @ weights.T - lowest) / span * _SCORE_BINS).clip(0, _SCORE_BINS - 1).astype(int)
             np.add.at(counts[:, group, fold], (outcome.astype(int), np.arange(len(weights)), bins), copies)
         return counts

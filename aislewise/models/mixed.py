@@ -4,6 +4,7 @@ The rows are reduced once to cross products per group. Maximum likelihood then t
 those per step of parameter-expanded EM (Liu, Rubin and Wu 1998).
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -44,7 +45,7 @@ class MixedModel:
     def group_coefficients(self, groups: DataFrame, key: str) -> DataFrame:
         """Each group's ``rows`` and ``coefficients``: the fixed part plus its predicted random part."""
 
-        def predict(batches):
+        def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in filter(len, batches):
                 moments = as_squares(as_matrix(batch["moments"]))
                 coefficients = self.fixed + self._posterior(moments)[0] @ self.loadings.T
@@ -55,7 +56,8 @@ class MixedModel:
 
     def _posterior(self, moments: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
         """Mean and covariance of each group's standardized random part, and the summed deviance."""
-        gram, residual = moments[:, :-1, :-1], np.append(-self.fixed, 1.0)
+        gram = moments[:, :-1, :-1]
+        residual = np.append(-self.fixed, 1.0)
         precision = np.eye(len(self.fixed)) + self.loadings.T @ gram @ self.loadings / self.residual_variance
         covariance = np.linalg.inv(precision)
         pull = moments[:, :-1] @ residual @ self.loadings / self.residual_variance
@@ -65,9 +67,13 @@ class MixedModel:
         deviance = misfit + pooled[0, 0] * np.log(self.residual_variance) + np.linalg.slogdet(precision)[1].sum()
         return mean, covariance, deviance
 
-    def _expectations(self, block: np.ndarray) -> np.ndarray:
-        moments = as_squares(block)
-        mean, covariance, deviance = self._posterior(moments)
+    def expectations(self, block: np.ndarray) -> np.ndarray:
+        """The E step for a block of groups, as one flat array of three sums.
+
+        With v = [1, standardized random part], these are the deviance, E[vv'], and every entry of E[vv']
+        times every entry of the group's moments.
+        """
+        mean, covariance, deviance = self._posterior(as_squares(block))
         factors = np.c_[np.ones(len(mean)), mean]
         products = factors[:, :, None] * factors[:, None, :] + np.pad(covariance, ((0, 0), (1, 0), (1, 0)))
         flat = products.reshape(len(block), -1)
@@ -79,28 +85,36 @@ def fit_mixed(groups: DataFrame, terms: int, max_steps: int = 200, tolerance: fl
 
     Stops when a step lowers the deviance by less than ``tolerance`` per row.
     """
-    model, lowest, size = MixedModel(np.zeros(terms), np.eye(terms), 1.0), np.inf, terms + 1
-    count = groups.count()
-    if not count:
+    model = MixedModel(np.zeros(terms), np.eye(terms), 1.0)
+    if groups.isEmpty():
         return model
+    size = terms + 1
+    previous_deviance = np.inf
     with repeated_passes(groups, F.col("moments")) as run_pass:
         for _ in range(max_steps):
-            deviance, products, joint = np.split(run_pass(model._expectations), [1, 1 + size**2])
-            model = _maximize(products.reshape(size, size) / count, joint.reshape((size,) * 4))
-            if lowest - deviance[0] < tolerance * joint[0]:
+            (deviance,), products, joint = np.split(run_pass(model.expectations), [1, 1 + size**2])
+            group_count, row_count = products[0], joint[0]
+            model = _maximize(products.reshape(size, size) / group_count, joint.reshape((size,) * 4))
+            if previous_deviance - deviance < tolerance * row_count:
                 break
-            lowest = deviance[0]
+            previous_deviance = deviance
     return model
 
 
 def _maximize(products: np.ndarray, joint: np.ndarray) -> MixedModel:
-    """Regress the label on features times [1, random part], then restandardize the random parts."""
-    size = len(products)
-    gram = joint[:, :, :-1, :-1].transpose(0, 2, 1, 3).reshape(size * (size - 1), -1)
+    """The M step: regress the label on the features times v, then restandardize the random parts.
+
+    ``products`` is the mean of E[vv']. ``joint`` has two axes of v and two of the moments, whose last
+    entry is the label.
+    """
+    terms = len(products) - 1
+    gram = joint[:, :, :-1, :-1].transpose(0, 2, 1, 3).reshape((terms + 1) * terms, -1)
     target = joint[:, 0, :-1, -1].ravel()
     solution = np.linalg.lstsq(gram, target, rcond=1e-12)[0]
     variance = (joint[0, 0, -1, -1] - solution @ target) / joint[0, 0, 0, 0]
-    fixed, loadings = solution[: size - 1], solution[size - 1 :].reshape(size - 1, -1).T
+    fixed = solution[:terms]
+    loadings = solution[terms:].reshape(terms, terms).T
+
     mean = products[0, 1:]
     strengths, axes = np.linalg.eigh(products[1:, 1:] - np.outer(mean, mean))
     root = axes * np.sqrt(strengths.clip(0)) @ axes.T

@@ -36,7 +36,9 @@ def minimize(
     shrink = penalties[:, None] * (np.arange(width) > 0)
     # A sliver on the diagonal keeps steps finite where features are collinear.
     diagonal = (shrink + 1e-12 * rows[..., None])[..., None] * np.eye(width)
-    accepted, step, lowest = start, np.zeros_like(start), np.inf
+    accepted = start
+    step = np.zeros_like(start)
+    lowest = np.inf
     for _ in range(_MAX_PASSES):
         trial = accepted + step
         sums = measure(trial).reshape(*start.shape[:-1], -1)

@@ -43,15 +43,16 @@ def repeated_passes(frame: DataFrame, row: Column) -> Iterator[Pass]:
         packed = packed.repartition(partitions)
 
     def run_pass(summarize: BlockSum) -> np.ndarray:
-        def summarize_partition(batches):
+        def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             matrices = (as_matrix(batch["row"]) for batch in batches if batch.num_rows)
             blocks = (m[at : at + _BLOCK_ROWS] for m in matrices for at in range(0, len(m), _BLOCK_ROWS))
             return _as_one_total(map(summarize, blocks))
 
-        def combine(batches):
+        def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _as_one_total(_unpack(cell.as_py()) for batch in batches for cell in batch["total"])
 
-        totals, count = packed.mapInArrow(summarize_partition, "total binary"), partitions
+        totals = packed.mapInArrow(summarize_partition, "total binary")
+        count = partitions
         while count > _FAN_IN:
             count = math.ceil(count / _FAN_IN)
             totals = totals.repartition(count).mapInArrow(combine, "total binary")
@@ -79,12 +80,14 @@ def cross_products(frame: DataFrame, keys: Sequence[str], features: Column, labe
     row = F.concat(F.array(F.lit(1.0)), features, F.array(label.cast("double")))
     rows = frame.select(*keys, row.alias("row")).sortWithinPartitions(*keys)
 
-    def reduce_runs(batches):
+    def reduce_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            matrix, groups = as_matrix(batch["row"]), batch.select(keys)
+            matrix = as_matrix(batch["row"])
+            groups = batch.select(keys)
             starts = np.flatnonzero(~groups.to_pandas(integer_object_nulls=True).duplicated())
             moments = [(run.T @ run).ravel() for run in np.split(matrix, starts[1:])]
-            low, high = np.minimum.reduceat(matrix[:, -1], starts), np.maximum.reduceat(matrix[:, -1], starts)
+            low = np.minimum.reduceat(matrix[:, -1], starts)
+            high = np.maximum.reduceat(matrix[:, -1], starts)
             columns = [*groups.take(starts).columns, pa.array(moments), pa.array(low), pa.array(high)]
             yield pa.record_batch(columns, names=[*keys, "moments", "low", "high"])
 

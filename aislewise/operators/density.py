@@ -106,7 +106,8 @@ def _cell_links(cells: DataFrame, members: DataFrame) -> DataFrame:
     def facing_spots(side: str, other_side: str) -> DataFrame:
         spot = F.col(f"{side}_spot")
         right, left, top, bottom = (F.col(f"{other_side}_outposts")[heading] for heading in range(4))
-        x, y = F.greatest(left.x, F.least(spot.x, right.x)), F.greatest(bottom.y, F.least(spot.y, top.y))
+        x = F.greatest(left.x, F.least(spot.x, right.x))
+        y = F.greatest(bottom.y, F.least(spot.y, top.y))
         spots = members.select("setting", "cell", F.struct("x", "y")).toDF("setting", side, f"{side}_spot")
         undecided = lookup(spots, pairs.where(~F.col("touch")), ["setting", side])
         return undecided.where(_within_radius(spot, F.struct(x.alias("x"), y.alias("y"))))
@@ -122,7 +123,8 @@ def _joined_within_tiles(links: DataFrame) -> DataFrame:
 
     def to_stars(tile: pa.Table) -> pa.Table:
         names, ends = np.unique([tile["a"].to_numpy(), tile["b"].to_numpy()], return_inverse=True)
-        ends, root = ends.reshape(2, -1), np.arange(len(names))
+        ends = ends.reshape(2, -1)
+        root = np.arange(len(names))
         while (root[ends[0]] != root[ends[1]]).any():
             np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
             root = root[root]

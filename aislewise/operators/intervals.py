@@ -27,7 +27,8 @@ def neighbor_totals(
     Amounts are first summed per key and second, so even the busiest key has one row per second in
     the running sums that answer all intervals.
     """
-    has_keys, is_start = all_of(F.col(key).isNotNull() for key in keys), F.col("is_start")
+    has_keys = all_of(F.col(key).isNotNull() for key in keys)
+    is_start = F.col("is_start")
     endpoints = (
         intervals.fillna(0, list(amounts))
         .withColumn("is_start", each([True, False]))

@@ -10,9 +10,10 @@ from aislewise.functions import ColumnOrName
 from aislewise.session import task_count
 
 
-def shifted(value: ColumnOrName, keys: Sequence[str], period: ColumnOrName, offset: int) -> Column:
-    """The value exactly ``offset`` periods away; null if that period has no row, unlike a row lag."""
-    return F.max(value).over(Window.partitionBy(*keys).orderBy(period).rangeBetween(offset, offset))
+def shifted(value: str, key: str, period: str, offset: int) -> Column:
+    """The value exactly ``offset`` numbered periods away; null if that period has no row, unlike a row lag."""
+    bound = f"{abs(offset):d} {'PRECEDING' if offset < 0 else 'FOLLOWING'}"
+    return F.expr(f"max(`{value}`) OVER (PARTITION BY `{key}` ORDER BY `{period}` RANGE BETWEEN {bound} AND {bound})")
 
 
 def group_total(value: ColumnOrName, *keys: ColumnOrName) -> Column:
@@ -23,7 +24,8 @@ def group_total(value: ColumnOrName, *keys: ColumnOrName) -> Column:
 def with_trend(series: DataFrame, key: str, day: str, value: str, is_training: Column) -> DataFrame:
     """Add ``trend``, each entity's least-squares line over its training days; it needs two of them."""
     entity = Window.partitionBy(key)
-    x, y = F.when(is_training, F.unix_date(day)), F.when(is_training, F.col(value))
+    x = F.when(is_training, F.unix_date(day))
+    y = F.when(is_training, F.col(value))
     line = F.avg(y).over(entity) + F.regr_slope(y, x).over(entity) * (F.unix_date(day) - F.avg(x).over(entity))
     return series.withColumn("trend", line).where(F.col("trend").isNotNull())
 
@@ -37,7 +39,8 @@ def extend_hourly(
     """
     entity, day, hour = keys
     future = (
-        series.select(entity)
+        series.where(F.lit(first <= last))
+        .select(entity)
         .distinct()
         # The ids are few bytes but each becomes thousands of rows, so Spark must not merge their partitions.
         .repartition(task_count(series.sparkSession), entity)

@@ -73,7 +73,8 @@ def detrended_demand_forecast(
 
     The line carries growth, which trees cannot extend beyond their training range.
     """
-    calendar, is_past = read_table(spark, data_dir, "calendar_days"), F.col("local_date") < first_day
+    calendar = read_table(spark, data_dir, "calendar_days")
+    is_past = F.col("local_date") < first_day
     days = daily_totals(read_table(spark, data_dir, "zone_days"), "demand").where(F.col("demand").isNotNull())
     seasonal = seasonal_features("local_date")
     date_parts = vector([seasonal["weekday"], F.month("local_date"), F.year("local_date"), seasonal["to_thanksgiving"]])

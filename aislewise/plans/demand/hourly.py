@@ -40,7 +40,8 @@ def hourly_forecasts(zone_days: DataFrame) -> DataFrame:
     """The daily forecast in use times each hour's mean share, with the hour's part of the day's error."""
     daily = daily_totals(zone_days, "forecast").dropna().withColumnRenamed("forecast", "daily_forecast")
     profiled = hourly_shares(zone_days).withColumn("mean_share", F.avg("share").over(Window.partitionBy(*PROFILE_KEYS)))
-    forecast, demand = F.col("daily_forecast") * F.col("mean_share"), F.col("demand")
+    forecast = F.col("daily_forecast") * F.col("mean_share")
+    demand = F.col("demand")
     return profiled.join(daily, ZONE_DAY).select(
         *ZONE_HOUR,
         "demand",

@@ -39,7 +39,8 @@ def snow_deltas(rates: DataFrame, weather: DataFrame) -> DataFrame:
         .groupBy(*ZONE_DAY)
         .agg(F.count("*").alias("snow_hours"), F.sum("precip_rate").alias("snow_amount"))
     )
-    snowed, same_weekday = F.col("snow_hours") > 0, Window.partitionBy("zone_id", F.weekday("local_date"))
+    snowed = F.col("snow_hours") > 0
+    same_weekday = Window.partitionBy("zone_id", F.weekday("local_date"))
 
     def change(measure: str, low: float, high: float) -> Column:
         usual = F.avg(F.when(~snowed, F.col(measure))).over(same_weekday)
@@ -83,7 +84,8 @@ def snow_day_deltas(
     spark: SparkSession, data_dir: str, first_day: date = WINTER_START, last_day: date = WINTER_END
 ) -> DataFrame:
     """How lost demand and lateness on snow days differ from the zone's usual level for that weekday."""
-    in_span, zones = F.col("local_date").between(first_day, last_day), read_table(spark, data_dir, "zones")
+    in_span = F.col("local_date").between(first_day, last_day)
+    zones = read_table(spark, data_dir, "zones")
     deliveries = read_table(spark, data_dir, "deliveries").where(near_dates("window_ends_at", first_day, last_day))
     feeds = read_table(spark, data_dir, "zone_feeds").where(near_dates("observed_at", first_day, last_day))
     rates = service_rates(deliveries, read_table(spark, data_dir, "zone_days").where(in_span), zones)

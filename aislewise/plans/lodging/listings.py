@@ -19,7 +19,8 @@ ROOM_TYPES = {"is_home": "entire home", "is_private": "private room", "is_shared
 
 def night_features(nights: DataFrame, calendar: DataFrame, training: DataFrame, *carried: str) -> DataFrame:
     """``row_id``, the carried columns, then the features. Fill values and offsets come from ``training``."""
-    price, fee = F.col("price"), or_default("cleaning_fee")
+    price = F.col("price")
+    fee = or_default("cleaning_fee")
     premium = F.coalesce(price - F.col("nearby_price"), price / 2)
     lowest_premium = training.agg(F.min(premium)).first()[0]
     fee_dominates = (price <= 0) | (fee > price)

@@ -36,7 +36,8 @@ def behavior_features(sessions: DataFrame) -> DataFrame:
     A missing cart is an empty one; a missing length or event count takes the top tier.
     """
     timed = timed_sessions(sessions, "cart_items", "express_ind", "wait_minutes")
-    minutes, on_weekday = (F.col("end") - F.col("start")) / 60, flag(F.weekday("started") < 5)
+    minutes = (F.col("end") - F.col("start")) / 60
+    on_weekday = flag(F.weekday("started") < 5)
     features = {
         "length_tier": tier(minutes, BEHAVIOR_EDGES["length_tier"], edge_goes_up=True),
         "events_tier": tier("events", BEHAVIOR_EDGES["events_tier"]),

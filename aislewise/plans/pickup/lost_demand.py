@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,7 +80,8 @@ def pickup_precheckout_lost_demand(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED
 ) -> DataFrame:
     """Per session, the chance of reaching checkout that was lost for want of a two-hour slot."""
-    sessions, ideal = browsing_sessions(spark, data_dir), _offered_if_eligible("available_2h")
+    sessions = browsing_sessions(spark, data_dir)
+    ideal = _offered_if_eligible("available_2h")
     return estimate_lost_demand(sessions, BROWSING_FEATURES, "reached_checkout", ideal, Outputs(spark, out_dir), seed)
 
 
@@ -105,7 +107,7 @@ def pickup_model_comparison(spark: SparkSession, data_dir: str, seed: int = SEED
         "boosting": TreeSettings("boosting", depth=3, trees=20, learning_rate=0.2, seed=seed),
     }
 
-    def fit(settings: TreeSettings):
+    def fit(settings: TreeSettings) -> PipelineModel | None:
         return fit_pooled_trees(training, BROWSING_FEATURES, label, [key], [settings], classify=True)
 
     logistic = fit_logistic(training, BROWSING_FEATURES, label, key, LogisticSearch(seed=seed))

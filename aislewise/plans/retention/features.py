@@ -64,7 +64,8 @@ def activity_features(rows: DataFrame) -> DataFrame:
 
 def exposure_features(rows: DataFrame) -> DataFrame:
     """Sums, peaks and means of lost demand per user, overall and on visits without an order."""
-    visit_days, lost = F.bit_count(F.bit_or(F.expr("shiftleft(1L, day)"))), F.sum("lost_estimate")
+    visit_days = F.bit_count(F.bit_or(F.expr("shiftleft(1L, day)")))
+    lost = F.sum("lost_estimate")
     measures = []
     for name, value in _exposures().items():
         measures += [
@@ -132,7 +133,8 @@ def retention_split_and_scale(
 
     Publishes ``retention_scaling``, with which the scaling can be reapplied or inverted.
     """
-    study, features = read_study(spark, data_dir, start), ["visit_days", "visit_interval"]
+    study = read_study(spark, data_dir, start)
+    features = ["visit_days", "visit_interval"]
     users = activity_features(study.feature_rows).join(study.cohort, "user_id")
     users = users.select("user_id", F.col("churn_28").alias("churned"), *features)
     split = materialize(with_stratified_holdout(users, "user_id", ["churned"], holdout, seed))

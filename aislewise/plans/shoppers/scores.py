@@ -126,7 +126,8 @@ def shopper_composite_scores(
 
     Either is built first if it is missing. Publishes ``shoppers_by_tenure_and_score``.
     """
-    outputs, shoppers = Outputs(spark, out_dir), read_table(spark, data_dir, "shoppers")
+    outputs = Outputs(spark, out_dir)
+    shoppers = read_table(spark, data_dir, "shoppers")
     scores = composite_scores(
         outputs.stage(f"shopper_contributions/{as_of}", lambda: contributions(shoppers, as_of))
         .join(outputs.stage(f"shopper_segments/{as_of}", lambda: segments(shoppers, as_of)), "shopper_id")

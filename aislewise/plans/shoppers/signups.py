@@ -102,7 +102,8 @@ def signup_conversion_model(
     flags = category_flags(rows.where(~F.col("held_out")), ["signup_os", "channel"])
     features = [*_NUMBERS, "is_checked", "has_vehicle", "weekend_signup", *flags]
     rows = materialize(rows.withColumns(flags))
-    training, settings = rows.where(~F.col("held_out")), TreeSettings("forest", 6, 40, min_leaf_rows=5, seed=seed)
+    training = rows.where(~F.col("held_out"))
+    settings = TreeSettings("forest", 6, 40, min_leaf_rows=5, seed=seed)
     search = LogisticSearch(INVERSE_STRENGTHS, seed=seed)
     logistic, forest = run_together(
         spark,

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.functions.numeric import all_of, finite, settled, total
@@ -17,10 +17,10 @@ SNAPSHOTS = (date(2017, 4, 1), date(2017, 7, 29), date(2017, 10, 28), date(2018,
 def snapshot_scores(stores: DataFrame, snapshots: Sequence[date]) -> DataFrame:
     """One row per ``measure`` with ``score_1``, ``score_2``, ... for the stores that have every snapshot."""
 
-    def is_complete(entry):
+    def is_complete(entry: Column) -> Column:
         return all_of(finite(entry[name]).isNotNull() for name in MEASURES)
 
-    def last_entry_of(day):
+    def last_entry_of(day: Column) -> Column:
         usable = F.filter("scores", lambda entry: (entry.effective == day) & is_complete(entry))
         return F.try_element_at(usable, F.lit(-1))
 
@@ -38,10 +38,12 @@ def wage_pressure(stores: DataFrame, snapshots: Sequence[date] = SNAPSHOTS) -> D
     The trend adds up the directions of the changes with weights 1, 3, 5, ... toward the newest.
     Pressure scales it by the distance from the baseline, plus one where level and trend agree.
     """
-    scores, latest = snapshot_scores(stores, snapshots), F.col(f"score_{len(snapshots)}")
+    scores = snapshot_scores(stores, snapshots)
+    latest = F.col(f"score_{len(snapshots)}")
     changes = [F.signum(F.col(f"score_{n + 1}") - F.col(f"score_{n}")) * (2 * n - 1) for n in range(1, len(snapshots))]
     baselines = scores.groupBy("measure").agg((settled(F.avg(latest) * 10).cast("bigint") / 10).alias("baseline"))
-    trend, distance = F.col("trend"), latest - F.col("baseline")
+    trend = F.col("trend")
+    distance = latest - F.col("baseline")
     # The baselines are one row per measure.
     return (
         scores.join(F.broadcast(baselines), "measure")

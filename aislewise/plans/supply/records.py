@@ -30,7 +30,8 @@ def merge_records(table: KeyedTable, feeds: DataFrame) -> None:
 def hourly_record_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3) -> DataFrame:
     """Merge the whole feed history into ``hourly_records``, in equal spans of logging time."""
     table = record_table(spark, Outputs(spark, out_dir).path("hourly_records"))
-    feeds, logged = read_table(spark, data_dir, "zone_feeds"), F.col("logged_at")
+    feeds = read_table(spark, data_dir, "zone_feeds")
+    logged = F.col("logged_at")
     first, last = feeds.agg(F.min(logged), F.max(logged)).first()
     if first is not None:
         reached = [logged >= moment(first + (last - first) * step / batches) for step in range(batches)]

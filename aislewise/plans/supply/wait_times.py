@@ -63,7 +63,8 @@ def wait_time_mixed_effects(spark: SparkSession, data_dir: str, out_dir: str | N
 
     Publishes ``wait_mixed_model`` and ``wait_variance_components``.
     """
-    outputs, examples = Outputs(spark, out_dir), wait_examples(wait_records(spark, data_dir))
+    outputs = Outputs(spark, out_dir)
+    examples = wait_examples(wait_records(spark, data_dir))
     zones = materialize(cross_products(examples, ["zone_id"], F.col("features"), F.col("label")))
     model = MixedModel.from_table(outputs.write_table("wait_mixed_model", fit_mixed(zones, len(TERMS)).to_table(spark)))
 

@@ -47,7 +47,8 @@ def traffic_provider_comparison(
     last_day: date = TRIAL_END,
 ) -> DataFrame:
     """Which provider forecasts each store's hourly entries best. Publishes ``<provider>_scores``."""
-    clean, calendar = _read_with_providers(spark, data_dir), read_table(spark, data_dir, "calendar_days")
+    clean = _read_with_providers(spark, data_dir)
+    calendar = read_table(spark, data_dir, "calendar_days")
     scores = materialize(provider_scores(clean, calendar, PROVIDERS, first_day, last_day))
     reports = {f"{name}_scores": scores.where(F.col("provider") == name) for name in (*PROVIDERS, "comparable")}
     Outputs(spark, out_dir).write_reports(**reports)
@@ -62,7 +63,8 @@ def traffic_hourly_backtest(
     learner: str = "boosting",
 ) -> DataFrame:
     """The provider comparison with the library's own hourly forecast taking part as 'in_house'."""
-    clean, calendar = materialize(_read_with_providers(spark, data_dir)), read_table(spark, data_dir, "calendar_days")
+    clean = materialize(_read_with_providers(spark, data_dir))
+    calendar = read_table(spark, data_dir, "calendar_days")
     daily = materialize(daily_forecasts(clean, calendar, first_day, last_day, calendar_trees(learner)))
     own = hourly_forecasts(clean.drop("comparable_date"), daily, calendar, model_date=first_day)
     entered = clean.join(own.select(*STORE_HOUR, F.col("in_forecast").alias("in_house")), STORE_HOUR, "left")

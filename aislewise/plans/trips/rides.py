@@ -58,7 +58,8 @@ def ride_features(spark: SparkSession, data_dir: str, time_zone: str = TIME_ZONE
 
 def ride_cell_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map cells of timed rides and of rides to score, to find those that a model cannot have learned."""
-    labelled, scoring = F.count("duration"), F.count_if(F.col("duration").isNull())
+    labelled = F.count("duration")
+    scoring = F.count_if(F.col("duration").isNull())
     coverage = F.when(scoring == 0, "labelled_only").when(labelled == 0, "scoring_only").otherwise("both")
     return (
         tracked_rides(read_table(spark, data_dir, "deliveries"))
@@ -92,7 +93,8 @@ def ride_duration_model(
     Publishes ``ride_errors`` and ``ride_predictions``.
     """
     rides = with_role(ride_features(spark, data_dir), seed)
-    samples, trains = random_samples("order_id", models, fraction, seed), F.col("role") == "train"
+    samples = random_samples("order_id", models, fraction, seed)
+    trains = F.col("role") == "train"
     scored = with_bagged_prediction(rides, trains, [*DELTAS, *TIME_FLAGS], CELLS, "duration", samples)
     return publish_predictions(Outputs(spark, out_dir), "ride", scored)
 

@@ -46,7 +46,8 @@ def brute_force_clusters(ids: np.ndarray, points: np.ndarray, radius: float, min
     """Id, role and cluster of every point, from the full matrix of distances."""
     near = np.linalg.norm(points[:, None] - points, axis=2) <= radius
     core = near.sum(axis=1) >= min_points
-    labels, before = np.where(core, ids, np.inf), None
+    labels = np.where(core, ids, np.inf)
+    before = None
     while not np.array_equal(labels, before):
         labels, before = np.where(near & core, labels, np.inf).min(axis=1), labels
     return [

@@ -159,10 +159,13 @@ def zone_feeds(draw):
         for zone in ZONES:
             at = datetime.combine(day, time(draw.choice([2, 15])))
             if draw.random() < 0.25:
-                kind, rate = draw.choice(["snow", "rain"]), draw.randint(0, 9) / 200
+                kind = draw.choice(["snow", "rain"])
+                rate = draw.randint(0, 9) / 200
                 log(zone, "weather", at, precip_type=kind, precip_rate=rate)
                 for _ in range(draw.randint(1, 5)):
-                    rate, chance, summary = draw.random(), draw.choice([0, 0.5, 1]), draw.choice(["Light RAIN", "Fog"])
+                    rate = draw.random()
+                    chance = draw.choice([0, 0.5, 1])
+                    summary = draw.choice(["Light RAIN", "Fog"])
                     fields = dict(precip_type="rain", precip_rate=rate, probability=chance, summary=summary)
                     log(zone, "weather_forecast", at, period="hourly", **fields)
             if zone in WAIT_SLOPES and draw.random() < (0.1 if zone == 6 else 1):
@@ -211,14 +214,16 @@ def _trip(draw, due):
         dict(item_id=draw.randint(1, 30), department=draw.choice(["Deli", "deli ", "Dairy"]), quantity=float(count))
         for count in draw.choices([-2, 1, 1, 2], k=draw.randint(0, 15))
     ]
-    retailer, started = draw.randint(1, 4), due - timedelta(hours=2)
+    retailer = draw.randint(1, 4)
+    started = due - timedelta(hours=2)
     seconds = -60 if draw.random() < 0.05 else 200 * retailer + 90 * len(basket) + draw.gauss(100, 40)
     ended = started + timedelta(seconds=seconds)
     return dict(retailer_id=retailer, fulfillment=draw.choice("ab"), started_at=started, ended_at=ended, basket=basket)
 
 
 def _ride(draw, due):
-    lngs, lats = [round(draw.gauss(-70.4, 0.02), 3) for _ in "se"], [round(draw.gauss(38.2, 0.02), 3) for _ in "se"]
+    lngs = [round(draw.gauss(-70.4, 0.02), 3) for _ in "se"]
+    lats = [round(draw.gauss(38.2, 0.02), 3) for _ in "se"]
     duration = 200 + 9000 * (abs(lngs[0] - lngs[1]) + abs(lats[0] - lats[1])) + draw.gauss(0, 30)
     return {
         **dict(zip(("start_lng", "end_lng", "start_lat", "end_lat"), lngs + lats)),
@@ -249,7 +254,8 @@ def accounts(draw):
 def visits(draw):
     rows = []
     for user in range(1, 1200):
-        first, exposure = date(2018, 9, 1) + timedelta(days=draw.randint(0, 31)), draw.uniform(0, 0.25)
+        first = date(2018, 9, 1) + timedelta(days=draw.randint(0, 31))
+        exposure = draw.uniform(0, 0.25)
         usual_type = draw.choices(["non_express", "paid_express", "free_express"], [5, 5, 1])[0]
         # The more lost demand a user meets with, the likelier they leave.
         later = [] if happens(draw, 25 * (exposure - 0.125)) else draw.sample(range(28, 60), 4)
@@ -272,7 +278,8 @@ def visits(draw):
 def pickup_sessions(draw):
     rows = []
     for number in range(1800):
-        at_kiosk, wait = number % 3 == 0, draw.choice([30.0, 120.0, 200.0, 600.0])
+        at_kiosk = number % 3 == 0
+        wait = draw.choice([30.0, 120.0, 200.0, 600.0])
         start = datetime(2020, 2, draw.randint(21, 24), 6) + timedelta(minutes=10 * draw.randint(0, 90))
         end = start + timedelta(minutes=draw.choice([-40, -10, 0, 1, 10, 20, 50, 1500]))
         offers = [{"wait_minutes": wait + 60 * slot, "offered": draw.randint(0, 1)} for slot in range(5)]
@@ -301,8 +308,10 @@ def pickup_sessions(draw):
 def shoppers(draw):
     rows = []
     for shopper in range(700):
-        signup, channel = date(2019, 8, 15) - timedelta(days=int(draw.expovariate(1 / 300))), draw.randrange(4)
-        check, vehicle = draw.choice([None, -1, 2, 9, 40]), draw.choice([None, 3, 12, 25])
+        signup = date(2019, 8, 15) - timedelta(days=int(draw.expovariate(1 / 300)))
+        channel = draw.randrange(4)
+        check = draw.choice([None, -1, 2, 9, 40])
+        vehicle = draw.choice([None, 3, 12, 25])
         converted = happens(draw, -3 if vehicle is None else 4 - vehicle / 5)
         work_days = [
             {
@@ -336,7 +345,8 @@ def shoppers(draw):
 def listing_nights(draw):
     rows = []
     for row in range(1500):
-        market, occupancy = draw.choices(["North", "South", "Nowhere"], [10, 10, 1])[0], draw.random()
+        market = draw.choices(["North", "South", "Nowhere"], [10, 10, 1])[0]
+        occupancy = draw.random()
         requested = market != "Nowhere" and happens(draw, 6 * (occupancy - 0.5))
         rows.append(
             {

@@ -19,7 +19,8 @@ def test_visit_regression_matches_direct_least_squares(spark, data_dir):
         WHERE type_last = 'paid_express' AND unconverted_per_visit IS NOT NULL
         """,
     )
-    x, y = users[list(FEATURES)], users.label_visits - users.visit_days
+    x = users[list(FEATURES)]
+    y = users.label_visits - users.visit_days
     design = np.c_[np.ones(len(x)), (x - x.mean()) / x.std()]
     coefficients, (residual,), *_ = np.linalg.lstsq(design, y)
     errors = np.sqrt(np.diag(np.linalg.inv(design.T @ design)) * residual / (len(x) - 10))
@@ -35,7 +36,8 @@ def test_visit_regression_matches_direct_least_squares(spark, data_dir):
 
 def test_more_exposure_costs_visits_at_one_slope(spark, data_dir):
     steps = as_pandas(retention.lost_demand_visit_impact(spark, data_dir))
-    raised, tested = steps[steps.step > 0], steps[(steps.step == 0) & steps.held_out]
+    raised = steps[steps.step > 0]
+    tested = steps[(steps.step == 0) & steps.held_out]
     slopes = raised.change_per_visit * raised.visit_days / raised.delta
     assert slopes.min() == pytest.approx(slopes.max())
     assert slopes.max() < -5
@@ -57,7 +59,8 @@ def test_split_is_stratified_and_scaled_by_training_users(spark, data_dir):
     users = as_pandas(retention.retention_split_and_scale(spark, data_dir))
     for _, group in users.groupby("churned"):
         assert group.held_out.sum() == (len(group) + 5) // 10
-    days, interval = users.visit_days[~users.held_out], users.visit_interval[~users.held_out]
+    days = users.visit_days[~users.held_out]
+    interval = users.visit_interval[~users.held_out]
     assert np.allclose(users.visit_days_z, (users.visit_days - days.mean()) / days.std())
     assert np.allclose(users.visit_interval_unit, (users.visit_interval - interval.min()) / np.ptp(interval))
 

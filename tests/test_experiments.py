@@ -12,7 +12,8 @@ from tests.comparison import as_pandas, sql_frame
 
 
 def decile_tier(values, largest_first=True):
-    deciles, rounded = np.nanquantile(values, np.arange(1, 10) / 10).round(9), values.to_numpy(float).round(9)[:, None]
+    deciles = np.nanquantile(values, np.arange(1, 10) / 10).round(9)
+    rounded = values.to_numpy(float).round(9)[:, None]
     return 10 - (deciles < rounded if largest_first else deciles > rounded).sum(axis=1)
 
 

@@ -120,6 +120,7 @@ def test_forecast_errors(spark):
 
 
 def test_draws_are_fair_and_independent(spark):
-    first, second = draws.chosen("id", 0.2, 1), draws.chosen("id", 0.2, 1, "other")
+    first = draws.chosen("id", 0.2, 1)
+    second = draws.chosen("id", 0.2, 1, "other")
     shares = spark.range(50_000).agg(*map(aggregates.share, (first, first & second, draws.one_of("id", 3, 1) == 2)))
     assert list(shares.first()) == pytest.approx([0.2, 0.04, 1 / 3], abs=0.01)

@@ -26,14 +26,16 @@ def of_one(formula, *arguments):
 
 @pytest.mark.parametrize("history", HISTORIES)
 def test_bgnbd_formulas(history):
-    (x, t, age), (r, alpha, a, b) = history, (0.3, 1.4, 0.8, 2.4)
+    x, t, age = history
+    r, alpha, a, b = (0.3, 1.4, 0.8, 2.4)
     gone = beta(a + 1, b + x - 1) / (alpha + t) ** (r + x) if x else 0
     active = beta(a, b + x) / (alpha + age) ** (r + x)
     likelihood = math.gamma(r + x) * alpha**r / math.gamma(r) / beta(a, b) * (active + gone)
     found = of_one(formulas.bgnbd_log_likelihood, (r, alpha, a, b), history)
     assert found == pytest.approx(math.log(likelihood), abs=1e-9)
 
-    z, n = 4 / (alpha + age + 4), np.arange(500)
+    z = 4 / (alpha + age + 4)
+    n = np.arange(500)
     series = 1 + np.cumprod((r + x + n) * (b + x + n) / (a + b + x - 1 + n) / (n + 1) * z).sum()
     expected = (a + b + x - 1) / (a - 1) * (1 - (1 - z) ** (r + x) * series) / (1 + gone / active)
     assert of_one(formulas.bgnbd_expected_purchases, (r, alpha, a, b), 4, history) == pytest.approx(expected)
@@ -55,7 +57,8 @@ def test_very_frequent_buyers_stay_finite():
 
 
 def test_planted_parameters_are_recovered(spark):
-    random, count = np.random.default_rng(8), 6000
+    random = np.random.default_rng(8)
+    count = 6000
     times = random.exponential(1 / random.gamma(0.8, 1 / 2.0, (count, 1)), (count, 200)).cumsum(axis=1)
     frequency = np.minimum((times <= 40).sum(axis=1), random.geometric(random.beta(1.5, 6.0, count)))
     recency = np.where(frequency > 0, times[np.arange(count), frequency - 1], 0)
@@ -86,7 +89,8 @@ def test_no_nearby_parameters_fit_better(spark, data_dir, job, formula, columns,
 
 def test_every_customer_is_valued_with_the_published_parameters(spark, data_dir, tmp_path):
     values = as_pandas(lifetime.customer_lifetime_value(spark, data_dir, str(tmp_path)), "user_id")
-    customers, outputs = sql_frame(data_dir, f"{CUSTOMER_PURCHASE_SUMMARY} ORDER BY 1"), Outputs(spark, str(tmp_path))
+    customers = sql_frame(data_dir, f"{CUSTOMER_PURCHASE_SUMMARY} ORDER BY 1")
+    outputs = Outputs(spark, str(tmp_path))
     purchases = outputs.read_table("purchase_parameters").first()[2:]
     p, q, gamma = outputs.read_table("spend_parameters").first()[2:]
     history = customers[list(value.HISTORY)].to_numpy().T

@@ -18,7 +18,8 @@ def test_booking_models_from_a_text_export(spark, data_dir, tmp_path):
     assert pairwise_auc(tested.requested, tested.market_probability) > 0.75
 
     north = as_pandas(lodging.booking_feature_importance(spark, data_dir)).query("market == 'North'")
-    north, training = north.set_index("feature"), nights.query("market == 'North' and ~held_out")
+    north = north.set_index("feature")
+    training = nights.query("market == 'North' and ~held_out")
     occupancy = training.merge(as_pandas(lodging.listing_features(spark, data_dir))).occupancy
     assert (len(north), north.place["occupancy"], north.spread["is_peak"]) == (16, 1, 0)
     assert np.isclose(north.spread["occupancy"], occupancy.std(ddof=0) / np.ptp(occupancy))

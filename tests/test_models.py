@@ -83,7 +83,8 @@ def test_penalized_fits_are_optimal(rows, kind):
     model = fit_penalized(rows, [*FEATURES, "flat"], "y", F.col("id") % 5, [0.2, 50.0], kind)
     data = as_pandas(rows)
     scaled = ((data[FEATURES] - data[FEATURES].mean()) / data[FEATURES].std()).to_numpy()
-    weights, l1 = np.array([model.weights[name] for name in FEATURES]), 0.2 * L1_SHARES[kind]
+    weights = np.array([model.weights[name] for name in FEATURES])
+    l1 = 0.2 * L1_SHARES[kind]
     pull = scaled.T @ (data.y - model.intercept - scaled @ weights) / len(data) - (0.2 - l1) * weights
     assert (model.penalty, model.weights["flat"]) == (0.2, 0)
     assert pull == pytest.approx(np.where(weights != 0, l1 * np.sign(weights), pull.clip(-l1, l1)), abs=1e-7)
@@ -107,7 +108,8 @@ def test_logistic_groups_beyond_one_pass_and_separable_ones(rows):
 
 def test_mixed_model_recovers_planted_variances(spark):
     random = np.random.default_rng(6)
-    group, x = np.repeat(np.arange(400), 12), random.normal(size=4800)
+    group = np.repeat(np.arange(400), 12)
+    x = random.normal(size=4800)
     y = random.normal(2, 0.5, 400)[group] + random.normal(-1, 0.2, 400)[group] * x + random.normal(0, 0.3, 4800)
     frame = literal_table(spark, zip(group, x, y), "group bigint, x double, y double")
     model = fit_mixed(cross_products(frame, ["group"], vector(["x"]), F.col("y")), terms=2)

@@ -56,7 +56,7 @@ def test_salted_join_equals_a_plain_join(spark, large_dimensions, how):
 
 def test_a_shift_is_by_time_and_not_by_row(spark):
     series = literal_table(spark, [(1, 0, 1), (1, 1, 2), (1, 3, 3)], "key int, hour int, x int")
-    assert rows_of(series.select(shifted("x", ["key"], "hour", -1))) == [(None,), (1,), (None,)]
+    assert rows_of(series.select(shifted("x", "key", "hour", -1))) == [(None,), (1,), (None,)]
 
 
 def test_future_rows_never_replace_history(spark):
@@ -64,6 +64,7 @@ def test_future_rows_never_replace_history(spark):
     history = literal_table(spark, [(1, day, 9, 5)], "store int, day date, hour int, count int")
     extended = extend_hourly(history, ["store", "day", "hour"], day, day, {"count": 0})
     assert_same_rows(rows_of(extended), [(1, day, hour, 5 * (hour == 9), hour != 9) for hour in range(24)])
+    assert extend_hourly(history, ["store", "day", "hour"], day, date(2018, 8, 1), {"count": 0}).count() == 1
 
 
 def test_touching_intervals_are_not_neighbours(spark):
@@ -123,7 +124,8 @@ def test_density_clusters_are_exact(spark):
     random = np.random.default_rng(4)
     long_line = np.c_[np.linspace(10, 70, 700), np.full(700, -20.0)]
     points = np.r_[random.uniform(-4, 4, (700, 2)), random.normal(6, 0.3, (300, 2)), np.zeros((400, 2)), long_line]
-    ids, radii = random.permutation(len(points)), {1: 0.2, 2: 0.45}
+    ids = random.permutation(len(points))
+    radii = {1: 0.2, 2: 0.45}
     frame = literal_table(spark, zip(ids, *points.T), "id bigint, x double, y double")
     expected = [(key, *row) for key, radius in radii.items() for row in brute_force_clusters(ids, points, radius, 5)]
     assert_same_rows(rows_of(density_clusters(frame, "id", "x", "y", radii, 5)), expected)

@@ -45,7 +45,8 @@ def test_names_that_collide_are_refused(spark):
 
 
 def test_a_rerun_supersedes_the_output_and_a_failed_run_does_not(spark, tmp_path):
-    outputs, rows = Outputs(spark, str(tmp_path)), [(1, 'a "b", c'), (2, None)]
+    outputs = Outputs(spark, str(tmp_path))
+    rows = [(1, 'a "b", c'), (2, None)]
     for _ in range(2):
         outputs.write_csv("notes", literal_table(spark, rows, "id bigint, note string"), by="id")
     with pytest.raises(Exception, match="stopped"):

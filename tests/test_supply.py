@@ -35,7 +35,9 @@ def test_gap_models_match_a_direct_ridge_and_beat_the_naive_forecast(data_dir, g
     held_out = as_pandas(gap_run.held_out, *KEY)
     hours = sql_frame(data_dir, f"FROM ({sql.GAP_LAG_FEATURES}) WHERE zone_id = 1 AND label IS NOT NULL ORDER BY 2, 3")
     hours = hours[hours.local_date.between(date(2021, 2, 1), date(2021, 3, 21))].fillna(0)
-    x, y, day = hours[list(FEATURES)].to_numpy(float), hours.label.to_numpy(), hours.local_date
+    x = hours[list(FEATURES)].to_numpy(float)
+    y = hours.label.to_numpy()
+    day = hours.local_date
     before = [(day < date(2021, 3, first)).to_numpy() for first in (1, 8, 15)]
     penalty = best_penalty(x, y, [(before[n], before[n + 1] & ~before[n]) for n in (0, 1)])
     fit = ridge(x[before[2]], y[before[2]], penalty)
@@ -53,7 +55,8 @@ def test_held_out_labels_never_reach_a_model(spark, tables, gap_run, tmp_path):
     scorecard = as_pandas(supply.gap_model_scorecard(spark, changed, str(tmp_path)), "zone_id")
 
     held_out = forecast.labelled_hours(spark, changed, date(2021, 3, 15), forecast.END_DATE).where("zone_id = 1")
-    zone, card = as_pandas(forecast.with_forecasts(held_out, gap_run.models)), scorecard.iloc[0]
+    zone = as_pandas(forecast.with_forecasts(held_out, gap_run.models))
+    card = scorecard.iloc[0]
     signed = zone[(zone[["label", "naive", "forecast_linear", "forecast_tree"]] != 0).all(axis=1)]
     assert (card.hours, card.signed_hours) == (len(zone), len(signed))
     assert card.linear_correlation == pytest.approx(zone.label.corr(zone.forecast_linear))
@@ -64,7 +67,9 @@ def test_held_out_labels_never_reach_a_model(spark, tables, gap_run, tmp_path):
 
 
 def test_scoring_knows_only_the_past_and_a_later_run_replaces(spark, tables, data_dir, gap_run, tmp_path):
-    early, late, quiet = datetime(2021, 3, 22, 17, 10), datetime(2021, 3, 22, 17, 25), datetime(2020, 1, 1)
+    early = datetime(2021, 3, 22, 17, 10)
+    late = datetime(2021, 3, 22, 17, 25)
+    quiet = datetime(2020, 1, 1)
     stored = supply.gap_forecast_score_upsert(spark, data_dir, gap_run.folder, (early, late, quiet))
 
     orders = [
@@ -91,7 +96,8 @@ def test_score_mode_never_trains(spark, data_dir, tmp_path):
 
 
 def test_records_do_not_depend_on_the_order_of_batches(spark, data_dir, tmp_path):
-    table, feeds = records.record_table(spark, str(tmp_path)), read_table(spark, data_dir, "zone_feeds")
+    table = records.record_table(spark, str(tmp_path))
+    feeds = read_table(spark, data_dir, "zone_feeds")
     for remainder in (1, 0, 1):
         records.merge_records(table, feeds.where(F.col("record_id") % 2 == remainder))
     assert_matches_sql(table.read(), sql.HOURLY_RECORD_UPSERT, data_dir)

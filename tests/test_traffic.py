@@ -85,7 +85,8 @@ def test_a_month_is_forecast_without_the_month_before(spark, data_dir, learner,
             for day in made_up.days(date(2017, 6, 1), date(2018, 3, 5))
         ]
         days = literal_table(spark, rows, "store_id bigint, cal_date date, actual double")
-        calendar, settings = read_table(spark, data_dir, "calendar_days"), calendar_trees(learner)
+        calendar = read_table(spark, data_dir, "calendar_days")
+        settings = calendar_trees(learner)
         forecasts = forecast_days(days, calendar, [201802], settings, log_target, per_store)
         return as_pandas(forecasts, "store_id", "cal_date")
 

@@ -10,7 +10,8 @@ from tests.comparison import as_pandas, sql_frame
 
 
 def assert_beats_the_mean(rows, published):
-    tested, mean = rows[rows.role == "validate"], rows.duration[rows.role == "train"].mean()
+    tested = rows[rows.role == "validate"]
+    mean = rows.duration[rows.role == "train"].mean()
     assert (tested.prediction - tested.duration).abs().mean() < 0.5 * (mean - tested.duration).abs().mean()
     assert rows.duration.isna().equals(rows.role == "score")
     assert np.isfinite(rows.prediction).all()
@@ -31,7 +32,8 @@ def test_ride_neighbours_match_brute_force(spark, data_dir):
     positions = "(SELECT DISTINCT order_id, ride.* EXCLUDE (duration) FROM deliveries)"
     everything = sql_frame(data_dir, f"FROM ({sql.RIDE_FEATURES}) JOIN {positions} USING (order_id) ORDER BY order_id")
     everything = everything.set_index("order_id")
-    points, timed = everything[[*rides.AXES, *rides.TIME_FLAGS]], everything.duration.dropna()
+    points = everything[[*rides.AXES, *rides.TIME_FLAGS]]
+    timed = everything.duration.dropna()
     found = as_pandas(trips.ride_nearest_neighbors(spark, data_dir), "order_id", "place").groupby("order_id")
     assert found.ngroups == len(everything) - len(timed)
     for order, neighbors in found:

@@ -67,7 +67,8 @@ def test_ward_keeps_a_remote_few_apart_from_two_crowds(spark):
 
 
 def test_kmeans_has_converged_and_reports_its_inertia(spark, data_dir, pressure):
-    solutions, points = as_pandas(stores.store_kmeans_sweep(spark, data_dir), "store_id"), pressure["trend"].to_numpy()
+    solutions = as_pandas(stores.store_kmeans_sweep(spark, data_dir), "store_id")
+    points = pressure["trend"].to_numpy()
     assert set(solutions.k) == {2, 3, 4, 5}
     for k, solution in solutions.groupby("k"):
         centres = np.array([points[solution.cluster == cluster].mean(axis=0) for cluster in range(k)])
@@ -77,7 +78,8 @@ def test_kmeans_has_converged_and_reports_its_inertia(spark, data_dir, pressure)
 
 
 def test_store_density_matches_brute_force(spark, data_dir, pressure):
-    ids, points = pressure.index.to_numpy(), pressure["pressure"][["staffing", "turnover"]].to_numpy()
+    ids = pressure.index.to_numpy()
+    points = pressure["pressure"][["staffing", "turnover"]].to_numpy()
     expected = [(n, *row) for n in (9, 18) for row in brute_force_clusters(ids, points, n / 10 + 1e-9, 4)]
     assert {row[2] for row in expected} == {"core", "border", "noise"}
     assert_same_rows(rows_of(stores.store_density_clusters(spark, data_dir, (9, 18), min_stores=4)), expected)
