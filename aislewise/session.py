@@ -56,7 +56,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame in executor memory and disk for the passes of one fit. Lost blocks are recomputed."""
+    """Keep a frame in executor memory and disk while it is read repeatedly. Lost blocks are recomputed."""
     frame.persist()
     try:
         yield frame

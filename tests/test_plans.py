@@ -5,6 +5,10 @@ import re
 import pytest
 
 from aislewise.plans import demand, experiments, lifetime, pickup, sales, shoppers, stores, supply, traffic, trips
+from aislewise.plans.pickup.sql import SESSION_VOLUME_FEATURES
+from aislewise.plans.supply.sql import HOURLY_ORDER_COUNTS
+from aislewise.streaming import stream_hourly_order_counts
+from tests.comparison import assert_matches_sql
 
 
 @pytest.fixture
@@ -49,3 +53,8 @@ def test_local_date_spans_reach_the_scan_as_utc_bounds(plan_of):
 
 def test_revisions_are_cut_down_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 3, Partial", plan_of(experiments.rain_forecast_revisions))
+
+
+def test_results_stay_the_same_when_dimensions_are_too_large_to_broadcast(spark, data_dir, large_dimensions):
+    assert_matches_sql(pickup.session_volume_features(spark, data_dir), SESSION_VOLUME_FEATURES, data_dir)
+    assert_matches_sql(stream_hourly_order_counts(spark, data_dir), HOURLY_ORDER_COUNTS, data_dir)
