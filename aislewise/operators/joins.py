@@ -30,7 +30,7 @@ def salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how
     counts = facts.groupBy(key_hash).agg(F.ceil(F.count("*") / ROWS_PER_TASK).alias("_ways"))
     hot = F.broadcast(materialize(counts.where("_ways > 1").orderBy(F.desc("_ways")).limit(_SALTED_KEYS)))
     ways = or_default("_ways", 1)
-    same_types = {name: F.col(name).cast(facts.schema[name].dataType) for name in keys}
+    same_types = {name: F.col(name).cast(facts.schema.toNullable()[name].dataType) for name in keys}
     left = (
         facts.select("*", key_hash)
         .join(hot, "_key", "left")
