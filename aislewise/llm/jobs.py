@@ -10,10 +10,14 @@ from aislewise.llm import warc
 from aislewise.llm.arrays import Ragged
 from aislewise.llm.chat import format_conversations, masked_text, parsed_turns
 from aislewise.llm.chunked_bpe import encode_documents, with_decoded_text
+from aislewise.llm.decontamination import contamination
+from aislewise.llm.embedding_dedup import embedding_near_duplicates
+from aislewise.llm.jaccard_join import jaccard_join
 from aislewise.llm.licenses import BASE_NOTICES, find_notices
 from aislewise.llm.tables import read_corpus_table
 from aislewise.llm.token_counts import count_tokens
 from aislewise.llm.token_files import read_token_files, write_token_files
+from aislewise.llm.toxicity import DEFAULT_THRESHOLD, fit_toxicity_model, judge_toxicity
 from aislewise.sources.outputs import Outputs
 
 
@@ -135,6 +139,41 @@ def license_report(spark: SparkSession, data_dir: str, edit_rate: float = 0.1) -
     )
 
 
+def similar_documents(spark: SparkSession, data_dir: str, shingle_words: int = 3, threshold: float = 0.9) -> DataFrame:
+    """Every document's number of links and its group under an exact Jaccard join of word shingles."""
+    return jaccard_join(read_corpus_table(spark, data_dir, "documents"), shingle_words, threshold)
+
+
+def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a model trained on four fifths of the labels; the rest stay held out.
+
+    ``predicted`` cuts the score at 0.5, and ``rejected`` at the threshold of the document's language.
+    """
+    documents, labels = read_corpus_table(spark, data_dir, "documents"), training_labels(spark, data_dir)
+    judged = judge_toxicity(documents, labels, fit_toxicity_model(documents, labels))
+    predicted = (F.col("score") >= DEFAULT_THRESHOLD).cast("int")
+    return judged.select("doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted"), "threshold", "rejected")
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that are not held out."""
+    return read_corpus_table(spark, data_dir, "labels").where(~_held_out())
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str, threshold: float = 0.9) -> DataFrame:
+    """Every vector's number of near duplicates by cosine, its group, and whether it is the one to keep."""
+    return embedding_near_duplicates(read_corpus_table(spark, data_dir, "embeddings"), threshold)
+
+
+def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it holds a benchmark item, verbatim or slightly edited."""
+    return contamination(*(read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+
+
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5).eqNullSafe(0)
+
+
 def _token_count() -> Column:
     return F.size("token_ids").cast("long").alias("n_tokens")
 

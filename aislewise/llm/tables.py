@@ -3,6 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aislewise.operators.joins import lookup
+from aislewise.session import materialize
+
+ROW_KEY = "struct<doc_id: long, text_hash: long>"
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "labels": "doc_id long, quality int, toxic int",
@@ -26,3 +30,14 @@ def whole_text(column: str = "text") -> Column:
 def id_and_text(documents: DataFrame, *others: Column | str) -> DataFrame:
     """Only ``doc_id``, the whole ``text`` and ``others``, so that no further column can clash with a result."""
     return documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"), *others)
+
+
+def row_key() -> Column:
+    """A ``key`` that finds a document again even if its id is null or shared with another text."""
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")).alias("key")
+
+
+def without_rows(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The documents, with all their columns, whose ``key`` is not among the unwanted."""
+    rows = documents.select(row_key(), F.struct("*").alias("row"))
+    return lookup(rows, materialize(unwanted.select("key").distinct()), ["key"], "left_anti").select("row.*")

@@ -1,6 +1,7 @@
 """Documents made up for the tests."""
 
 import random
+from collections import Counter
 from collections.abc import Iterable
 
 import duckdb
@@ -18,6 +19,8 @@ CLASHING = (
     " load matches token_ids decoded contaminated payload original region tile text_hash toxic rows"
 ).split()
 
+INSULTS = ["zorpish", "Quaxbag!", "wuzzock"]
+
 AWKWARD_PARTS = [" ", "  ", "\n", "\r\n", "\t", " ", "　", "\x85", "\x1c", "\x00", "'s", "'ll", "'", ",", ".", "!"]
 AWKWARD_PARTS += ["a", "the", "ing", "é", "ß", "à", "中", "😀", "12", "<|endoftext|>", "<|endof", "aaaaaaaa", "--------"]
 awkward_texts = st.lists(st.sampled_from(AWKWARD_PARTS) | st.text(max_size=3), max_size=90).map("".join)
@@ -84,3 +87,21 @@ def edit_distances(pattern: str | bytes, text: str | bytes, anywhere: bool = Fal
         for place, found in enumerate(text):
             row.append(min(above[place] + (wanted != found), above[place + 1] + 1, row[place] + 1))
     return row
+
+
+def classes(ids: Iterable[int | None], links: Iterable[tuple[int, int]]) -> list[tuple[int | None, int]]:
+    """The smallest id that each row reaches and its number of links; links of rows without an id are void."""
+    smallest = list(ids)
+    links = [(a, b) for a, b in links if None not in (smallest[a], smallest[b])]
+    while any(smallest[a] != smallest[b] for a, b in links):
+        for a, b in links:
+            smallest[a] = smallest[b] = min(smallest[a], smallest[b])
+    counts = Counter(row for link in links for row in link)
+    return [(component, counts[row]) for row, component in enumerate(smallest)]
+
+
+def labelled_texts(count: int) -> tuple[list[str], list[int]]:
+    """Texts of which every fifth holds a nonsense insult, and their labels."""
+    toxic = [int(row % 5 == 0) for row in range(count)]
+    insults = [INSULTS[row % len(INSULTS)] * label for row, label in enumerate(toxic)]
+    return [f"{prose(row, 20 + row % 90)} {insult} {prose(-row - 1, 30)}" for row, insult in enumerate(insults, 50)], toxic
