@@ -56,7 +56,9 @@ def bucket_bits(n_vectors: int, bucket_rows: int, threshold: float, recall: floa
     """
     pool, flip = 2 * _FEWEST_BITS, math.acos(threshold) / math.pi
     width = max(1, math.ceil(math.log2(max(n_vectors, 1) / bucket_rows)))
-    chances = np.array([math.comb(pool, flips) * flip**flips * (1 - flip) ** (pool - flips) for flips in range(pool + 1)])
+    chances = np.array(
+        [math.comb(pool, flips) * flip**flips * (1 - flip) ** (pool - flips) for flips in range(pool + 1)]
+    )
     misses = np.array([1 - math.comb(pool - flips, width) / math.comb(pool, width) for flips in range(pool + 1)])
     tables = 1
     while chances @ misses**tables > 1 - recall:

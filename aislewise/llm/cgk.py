@@ -54,7 +54,7 @@ class Windows:
 
 @dataclass(frozen=True)
 class Walk:
-    """One random walk as tables by tape position and symbol: where the symbol's run ends, and what it adds to each key."""
+    """One random walk by tape position and symbol: where the symbol's run ends, and what it adds to each key."""
 
     moves: np.ndarray
     additions: np.ndarray

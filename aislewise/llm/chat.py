@@ -33,7 +33,9 @@ def format_conversations(
     kept. A null role or text is empty, and rows with a null ``conv_id`` are one conversation. An empty
     table gives no rows, and other columns are ignored.
     """
-    turn = F.struct(F.isnull("turn").alias("unplaced"), "turn", whole_text("role").alias("role"), whole_text().alias("text"))
+    turn = F.struct(
+        F.isnull("turn").alias("unplaced"), "turn", whole_text("role").alias("role"), whole_text().alias("text")
+    )
     parts = _with_parts(turns.select("conv_id", turn.alias("turn")), part_turns, part_bytes)
     collected = parts.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     messages = collected.select("conv_id", "part", _merged(F.col("turns")).alias("messages"))

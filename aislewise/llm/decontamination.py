@@ -95,7 +95,9 @@ class ItemSearch:
             windows = cgk.Windows.sized_for(int(lengths.min()))
             alike = (lengths < 2 * lengths.min()) | (windows.width == cgk.WIDEST_WINDOW)
             members = items.take(remaining[alike])
-            self._classes.append((remaining[alike], members, windows, self._enough_repetitions(members, windows, random)))
+            self._classes.append(
+                (remaining[alike], members, windows, self._enough_repetitions(members, windows, random))
+            )
             remaining = remaining[~alike]
 
     def __call__(self, texts: Ragged) -> dict[tuple[int, int], int]:
@@ -115,7 +117,9 @@ class ItemSearch:
     def _allowed_edits(self, item: np.ndarray) -> int:
         return math.floor(len(item) * self._settings.edit_rate)
 
-    def _enough_repetitions(self, items: Ragged, windows: cgk.Windows, random: np.random.Generator) -> list[cgk.Repetition]:
+    def _enough_repetitions(
+        self, items: Ragged, windows: cgk.Windows, random: np.random.Generator
+    ) -> list[cgk.Repetition]:
         """Add walks until the share of edited items that they find is a standard error above the target."""
         sources = random.integers(len(items), size=_TRIALS)
         trials = Ragged.of_texts([self._edited_in_noise(items[source], windows, random) for source in sources])

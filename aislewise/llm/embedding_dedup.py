@@ -16,8 +16,18 @@ from pyspark.sql import functions as F
 
 from aislewise.llm.arrays import Ragged
 from aislewise.llm.binary_codes import Quantiser, bucket_bits, buckets
-from aislewise.llm.links import NODE, REPORT, core_links, facing, link_report, node_of, with_classes, with_tiles
-from aislewise.session import materialize, task_count
+from aislewise.llm.links import (
+    NODE,
+    REPORT,
+    by_tile,
+    core_links,
+    facing,
+    link_report,
+    node_of,
+    with_classes,
+    with_tiles,
+)
+from aislewise.session import materialize
 
 _CENTRE_SAMPLE = 2048
 _SAMPLED_PER_CENTRE = 4
@@ -54,7 +64,9 @@ def embedding_near_duplicates(
     reports = _find_links(nodes.drop("digest"), bits, threshold, confidence, 4 * bucket_rows, seed)
     vec_id, component_id = F.col("node.id"), F.col("component.id")
     return with_classes(rows.drop("vector"), nodes, reports).select(
-        vec_id.alias("vec_id"), "n_links", component_id.alias("component_id"), vec_id.eqNullSafe(component_id).alias("kept")
+        vec_id.alias("vec_id"), "n_links", component_id.alias(
+            "component_id"
+        ), vec_id.eqNullSafe(component_id).alias("kept")
     )
 
 
@@ -132,9 +144,8 @@ def _find_links(
     placed = coded.select("*", F.posexplode("buckets").alias("table", "bucket"))
     placed = placed.withColumn("region", F.xxhash64("dimension", "table", "bucket")).drop("buckets", "bucket")
     tiles = with_tiles(placed, F.lit(1), block_rows, lambda kind, other: (kind != other) | (kind == 0)).drop("region")
-    tasks = task_count(spark)
-    open_rows = tiles.repartition(tasks, "tile").groupBy("tile").applyInArrow(screen, f"{_CODED}, table int, tile long, side int")
-    reports = open_rows.join(nodes, "node").repartition(tasks, "tile").groupBy("tile").applyInArrow(confirm, REPORT)
+    open_rows = by_tile(tiles).applyInArrow(screen, f"{_CODED}, table int, tile long, side int")
+    reports = by_tile(open_rows.join(nodes, "node")).applyInArrow(confirm, REPORT)
     return reports.unionByName(core_links(coded.where("kind != 0").join(nodes, "node"), "kind"))
 
 

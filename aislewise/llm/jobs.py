@@ -152,7 +152,9 @@ def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, labels = read_corpus_table(spark, data_dir, "documents"), training_labels(spark, data_dir)
     judged = judge_toxicity(documents, labels, fit_toxicity_model(documents, labels))
     predicted = (F.col("score") >= DEFAULT_THRESHOLD).cast("int")
-    return judged.select("doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted"), "threshold", "rejected")
+    return judged.select(
+        "doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted"), "threshold", "rejected"
+    )
 
 
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -147,6 +147,13 @@ def _matches_in(row: int, texts: Ragged, words: Words, search: NoticeSearch) ->
         return int(np.searchsorted(original_starts, byte))
 
     return [
-        (notice.label, notice.phrase, edits, int(np.searchsorted(spaces, start)), original(start), original(end - 1) + 1)
+        (
+            notice.label,
+            notice.phrase,
+            edits,
+            int(np.searchsorted(spaces, start)),
+            original(start),
+            original(end - 1) + 1,
+        )
         for start, end, edits, notice in found
     ]

@@ -8,12 +8,12 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from aislewise.operators.components import connected_components
 from aislewise.operators.joins import lookup
-from aislewise.session import materialize
+from aislewise.session import materialize, task_count
 
 NODE = "struct<id: long, content: long>"
 REPORT = f"node {NODE}, root {NODE}, links long"
@@ -45,13 +45,20 @@ def with_tiles(
 
     own_kind = F.get(F.filter("kinds", lambda other: other["kind"] == F.col("kind")), 0)
     own, partner = block(F.col("kind"), F.pmod(F.xxhash64("node"), own_kind["blocks"])), F.col("partner")
-    partners = F.flatten(F.transform(F.filter("kinds", lambda other: comparable(F.col("kind"), other["kind"])), blocks_of))
+    partners = F.flatten(
+        F.transform(F.filter("kinds", lambda other: comparable(F.col("kind"), other["kind"])), blocks_of)
+    )
     pair = F.when(partner.isNotNull(), F.array(F.least(own, partner), F.greatest(own, partner)))
     side = F.when(own < partner, 1).when(own > partner, 2).otherwise(0)
     paired = lookup(rows, oversized, ["region"], "left").withColumn("partner", F.explode_outer(partners))
     return paired.select(*rows.columns, F.xxhash64("region", pair).alias("tile"), side.alias("side"))
 
 
+def by_tile(tiles: DataFrame) -> GroupedData:
+    """Group by tile on all cores; by their few bytes, Spark would merge the partitions."""
+    return tiles.repartition(task_count(tiles.sparkSession), "tile").groupBy("tile")
+
+
 def facing(tile: pa.Table) -> np.ndarray:
     """Which pairs of a tile's rows are this tile's to compare."""
     sides = tile["side"].to_numpy().astype(np.uint8)
@@ -92,4 +99,6 @@ def with_classes(rows: DataFrame, nodes: DataFrame, reports: DataFrame) -> DataF
         F.max("digest").alias("digest"), F.sum("links").alias("n_links"), F.min("component").alias("component")
     )
     classed = lookup(rows, materialize(classes.where("n_links > 0").drop("node")), ["digest"], "left")
-    return classed.withColumns({"n_links": F.coalesce("n_links", F.lit(0)), "component": F.coalesce("component", "node")})
+    return classed.withColumns(
+        {"n_links": F.coalesce("n_links", F.lit(0)), "component": F.coalesce("component", "node")}
+    )

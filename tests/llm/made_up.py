@@ -104,4 +104,6 @@ def labelled_texts(count: int) -> tuple[list[str], list[int]]:
     """Texts of which every fifth holds a nonsense insult, and their labels."""
     toxic = [int(row % 5 == 0) for row in range(count)]
     insults = [INSULTS[row % len(INSULTS)] * label for row, label in enumerate(toxic)]
-    return [f"{prose(row, 20 + row % 90)} {insult} {prose(-row - 1, 30)}" for row, insult in enumerate(insults, 50)], toxic
+    return [
+        f"{prose(row, 20 + row % 90)} {insult} {prose(-row - 1, 30)}" for row, insult in enumerate(insults, 50)
+    ], toxic

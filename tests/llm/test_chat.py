@@ -51,7 +51,8 @@ def test_nulls_ties_and_repeats(spark):
     (row,) = format_conversations(turns_table(spark, [*rows, (None, 1, None, None)])).collect()
     assert (row.conv_id, row.loss_spans) == (None, [])
     assert row.formatted == (
-        "<|im_start|>user\na<|im_sep|>a<|im_sep|>b<|im_end|>\n<|im_start|>\n<|im_end|>\n<|im_start|>user\nlast<|im_end|>\n"
+        "<|im_start|>user\na<|im_sep|>a<|im_sep|>b<|im_end|>\n<|im_start|>\n<|im_end|>\n"
+        "<|im_start|>user\nlast<|im_end|>\n"
     )
     assert jobs.chat_digests(format_conversations(turns_table(spark, []))).collect() == []
 

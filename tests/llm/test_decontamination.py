@@ -7,7 +7,10 @@ from aislewise.llm.decontamination import ItemSearch, LeakSettings, contaminatio
 from aislewise.sources.tables import literal_table
 from tests.llm.made_up import ODD_ROWS, documents, edit_distances, in_any_order, mutated, prose, with_clashing_columns
 
-ITEMS = [prose(1000 + seed, 7 + seed * seed // 8).encode("ascii", "replace").replace(b"?", b"y").decode() for seed in range(40)]
+ITEMS = [
+    prose(1000 + seed, 7 + seed * seed // 8).encode("ascii", "replace").replace(b"?", b"y").decode()
+    for seed in range(40)
+]
 
 
 def benchmark(spark, rows):
@@ -44,16 +47,23 @@ def test_the_edit_bound_is_exact():
 
 
 def test_odd_rows_on_both_sides_in_several_blocks(spark):
-    items = benchmark(spark, [(1, ITEMS[15]), (1, ITEMS[15]), (2, ITEMS[15]), (None, ITEMS[9]), (3, None), (4, ""), (5, "one id")])
-    leaking = [(6, ITEMS[15].upper().replace(" ", ",\n")), (None, ITEMS[9]), (10, f"{prose(1, 400_000)} {ITEMS[15][1:]}")]
+    items = benchmark(
+        spark, [(1, ITEMS[15]), (1, ITEMS[15]), (2, ITEMS[15]), (None, ITEMS[9]), (3, None), (4, ""), (5, "one id")]
+    )
+    leaking = [
+        (6, ITEMS[15].upper().replace(" ", ",\n")), (None, ITEMS[9]), (10, f"{prose(1, 400_000)} {ITEMS[15][1:]}")
+    ]
     table = documents(spark, ODD_ROWS + leaking)
     expected = [(doc_id, False, 0, None, None) for doc_id, _ in ODD_ROWS]
     expected += [(6, True, 2, 1, 0), (None, True, 1, None, 0), (10, True, 2, 1, 1)]
     assert in_any_order(contamination(table, items, LeakSettings(block_bytes=400)).collect()) == in_any_order(expected)
     kept = drop_contaminated(table, items)
-    assert kept.dtypes == table.dtypes and in_any_order(kept.select("doc_id", "text").collect()) == in_any_order(ODD_ROWS)
+    assert kept.dtypes == table.dtypes
+    assert in_any_order(kept.select("doc_id", "text").collect()) == in_any_order(ODD_ROWS)
 
 
 def test_empty_tables(spark):
     assert contamination(documents(spark, []), benchmark(spark, [(1, ITEMS[9])])).collect() == []
-    assert [row.contaminated for row in contamination(documents(spark, [(1, "a")]), benchmark(spark, [])).collect()] == [False]
+    assert [
+        row.contaminated for row in contamination(documents(spark, [(1, "a")]), benchmark(spark, [])).collect()
+    ] == [False]

@@ -39,14 +39,18 @@ def test_gradients_equal_finite_differences():
 
 def test_wide_filters_learn_word_order():
     draw, labels = random.Random(0), [row % 2 for row in range(700)]
-    texts = [f"{prose(draw.random(), 3)} {'zorp you' if label else 'you zorp'} {prose(draw.random(), 3)}" for label in labels]
+    texts = [
+        f"{prose(draw.random(), 3)} {'zorp you' if label else 'you zorp'} {prose(draw.random(), 3)}" for label in labels
+    ]
     scores = trained(texts[:600], labels[:600], steps=400).scores(Ragged.of_texts(texts[600:]))
     assert ((scores >= 0.5) == labels[600:]).mean() > 0.95
 
 
 def test_held_out_documents_and_odd_rows(spark):
     texts, toxic = labelled_texts(700)
-    labels = labels_table(spark, [*enumerate(toxic[:500], 100), (None, 1), (1, None), (2, 0), (2, 0), (3, 7), (5000, 1)])
+    labels = labels_table(
+        spark, [*enumerate(toxic[:500], 100), (None, 1), (1, None), (2, 0), (2, 0), (3, 7), (5000, 1)]
+    )
     network = fit_toxicity_model(documents(spark, [*ODD_ROWS, *enumerate(texts, 100)]), labels, rows_per_class=300)
     held_out = network.scores(Ragged.of_texts(texts[500:]))
     assert ((held_out >= 0.5) == toxic[500:]).mean() >= 0.98
@@ -58,13 +62,21 @@ def test_held_out_documents_and_odd_rows(spark):
     assert sorted(row.score for row in judged) == pytest.approx(sorted(score for _, score in alone), abs=1e-5)
     assert {(row.lang, row.threshold) for row in judged} == {("und", 0.5)}
     kept = drop_toxic(table, labels, network)
-    assert kept.dtypes == table.dtypes and in_any_order(kept.select("doc_id", "text").collect()) == in_any_order(ODD_ROWS)
+    assert kept.dtypes == table.dtypes
+    assert in_any_order(kept.select("doc_id", "text").collect()) == in_any_order(ODD_ROWS)
 
 
 def test_each_language_gets_its_own_threshold(spark):
     cases = [("low", 0.1, 0.3, 10), ("high", 0.7, 0.9, 10), ("plain", 0.0, 1.0, 10), ("rare", 0.1, 0.3, 9)]
-    rows = [(lang, score, toxic) for lang, *scores, count in cases for toxic, score in enumerate(scores) for _ in range(count)]
-    table = literal_table(spark, [(i, *row) for i, row in enumerate(rows)], "doc_id long, lang string, score double, toxic int")
+    rows = [
+        (lang, score, toxic)
+        for lang, *scores, count in cases
+        for toxic, score in enumerate(scores)
+        for _ in range(count)
+    ]
+    table = literal_table(
+        spark, [(i, *row) for i, row in enumerate(rows)], "doc_id long, lang string, score double, toxic int"
+    )
     thresholds = dict(language_thresholds(table.drop("toxic"), table).collect())
     assert thresholds == {"low": 38 / 128, "high": 90 / 128, "plain": 0.5}
 
@@ -79,7 +91,9 @@ def test_without_labels_nothing_is_rejected(spark):
 def test_held_out_labels_never_reach_the_report(spark, sample_dir, tmp_path):
     (tmp_path / "documents.parquet").symlink_to(f"{sample_dir}/documents.parquet")
     flipped = "if(crc32(string(doc_id)) % 5 = 0, 1 - toxic, toxic) as toxic"
-    spark.read.parquet(f"{sample_dir}/labels.parquet").selectExpr("doc_id", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    spark.read.parquet(
+        f"{sample_dir}/labels.parquet"
+    ).selectExpr("doc_id", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     report = jobs.toxicity_report(spark, sample_dir).collect()
     assert in_any_order(jobs.toxicity_report(spark, str(tmp_path)).collect()) == in_any_order(report)
     assert len(report) == 200 and all(row.predicted == (row.score >= 0.5) for row in report)
