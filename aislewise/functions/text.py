@@ -40,12 +40,12 @@ def zip5(postal_code: ColumnOrName) -> Column:
 
 def json_fields(payload: ColumnOrName, schema: str) -> Column:
     """Parse a JSON object. Broken JSON has no fields, and a field of the wrong type is null."""
-    return F.from_json(payload, schema, {"allowSingleQuotes": "false"})
+    return F.from_json(_if_whole(payload), schema, {"allowSingleQuotes": "false"})
 
 
 def is_json(payload: ColumnOrName) -> Column:
     """Whether the text is readable JSON."""
-    return F.try_parse_json(payload).isNotNull()
+    return F.try_parse_json(_if_whole(payload)).isNotNull()
 
 
 def json_payload(*columns: ColumnOrName) -> Column:
@@ -53,6 +53,12 @@ def json_payload(*columns: ColumnOrName) -> Column:
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
 
 
+def _if_whole(payload: ColumnOrName) -> Column:
+    """The text if it is one JSON value. Spark's parsers stop at the value's end and ignore what follows."""
+    followed = F.concat(F.lit("["), payload, F.lit(",0,0]"))
+    return F.when(F.json_array_length(followed) == 3, as_column(payload))
+
+
 def _two_digit_number(text: ColumnOrName, pattern: str) -> Column:
     number = F.regexp_extract(text, pattern, 1).try_cast("int")
     return F.when(number <= 99, number)

@@ -2,22 +2,38 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from aislewise.functions.numeric import or_default
+from aislewise.functions.numeric import or_default, total
 from aislewise.session import materialize
 
 BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 64 << 20
 ROWS_PER_TASK = 2_000_000
 _SALTED_KEYS = 100_000
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Inner, left or semi join with a narrow dimension: broadcast if it is small, else salted."""
-    if dimension.count() <= BROADCAST_ROWS:
-        return facts.join(F.broadcast(dimension), list(keys), how)
-    return salted_join(facts, dimension, keys, how)
+class Dimension:
+    """A table whose rows and bytes are measured once, for any number of lookups."""
+
+    def __init__(self, frame: DataFrame):
+        sizes = [_size(F.col(f"`{field.name}`"), field.dataType) for field in frame.schema]
+        rows, size = frame.agg(F.count("*"), or_default(F.sum(total(sizes)))).first()
+        self.frame = frame
+        self.is_small = rows <= BROADCAST_ROWS and size <= BROADCAST_BYTES
+
+
+def lookup(facts: DataFrame, dimension: DataFrame | Dimension, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Inner, left, semi or anti join with a dimension: broadcast if it is small, else salted.
+
+    Measuring reads the dimension, so materialize one that is costly to compute.
+    """
+    measured = dimension if isinstance(dimension, Dimension) else Dimension(dimension)
+    if measured.is_small:
+        return facts.join(F.broadcast(measured.frame), list(keys), how)
+    return salted_join(facts, measured.frame, keys, how)
 
 
 def salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -43,3 +59,12 @@ def salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how
         .select(*dimension.columns, F.explode(F.sequence(F.lit(0).cast("bigint"), ways - 1)).alias("_salt"))
     )
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
+
+
+def _size(value: Column, kind: DataType) -> Column:
+    """Roughly the bytes of a value. Columns of a fixed width are not even read."""
+    if isinstance(kind, StructType):
+        return total(_size(value[field.name], field.dataType) for field in kind)
+    if isinstance(kind, ArrayType | MapType):
+        return or_default(8 * F.size(value) + F.octet_length(F.to_json(value))) + 8
+    return or_default(F.octet_length(value)) + 8 if isinstance(kind, StringType | BinaryType) else F.lit(8)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aislewise.functions.dates import is_time_zone, moment, to_local
 from aislewise.functions.numeric import finite, or_default
 from aislewise.functions.text import json_fields
-from aislewise.operators.joins import lookup
+from aislewise.operators.joins import Dimension, lookup
 from aislewise.operators.reshape import with_computed
 from aislewise.sources.schemas import FEED_FIELDS
 
@@ -16,14 +16,14 @@ ZONE_DAY = ["zone_id", "local_date"]
 ZONE_HOUR = [*ZONE_DAY, "local_hour"]
 
 
-def zone_clocks(zones: DataFrame) -> DataFrame:
+def zone_clocks(zones: DataFrame) -> Dimension:
     """The ``time_zone`` of every zone that has a valid one."""
-    return zones.where(is_time_zone("time_zone")).select("zone_id", "time_zone")
+    return Dimension(zones.where(is_time_zone("time_zone")).select("zone_id", "time_zone"))
 
 
-def with_time_zone(facts: DataFrame, zones: DataFrame) -> DataFrame:
-    """Add ``time_zone``, dropping rows whose zone is unknown or has no valid one."""
-    return lookup(facts, zone_clocks(zones), ["zone_id"])
+def with_time_zone(facts: DataFrame, zones: DataFrame | Dimension) -> DataFrame:
+    """Add ``time_zone`` from the zones or their ``zone_clocks``, dropping rows without a valid one."""
+    return lookup(facts, zones if isinstance(zones, Dimension) else zone_clocks(zones), ["zone_id"])
 
 
 def near_dates(utc: str, first_day: date, last_day: date) -> Column:
@@ -49,7 +49,7 @@ def lost_ratio(lost_demand: Column, demand: Column) -> Column:
 def feed_records(feeds: DataFrame, zones: DataFrame, feed: str) -> DataFrame:
     """The distinct records of one feed, with ``local_date`` and the payload's fields as columns."""
     records = with_time_zone(feeds.where((F.col("feed") == feed) & F.col("observed_at").isNotNull()), zones)
-    parsed = with_computed(records.distinct(), "fields", json_fields("payload", FEED_FIELDS[feed])).select(
+    parsed = with_computed(records, "fields", json_fields("payload", FEED_FIELDS[feed])).select(
         "record_id",
         "zone_id",
         "observed_at",
@@ -57,4 +57,4 @@ def feed_records(feeds: DataFrame, zones: DataFrame, feed: str) -> DataFrame:
         to_local("observed_at").cast("date").alias("local_date"),
         "fields.*",
     )
-    return parsed.withColumns({name: finite(name) for name, kind in parsed.dtypes if kind == "double"})
+    return parsed.withColumns({name: finite(name) for name, kind in parsed.dtypes if kind == "double"}).distinct()

@@ -50,6 +50,13 @@ def test_json_numbers_must_be_json_numbers(check):
     check("string", text.json_fields("x", "a double").a, cases)
 
 
+def test_nothing_may_follow_a_json_object(check):
+    # All payloads but the first are broken on purpose.
+    cases = [(f'{{"a": 2.5}}{tail}', not tail.strip()) for tail in (" \n", "}", "garbage", "]", ",1", '{"a": 1}')]
+    check("string", text.is_json("x"), cases)
+    check("string", text.json_fields("x", "a double").a.isNotNull(), cases)
+
+
 def test_dates_must_be_whole_and_real(check):
     unreadable = ["2/30/2018", "2017-2-5", "2/5/17", "2017-02-05\n", " 2/5/2017", "1/1/0000", "", None]
     readable = [(spelling, date(2017, 2, 5)) for spelling in ("2/5/2017", "02/05/2017", "2017-02-05")]
