@@ -7,6 +7,7 @@ comparing anything, and clusters are found on cells. Only spots of sparse cells
 
 import math
 from collections.abc import Mapping
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ _STEPS = [(across, up) for across in range(-2, 3) for up in range(-2, 3)]
 # Right, left, top and bottom come first: the outermost spots in those directions span the bounding box.
 _HEADINGS = [(1, 0), (-1, 0), (0, 1), (0, -1), (1, 1), (1, -1), (-1, 1), (-1, -1)]
 _TILE_CELLS = 256
+_CUTS = 4
 
 
 def density_clusters(
@@ -78,10 +80,7 @@ def _near(spots: DataFrame, others: DataFrame, carried: str) -> DataFrame:
 
 def _with_clusters(cores: DataFrame) -> DataFrame:
     """Add ``cluster_id`` to the core spots."""
-    outposts = [F.max_by(F.struct("x", "y"), F.col("x") * across + F.col("y") * up) for across, up in _HEADINGS]
-    cells = materialize(
-        cores.groupBy(*_CELL, "radius").agg(F.min("first_key").alias("cell"), F.array(*outposts).alias("outposts"))
-    )
+    cells = materialize(cores.groupBy(*_CELL, "radius").agg(F.min("first_key").alias("cell"), _outposts()))
     members = lookup(cores, cells.select(*_CELL, "cell"), _CELL)
     links = _joined_within_tiles(_cell_links(cells, members))
     ends = {end: F.struct("setting", F.col(end).alias("cell")) for end in ("a", "b")}
@@ -94,28 +93,58 @@ def _with_clusters(cores: DataFrame) -> DataFrame:
 def _cell_links(cells: DataFrame, members: DataFrame) -> DataFrame:
     """Cells ``a`` and ``b`` that have core spots within the radius of each other, at the position of ``b``.
 
-    The outermost spots of two cells nearly always settle it. Otherwise only the spots that are near
-    the other cell's bounding box look for a partner, and stop at the first.
+    The outermost spots of two cells nearly always settle it. Otherwise both are cut into smaller
+    pieces, and only those pairs of pieces are followed whose bounding boxes are still within reach.
     """
-    forward_steps = [step for step in _STEPS if step > (0, 0)]
-    ours = _stepped(cells.withColumnsRenamed({"cell": "a", "outposts": "a_outposts"}), forward_steps)
-    theirs = cells.drop("radius").withColumnsRenamed({"cell": "b", "outposts": "b_outposts"})
+    pieces = cells.withColumn("piece", F.xxhash64("setting", "cell"))
+    spots = members.select("x", "y", F.xxhash64("setting", "cell").alias("piece"))
+    ours, theirs = (
+        pieces.withColumnsRenamed(
+            {"cell": side, "piece": f"{side}_piece", "outposts": f"{side}_outposts"}
+        ) for side in "ab"
+    )
+    pairs = _stepped(ours, [step for step in _STEPS if step > (0, 0)]).join(theirs.drop("radius"), _CELL)
     touch = F.exists("a_outposts", lambda one: F.exists("b_outposts", lambda other: _within_radius(one, other)))
-    pairs = materialize(ours.join(theirs, _CELL).withColumn("touch", touch))
-
-    def facing_spots(side: str, other_side: str) -> DataFrame:
-        spot = F.col(f"{side}_spot")
-        right, left, top, bottom = (F.col(f"{other_side}_outposts")[heading] for heading in range(4))
-        x = F.greatest(left.x, F.least(spot.x, right.x))
-        y = F.greatest(bottom.y, F.least(spot.y, top.y))
-        spots = members.select("setting", "cell", F.struct("x", "y")).toDF("setting", side, f"{side}_spot")
-        undecided = lookup(spots, pairs.where(~F.col("touch")), ["setting", side])
-        return undecided.where(_within_radius(spot, F.struct(x.alias("x"), y.alias("y"))))
-
-    partners = facing_spots("b", "a").select(F.struct("setting", "a", "b").alias("pair"), "b_spot")
-    is_partner = (F.struct("setting", "a", "b") == F.col("pair")) & _within_radius(F.col("a_spot"), F.col("b_spot"))
-    searched = facing_spots("a", "b").join(partners, is_partner, "left_semi")
-    return pairs.where("touch").select(*_CELL, "a", "b").union(searched.select(*_CELL, "a", "b").distinct())
+    link, links = [*_CELL, "a", "b"], []
+    while True:
+        reachable = pairs.where(_boxes_within_radius())
+        pairs = materialize(reachable.select(*link, "radius", "a_piece", "b_piece", touch.alias("touch")))
+        links.append(pairs.where("touch").select(*link).distinct())
+        pairs = materialize(pairs.join(links[-1], link, "left_anti"))
+        if pairs.isEmpty():
+            return reduce(DataFrame.union, links)
+        undecided = pairs.select(F.explode(F.array("a_piece", "b_piece")).alias("piece"))
+        spots = materialize(_cut(spots, pieces.join(undecided, "piece", "left_semi")))
+        pieces = materialize(spots.groupBy("whole", "piece").agg(_outposts()))
+        for side in "ab":
+            parts = pieces.toDF("whole", f"{side}_piece", f"{side}_outposts")
+            pairs = pairs.withColumnRenamed(f"{side}_piece", "whole").join(parts, "whole").drop("whole")
+
+
+def _outposts() -> Column:
+    outermost = [F.max_by(F.struct("x", "y"), F.col("x") * across + F.col("y") * up) for across, up in _HEADINGS]
+    return F.array(*outermost).alias("outposts")
+
+
+def _extent(outposts: str, axis: str) -> tuple[Column, Column]:
+    first = 0 if axis == "x" else 2
+    return F.col(outposts)[first + 1][axis], F.col(outposts)[first][axis]
+
+
+def _boxes_within_radius() -> Column:
+    extents = [(_extent("a_outposts", axis), _extent("b_outposts", axis)) for axis in "xy"]
+    across, up = (
+        F.greatest(a_low - b_high, b_low - a_high, F.lit(0.0)) for (a_low, a_high), (b_low, b_high) in extents
+    )
+    return F.pow(across, 2) + F.pow(up, 2) <= F.pow("radius", 2)
+
+
+def _cut(spots: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Deal the spots of some pieces into a grid over each bounding box, which always parts its outermost spots."""
+    extents = {axis: _extent("outposts", axis) for axis in "xy"}
+    places = [F.floor(_CUTS * F.try_divide(F.col(axis) - low, high - low)) for axis, (low, high) in extents.items()]
+    boxed = lookup(spots.select("x", "y", "piece"), pieces.select("piece", "outposts"), ["piece"])
+    return boxed.select("x", "y", F.col("piece").alias("whole"), F.xxhash64("piece", *places).alias("piece"))
 
 
 def _joined_within_tiles(links: DataFrame) -> DataFrame:

@@ -25,21 +25,22 @@ _SLACK = 1 + 1e-9
 
 
 def nearest_neighbors(
-    queries: DataFrame, candidates: DataFrame, key: str, axes: Sequence[str], k: int
+    queries: DataFrame, candidates: DataFrame, key: str, axes: Sequence[str], k: int, carried: Sequence[str] = ()
 ) -> DataFrame:
     """Each query's ``k`` nearest candidates as ``place``, ``neighbor_id`` and Euclidean ``distance``.
 
-    Ties go to the smaller id. All candidates are returned if there are fewer than ``k``.
+    Ties go to the smaller id. All candidates are returned if there are fewer than ``k``. The
+    ``carried`` columns, which both tables must have, are returned as the neighbour has them.
     """
     xs = [f"x{position}" for position in range(len(axes))]
-    as_point = [F.col(key), *[F.col(axis).cast("double").alias(x) for axis, x in zip(axes, xs)]]
+    as_point = [F.col(key), *[F.col(axis).cast("double").alias(x) for axis, x in zip(axes, xs)], *carried]
     # Of the candidates at one point, only the k smallest ids can ever be returned.
     copy_number = F.row_number().over(Window.partitionBy(*xs).orderBy(key))
     useful = candidates.select(*as_point).withColumn("copy", copy_number).where(F.col("copy") <= k).drop("copy")
     points = useful.withColumn("is_candidate", F.lit(True)).union(queries.select(*as_point, F.lit(False)))
     points = _along_curve(materialize(points), key, xs)
     targets = points.where("is_candidate").select(
-        "position", F.col(key).alias("neighbor_id"), *[F.col(x).alias(f"at_{x}") for x in xs]
+        "position", F.col(key).alias("neighbor_id"), *[F.col(x).alias(f"at_{x}") for x in xs], *carried
     )
     count = targets.count()
 
@@ -55,7 +56,7 @@ def nearest_neighbors(
         _join(search, targets.withColumn("run", F.shiftright("position", _RUN_BITS)), "run", count)
         .where(_squared_distance(xs) <= F.col("limit"))
         .withColumn("distance", F.sqrt(_squared_distance(xs)))
-        .select(key, F.row_number().over(nearest_first).alias("place"), "neighbor_id", "distance")
+        .select(key, F.row_number().over(nearest_first).alias("place"), "neighbor_id", "distance", *carried)
         .where(F.col("place") <= k)
     )
 

@@ -74,10 +74,8 @@ def ride_nearest_neighbors(spark: SparkSession, data_dir: str, k: int = 5, time_
     axes = [*AXES, *TIME_FLAGS]
     rides = materialize(_read_rides(spark, data_dir, time_zone).select("order_id", "duration", *axes))
     timed = rides.where(F.col("duration").isNotNull())
-    neighbors = nearest_neighbors(rides.where(F.col("duration").isNull()), timed, "order_id", axes, k)
-    return neighbors.join(timed.select(F.col("order_id").alias("neighbor_id"), "duration"), "neighbor_id").select(
-        *neighbors.columns, F.avg("duration").over(Window.partitionBy("order_id")).alias("prediction")
-    )
+    neighbors = nearest_neighbors(rides.where(F.col("duration").isNull()), timed, "order_id", axes, k, ["duration"])
+    return neighbors.withColumn("prediction", F.avg("duration").over(Window.partitionBy("order_id"))).drop("duration")
 
 
 def ride_duration_model(
