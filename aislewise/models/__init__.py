@@ -1 +1,8 @@
 """Model fitting. Rows stay on the executors; only sums and parameters are gathered."""
+
+import warnings
+
+
+def warn_unconverged(method: str, limit: str) -> None:
+    """Say that a fit was ended by one of its limits, so its result may be off."""
+    warnings.warn(f"{method} has not converged within {limit}", RuntimeWarning, stacklevel=3)

@@ -1,39 +1,42 @@
-"""K-means and Ward clustering. MLlib works on the distinct points, weighted by their copies."""
+"""K-means and divisive clustering. MLlib works on the distinct points, weighted by their copies."""
 
 import math
 from collections.abc import Sequence
 from functools import reduce
 
-import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions.numeric import total, vector
+from aislewise.models import warn_unconverged
 from aislewise.session import materialize, run_together
 
-FINE_CLUSTERS = 200
-
 _POINTS_PER_TASK = 200_000
 _MAX_STARTS = 5
 
 
 def hierarchical_segments(frame: DataFrame, features: Sequence[str], segments: int, seed: int) -> DataFrame:
-    """Add ``segment``, from 0, by Ward's method (Ward 1963).
+    """Add ``segment``, from 0, by halving with 2-means the segment that is most spread out, again and again.
 
-    Merging points pair by pair is quadratic, so k-means first reduces them to ``FINE_CLUSTERS`` and
-    the centres of those are merged. With no more distinct points than that, the result is exactly Ward's.
+    MLlib's own bisecting k-means halves the segment with the most points, which strands remote few.
     """
-    points, distinct = _distinct_points(frame, features)
-    if distinct < 2:
-        return frame.withColumn("segment", F.lit(0))
-    model = _kmeans(distinct, max(FINE_CLUSTERS, segments), seed).setMaxIter(10).fit(points)
-    weights = dict(model.transform(points).groupBy("cluster").sum("copies").collect())
-    centres = np.array(model.clusterCenters())
-    segment_of = _ward_segments(centres, np.array([weights.get(at, 0) for at in range(len(centres))]), segments)
-    clustered = _with_cluster(frame, features, model)
-    return clustered.select(*frame.columns, F.lit(segment_of)[F.col("cluster")].alias("segment"))
+    points, _ = _distinct_points(frame, features)
+    copies, axes = F.col("copies"), [vector_to_array(F.col("features"))[axis] for axis in range(len(features))]
+    spread = total(F.sum(copies * x * x) - F.pow(F.sum(copies * x), 2) / F.sum(copies) for x in axes)
+    points, labelled = (rows.withColumn("segment", F.lit(0)) for rows in (points, frame))
+    for new in range(1, segments):
+        sizes = points.groupBy("segment").agg(F.count("*").alias("distinct"), spread.cast("float").alias("spread"))
+        widest = sizes.where(F.col("distinct") > 1).orderBy(F.desc("spread"), "segment").first()
+        if widest is None:
+            break
+        inside = F.col("segment") == widest.segment
+        model = _fit_kmeans(points.where(inside), widest.distinct, 2, seed)
+        moved = F.when(inside & (F.col("cluster") == 1), new).otherwise(F.col("segment"))
+        points = materialize(model.transform(points).withColumn("segment", moved).drop("cluster"))
+        labelled = _with_cluster(labelled, features, model).withColumn("segment", moved).drop("cluster")
+    return labelled
 
 
 def kmeans_sweep(frame: DataFrame, features: Sequence[str], sizes: Sequence[int], seed: int) -> DataFrame:
@@ -43,12 +46,7 @@ def kmeans_sweep(frame: DataFrame, features: Sequence[str], sizes: Sequence[int]
     def solve(k: int) -> DataFrame:
         if min(k, distinct) < 2:
             return frame.withColumns({"cluster": F.lit(0), "k": F.lit(k)})
-        # An unlucky start that leaves a cluster empty is drawn again.
-        for start in range(_MAX_STARTS):
-            model = _kmeans(distinct, k, seed + start).setMaxIter(300).fit(points)
-            if all(model.summary.clusterSizes):
-                break
-        return _with_cluster(frame, features, model).withColumn("k", F.lit(k))
+        return _with_cluster(frame, features, _fit_kmeans(points, distinct, k, seed)).withColumn("k", F.lit(k))
 
     solutions = materialize(reduce(DataFrame.unionByName, run_together(frame.sparkSession, solve, sizes)))
     inertia = (
@@ -69,26 +67,17 @@ def _distinct_points(frame: DataFrame, features: Sequence[str]) -> tuple[DataFra
     return materialize(points.select(array_to_vector(F.col("point")).alias("features"), "copies")), count
 
 
-def _kmeans(distinct: int, k: int, seed: int) -> KMeans:
-    """With no more points than clusters, a random start gives each point its own."""
+def _fit_kmeans(points: DataFrame, distinct: int, k: int, seed: int) -> KMeansModel:
+    """With no more points than clusters, a random start gives each its own. An unlucky start is drawn again."""
     start = "k-means||" if distinct > k else "random"
-    return KMeans(k=min(k, distinct), initMode=start, seed=seed, weightCol="copies", predictionCol="cluster")
+    estimator = KMeans(k=min(k, distinct), initMode=start, maxIter=300, weightCol="copies", predictionCol="cluster")
+    for attempt in range(_MAX_STARTS):
+        model = estimator.setSeed(seed + attempt).fit(points)
+        if all(model.summary.clusterSizes):
+            return model
+    warn_unconverged("K-means", f"{_MAX_STARTS} starts")
+    return model
 
 
 def _with_cluster(frame: DataFrame, features: Sequence[str], model: KMeansModel) -> DataFrame:
     return model.transform(frame.withColumn("features", array_to_vector(vector(features)))).drop("features")
-
-
-def _ward_segments(centres: np.ndarray, sizes: np.ndarray, segments: int) -> list[int]:
-    """Merge the two groups that add the least squared distance until ``segments`` are left; label the centres."""
-    centres, sizes, group = centres.copy(), sizes.astype(float), np.arange(len(sizes))
-    while len(alive := np.flatnonzero(sizes)) > segments:
-        gaps = np.square(centres[alive, None] - centres[alive]).sum(axis=2)
-        costs = gaps / (1 / sizes[alive, None] + 1 / sizes[alive])
-        np.fill_diagonal(costs, np.inf)
-        kept, merged = pair = alive[list(np.unravel_index(costs.argmin(), costs.shape))]
-        centres[kept] = np.average(centres[pair], axis=0, weights=sizes[pair])
-        sizes[kept] = sizes[pair].sum()
-        sizes[merged] = 0
-        group[group == merged] = kept
-    return np.searchsorted(alive, group).tolist()

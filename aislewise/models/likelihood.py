@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 from pyspark.sql import DataFrame
 
+from aislewise.models import warn_unconverged
 from aislewise.models.passes import weighted_passes
 
 _PROBE = 5e-4
@@ -73,6 +74,10 @@ def _climb(summed_at: Callable[[np.ndarray], np.ndarray], starts: np.ndarray) ->
             caution = min(1.0, caution * 4)
         else:
             caution /= 20
+    else:
+        warn_unconverged("The likelihood search", f"{_MAX_PASSES} passes")
+    if ((point <= lowest) | (point >= highest)).any():
+        warn_unconverged("The likelihood search", f"a factor of exp({_LOG_RANGE:g}) of its start")
     return point, float(around[0])
 
 

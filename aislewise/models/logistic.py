@@ -1,34 +1,42 @@
 """Logistic regression with a cross-validated L2 penalty.
 
 A penalty search needs a model per group, fold and penalty. All of them advance in the same pass over
-the rows, so a search of hundreds of models costs about as many scans as a single fit.
+the rows, so a search costs about as many scans as a single fit, however many groups there are.
 """
 
-from collections.abc import Hashable, Iterator, Sequence
+import pickle
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
 from typing import Literal
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from aislewise.functions.draws import SEED, one_of
-from aislewise.models import newton
-from aislewise.models.linear import LinearModel
-from aislewise.models.passes import Pass, weighted_passes
+from aislewise.functions.numeric import or_default, settled, vector
+from aislewise.models import newton, warn_unconverged
+from aislewise.models.linear import MODEL_RECORD, LinearModel
+from aislewise.models.passes import as_matrix, repeated_passes
 from aislewise.models.scaling import Scaling, read_stats, stats_aggregate
+from aislewise.operators.joins import lookup
+from aislewise.operators.scoring import roc_auc
+from aislewise.session import cached, materialize, task_count
 
-_MAX_GROUPS = 10_000
-_GROUPS_PER_PASS = 16
-_SCORE_BINS = 512
 _TOLERANCE = 1e-6
+_BLOCK_ROWS = 4096
+_SCORES = "fold int, choice int, score double, positives double, negatives double"
 
 
 @dataclass(frozen=True)
 class LogisticSearch:
-    """How to choose the L2 penalty. The defaults try inverse strengths 1e-10 to 1e9 by five-fold AUC."""
+    """How to choose the L2 penalty. The defaults try inverse strengths 1e-10 to 1e9 by exact five-fold AUC."""
 
     inverse_strengths: tuple[float, ...] = tuple(10.0**power for power in range(-10, 10))
     folds: int = 5
@@ -36,6 +44,11 @@ class LogisticSearch:
     scaling: Scaling = "range"
     seed: int = SEED
 
+    @property
+    def penalties(self) -> list[float]:
+        """The most moderate penalty comes first, and wins where scores are equal."""
+        return [1 / value for value in sorted(self.inverse_strengths, key=lambda value: abs(np.log(value)))]
+
 
 def sigmoid(log_odds: Column) -> Column:
     """Turn log-odds into a probability."""
@@ -46,124 +59,178 @@ def fit_logistic(
     training: DataFrame, features: Sequence[str], label: str, row_key: str, search: LogisticSearch
 ) -> LinearModel:
     """Fit one model. Without rows, it says 0.5."""
-    models = fit_logistic_by(training.withColumn("_all", F.lit(0)), "_all", features, label, row_key, search)
-    return models.get(0, LinearModel(0.0, {}, {}, search.scaling, 1.0))
+    training = training.fillna(0, list(features))
+    summary = training.agg(_summary(features, label)).first()[0].asDict(recursive=True)
+    if not summary["rows"]:
+        return LinearModel(0.0, {}, {}, search.scaling, 1.0)
+    stack = _ModelStack(summary, search)
+    rows = materialize(_counted_rows(training, [], features, label, row_key, search))
+    with repeated_passes(rows, F.col("row")) as run_pass:
+        fitted, _ = newton.minimize(lambda trial: run_pass(partial(stack.derivatives, trial)), stack.descent())
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (stack.left_out_scores(fitted, as_matrix(batch["row"])) for batch in batches if len(batch))
+
+    return stack.model(fitted, _best_choices(rows.mapInArrow(score, _SCORES), [], search).first().choice)
 
 
 def fit_logistic_by(
     training: DataFrame, by: str, features: Sequence[str], label: str, row_key: str, search: LogisticSearch
-) -> dict[Hashable, LinearModel]:
-    """Fit a model, with its own scaling and penalty, for each value of a category column."""
-    training = training.fillna(0, list(features))
-    summary = training.groupBy(F.col(by).alias("group")).agg(
-        F.count("*").alias("rows"),
-        F.avg(F.col(label).cast("double")).alias("rate"),
-        stats_aggregate(features).alias("stats"),
+) -> DataFrame:
+    """A row of ``MODEL_RECORD``, with its own scaling and penalty, for each value of a column, null included.
+
+    A group's rows are stored in bounded blocks. Each pass sends the group's coefficients to its blocks,
+    sums their derivatives and takes a Newton step, all on the executors.
+    """
+
+    def per_group(work: Callable, result: str, column: str) -> Column:
+        result_type = to_arrow_type(DataType.fromDDL(result))
+
+        @F.arrow_udf(result)
+        def run(summaries: pa.Array, states: pa.Array, values: pa.Array) -> pa.Array:
+            stacks = (_ModelStack(summary, search) for summary in summaries.to_pylist())
+            found = [work(s, s.descent(state), value) for s, state, value in zip(stacks, states.to_pylist(), values)]
+            return pa.array(found, result_type)
+
+        return run("summary", "state", column)
+
+    def measure(stack: _ModelStack, descent: newton.Descent, block: pa.Scalar) -> np.ndarray:
+        return stack.derivatives(descent.trial, as_matrix(block.values)).ravel()
+
+    def step(stack: _ModelStack, descent: newton.Descent, sums: pa.Scalar) -> tuple[bytes, bool]:
+        done = not sums.is_valid or descent.advance(sums.values.to_numpy())
+        return pickle.dumps(descent.progress), done
+
+    def record(stack: _ModelStack, descent: newton.Descent, choice: pa.Scalar) -> dict:
+        return stack.model(descent.best, choice.as_py()).record()
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for group, summary, state, block in zip(*batch.select(["_model", "summary", "state", "block"]).columns):
+                stack = _ModelStack(summary.as_py(), search)
+                scores = stack.left_out_scores(stack.descent(state.as_py()).best, as_matrix(block.values))
+                yield scores.append_column("_model", pa.repeat(group, len(scores)))
+
+    # As JSON, a null group joins like any other.
+    grouped = training.fillna(0, list(features)).withColumn("_model", F.to_json(F.array(by)))
+    groups = grouped.groupBy("_model", by).agg(_summary(features, label).alias("summary"))
+    unstarted = {"state": F.lit(None).cast("binary"), "done": F.lit(False)}
+    groups = materialize(groups.withColumns({"blocks": F.ceil(F.col("summary.rows") / _BLOCK_ROWS), **unstarted}))
+    rows = _counted_rows(grouped, ["_model"], features, label, row_key, search)
+    blocks = (
+        lookup(rows, groups.select("_model", "blocks"), ["_model"])
+        .withColumn("number", F.pmod(F.xxhash64("row"), "blocks"))
+        .repartition(task_count(training.sparkSession), "_model", "number")
+        .groupBy("_model", "number")
+        .agg(F.sort_array(F.collect_list("row")).alias("block"))
     )
-    groups = summary.limit(_MAX_GROUPS + 1).collect()
-    if len(groups) > _MAX_GROUPS:
-        raise ValueError(f"More than {_MAX_GROUPS} values in {by}: not usable as a category")
-    models = {}
-    for wave in batched(groups, _GROUPS_PER_PASS):
-        position = F.coalesce(*[F.when(F.col(by).eqNullSafe(row.group), at) for at, row in enumerate(wave)])
-        columns = [position, one_of(row_key, search.folds, search.seed), label, *features]
-        with weighted_passes(training.where(position.isNotNull()), columns) as run_pass:
-            models |= zip([row.group for row in wave], _ModelStack(wave, search).fit(run_pass))
-    return models
 
+    def with_blocks(some: DataFrame) -> DataFrame:
+        numbers = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+        return blocks.join(some.withColumn("number", numbers).hint("merge"), ["_model", "number"])
+
+    derivatives = array_to_vector(per_group(measure, "array<double>", "block")).alias("part")
+    summed = vector_to_array(Summarizer.sum(F.col("part"))).alias("sums")
+    advanced = per_group(step, "state binary, done boolean", "sums")
+    with cached(blocks):
+        for _ in range(newton.MAX_PASSES):
+            unfinished = groups.where("not done")
+            if unfinished.isEmpty():
+                break
+            sums = with_blocks(unfinished).select("_model", derivatives).groupBy("_model").agg(summed)
+            stepped = groups.join(sums, "_model", "left").withColumn("next", advanced)
+            groups = materialize(stepped.select("_model", by, "summary", "blocks", "next.*"))
+        else:
+            warn_unconverged("Newton's method", f"{newton.MAX_PASSES} passes")
+        best = _best_choices(with_blocks(groups).mapInArrow(score, f"{_SCORES}, _model string"), ["_model"], search)
+        models = groups.join(best, "_model").select(by, per_group(record, MODEL_RECORD, "choice").alias("model"))
+        return materialize(models.select(by, "model.*"))
 
-class _ModelStack:
-    """All models of some groups, along the axes group, left-out fold and penalty.
 
-    One extra fold leaves nothing out and holds the final models. A block of rows has the columns
-    copies, group, fold, label and the raw features.
-    """
+def _summary(features: Sequence[str], label: str) -> Column:
+    rate = F.avg(F.col(label).cast("double"))
+    return F.struct(F.count("*").alias("rows"), rate.alias("rate"), stats_aggregate(features).alias("stats"))
 
-    def __init__(self, groups: Sequence[Row], search: LogisticSearch):
-        self.search = search
-        self.stats = [read_stats(group.stats) for group in groups]
-        self.rows, self.rates = np.array([(group.rows, group.rate) for group in groups]).T
-        self.origins = np.array([[s.origin(search.scaling) for s in group.values()] for group in self.stats])
-        self.factors = np.array([[s.factor(search.scaling) for s in group.values()] for group in self.stats])
-        # Equal scores go to the most moderate penalty, which comes first.
-        self.penalties = 1 / np.array(sorted(search.inverse_strengths, key=lambda value: abs(np.log(value))))
-
-    def fit(self, run_pass: Pass) -> list[LinearModel]:
-        """Each group's final model at its best penalty."""
-        groups, features = self.origins.shape
-        start = np.zeros((groups, self.search.folds + 1, len(self.penalties), 1 + features))
-        rates = self.rates.clip(1e-6, 1 - 1e-6)[:, None, None]
-        rows = self.rows[:, None, None]
-        start[..., 0] = np.log(rates / (1 - rates))
-        fitted, _ = newton.minimize(
-            lambda trial: run_pass(partial(self._derivatives, trial)), start, self.penalties, rows, _TOLERANCE
-        )
-        if self.search.criterion == "auc":
-            scores = _binned_auc(run_pass(partial(self._score_counts, fitted[:, :-1]))).mean(axis=1)
-        else:
-            scores = -run_pass(partial(self._left_out_loss, fitted[:, :-1])) / self.rows[:, None]
-        return [self._model(group, fitted[group, -1], best) for group, best in enumerate(scores.round(9).argmax(1))]
 
-    def _model(self, group: int, by_penalty: np.ndarray, best: int) -> LinearModel:
-        intercept, *weights = by_penalty[best].tolist()
-        return LinearModel(
-            intercept=intercept,
-            weights=dict(zip(self.stats[group], weights)),
-            stats=self.stats[group],
-            scaling=self.search.scaling,
-            penalty=float(self.penalties[best]),
-            rows=int(self.rows[group]),
-            label_mean=float(self.rates[group]),
-        )
+def _counted_rows(
+    training: DataFrame, keys: Sequence[str], features: Sequence[str], label: str, row_key: str, search: LogisticSearch
+) -> DataFrame:
+    """Each distinct ``row`` of fold and features, led by its number of copies and of positives."""
+    values = vector([one_of(row_key, search.folds, search.seed), *features]).alias("values")
+    counts = vector([F.count("*"), F.sum(F.col(label).cast("double"))]).alias("counts")
+    return training.groupBy(*keys, values).agg(counts).select(*keys, F.concat("counts", "values").alias("row"))
 
-    def _design(self, group: int, features: np.ndarray) -> np.ndarray:
-        return np.c_[np.ones(len(features)), (features - self.origins[group]) * self.factors[group]]
 
-    def _folds(self, block: np.ndarray) -> Iterator[tuple]:
-        """The group, fold, copies, labels and scaled features of each part of a block."""
-        for group, fold in np.unique(block[:, 1:3].astype(int), axis=0):
-            rows = block[(block[:, 1] == group) & (block[:, 2] == fold)]
-            yield group, fold, rows[:, :1], rows[:, 3:4], self._design(group, rows[:, 4:])
+def _best_choices(scores: DataFrame, keys: Sequence[str], search: LogisticSearch) -> DataFrame:
+    """Per group, the position of the penalty whose left-out log-odds are best."""
+    if search.criterion == "auc":
+        by_fold = roc_auc(scores, [*keys, "choice", "fold"])
+        losses = by_fold.groupBy(*keys, "choice").agg((-F.avg(or_default("auc", 0.5))).alias("loss"))
+    else:
+        score, copies = F.col("score"), F.col("positives") + F.col("negatives")
+        loss = copies * (F.greatest(score, F.lit(0.0)) + F.log1p(F.exp(-F.abs(score)))) - F.col("positives") * score
+        losses = scores.groupBy(*keys, "choice").agg((F.sum(loss) / F.sum(copies)).alias("loss"))
+    return losses.groupBy(*keys).agg(F.min(F.struct(settled("loss"), "choice"))["choice"].alias("choice"))
+
 
-    def _derivatives(self, coefficients: np.ndarray, block: np.ndarray) -> np.ndarray:
+class _ModelStack:
+    """All models of one group, along the axes left-out fold and penalty.
+
+    One extra fold leaves nothing out and holds the final models. A block holds rows of ``_counted_rows``.
+    """
+
+    def __init__(self, summary: Mapping, search: LogisticSearch):
+        self.search = search
+        self.rows, self.rate, self.stats = summary["rows"], summary["rate"], read_stats(summary["stats"])
+        self.origins = np.array([stat.origin(search.scaling) for stat in self.stats.values()])
+        self.factors = np.array([stat.factor(search.scaling) for stat in self.stats.values()])
+
+    def descent(self, state: bytes | None = None) -> newton.Descent:
+        """Newton's method from the base rate, or from a stored state."""
+        start = np.zeros((self.search.folds + 1, len(self.search.penalties), 1 + len(self.stats)))
+        rate = np.clip(self.rate, 1e-6, 1 - 1e-6)
+        start[..., 0] = np.log(rate / (1 - rate))
+        descent = newton.Descent(start, np.array(self.search.penalties), self.rows, _TOLERANCE)
+        if state:
+            descent.progress = pickle.loads(state)
+        return descent
+
+    def derivatives(self, coefficients: np.ndarray, block: np.ndarray) -> np.ndarray:
+        """What a block adds to the loss, gradient and Hessian of every model that trains on it."""
         *shape, width = coefficients.shape
         sums = np.zeros((*shape, 1 + width + width * (width + 1) // 2))
-        for group, fold, copies, outcome, design in self._folds(block):
-            trained = np.arange(shape[1]) != fold
-            loss, chance = _loss_and_chance(design @ coefficients[group, trained].reshape(-1, width).T, outcome)
-            slope = copies * (chance - outcome)
-            bend = copies * chance * (1 - chance)
-            found = newton.derivatives(design, copies * loss, slope, bend)
-            sums[group, trained] += found.reshape(-1, *sums.shape[2:])
+        for fold, copies, positives, design in self._folds(block):
+            trained = np.arange(shape[0]) != fold
+            log_odds = design @ coefficients[trained].reshape(-1, width).T
+            softplus = np.maximum(log_odds, 0) + np.log1p(np.exp(-np.abs(log_odds)))
+            chance = np.exp(log_odds - softplus)
+            loss, expected = copies * softplus - positives * log_odds, copies * chance
+            found = newton.derivatives(design, loss, expected - positives, expected * (1 - chance))
+            sums[trained] += found.reshape(-1, *sums.shape[1:])
         return sums
 
-    def _left_out_loss(self, coefficients: np.ndarray, block: np.ndarray) -> np.ndarray:
-        losses = np.zeros((len(self.stats), len(self.penalties)))
-        for group, fold, copies, outcome, design in self._folds(block):
-            losses[group] += copies[:, 0] @ _loss_and_chance(design @ coefficients[group, fold].T, outcome)[0]
-        return losses
-
-    def _score_counts(self, coefficients: np.ndarray, block: np.ndarray) -> np.ndarray:
-        """Left-out negatives and positives in equal bins over each model's possible scores."""
-        counts = np.zeros((2, *coefficients.shape[:-1], _SCORE_BINS))
-        for group, fold, copies, outcome, design in self._folds(block):
-            weights = coefficients[group, fold, :, 1:]
-            extremes = self._design(group, np.array([(s.minimum, s.maximum) for s in self.stats[group].values()]).T)
-            reach = weights * extremes[:, None, 1:]
-            lowest = reach.min(axis=0).sum(axis=1)
-            span = np.ptp(reach, axis=0).sum(axis=1).clip(1e-300)
-            bins = ((design[:, 1:] @ weights.T - lowest) / span * _SCORE_BINS).clip(0, _SCORE_BINS - 1).astype(int)
-            np.add.at(counts[:, group, fold], (outcome.astype(int), np.arange(len(weights)), bins), copies)
-        return counts
-
-
-def _loss_and_chance(log_odds: np.ndarray, outcome: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    softplus = np.maximum(log_odds, 0) + np.log1p(np.exp(-np.abs(log_odds)))
-    return softplus - outcome * log_odds, np.exp(log_odds - softplus)
-
-
-def _binned_auc(counts: np.ndarray) -> np.ndarray:
-    negatives, positives = counts
-    won = (positives * (negatives.cumsum(axis=-1) - negatives / 2)).sum(axis=-1)
-    pairs = positives.sum(axis=-1) * negatives.sum(axis=-1)
-    return np.where(pairs > 0, won / pairs.clip(1), 0.5)
+    def left_out_scores(self, coefficients: np.ndarray, block: np.ndarray) -> pa.RecordBatch:
+        """The log-odds of each row under each penalty, from the model that did not train on it."""
+        choices = np.arange(coefficients.shape[1], dtype=np.int32)
+        parts = []
+        for fold, copies, positives, design in self._folds(block):
+            columns = [np.int32(fold), choices, design @ coefficients[fold].T, positives, copies - positives]
+            parts.append([column.ravel() for column in np.broadcast_arrays(*columns)])
+        names = ["fold", "choice", "score", "positives", "negatives"]
+        return pa.record_batch(list(map(np.concatenate, zip(*parts))), names)
+
+    def model(self, coefficients: np.ndarray, choice: int) -> LinearModel:
+        """The final model at one penalty."""
+        intercept, *weights = coefficients[-1, choice].tolist()
+        penalty, scaling = self.search.penalties[choice], self.search.scaling
+        return LinearModel(
+            intercept, dict(zip(self.stats, weights)), self.stats, scaling, penalty, self.rows, self.rate
+        )
+
+    def _folds(self, block: np.ndarray) -> Iterator[tuple]:
+        """The fold, copies, positives and scaled features of each part of a block."""
+        for fold in np.unique(block[:, 2].astype(int)):
+            rows = block[block[:, 2] == fold]
+            yield fold, rows[:, :1], rows[:, 1:2], np.c_[
+                np.ones(len(rows)), (rows[:, 3:] - self.origins) * self.factors
+            ]

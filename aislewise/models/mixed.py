@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aislewise.models import warn_unconverged
 from aislewise.models.passes import as_matrix, as_squares, repeated_passes
 from aislewise.sources.tables import literal_table
 
@@ -98,6 +99,8 @@ def fit_mixed(groups: DataFrame, terms: int, max_steps: int = 200, tolerance: fl
             if previous_deviance - deviance < tolerance * row_count:
                 break
             previous_deviance = deviance
+        else:
+            warn_unconverged("The mixed model", f"{max_steps} steps")
     return model
 
 

@@ -1,11 +1,12 @@
 """Newton's method for a stack of generalized linear models that share their passes over the rows."""
 
-import warnings
 from collections.abc import Callable
 
 import numpy as np
 
-_MAX_PASSES = 60
+from aislewise.models import warn_unconverged
+
+MAX_PASSES = 60
 
 
 def derivatives(design: np.ndarray, loss: np.ndarray, slope: np.ndarray, bend: np.ndarray) -> np.ndarray:
@@ -18,43 +19,55 @@ def derivatives(design: np.ndarray, loss: np.ndarray, slope: np.ndarray, bend: n
     return np.c_[loss.sum(axis=0), (columns @ slope).T, ((columns[left] * columns[right]) @ bend).T]
 
 
-def minimize(
-    measure: Callable[[np.ndarray], np.ndarray],
-    start: np.ndarray,
-    penalties: np.ndarray,
-    rows: np.ndarray,
-    tolerance: float,
-) -> tuple[np.ndarray, np.ndarray]:
-    """The best coefficients and the Hessians there; ``measure`` sums ``derivatives`` over all rows.
+class Descent:
+    """Newton steps for many models at once. A model whose step made it worse tries half that step.
 
-    The last axis of ``start`` holds the intercept and the weights, the one before it follows
-    ``penalties``. A model whose step made it worse tries half that step. Stops when no model can gain
-    ``tolerance`` per row.
+    The last axis of ``start`` holds the intercept and the weights, the one before it follows ``penalties``.
+    ``progress`` is all that changes, so it can be stored between passes.
     """
-    width = start.shape[-1]
-    left, right = np.triu_indices(width)
-    shrink = penalties[:, None] * (np.arange(width) > 0)
-    # A sliver on the diagonal keeps steps finite where features are collinear.
-    diagonal = (shrink + 1e-12 * rows[..., None])[..., None] * np.eye(width)
-    accepted = start
-    step = np.zeros_like(start)
-    lowest = np.inf
-    for _ in range(_MAX_PASSES):
-        trial = accepted + step
-        sums = measure(trial).reshape(*start.shape[:-1], -1)
-        loss = sums[..., 0] + (shrink * trial**2).sum(axis=-1) / 2
-        gradient = sums[..., 1 : width + 1] + shrink * trial
-        hessian = np.zeros((*trial.shape, width))
-        hessian[..., left, right] = hessian[..., right, left] = sums[..., width + 1 :]
-        hessian += diagonal
-
-        better = loss <= lowest + 1e-12 * rows
-        solvable = np.where(better[..., None, None], hessian, np.eye(width))
+
+    def __init__(self, start: np.ndarray, penalties: np.ndarray, rows: int, tolerance: float):
+        self.progress = {"accepted": start, "step": np.zeros_like(start), "lowest": np.inf}
+        self.hessian = None
+        self._shrink = penalties[:, None] * (np.arange(start.shape[-1]) > 0)
+        self._rows, self._tolerance = rows, tolerance
+
+    @property
+    def best(self) -> np.ndarray:
+        """The best coefficients so far."""
+        return self.progress["accepted"]
+
+    @property
+    def trial(self) -> np.ndarray:
+        """The coefficients to measure next."""
+        return self.best + self.progress["step"]
+
+    def advance(self, sums: np.ndarray) -> bool:
+        """Take in the summed ``derivatives`` at ``trial``; true once no model can gain the tolerance per row."""
+        trial, width = self.trial, self.trial.shape[-1]
+        left, right = np.triu_indices(width)
+        sums = sums.reshape(*trial.shape[:-1], -1)
+        loss = sums[..., 0] + (self._shrink * trial**2).sum(axis=-1) / 2
+        gradient = sums[..., 1 : width + 1] + self._shrink * trial
+        self.hessian = np.zeros((*trial.shape, width))
+        self.hessian[..., left, right] = self.hessian[..., right, left] = sums[..., width + 1 :]
+        # A sliver on the diagonal keeps steps finite where features are collinear.
+        self.hessian += (self._shrink + 1e-12 * self._rows)[..., None] * np.eye(width)
+
+        better = loss <= self.progress["lowest"] + 1e-12 * self._rows
+        solvable = np.where(better[..., None, None], self.hessian, np.eye(width))
         proposal = -np.linalg.solve(solvable, gradient[..., None])[..., 0]
-        accepted = np.where(better[..., None], trial, accepted)
-        step = np.where(better[..., None], proposal, step / 2)
-        lowest = np.where(better, loss, lowest)
-        if better.all() and (-(gradient * step).sum(axis=-1) < tolerance * rows).all():
-            return accepted + step, hessian
-    warnings.warn(f"Newton's method has not converged after {_MAX_PASSES} passes", RuntimeWarning, stacklevel=2)
-    return accepted, hessian
+        converged = bool(better.all() and (-(gradient * proposal).sum(axis=-1) < self._tolerance * self._rows).all())
+        self.progress = {
+            "accepted": trial + proposal if converged else np.where(better[..., None], trial, self.best),
+            "step": np.where(better[..., None], proposal, self.progress["step"] / 2),
+            "lowest": np.where(better, loss, self.progress["lowest"]),
+        }
+        return converged
+
+
+def minimize(measure: Callable[[np.ndarray], np.ndarray], descent: Descent) -> tuple[np.ndarray, np.ndarray]:
+    """The best coefficients and the Hessians there; ``measure`` sums ``derivatives`` over all rows."""
+    if not any(descent.advance(measure(descent.trial)) for _ in range(MAX_PASSES)):
+        warn_unconverged("Newton's method", f"{MAX_PASSES} passes")
+    return descent.best, descent.hessian

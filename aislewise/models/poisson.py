@@ -32,7 +32,7 @@ def fit_poisson(training: DataFrame, features: Sequence[str], label: str) -> lis
         def measure(coefficients: np.ndarray) -> np.ndarray:
             return run_pass(lambda block: _derivatives(block, coefficients))
 
-        (coefficients,), (hessian,) = newton.minimize(measure, start, np.zeros(1), np.array([rows]), 1e-12)
+        (coefficients,), (hessian,) = newton.minimize(measure, newton.Descent(start, np.zeros(1), rows, 1e-12))
     errors = np.sqrt(np.diag(np.linalg.inv(hessian)))
     return [
         Estimate(term, value, error, value / error, normal_two_sided(value / error))

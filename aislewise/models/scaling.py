@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.sources.tables import literal_table
@@ -55,14 +55,14 @@ def stats_aggregate(features: Sequence[str]) -> Column:
     return F.struct(*[F.expr(f"array({entries})").alias(name) for name, entries in lists.items()])
 
 
-def read_stats(aggregated: Row) -> dict[str, FeatureStats]:
+def read_stats(aggregated: Mapping[str, Sequence[float]]) -> dict[str, FeatureStats]:
     """Unpack a value of ``stats_aggregate``."""
-    return {name: FeatureStats(*values) for name, values in aggregated.asDict().items()}
+    return {name: FeatureStats(*values) for name, values in aggregated.items()}
 
 
 def fit_stats(training: DataFrame, features: Sequence[str]) -> dict[str, FeatureStats]:
     """Measure the features in one pass."""
-    return read_stats(training.agg(stats_aggregate(features)).first()[0])
+    return read_stats(training.agg(stats_aggregate(features)).first()[0].asDict())
 
 
 def stats_table(spark: SparkSession, stats: Mapping[str, FeatureStats]) -> DataFrame:

@@ -1,16 +1,11 @@
 """Changing the shape of a table: stacking columns, filling grids and unpacking lists."""
 
-import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions import ColumnOrName, as_column
-from aislewise.functions.numeric import flag
-
-MAX_LEVELS = 100_000
-MAX_FLAGS = 300
 
 
 def with_computed(frame: DataFrame, name: str, value: Column) -> DataFrame:
@@ -52,22 +47,9 @@ def last_entries(
     )
 
 
-def vocabularies(frame: DataFrame, columns: Sequence[str], limit: int = MAX_LEVELS) -> dict[str, list]:
-    """The sorted non-null levels of category columns of one type. Fails beyond ``limit`` levels in all."""
-    pairs = frame.select(stack({name: name for name in columns}, "name", "level")).dropna().distinct()
-    found = pairs.limit(limit + 1).collect()
-    if len(found) > limit:
-        raise ValueError(f"More than {limit} levels in {', '.join(columns)}: not usable as categories")
-    return {name: sorted(row.level for row in found if row.name == name) for name in columns}
-
-
-def category_flags(training: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
-    """A 0/1 column for each level that text columns have in training; null and unseen levels set none."""
-    return {
-        f"{name}_{number}_{re.sub(r'[^0-9A-Za-z]+', '_', level)}": flag(F.col(name) == level)
-        for name, levels in vocabularies(training, columns, MAX_FLAGS).items()
-        for number, level in enumerate(levels)
-    }
+def levels_of(frame: DataFrame, value: Column) -> list:
+    """The sorted non-null values of an expression that the calendar bounds, such as months or holidays."""
+    return sorted(row[0] for row in frame.select(value.alias("level")).dropna().distinct().collect())
 
 
 def drop_empty_columns(frame: DataFrame) -> DataFrame:

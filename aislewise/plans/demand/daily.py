@@ -42,7 +42,7 @@ def daily_demand_forecast(
     rows = materialize(model_inputs(demand_features(days, read_table(spark, data_dir, "calendar_days"))))
     is_past = F.col("local_date") < month_start(month)
     settings = TreeSettings(learner, depth, trees, min_leaf_rows=5, seed=seed)
-    model = fit_pooled_trees(rows.where(is_past), MODEL_FEATURES, "label", ZONE_DAY, [settings])
+    model = fit_pooled_trees(rows.where(is_past), MODEL_FEATURES, "label", ZONE_DAY, [settings], weight="level")
 
     forecast = F.col("relative") * F.col("level")
     forecasts = materialize(

@@ -18,6 +18,11 @@ from aislewise.plans.experiments.snow import (
     zone_snow_covariates,
     zone_snow_randomization,
 )
+from aislewise.plans.experiments.snow_effects import (
+    snow_effect_summary,
+    zone_snow_arm_distributions,
+    zone_snow_lateness_response,
+)
 
 __all__ = [
     "delivery_lateness_approx",
@@ -27,9 +32,12 @@ __all__ = [
     "region_covariates",
     "region_rain_randomization",
     "snow_day_deltas",
+    "snow_effect_summary",
     "zone_daily_service_rates",
     "zone_recent_order_mix",
+    "zone_snow_arm_distributions",
     "zone_snow_balance_report",
     "zone_snow_covariates",
+    "zone_snow_lateness_response",
     "zone_snow_randomization",
 ]

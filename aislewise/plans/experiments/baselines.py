@@ -46,6 +46,11 @@ def zone_baselines(zone_days: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def arm_name() -> Column:
+    """The ``arm`` that the ``treated`` column stands for."""
+    return F.when(F.col("treated"), "treatment").otherwise("control").alias("arm")
+
+
 def arm_balance(
     units: DataFrame, covariates: Sequence[str], zones: DataFrame, zone_days: DataFrame, as_of: date
 ) -> DataFrame:
@@ -63,5 +68,4 @@ def arm_balance(
     )
     means = [F.avg(name).alias(name if name.startswith("mean_") else f"mean_{name}") for name in covariates]
     arms = units.groupBy("treated").agg(F.count("*").alias("units"), *means).join(ratios, "treated", "left")
-    name = F.when(F.col("treated"), "treatment").otherwise("control")
-    return arms.fillna(0, ["days"]).select(name.alias("arm"), *arms.columns[1:])
+    return arms.fillna(0, ["days"]).select(arm_name(), *arms.columns[1:])

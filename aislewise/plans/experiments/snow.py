@@ -1,6 +1,7 @@
 """A snow experiment on zones, randomized two to one in matched triples."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from aislewise.plans.experiments.service import service_rates
 from aislewise.plans.marketplace import ZONE_DAY, feed_records, near_dates
 from aislewise.session import materialize
 from aislewise.sources.outputs import Outputs
-from aislewise.sources.tables import read_table
+from aislewise.sources.tables import input_stamp, read_table
 
 WINTER_START, WINTER_END = date(2021, 1, 25), date(2021, 3, 21)
 MIN_SNOW_RATE = 0.01
@@ -42,18 +43,25 @@ def snow_deltas(rates: DataFrame, weather: DataFrame) -> DataFrame:
     snowed = F.col("snow_hours") > 0
     same_weekday = Window.partitionBy("zone_id", F.weekday("local_date"))
 
-    def change(measure: str, low: float, high: float) -> Column:
-        usual = F.avg(F.when(~snowed, F.col(measure))).over(same_weekday)
-        return F.when(snowed, clip(F.col(measure) - usual, low, high))
+    def change(measure: str) -> Column:
+        return F.when(snowed, F.col(measure) - F.avg(F.when(~snowed, F.col(measure))).over(same_weekday))
 
-    days = rates.join(snow, ZONE_DAY, "left").fillna(0, ["snow_hours"])
-    changes = [change(*rule).alias(name) for name, rule in DELTAS.items()]
-    return days.select(*ZONE_DAY, "demand", "snow_hours", "snow_amount", *changes)
+    return (
+        rates.join(snow, ZONE_DAY, "left")
+        .fillna(0, ["snow_hours"])
+        .withColumns({f"unclipped_{name}": change(measure) for name, (measure, _, _) in DELTAS.items()})
+        .withColumns({name: clip(f"unclipped_{name}", low, high) for name, (_, low, high) in DELTAS.items()})
+    )
+
+
+def is_busy() -> Column:
+    """Whether a zone-day had enough demand for its rates to mean something."""
+    return settled("demand") >= BUSY_DEMAND
 
 
 def covariates(days: DataFrame, baselines: DataFrame) -> DataFrame:
     """Snowfall and the response of lost demand to it, per zone. Quiet days are too noisy to count."""
-    snowed, busy = F.col("snow_hours") > 0, settled("demand") >= BUSY_DEMAND
+    snowed, busy = F.col("snow_hours") > 0, is_busy()
     counted = snowed & busy
     responses = days.groupBy("zone_id").agg(
         F.bool_or(busy).alias("has_busy_day"),
@@ -80,10 +88,8 @@ def assign_triples(zones: DataFrame, seed: int) -> DataFrame:
     return triples.select("zone_id", "response_class", *TIERS, "place", "block", (~F.col("picked")).alias("treated"))
 
 
-def snow_day_deltas(
-    spark: SparkSession, data_dir: str, first_day: date = WINTER_START, last_day: date = WINTER_END
-) -> DataFrame:
-    """How lost demand and lateness on snow days differ from the zone's usual level for that weekday."""
+def winter_days(spark: SparkSession, data_dir: str, first_day: date, last_day: date) -> DataFrame:
+    """``snow_deltas`` of the input tables over a span of local dates."""
     in_span = F.col("local_date").between(first_day, last_day)
     zones = read_table(spark, data_dir, "zones")
     deliveries = read_table(spark, data_dir, "deliveries").where(near_dates("window_ends_at", first_day, last_day))
@@ -92,6 +98,14 @@ def snow_day_deltas(
     return snow_deltas(rates, feed_records(feeds, zones, "weather"))
 
 
+def snow_day_deltas(
+    spark: SparkSession, data_dir: str, first_day: date = WINTER_START, last_day: date = WINTER_END
+) -> DataFrame:
+    """How lost demand and lateness on snow days differ from the zone's usual level for that weekday."""
+    days = winter_days(spark, data_dir, first_day, last_day)
+    return days.select(*ZONE_DAY, "demand", "snow_hours", "snow_amount", *DELTAS)
+
+
 def zone_snow_covariates(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, first_day: date = WINTER_START, last_day: date = WINTER_END
 ) -> DataFrame:
@@ -112,14 +126,14 @@ def zone_snow_randomization(
 ) -> DataFrame:
     """Assign snowy zones to treatment and control, and publish ``zone_assignment``.
 
-    The zone-day table and the baselines are stored; with ``resume`` a rerun reads only those.
+    The zone-day table and the baselines are stored; with ``resume`` a rerun on the same input reads only those.
     """
     outputs = Outputs(spark, out_dir)
-    days = outputs.stage(
-        f"snow_zone_days/{first_day}_{last_day}", lambda: snow_day_deltas(spark, data_dir, first_day, last_day), resume
-    )
-    baselines = outputs.stage(
-        f"zone_baselines/{as_of}", lambda: zone_baselines(read_table(spark, data_dir, "zone_days"), as_of), resume
+    sources = input_stamp(spark, data_dir, "zones", "zone_days", "zone_feeds", "deliveries")
+    stage = partial(outputs.stage, inputs=sources, resume=resume)
+    days = stage(f"snow_zone_days/{first_day}_{last_day}", lambda: winter_days(spark, data_dir, first_day, last_day))
+    baselines = stage(
+        f"zone_baselines/{as_of}", lambda: zone_baselines(read_table(spark, data_dir, "zone_days"), as_of)
     )
     outputs.write_csv("zone_assignment", assign_triples(materialize(covariates(days, baselines)), seed))
     return outputs.read_table("zone_assignment")

@@ -54,7 +54,7 @@ FROM (
 ) JOIN {DAILY_TOTALS} d USING (zone_id, local_date)
 """
 
-SNOW_DAY_DELTAS = f"""
+_WINTER_DAYS = f"""
 WITH snow AS (
     SELECT zone_id, clock::DATE AS local_date, count(*) AS hours, sum({json_number("precip_rate")}) AS snow_amount
     FROM {READABLE_RECORDS}
@@ -69,10 +69,13 @@ WITH snow AS (
 SELECT zone_id, local_date, demand, coalesce(hours, 0) AS snow_hours, snow_amount,
        if(hours > 0 AND usual_lost IS NOT NULL, least(greatest(lost_ratio - usual_lost, -0.1), 0.3), NULL)
            AS lost_delta,
-       if(hours > 0 AND usual_late IS NOT NULL, least(greatest(late_pct - usual_late, -25), 45), NULL) AS late_delta
+       if(hours > 0 AND usual_late IS NOT NULL, least(greatest(late_pct - usual_late, -25), 45), NULL) AS late_delta,
+       late_pct, usual_late
 FROM days LEFT JOIN usual USING (zone_id, weekday)
 """
 
+SNOW_DAY_DELTAS = f"SELECT * EXCLUDE (late_pct, usual_late) FROM ({_WINTER_DAYS})"
+
 ZONE_SNOW_COVARIATES = f"""
 WITH days AS MATERIALIZED (SELECT *, round(demand, 9) >= 20 AS busy FROM ({SNOW_DAY_DELTAS})), responses AS (
     SELECT zone_id, avg(snow_amount) AS mean_snow, avg(lost_delta) AS mean_lost_delta,
@@ -86,6 +89,37 @@ JOIN (SELECT zone_id, count(*) FILTER (snow_hours > 0) AS snow_days FROM days GR
 USING (zone_id) LEFT JOIN responses USING (zone_id) WHERE supply_score IS NOT NULL
 """
 
+_BUSY_DAYS = f"""(
+    FROM ({_WINTER_DAYS}) WHERE round(demand, 9) >= 20 AND zone_id IN (SELECT zone_id FROM ({ZONE_SNOW_COVARIATES}))
+)"""
+
+ZONE_SNOW_LATENESS_RESPONSE = f"""
+SELECT zone_id, count(*) AS busy_days, round(avg(late_pct), 9) AS mean_late_pct,
+       count(*) FILTER (snow_hours > 0) AS busy_snow_days, round(avg(late_delta), 9) AS mean_late_delta,
+       round(avg(late_pct - usual_late) FILTER (snow_hours > 0), 9) AS mean_unclipped_delta,
+       if(busy_snow_days > 0, count(*) FILTER (round(late_delta, 9) > 0), NULL) AS positive_days,
+       if(busy_snow_days > 0, count(*) FILTER (round(late_delta, 9) < 0), NULL) AS negative_days
+FROM {_BUSY_DAYS} GROUP BY zone_id
+"""
+
+SNOW_EFFECT_SUMMARY = f"""
+WITH deltas AS (
+    SELECT *, sign(round(delta, 9)) AS way, list(sign(round(delta, 9))) OVER (PARTITION BY zone_id, name) AS ways
+    FROM (
+        SELECT zone_id, unnest(['lost_delta', 'late_delta']) AS name, unnest([lost_delta, late_delta]) AS delta
+        FROM {_BUSY_DAYS}
+    ) WHERE delta IS NOT NULL
+)
+SELECT measure, scope, count(DISTINCT zone_id) AS zones, count(delta) AS days, round(avg(delta), 9) AS mean_delta,
+       round(stddev_samp(delta), 9) AS sd_delta
+FROM (
+    SELECT measure, unnest(['all', 'positive_days', 'positive_zones']) AS scope
+    FROM (SELECT unnest(['lost_delta', 'late_delta']) AS measure)
+) LEFT JOIN deltas ON name = measure AND CASE scope
+    WHEN 'positive_days' THEN way = 1 WHEN 'positive_zones' THEN 1 IN ways AND -1 NOT IN ways ELSE true END
+GROUP BY measure, scope
+"""
+
 ZONE_RECENT_ORDER_MIX = f"""
 SELECT zone_id, delivery_type, count(*) AS orders, count(*) FILTER (delivered_at > window_ends_at) AS late_orders,
        avg(date_sub('second', created_at, window_ends_at)) / 60 AS mean_lead_minutes

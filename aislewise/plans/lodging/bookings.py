@@ -2,13 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.functions.aggregates import share
 from aislewise.functions.draws import SEED, chosen
 from aislewise.functions.numeric import dot, vector
-from aislewise.models.linear import LinearModel, importance_table, model_table
+from aislewise.models.linear import importance_table
 from aislewise.models.logistic import LogisticSearch, fit_logistic_by, sigmoid
 from aislewise.operators.joins import lookup
 from aislewise.operators.profiling import by_segment
@@ -27,8 +27,8 @@ class BookingModels:
 
     nights: DataFrame
     features: list[str]
-    pooled: LinearModel | None
-    by_market: dict[str, LinearModel]
+    pooled: Row | None
+    by_market: DataFrame
 
 
 def fit_booking_models(nights: DataFrame, calendar: DataFrame, seed: int) -> BookingModels:
@@ -40,9 +40,10 @@ def fit_booking_models(nights: DataFrame, calendar: DataFrame, seed: int) -> Boo
     training = rows.where(~F.col("held_out")).withColumn("scope", F.explode(F.array("market", F.lit(None))))
     features = rows.drop("row_id", *carried).columns
     models = fit_logistic_by(training, "scope", features, "requested", "row_id", LogisticSearch(seed=seed))
-    pooled = models.pop(None, None)
-    by_market = {market: model for market, model in models.items() if 0 < model.label_mean < 1}
-    return BookingModels(rows, features, pooled, by_market)
+    by_market = models.where("scope is not null and label_mean > 0 and label_mean < 1")
+    return BookingModels(
+        rows, features, models.where("scope is null").first(), by_market.withColumnRenamed("scope", "market")
+    )
 
 
 def booking_request_models(
@@ -59,14 +60,16 @@ def booking_request_models(
         nights = read_table(spark, data_dir, "listing_nights")
     models = fit_booking_models(nights, read_table(spark, data_dir, "calendar_days"), seed)
     outputs = Outputs(spark, out_dir)
-    coefficients = outputs.write_table("booking_coefficients", model_table(spark, models.by_market, "market"))
-    scored = lookup(models.nights, coefficients, ["market"], "left").select(
+    coefficients = outputs.write_table("booking_coefficients", models.by_market)
+    features, pooled = vector(models.features), models.pooled
+    pooled_log_odds = pooled.intercept + dot(F.lit(pooled.slopes), features) if pooled else F.lit(0.0)
+    scored = lookup(models.nights, coefficients.select("market", "intercept", "slopes"), ["market"], "left").select(
         "row_id",
         "market",
         "requested",
         "held_out",
-        sigmoid(models.pooled.value() if models.pooled else F.lit(0.0)).alias("pooled_probability"),
-        sigmoid(F.col("intercept") + dot("slopes", vector(models.features))).alias("market_probability"),
+        sigmoid(pooled_log_odds).alias("pooled_probability"),
+        sigmoid(F.col("intercept") + dot("slopes", features)).alias("market_probability"),
     )
     held_out = (
         scored.where("held_out")
@@ -80,7 +83,7 @@ def booking_request_models(
 def booking_feature_importance(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """What drives booking requests in each market, ranked by coefficient times spread."""
     nights, calendar = read_tables(spark, data_dir, "listing_nights", "calendar_days")
-    return importance_table(spark, fit_booking_models(nights, calendar, seed).by_market, "market")
+    return importance_table(fit_booking_models(nights, calendar, seed).by_market, "market")
 
 
 def booking_score_metrics(spark: SparkSession, data_dir: str, score: str = "click_score") -> DataFrame:

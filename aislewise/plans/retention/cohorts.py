@@ -63,7 +63,7 @@ def build_study(visits: DataFrame, accounts: DataFrame, start: date) -> Study:
     checkouts = _within(visits, start, windows=2).where("stage = 'checkout' and user_type is distinct from 'new'")
     members = cohort.where(~F.col("canceled")).select("user_id", "first_date")
     rows = (
-        lookup(checkouts.drop("stage", "zone_id"), members, ["user_id"])
+        lookup(checkouts.drop("stage"), members, ["user_id"])
         .withColumn("day", F.datediff("visit_date", "first_date"))
         .where(F.col("day") < WINDOW_DAYS)
         .drop("visit_date", "first_date")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aislewise.functions.draws import SEED
-from aislewise.functions.numeric import flag, or_default
+from aislewise.functions.numeric import flag, or_default, settled
 from aislewise.functions.text import email_domain
 from aislewise.functions.tiers import recode
 from aislewise.models.scaling import fit_stats, stats_table
@@ -116,6 +116,15 @@ def retention_exposure_features(spark: SparkSession, data_dir: str, start: date
     return users.select("user_id", *statistics, "lost_times_visits", "lost_log", "lost_recent")
 
 
+def retention_exposure_flag(
+    spark: SparkSession, data_dir: str, start: date = COHORT_START, cutoff: float = 0.1
+) -> DataFrame:
+    """Whether each cohort user counts as exposed: lost demand per visit day, scaled to a window, reaches a cutoff."""
+    scaled = WINDOW_DAYS * F.col("lost_per_visit")
+    users = exposure_features(read_study(spark, data_dir, start).feature_rows)
+    return users.select("user_id", scaled.alias("scaled_exposure"), flag(settled(scaled) >= cutoff).alias("exposed"))
+
+
 def retention_account_features(spark: SparkSession, data_dir: str, start: date = COHORT_START) -> DataFrame:
     """Account age, contact details and gender of cohort users, as model features."""
     return account_features(retention_cohort_labels(spark, data_dir, start), read_table(spark, data_dir, "accounts"))

@@ -9,7 +9,7 @@ from aislewise.functions.aggregates import regression_errors
 from aislewise.functions.draws import SEED, chosen, one_of
 from aislewise.models.linear import LinearModel, fit_penalized, least_squares_summary
 from aislewise.models.logistic import LogisticSearch, fit_logistic, sigmoid
-from aislewise.operators.reshape import each
+from aislewise.operators.reshape import each, stack
 from aislewise.plans.retention.cohorts import COHORT_START, Study, read_study
 from aislewise.plans.retention.features import account_features, activity_features, exposure_features
 from aislewise.session import materialize
@@ -23,6 +23,7 @@ FEATURES = (
 PENALTIES = (0.0001, 0.0003, 0.0006, 0.001, 0.003, 0.006, 0.01, 0.03, 0.06, 0.1, 0.3, 0.6, 1.0)
 INVERSE_STRENGTHS = tuple(10.0**power for power in range(-4, 6))
 HOLDOUT = 0.1
+FOLDS = 10
 STEPS = range(5)
 
 
@@ -73,7 +74,7 @@ def lost_demand_visit_impact(
     Publishes ``visit_coefficients``, ``visit_errors`` and ``visit_sensitivity``.
     """
     users = model_users(read_study(spark, data_dir, start, extracts), user_type, seed)
-    fold = one_of("user_id", 10, seed)
+    fold = one_of("user_id", FOLDS, seed)
     model = fit_penalized(users.where(~F.col("held_out")), FEATURES, "label", fold, PENALTIES, kind)
     impact = with_steps(users, step_size).select(
         "user_id",
@@ -95,6 +96,44 @@ def lost_demand_visit_impact(
     return impact
 
 
+def visit_model_exposure_ablation(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    start: date = COHORT_START,
+    user_type: str = "paid_express",
+    kind: str = "lasso",
+    seed: int = SEED,
+) -> DataFrame:
+    """The visit model with and without exposure; ``mse_gain`` is the held-out error that exposure removes.
+
+    Publishes ``ablation_errors`` and ``ablation_coefficients``.
+    """
+    users = model_users(read_study(spark, data_dir, start), user_type, seed)
+    training, fold = users.where(~F.col("held_out")), one_of("user_id", FOLDS, seed)
+    inputs = {"with": FEATURES, "without": [name for name in FEATURES if name != EXPOSURE]}
+    models = {way: fit_penalized(training, names, "label", fold, PENALTIES, kind) for way, names in inputs.items()}
+    scored = users.select(
+        "user_id",
+        "label",
+        "held_out",
+        *[F.lit(model.penalty).alias(f"penalty_{way}") for way, model in models.items()],
+        *[model.value().alias(f"prediction_{way}") for way, model in models.items()],
+    )
+    held_out = scored.where("held_out")
+    by_model = held_out.select("label", stack({way: f"prediction_{way}" for way in models}, "model", "prediction"))
+    with_exposure, without = (
+        model.coefficients(spark).withColumns({"model": F.lit(way), "penalty": F.lit(model.penalty)})
+        for way, model in models.items()
+    )
+    Outputs(spark, out_dir).write_reports(
+        ablation_errors=by_model.groupBy("model").agg(*regression_errors("label", "prediction")),
+        ablation_coefficients=with_exposure.union(without),
+    )
+    gain = held_out.selectExpr("avg(pow(prediction_without - label, 2) - pow(prediction_with - label, 2))").first()[0]
+    return scored.withColumn("mse_gain", F.lit(gain).cast("double"))
+
+
 def lost_demand_churn_impact(
     spark: SparkSession,
     data_dir: str,

@@ -15,6 +15,8 @@ from aislewise.session import materialize
 
 # Bin edges for the lost demand of one visit.
 EXPOSURE_EDGES = (*[step / 100 for step in range(1, 12)], 0.2, 0.4, 0.6, 0.8)
+# The changes in visit days, from one window to the next, that count as a moderate rise or fall.
+TRENDS = {"rising": (1, 2), "falling": (-3, -2)}
 
 
 def churn_rate_by_segment(spark: SparkSession, data_dir: str, start: date = COHORT_START) -> DataFrame:
@@ -95,3 +97,27 @@ def exposure_by_activity(spark: SparkSession, data_dir: str, start: date = COHOR
             F.pow(correlation("unconverted_sum", "value"), 2).alias("r2"),
         )
     )
+
+
+def zone_retention_comparison(spark: SparkSession, data_dir: str, start: date = COHORT_START) -> DataFrame:
+    """By zone and membership type, the lost demand met by users who then visited more, and by those who visited less.
+
+    A user counts in every zone they shopped in, with their totals over all zones.
+    """
+    study = read_study(spark, data_dir, start)
+    rows, change = study.feature_rows, F.col("label_visits") - F.col("visit_days")
+    exposures = {way: F.when(change.between(*span), F.col("unconverted_per_visit")) for way, span in TRENDS.items()}
+    return (
+        activity_features(rows)
+        .dropna(subset=["type_last"])
+        .join(exposure_features(rows), "user_id")
+        .join(study.cohort, "user_id")
+        .join(rows.select("user_id", "zone_id").dropna().distinct(), "user_id")
+        .groupBy("zone_id", F.col("type_last").alias("user_type"))
+        .agg(
+            F.count("*").alias("users"),
+            F.avg(change).alias("mean_change"),
+            *[F.count(exposure).alias(f"{way}_users") for way, exposure in exposures.items()],
+            *[F.avg(exposure).alias(f"{way}_exposure") for way, exposure in exposures.items()],
+        )
+    )

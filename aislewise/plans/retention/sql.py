@@ -104,3 +104,22 @@ FROM (
 )
 WHERE user_type IS NOT NULL AND y IS NOT NULL GROUP BY user_type, feature
 """
+
+RETENTION_EXPOSURE_FLAG = f"""
+SELECT user_id, 28 * lost_per_visit AS scaled_exposure, {flag("round(scaled_exposure, 9) >= 0.1")} AS exposed
+FROM ({RETENTION_EXPOSURE_FEATURES})
+"""
+
+ZONE_RETENTION_COMPARISON = f"""
+SELECT zone_id, user_type, count(*) AS users, avg(change) AS mean_change,
+       count(exposure) FILTER (change IN (1, 2)) AS rising_users,
+       count(exposure) FILTER (change IN (-3, -2)) AS falling_users,
+       avg(exposure) FILTER (change IN (1, 2)) AS rising_exposure,
+       avg(exposure) FILTER (change IN (-3, -2)) AS falling_exposure
+FROM (
+    SELECT user_id, type_last AS user_type, label_visits - visit_days AS change, unconverted_per_visit AS exposure
+    FROM ({RETENTION_ACTIVITY_FEATURES}) JOIN ({RETENTION_EXPOSURE_FEATURES}) USING (user_id)
+    JOIN ({RETENTION_COHORT_LABELS}) USING (user_id)
+) JOIN (SELECT DISTINCT user_id, zone_id FROM {_FEATURE_ROWS}) USING (user_id)
+WHERE user_type IS NOT NULL AND zone_id IS NOT NULL GROUP BY zone_id, user_type
+"""

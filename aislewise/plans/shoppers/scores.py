@@ -11,7 +11,7 @@ from aislewise.functions.tiers import tier
 from aislewise.operators.reshape import complete_grid, with_computed
 from aislewise.operators.series import group_total
 from aislewise.sources.outputs import Outputs
-from aislewise.sources.tables import read_table
+from aislewise.sources.tables import input_stamp, read_table
 
 AS_OF = date(2019, 8, 18)
 RECENT_DAYS = 28
@@ -106,7 +106,8 @@ def composite_scores(shoppers: DataFrame) -> DataFrame:
 def shopper_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:
     """Segment working shoppers by tenure, volume and time to activation. Publishes ``shopper_segments``."""
     outputs = Outputs(spark, out_dir)
-    outputs.write_csv(f"shopper_segments/{as_of}", segments(read_table(spark, data_dir, "shoppers"), as_of))
+    segmented = segments(read_table(spark, data_dir, "shoppers"), as_of)
+    outputs.write_csv(f"shopper_segments/{as_of}", segmented, inputs=input_stamp(spark, data_dir, "shoppers"))
     return outputs.read_table(f"shopper_segments/{as_of}")
 
 
@@ -115,24 +116,23 @@ def shopper_contribution_scores(
 ) -> DataFrame:
     """Score shoppers by their share of their zone's work. Publishes ``shopper_contributions``."""
     outputs = Outputs(spark, out_dir)
-    outputs.write_csv(f"shopper_contributions/{as_of}", contributions(read_table(spark, data_dir, "shoppers"), as_of))
+    scored = contributions(read_table(spark, data_dir, "shoppers"), as_of)
+    outputs.write_csv(f"shopper_contributions/{as_of}", scored, inputs=input_stamp(spark, data_dir, "shoppers"))
     return outputs.read_table(f"shopper_contributions/{as_of}")
 
 
 def shopper_composite_scores(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = AS_OF
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = AS_OF, resume: bool = True
 ) -> DataFrame:
     """Find the most valuable shoppers from the stored contributions and segments of that date.
 
-    Either is built first if it is missing. Publishes ``shoppers_by_tenure_and_score``.
+    Either is built first if it is missing or stems from other input. Publishes ``shoppers_by_tenure_and_score``.
     """
     outputs = Outputs(spark, out_dir)
-    shoppers = read_table(spark, data_dir, "shoppers")
-    scores = composite_scores(
-        outputs.stage(f"shopper_contributions/{as_of}", lambda: contributions(shoppers, as_of))
-        .join(outputs.stage(f"shopper_segments/{as_of}", lambda: segments(shoppers, as_of)), "shopper_id")
-        .join(shoppers, "shopper_id")
-    )
+    shoppers, source = read_table(spark, data_dir, "shoppers"), input_stamp(spark, data_dir, "shoppers")
+    scored = outputs.stage(f"shopper_contributions/{as_of}", lambda: contributions(shoppers, as_of), source, resume)
+    segmented = outputs.stage(f"shopper_segments/{as_of}", lambda: segments(shoppers, as_of), source, resume)
+    scores = composite_scores(scored.join(segmented, "shopper_id").join(shoppers, "shopper_id"))
     counts = scores.groupBy("tenure_tier", "score_tier").agg(F.count("*").alias("shoppers"))
     outputs.write_csv("shoppers_by_tenure_and_score", counts)
     return scores.drop("tenure_tier")

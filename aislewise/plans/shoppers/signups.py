@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from aislewise.functions.dates import is_weekend
 from aislewise.functions.draws import SEED, chosen
 from aislewise.functions.numeric import flag, or_default
-from aislewise.models.linear import importance_table
-from aislewise.models.logistic import LogisticSearch, fit_logistic, sigmoid
+from aislewise.models.logistic import LogisticSearch
 from aislewise.models.pooled_trees import feature_importances, fit_pooled_trees, with_prediction
+from aislewise.models.sparse_logistic import fit_sparse_logistic
 from aislewise.models.tree_settings import TreeSettings
 from aislewise.operators.profiling import by_segment
-from aislewise.operators.reshape import category_flags
 from aislewise.operators.scoring import best_thresholds
 from aislewise.operators.series import group_total
 from aislewise.session import materialize, run_together
@@ -27,8 +26,7 @@ STAGES = {
 LONGEST_DELAY = 30
 UNKNOWN_VEHICLE_AGE = 23
 HOLDOUT = 0.2
-# Stronger penalties can rank applicants as well, but flatten every probability to the base rate.
-INVERSE_STRENGTHS = tuple(10.0**power for power in range(-1, 5))
+CATEGORIES = ("signup_os", "channel")
 
 _NUMBERS = ("check_days", "vehicle_days", "between_days", "vehicle_age")
 
@@ -91,43 +89,39 @@ def signup_daily_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def signup_conversion_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    strengths: tuple[float, ...] = LogisticSearch.inverse_strengths,
+    seed: int = SEED,
 ) -> DataFrame:
     """Each applicant's chance of a first trip, by logistic regression and by a random forest.
 
+    ``strengths`` are the inverse L2 strengths that are tried.
     Publishes ``signup_thresholds``, ``signup_logistic_importance`` and ``signup_forest_importance``.
     """
     rows = applicants(read_table(spark, data_dir, "shoppers"))
-    rows = rows.withColumn("held_out", chosen("shopper_id", HOLDOUT, seed))
-    flags = category_flags(rows.where(~F.col("held_out")), ["signup_os", "channel"])
-    features = [*_NUMBERS, "is_checked", "has_vehicle", "weekend_signup", *flags]
-    rows = materialize(rows.withColumns(flags))
+    rows = materialize(rows.withColumn("held_out", chosen("shopper_id", HOLDOUT, seed)))
+    features, label, key = [*_NUMBERS, "is_checked", "has_vehicle", "weekend_signup"], "converted", "shopper_id"
     training = rows.where(~F.col("held_out"))
     settings = TreeSettings("forest", 6, 40, min_leaf_rows=5, seed=seed)
-    search = LogisticSearch(INVERSE_STRENGTHS, seed=seed)
     logistic, forest = run_together(
         spark,
         lambda fit: fit(),
         [
-            lambda: fit_logistic(training, features, "converted", "shopper_id", search),
-            lambda: fit_pooled_trees(training, features, "converted", ["shopper_id"], [settings], classify=True),
+            lambda: fit_sparse_logistic(
+                training, features, CATEGORIES, label, key, LogisticSearch(strengths, seed=seed)
+            ),
+            lambda: fit_pooled_trees(training, features, label, [key], [settings], CATEGORIES, classify=True),
         ],
     )
-    scored = materialize(
-        with_prediction(rows, forest, "forest_probability", default=0.5).select(
-            "shopper_id",
-            *_NUMBERS,
-            "converted",
-            "held_out",
-            sigmoid(logistic.value()).alias("logistic_probability"),
-            "forest_probability",
-        )
-    )
+    both = with_prediction(logistic.with_probability(rows, "logistic_probability"), forest, "forest_probability", 0.5)
     probabilities = ["logistic_probability", "forest_probability"]
+    scored = materialize(both.select(key, *_NUMBERS, label, "held_out", *probabilities))
     held_out = scored.where("held_out").unpivot("converted", probabilities, "model", "score")
     Outputs(spark, out_dir).write_reports(
         signup_thresholds=best_thresholds(held_out, ["model"], "converted", "score"),
-        signup_logistic_importance=importance_table(spark, {"logistic": logistic}, "model"),
+        signup_logistic_importance=logistic.importance(spark),
         signup_forest_importance=feature_importances(spark, forest),
     )
     return scored

@@ -18,7 +18,7 @@ _SCHEMA = """
 
 def record_table(spark: SparkSession, path: str) -> KeyedTable:
     """The stored table of hourly records."""
-    return KeyedTable(spark, path, _SCHEMA, ["zone_id", "utc_date", "utc_hour", "feed"], "utc_date")
+    return KeyedTable(spark, path, _SCHEMA, ["zone_id", "utc_date", "utc_hour", "feed"], "utc_date", "zone_id")
 
 
 def merge_records(table: KeyedTable, feeds: DataFrame) -> None:

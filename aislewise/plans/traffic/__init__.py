@@ -8,6 +8,7 @@ from aislewise.plans.traffic.counts import (
 )
 from aislewise.plans.traffic.files import traffic_store_files_gather
 from aislewise.plans.traffic.forecast import traffic_daily_backtest, traffic_model_search
+from aislewise.plans.traffic.importance import traffic_feature_importance
 from aislewise.plans.traffic.inspection import (
     store_informative_flags,
     store_source_coverage,
@@ -25,6 +26,7 @@ __all__ = [
     "traffic_clean_hourly",
     "traffic_comparable_shares",
     "traffic_daily_backtest",
+    "traffic_feature_importance",
     "traffic_forecast_publish",
     "traffic_hourly_backtest",
     "traffic_ingest_daily",

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.functions.draws import SEED
+from aislewise.operators.joins import lookup
 from aislewise.operators.sampling import sample_keys
 from aislewise.operators.series import group_total
 from aislewise.plans.calendars.flags import promotion_flags
 from aislewise.plans.calendars.seasons import anchors
-from aislewise.plans.traffic.counts import STORE_DAY, daily_traffic
+from aislewise.plans.traffic.counts import STORE_DAY, daily_traffic, reported_hours
 from aislewise.session import materialize
 from aislewise.sources.tables import read_table, read_tables
 
@@ -49,8 +50,9 @@ def traffic_year_alignment(spark: SparkSession, data_dir: str, base_year: int =
 
 def traffic_store_sample(spark: SparkSession, data_dir: str, size: int = 10, seed: int = SEED) -> DataFrame:
     """The whole daily series of a few stores, drawn at random."""
-    days = materialize(daily_traffic(read_table(spark, data_dir, "store_traffic")).drop("hours_reported"))
-    return days.join(sample_keys(days, "store_id", size, seed), "store_id", "left_semi")
+    traffic = read_table(spark, data_dir, "store_traffic")
+    drawn = materialize(sample_keys(reported_hours(traffic), "store_id", size, seed))
+    return daily_traffic(lookup(traffic, drawn, ["store_id"], "left_semi")).drop("hours_reported")
 
 
 def store_source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

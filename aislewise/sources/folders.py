@@ -1,16 +1,20 @@
 """Folders on any file system that Spark can reach, and numbered versions inside them.
 
-Nothing here overwrites or deletes. A write goes to a new version, which counts only once its marker
-exists, so a stopped write is invisible and a rerun supersedes the earlier output.
+A write goes to a new version, which counts only once its marker exists, so a stopped write is invisible
+and a rerun supersedes the earlier output. A hint file names a recent version, so that finding the
+current one costs the same however many there are.
 """
 
 import json
 import logging
 import re
+from contextlib import closing, suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 MARKER = "_COMPLETE"
+HINT = "_LATEST"
 _VERSION = re.compile(r"v\d{8}")
 _log = logging.getLogger(__name__)
 
@@ -23,6 +27,7 @@ class Folder:
         self.path = path.rstrip("/")
         self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own_versions: set[str] = set()
 
     def exists(self) -> bool:
         """Whether the path is a folder."""
@@ -35,33 +40,59 @@ class Folder:
 
     def next_version(self) -> str:
         """Name for a new version, later than every finished or abandoned one."""
-        versions = self.versions()
-        return f"v{int(versions[0][1:]) + 1 if versions else 1:08d}"
+        versions = self._recent_versions()
+        name = _after(versions[0] if versions else "v0")
+        self._own_versions.add(name)
+        return name
 
     def latest_version(self) -> str | None:
         """Name of the newest finished version."""
-        return next((name for name in self.versions() if self._files.exists(self._marker(name))), None)
+        return next((name for name in self._recent_versions() if self._files.exists(self._marker(name))), None)
 
     def finish(self, version: str, notes: dict) -> None:
         """Make a written version visible in one step, together with small notes about it."""
         marker = self._marker(version)
         draft = marker.suffix(".draft")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(json.dumps(notes).encode())
-        finally:
-            stream.close()
+        self._write(draft, json.dumps(notes))
         if not self._files.rename(draft, marker):
             raise OSError(f"Could not finish {self.path}/{version}")
+        self._write(self._location.suffix(f"/{HINT}"), version)
         _log.info("Published %s/%s", self.path, version)
 
     def notes(self, version: str) -> dict:
         """The notes that a version was finished with."""
-        stream = self._files.open(self._marker(version))
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+        return json.loads(self._read(self._marker(version)))
+
+    def remove_own_versions(self, keep: set[str]) -> None:
+        """Remove the versions that were begun through this very object, except for some."""
+        for name in self._own_versions - keep:
+            self._files.delete(self._location.suffix(f"/{name}"), True)
+        self._own_versions &= keep
+
+    def _recent_versions(self) -> list[str]:
+        """The hinted version and all later ones, newest first. Only without a sound hint is the folder listed."""
+        hint, hinted = self._location.suffix(f"/{HINT}"), ""
+        if self._files.exists(hint):
+            with suppress(Py4JJavaError):
+                hinted = self._read(hint)
+        if not (_VERSION.fullmatch(hinted) and self._files.exists(self._marker(hinted))):
+            return self.versions()
+        names = [hinted]
+        while self._files.exists(self._location.suffix(f"/{_after(names[0])}")):
+            names.insert(0, _after(names[0]))
+        return names
 
     def _marker(self, version: str):
         return self._location.suffix(f"/{version}/{MARKER}")
+
+    def _read(self, location) -> str:
+        with closing(self._files.open(location)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def _write(self, location, text: str) -> None:
+        with closing(self._files.create(location, True)) as stream:
+            stream.write(text.encode())
+
+
+def _after(version: str) -> str:
+    return f"v{int(version[1:]) + 1:08d}"

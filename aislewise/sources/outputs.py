@@ -38,19 +38,19 @@ class Outputs:
         """Path of the newest finished version of an output."""
         return self._current(name)[0]
 
-    def write_csv(self, name: str, frame: DataFrame, by: str | None = None) -> str:
+    def write_csv(self, name: str, frame: DataFrame, by: str | None = None, inputs: str | None = None) -> str:
         """Publish CSV with a header. ``by`` names an entity with bounded rows, to give each its own file."""
         # Unquoted, a null in a file's only column would be a blank line, which readers skip.
         lone_column = len(frame.columns) - bool(by) == 1
-        return self._write(name, frame, by, "csv", **_CSV, quoteAll=lone_column)
+        return self._write(name, frame, by, inputs, "csv", **_CSV, quoteAll=lone_column)
 
     def write_reports(self, **reports: DataFrame) -> None:
         """Publish several CSV outputs at the same time, each under its keyword."""
         run_together(self.spark, lambda name: self.write_csv(name, reports[name]), reports)
 
-    def write_table(self, name: str, frame: DataFrame, by: str | None = None) -> DataFrame:
+    def write_table(self, name: str, frame: DataFrame, by: str | None = None, inputs: str | None = None) -> DataFrame:
         """Publish Parquet, split like ``write_csv``, and return the stored rows."""
-        self._write(name, frame, by, "parquet")
+        self._write(name, frame, by, inputs, "parquet")
         return self.read_table(name)
 
     def read_table(self, name: str) -> DataFrame:
@@ -60,13 +60,23 @@ class Outputs:
         stored = self.spark.read.load(path, notes["format"], schema, **notes["options"])
         return stored.select(*schema.names)
 
-    def stage(self, name: str, build: Callable[[], DataFrame], resume: bool = True) -> DataFrame:
-        """Return a stored stage of a job; build it unless ``resume`` is set and an earlier run did."""
-        if not (resume and self.has(name)):
-            return self.write_table(name, build())
+    def stage(self, name: str, build: Callable[[], DataFrame], inputs: str | None, resume: bool = True) -> DataFrame:
+        """Return a stored stage of a job; build it unless ``resume`` is set and it was built from the same inputs.
+
+        ``inputs`` is the ``input_stamp`` of its tables or the ``stamp`` of the stage before it. Where it
+        is None, because the tables are gone, a stored stage stands in for them.
+        """
+        if not (resume and self.has(name) and inputs in (None, self._current(name)[1].get("inputs"))):
+            return self.write_table(name, build(), inputs=inputs)
+        if inputs is None:
+            _log.warning("The inputs of %s are gone, so it cannot be checked against them", name)
         _log.info("Reusing %s", self.current(name))
         return self.read_table(name)
 
+    def stamp(self, name: str) -> str:
+        """What a later stage records as its ``inputs``: this output's current version."""
+        return self.current(name).removeprefix(self.root)
+
     def write_model(self, name: str, model: PipelineModel) -> None:
         """Publish a fitted MLlib pipeline."""
         folder = Folder(self.spark, self.path(name))
@@ -85,10 +95,13 @@ class Outputs:
             raise FileNotFoundError(f"Nothing has been published under {folder.path}")
         return f"{folder.path}/{version}", folder.notes(version)
 
-    def _write(self, name: str, frame: DataFrame, by: str | None, file_format: str, **options) -> str:
+    def _write(
+        self, name: str, frame: DataFrame, by: str | None, inputs: str | None, file_format: str, **options
+    ) -> str:
         folder = Folder(self.spark, self.path(name))
         version = folder.next_version()
         rows = frame.repartition(task_count(self.spark), by) if by else frame
         rows.write.save(f"{folder.path}/{version}", file_format, partitionBy=by, **options)
-        folder.finish(version, {"format": file_format, "options": options, "schema": frame.schema.jsonValue()})
+        notes = {"format": file_format, "options": options, "schema": frame.schema.jsonValue(), "inputs": inputs}
+        folder.finish(version, notes)
         return f"{folder.path}/{version}"

@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -29,6 +30,18 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def input_stamp(spark: SparkSession, data_dir: str, *names: str) -> str | None:
+    """A digest of the paths, sizes and times of some tables' files, which stay unopened; None if a table is gone."""
+    paths = [f"{data_dir}/{name}.parquet" for name in names]
+    try:
+        files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return str(files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
+
+
 def read_extracts(spark: SparkSession, paths: Sequence[str], name: str) -> DataFrame:
     """Stack Parquet extracts of a table by column name; a column that an extract lacks is null."""
     return _missing_as_null(spark.read.schema(SCHEMAS[name]).parquet(*paths))

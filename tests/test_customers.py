@@ -44,6 +44,18 @@ def test_more_exposure_costs_visits_at_one_slope(spark, data_dir):
     assert ((tested.prediction - tested.label) ** 2).mean() < 0.8 * tested.label.var()
 
 
+def test_exposure_improves_the_visit_model_and_leads_its_report(spark, data_dir, tmp_path):
+    users = as_pandas(retention.visit_model_exposure_ablation(spark, data_dir, str(tmp_path)))
+    training, tested = users[~users.held_out], users[users.held_out]
+    assert training[["prediction_with", "prediction_without"]].mean().tolist() == pytest.approx(
+        [training.label.mean()] * 2
+    )
+    gain = ((tested.prediction_without - tested.label) ** 2 - (tested.prediction_with - tested.label) ** 2).mean()
+    assert gain > 0 and np.allclose(users.mse_gain, gain)
+    report = Outputs(spark, str(tmp_path)).read_table("ablation_coefficients").where("model = 'with' and place > 0")
+    assert as_pandas(report, "place").coefficient.is_monotonic_decreasing
+
+
 def test_more_exposure_raises_churn(spark, data_dir, tmp_path):
     extracts = (f"{data_dir}/visits.parquet",)
     steps = as_pandas(retention.lost_demand_churn_impact(spark, data_dir, str(tmp_path), extracts=extracts))

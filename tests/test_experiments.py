@@ -8,7 +8,9 @@ import pytest
 from aislewise.plans import experiments
 from aislewise.plans.experiments import snow, sql
 from aislewise.plans.shared_sql import DAILY_TOTALS
-from tests.comparison import as_pandas, sql_frame
+from aislewise.plans.experiments.snow_effects import arm_distributions
+from aislewise.sources.tables import literal_table
+from tests.comparison import as_pandas, rows_of, sql_frame
 
 
 def decile_tier(values, largest_first=True):
@@ -66,10 +68,31 @@ def test_zones_form_triples_and_a_rerun_needs_no_sources(spark, data_dir, tmp_pa
         assert (~block.treated).sum() == (len(block) == 3)
 
     assert as_pandas(experiments.zone_snow_randomization(spark, "gone", str(tmp_path)), "place").equals(assigned)
+    bins = as_pandas(experiments.zone_snow_arm_distributions(spark, data_dir).where("measure = 'snow_days'"))
+    assert bins.groupby("arm").arm_count.sum().tolist() == assigned.groupby("treated").size().tolist()
     arms = as_pandas(experiments.zone_snow_balance_report(spark, data_dir), "arm")
     assert arms.mean_size.tolist() == pytest.approx(assigned.merge(zones).groupby("treated")["size"].mean().tolist())
 
 
+def test_arm_histograms_of_a_hand_worked_experiment(spark):
+    zones = [(1, True, 499, 0), (2, True, 14_500, 10), (3, True, 14_501, 5), (4, False, 500, 1)]
+    units = literal_table(spark, zones, "zone_id bigint, treated boolean, size bigint, snow_days bigint")
+    days = literal_table(spark, [(1, 0.2), (1, None), (2, 0.2), (9, 0.0)], "zone_id bigint, lost_delta double")
+    rows = rows_of(arm_distributions(units, days))
+    assert len(rows) == 2 * (29 + 10 + 10)
+    assert ("control", "lost_delta", 10, 0.2, 0.2, 2, 0, 0.0) in rows
+    assert sorted(row for row in rows if row[6]) == [
+        ("control", "size", 2, 500.0, 1000.0, 1, 1, 1.0),
+        ("control", "snow_days", 2, 1.0, 2.0, 1, 1, 1.0),
+        ("treatment", "lost_delta", 10, 0.2, 0.2, 2, 2, 1.0),
+        ("treatment", "size", 1, 0.0, 500.0, 1, 1, 1 / 3),
+        ("treatment", "size", 29, 14_000.0, 14_500.0, 1, 1, 1 / 3),
+        ("treatment", "snow_days", 1, 0.0, 1.0, 1, 1, 1 / 3),
+        ("treatment", "snow_days", 6, 5.0, 6.0, 1, 1, 1 / 3),
+        ("treatment", "snow_days", 10, 9.0, 10.0, 1, 1, 1 / 3),
+    ]
+
+
 def test_lateness_sketches_are_within_their_bounds(spark, data_dir):
     orders = sql_frame(
         data_dir,

@@ -8,19 +8,23 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
+from aislewise.functions.draws import one_of
 from aislewise.functions.numeric import vector
+from aislewise.models import likelihood
 from aislewise.models.distributions import beta_quadrature, t_two_sided
 from aislewise.models.grouped_trees import fit_trees_by, predict_by, score_candidates_by, tree_prediction
 from aislewise.models.linear import L1_SHARES, fit_penalized, least_squares_summary
 from aislewise.models.logistic import LogisticSearch, fit_logistic, fit_logistic_by
 from aislewise.models.mixed import fit_mixed
 from aislewise.models.passes import cross_products, repeated_passes
-from aislewise.models.pooled_trees import feature_importances, fit_pooled_trees, with_prediction
+from aislewise.models.pooled_trees import PooledTrees, feature_importances, fit_pooled_trees, with_prediction
 from aislewise.models.scaling import fit_stats, stats_from_table, stats_table
+from aislewise.models.sparse_logistic import fit_sparse_logistic
 from aislewise.models.tree_settings import TreeSettings, candidates
+from aislewise.plans.supply import forecast
 from aislewise.sources.outputs import Outputs
 from aislewise.sources.tables import literal_table
-from tests.comparison import as_pandas
+from tests.comparison import as_pandas, pairwise_auc
 
 FEATURES = ["a", "b", "c"]
 
@@ -100,10 +104,47 @@ def test_logistic_fit_matches_mllib(rows):
     assert list(model.weights.values()) == pytest.approx(list(expected.coefficients), abs=1e-3)
 
 
-def test_logistic_groups_beyond_one_pass_and_separable_ones(rows):
-    grouped = rows.withColumn("group", F.col("id") % 20).withColumn("yes", (F.col("a") > 0) == (F.col("group") < 10))
-    models = fit_logistic_by(grouped, "group", ["a", "flat"], "yes", "id", LogisticSearch((1e9,), folds=2))
-    assert {group: model.weights["a"] > 5 for group, model in models.items()} == {n: n < 10 for n in range(20)}
+def test_logistic_groups_share_their_passes_and_may_be_separable(rows):
+    group = F.nullif(F.col("id") % 20, F.lit(19))
+    grouped = rows.withColumns({"group": group, "yes": (F.col("a") > 0) == (F.col("id") % 20 < 10)})
+    models = fit_logistic_by(grouped, "group", ["a", "flat"], "yes", "id", LogisticSearch((1e9,), folds=2)).collect()
+    assert {model.group: model.weights[0] > 5 for model in models} == {n: n < 10 for n in range(19)} | {None: False}
+
+
+def test_the_penalty_is_the_one_that_a_brute_force_auc_search_picks(rows):
+    search = LogisticSearch((1e-4, 0.1, 1.0, 10.0, 1e4), folds=3)
+    twin = F.col("a") + (F.col("b") - 50) / 40 + F.col("c") / 10
+    noisy = rows.where("id < 240").withColumns({"twin": twin, "yes": F.col("yes") != (F.col("id") % 6 == 0)})
+    features = ["a", "twin", "c"]
+    data = as_pandas(noisy.withColumn("fold", one_of("id", search.folds, search.seed)))
+    design = np.c_[np.ones(len(data)), (data[features] - data[features].min()) / np.ptp(data[features], axis=0)]
+
+    def left_out_auc(penalty: float, fold: int) -> float:
+        x, y, shrink = design[data.fold != fold], data.yes[data.fold != fold].to_numpy(), np.r_[0, [penalty] * 3]
+        weights = np.zeros(4)
+        for _ in range(30):
+            chance = 1 / (1 + np.exp(-x @ weights))
+            weights -= np.linalg.solve(
+                x.T * (chance * (1 - chance)) @ x + np.diag(shrink), x.T @ (chance - y) + shrink * weights
+            )
+        tested = data.assign(score=design @ weights)[data.fold == fold]
+        return pairwise_auc(tested.yes, tested.score)
+
+    best = max(search.penalties, key=lambda penalty: sum(left_out_auc(penalty, fold) for fold in range(3)))
+    assert best != search.penalties[0]
+    single = fit_logistic(noisy, features, "yes", "id", search)
+    grouped = fit_logistic_by(noisy, "flat", features, "yes", "id", search).first()
+    sparse = fit_sparse_logistic(noisy, features, [], "yes", "id", search)
+    assert single.penalty == grouped.penalty == best
+    assert grouped.weights == pytest.approx(list(single.weights.values()))
+    assert sparse.weights == pytest.approx(grouped.weights, rel=0.02)
+
+
+def test_a_fit_that_runs_into_a_limit_says_so(rows):
+    with pytest.warns(RuntimeWarning, match="mixed model"):
+        fit_mixed(cross_products(rows, ["yes"], vector(["a"]), F.col("y")), terms=2, max_steps=1)
+    with pytest.warns(RuntimeWarning, match="likelihood search"):
+        likelihood._climb(lambda points: np.log(points[:, 0]), np.zeros((1, 1)))
 
 
 def test_mixed_model_recovers_planted_variances(spark):
@@ -125,7 +166,7 @@ def test_grouped_trees_agree_when_scored_stored_or_compared(groups, learner):
     direct = as_pandas(predict_by(never_stopping, ["group"], ["id"], options[0]).where("role = 'target'"), "id")
     assert (direct.prediction - direct.label).abs().mean() < 0.6
 
-    training = groups.where("role = 'train'").repartition(3).withColumn("candidate", F.lit(1))
+    training = groups.where("role = 'train'").repartition(3).withColumn("fold", F.lit(0))
     stored = unseen.join(fit_trees_by(training, ["group"], ["id"], options), "group")
     value = tree_prediction(F.col("tree_model"), F.col("features"))
     scored = as_pandas(stored.select("id", value.alias("value")), "id")
@@ -153,6 +194,30 @@ def test_pooled_trees_are_tuned_and_survive_storage(spark, rows, tmp_path):
     assert feature_importances(spark, model).first().feature == "a"
 
 
+def test_a_shared_boosting_fit_scores_like_separate_ones(rows):
+    trees = PooledTrees(rows, FEATURES, "label", ["id"], carried=["b", "y"])
+    options = candidates(TreeSettings(depth=2), trees=(2, 5))
+    errors = trees.squared_errors(options, [(F.lit(True), F.lit(True))], actual="y", unit="b")
+    scored = as_pandas(with_prediction(rows, trees.fit(options[0]), "value"))
+    assert errors[0, 0] == pytest.approx(((scored.value * scored.b - scored.y) ** 2).sum())
+
+
+def test_only_a_deep_candidate_finds_a_five_way_interaction(spark):
+    bits = np.random.default_rng(8).random((1500, 5)) < 0.7
+    examples = [(n, 0, n // 500, row.astype(float), float(row.sum() % 2)) for n, row in enumerate(bits)]
+    frame = literal_table(spark, examples, "id int, zone int, fold int, features array<double>, label double")
+    options = candidates(TreeSettings(), "random", 4, depth=forecast.DEPTHS, trees=forecast.TREE_COUNTS)
+    assert min(option.depth for option in options) < 5
+    assert fit_trees_by(frame, ["zone"], ["id"], sorted(options, key=lambda o: o.depth)).first().tree_model.depth >= 5
+
+
+def test_a_category_with_600_levels_in_1000_rows_is_used(spark):
+    retailer = F.when(F.col("id") >= 400, F.col("id")).otherwise(0)
+    trips = spark.range(1000).select("id", retailer.alias("retailer"), (retailer == 0).cast("int").alias("slow"))
+    model = fit_pooled_trees(trips, [], "slow", ["id"], [TreeSettings(depth=1, trees=1)], ["retailer"])
+    assert feature_importances(spark, model).first() == (1, "retailer=0", 1.0)
+
+
 def test_random_search_draws_different_candidates_repeatably():
     first, second = (candidates(TreeSettings(), "random", 10, depth=range(2, 10), trees=(20, 30)) for _ in range(2))
     assert first == second

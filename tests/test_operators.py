@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from aislewise.operators.components import connected_components
 from aislewise.operators.density import density_clusters
 from aislewise.operators.intervals import neighbor_totals
-from aislewise.operators.joins import lookup
+from aislewise.operators.joins import Dimension, lookup
 from aislewise.operators.neighbors import nearest_neighbors
 from aislewise.operators.quantiles import exact_quantiles
 from aislewise.operators.ranking import with_place
-from aislewise.operators.reshape import vocabularies
 from aislewise.operators.sampling import block_randomize, with_stratified_holdout
 from aislewise.operators.series import extend_hourly, shifted
 from aislewise.sources.tables import literal_table
@@ -92,9 +91,10 @@ def test_stratified_holdout_is_exact_and_ignores_partitioning(spark):
     assert first.equals(second)
 
 
-def test_an_endless_vocabulary_is_refused(spark):
-    with pytest.raises(ValueError, match="More than 5 levels in id"):
-        vocabularies(spark.range(6), ["id"], limit=5)
+def test_a_dimension_of_few_but_wide_rows_is_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("aislewise.operators.joins.BROADCAST_BYTES", 1000)
+    wide = [spark.range(3).selectExpr("id", f"{value} as x") for value in ("repeat('x', 999)", "sequence(1, 99)")]
+    assert [Dimension(frame).is_small for frame in (spark.range(3), *wide)] == [True, False, False]
 
 
 def test_components_of_a_shuffled_chain(spark):
@@ -131,9 +131,10 @@ def test_density_clusters_are_exact(spark):
     assert_same_rows(rows_of(density_clusters(frame, "id", "x", "y", radii, 5)), expected)
 
 
-def test_cells_can_be_linked_by_spots_that_are_not_outermost(spark):
+@pytest.mark.parametrize(("distance", "clusters"), [(1.595, {0}), (1.6001, {0, 48})])
+def test_cells_can_be_linked_by_spots_that_are_not_outermost(spark, distance, clusters):
     angles = np.radians(np.arange(0, 360, 7.5))
     ring = 0.3 * np.c_[np.cos(angles), np.sin(angles)] + 0.35
-    points = np.r_[ring, ring + 1.595 * np.array([np.cos(angles[3]), np.sin(angles[3])])]
+    points = np.r_[ring, ring + distance * np.array([np.cos(angles[3]), np.sin(angles[3])])]
     frame = literal_table(spark, zip(range(len(points)), *points.T), "id bigint, x double, y double")
-    assert {row[-1] for row in rows_of(density_clusters(frame, "id", "x", "y", {1: 1.0}, 5))} == {0}
+    assert {row[-1] for row in rows_of(density_clusters(frame, "id", "x", "y", {1: 1.0}, 5))} == clusters

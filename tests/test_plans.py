@@ -7,6 +7,8 @@ import pytest
 from aislewise.plans import demand, experiments, lifetime, pickup, sales, shoppers, stores, supply, traffic, trips
 from aislewise.plans.pickup.sql import SESSION_VOLUME_FEATURES
 from aislewise.plans.supply.sql import HOURLY_ORDER_COUNTS
+from aislewise.plans.traffic.counts import daily_traffic
+from aislewise.sources.tables import read_table
 from aislewise.streaming import stream_hourly_order_counts
 from tests.comparison import assert_matches_sql
 
@@ -51,6 +53,17 @@ def test_local_date_spans_reach_the_scan_as_utc_bounds(plan_of):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(window_ends_at", plan_of(experiments.snow_day_deltas))
 
 
+def test_traffic_dates_are_filtered_below_the_first_exchange(spark, data_dir):
+    july = daily_traffic(read_table(spark, data_dir, "store_traffic")).where("cal_date >= date'2018-07-01'")
+    assert "2018-07-01" in july._jdf.queryExecution().executedPlan().toString().rpartition("Exchange")[2]
+
+
+def test_payloads_are_parsed_before_any_shuffle(plan_of):
+    assert not re.search(
+        r"hashpartitioning\(.*payload", plan_of(supply.gap_hourly_table) + plan_of(experiments.snow_day_deltas)
+    )
+
+
 def test_revisions_are_cut_down_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 3, Partial", plan_of(experiments.rain_forecast_revisions))
 

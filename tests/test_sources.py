@@ -7,11 +7,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from aislewise.plans.shoppers import shopper_composite_scores
 from aislewise.session import shared_folder
 from aislewise.sources.delimited import normalize_names, read_delimited
+from aislewise.sources.folders import HINT, Folder
 from aislewise.sources.keyed_table import KeyedTable
 from aislewise.sources.outputs import Outputs
 from aislewise.sources.tables import literal_table, read_extracts
+from tests import made_up
 from tests.comparison import assert_same_rows, rows_of
 
 JANUARY, MARCH = date(2021, 1, 5), date(2021, 3, 5)
@@ -20,7 +23,7 @@ SCHEMA = "day date, key int, version bigint, amount bigint"
 
 @pytest.fixture
 def table(spark, tmp_path) -> KeyedTable:
-    return KeyedTable(spark, str(tmp_path), SCHEMA, ["day", "key"], "day")
+    return KeyedTable(spark, str(tmp_path), SCHEMA, ["day", "key"], "day", "key")
 
 
 def test_extracts_are_stacked_by_column_name(spark, tmp_path):
@@ -56,18 +59,67 @@ def test_a_rerun_supersedes_the_output_and_a_failed_run_does_not(spark, tmp_path
 
 def test_a_stage_is_built_once_unless_asked_again(spark, tmp_path):
     outputs = Outputs(spark, str(tmp_path))
-    assert outputs.stage("stage", lambda: spark.range(3)).count() == 3
-    assert outputs.stage("stage", lambda: spark.range(5)).count() == 3
-    assert outputs.stage("stage", lambda: spark.range(0), resume=False).count() == 0
+    assert outputs.stage("stage", lambda: spark.range(3), "same").count() == 3
+    assert outputs.stage("stage", lambda: spark.range(5), "same").count() == 3
+    assert outputs.stage("stage", lambda: spark.range(0), "same", resume=False).count() == 0
 
 
-def test_upsert_keeps_the_newest_row_and_rewrites_only_touched_periods(spark, table, tmp_path):
+def test_a_rebuild_that_stopped_after_its_first_stage_renews_the_later_ones(spark, tmp_path):
+    outputs = Outputs(spark, str(tmp_path))
+
+    def run(rows: int) -> int:
+        clean = outputs.stage("clean", lambda: spark.range(rows), "same")
+        return outputs.stage("daily", lambda: clean, outputs.stamp("clean")).count()
+
+    assert run(3) == 3
+    outputs.stage("clean", lambda: spark.range(5), "same", resume=False)
+    assert run(9) == 5
+
+
+def test_stored_stages_follow_changed_input(spark, tables, tmp_path):
+    def scored(shoppers: list[dict] | None) -> int:
+        folder = made_up.write_tables(tmp_path / "tables", {"shoppers": shoppers} if shoppers else {})
+        return shopper_composite_scores(spark, folder, f"{tmp_path}/out").count()
+
+    assert 0 < scored(tables["shoppers"][:200]) < scored(tables["shoppers"]) == scored(None)
+    assert len(list(tmp_path.glob("out/shopper_segments/*/v*"))) == 2
+
+
+def test_a_batch_of_one_entity_rewrites_one_bucket_and_lists_no_versions(spark, table, tmp_path, monkeypatch):
+    table.add(literal_table(spark, [(day, key, 1, 1) for day in (JANUARY, MARCH) for key in (1, 5000)], SCHEMA), 0)
+    monkeypatch.delattr(Folder, "versions")
+    table.add(literal_table(spark, [(MARCH, 5000, 1, 1)], SCHEMA), 1)
+    assert [path.name for path in tmp_path.glob("v00000002/part=*")] == ["part=2021-03-05_9"]
+    assert sorted(row[-1] for row in rows_of(table.read())) == [1, 1, 1, 2]
+
+
+@pytest.mark.parametrize("hint", ["", "v00000001", "v00000009"])
+def test_a_torn_or_outdated_hint_is_harmless(spark, tmp_path, hint):
+    folder = Folder(spark, str(tmp_path))
+    for _ in range(3):
+        folder.finish(folder.next_version(), {})
+    folder._write(folder._location.suffix(f"/{HINT}"), hint)
+    (tmp_path / "v00000004").mkdir()
+    assert (folder.latest_version(), folder.next_version()) == ("v00000003", "v00000005")
+
+
+def test_expiry_removes_only_the_writers_own_outdated_versions(spark, table, tmp_path):
+    batch = literal_table(spark, [(MARCH, 1, 1, 1)], SCHEMA)
+    table.add(batch, 0)
+    expiring = KeyedTable(spark, str(tmp_path), SCHEMA, ["day", "key"], "day", "key", keep_states=2)
+    for batch_id in (1, 2, 3):
+        expiring.add(batch, batch_id)
+    assert sorted(path.name[-1] for path in tmp_path.glob("v*")) == ["1", "3", "4"]
+    assert rows_of(table.read()) == [(MARCH, 1, 4, 4)]
+
+
+def test_upsert_keeps_the_newest_row_and_rewrites_only_touched_days(spark, table, tmp_path):
     table.upsert(literal_table(spark, [(JANUARY, 1, 1, 10), (MARCH, 1, 5, 20), (MARCH, 1, 4, 0)], SCHEMA), ["version"])
     batch = literal_table(spark, [(MARCH, 1, 3, 30), (MARCH, 2, 1, None)], SCHEMA)
     for _ in range(2):
         table.upsert(batch, ["version"])
         assert_same_rows(rows_of(table.read()), [(JANUARY, 1, 1, 10), (MARCH, 1, 5, 20), (MARCH, 2, 1, None)])
-    assert [path.name for path in Path(tmp_path, "v00000002").glob("period=*")] == ["period=2021-03-01"]
+    assert [path.name for path in Path(tmp_path, "v00000002").glob("part=*")] == ["part=2021-03-05_0"]
     assert table.expired_versions() == [f"{tmp_path}/v00000002"]
 
 

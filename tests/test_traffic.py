@@ -5,12 +5,15 @@ from datetime import date
 import numpy as np
 import pytest
 
+from aislewise.models.tree_settings import TreeSettings
 from aislewise.plans import sales, traffic
 from aislewise.plans.calendars.backtest import calendar_trees
 from aislewise.plans.sales.sql import SALES_LOG_DIFF_FRAME
 from aislewise.plans.traffic import sql
+from aislewise.plans.traffic.counts import read_clean_traffic
 from aislewise.plans.traffic.files import gather_store_files
-from aislewise.plans.traffic.forecast import forecast_days
+from aislewise.plans.traffic.forecast import forecast_days, relative_folds, trading_days
+from aislewise.session import materialize
 from aislewise.sources.outputs import Outputs
 from aislewise.sources.tables import literal_table, read_table
 from tests import made_up
@@ -77,8 +80,8 @@ def test_backtest_finds_the_planted_calendar_effects(spark, data_dir, tmp_path):
     assert dict(rows_of(Outputs(spark, str(tmp_path)).read_table("traffic_store_scores"))) == pytest.approx(scores)
 
 
-@pytest.mark.parametrize(("learner", "log_target", "per_store"), [("boosting", True, False), ("forest", False, True)])
-def test_a_month_is_forecast_without_the_month_before(spark, data_dir, learner, log_target, per_store):
+@pytest.mark.parametrize(("learner", "log_target"), [("boosting", True), ("forest", False)])
+def test_a_month_is_forecast_without_the_month_before(spark, data_dir, learner, log_target):
     def february(later_size: int):
         rows = [(2, date(2018, 1, 20), 5.0), (2, date(2018, 2, 1), 5.0)] + [
             (1, day, made_up.day_factor(day) * (100 if day.year == 2017 else later_size))
@@ -87,7 +90,7 @@ def test_a_month_is_forecast_without_the_month_before(spark, data_dir, learner,
         days = literal_table(spark, rows, "store_id bigint, cal_date date, actual double")
         calendar = read_table(spark, data_dir, "calendar_days")
         settings = calendar_trees(learner)
-        forecasts = forecast_days(days, calendar, [201802], settings, log_target, per_store)
+        forecasts = forecast_days(days, calendar, [201802], settings, log_target)
         return as_pandas(forecasts, "store_id", "cal_date")
 
     steady, booming = february(100), february(900)
@@ -96,6 +99,31 @@ def test_a_month_is_forecast_without_the_month_before(spark, data_dir, learner,
     assert (steady.forecast / steady.actual - 1).abs().median() < 0.05
 
 
+def test_two_stores_keep_their_opposite_responses_to_promotions(spark, data_dir):
+    span = made_up.days(date(2017, 1, 1), date(2018, 4, 30))
+    rows = [
+        (store, day, 100 * lift ** made_up.has_promotion(day)) for store, lift in ((1, 2.0), (2, 0.5)) for day in span
+    ]
+    days = literal_table(spark, rows, "store_id bigint, cal_date date, actual double")
+    calendar = read_table(spark, data_dir, "calendar_days")
+    forecasts = as_pandas(forecast_days(days, calendar, [201802, 201803], calendar_trees("boosting")))
+    promoted = forecasts[forecasts.cal_date.map(made_up.has_promotion)]
+    assert promoted.groupby("store_id").forecast.median().tolist() == pytest.approx([200, 50], rel=0.05)
+
+
+def test_weekday_and_the_planted_promotion_drive_traffic(spark, data_dir):
+    ranked = as_pandas(traffic.traffic_feature_importance(spark, data_dir), "place")
+    assert set(ranked.kind) == {"season", "holiday", "promotion"} and (ranked.kind == "season").sum() == 19
+    assert ranked.feature[0] == "weekday" and ranked.kind[1] == "promotion"
+    assert ranked.importance.sum() == pytest.approx(1) and ranked.importance[ranked.nonzero_days == 0].eq(0).all()
+    days = sql_frame(data_dir, f"""
+        SELECT isodow(cal_date) > 1 AS after_monday FROM ({sql.TRAFFIC_CLEAN_HOURLY})
+        WHERE cal_date IN (SELECT cal_date FROM calendar_days) AND {TRADING_DAY}
+        GROUP BY store_id, cal_date HAVING sum(in_clean) > 0
+    """)
+    assert (ranked.store_days[0], ranked.nonzero_days[0]) == (len(days), days.after_monday.sum())
+
+
 def test_published_forecasts_cover_the_span_and_resume(spark, tables, data_dir, tmp_path):
     published = traffic.traffic_forecast_publish(spark, data_dir, str(tmp_path))
     wanted = f"cal_date BETWEEN '2018-06-03' AND '2018-10-13' AND {TRADING_DAY}"
@@ -124,8 +152,16 @@ def test_searched_traffic_models_explain_the_promotions(spark, data_dir):
     scores = as_pandas(traffic.traffic_model_search(spark, data_dir, first_month=201806, draws=2))
     days = made_up.days(date(2018, 6, 1), date(2018, 8, 12))
     unexplained = np.var([np.log(made_up.PROMOTION_LIFT) * made_up.has_promotion(day) for day in days]) * len(days)
+    calendar = read_table(spark, data_dir, "calendar_days")
+    store_days = materialize(trading_days(read_clean_traffic(spark, data_dir), calendar))
+    first, months = scores.iloc[0], [201806, 201807, 201808]
+    settings = TreeSettings(depth=int(first.depth), trees=int(first.trees), min_leaf_rows=int(first.min_leaf_rows))
+    forecasts = as_pandas(forecast_days(store_days, calendar, months, settings))
+    levels_alone = as_pandas(relative_folds(store_days, months, log_target=True).where("role = 'target'"))
     assert scores.months.tolist() == [3, 3]
-    assert scores.squared_error.max() < 0.5 * unexplained
+    assert first.squared_error == pytest.approx((np.log(forecasts.forecast / forecasts.actual) ** 2).sum())
+    explained = (levels_alone.label**2).sum() - scores.squared_error.max()
+    assert explained > 0.5 * unexplained * forecasts.store_id.nunique()
 
 
 def test_sales_follow_promotions_that_moved_since_last_year(spark, data_dir):

@@ -8,6 +8,7 @@ from aislewise.plans import shoppers, stores
 from aislewise.plans.stores.sql import STORE_WAGE_PRESSURE
 from aislewise.sources.outputs import Outputs
 from aislewise.sources.tables import literal_table
+from tests import made_up
 from tests.comparison import as_pandas, assert_same_rows, brute_force_clusters, pairwise_auc, rows_of, sql_frame
 
 
@@ -16,8 +17,20 @@ def pressure(data_dir):
     return sql_frame(data_dir, STORE_WAGE_PRESSURE).pivot(index="store_id", columns="measure")
 
 
+def ward_cost(points: np.ndarray, segments: int) -> float:
+    """The summed squared distance to segment means after merging by Ward's rule."""
+    centres, sizes, cost = points.copy(), np.ones(len(points)), 0.0
+    while len(sizes) > segments:
+        costs = np.square(centres[:, None] - centres).sum(axis=2) / (1 / sizes[:, None] + 1 / sizes)
+        np.fill_diagonal(costs, np.inf)
+        kept, merged = pair = list(np.unravel_index(costs.argmin(), costs.shape))
+        centres[kept], sizes[kept] = np.average(centres[pair], axis=0, weights=sizes[pair]), sizes[pair].sum()
+        centres, sizes, cost = np.delete(centres, merged, axis=0), np.delete(sizes, merged), cost + costs.min()
+    return cost
+
+
 def test_both_signup_models_find_that_the_vehicle_matters(spark, data_dir, tmp_path):
-    rows = as_pandas(shoppers.signup_conversion_model(spark, data_dir, str(tmp_path)))
+    rows = as_pandas(shoppers.signup_conversion_model(spark, data_dir, str(tmp_path), strengths=(0.1, 10.0, 1e4)))
     assert set(rows.check_days) == {-1, 2, 9, 31}
     assert 23 in set(rows.vehicle_age)
     tested = rows[rows.held_out]
@@ -27,6 +40,18 @@ def test_both_signup_models_find_that_the_vehicle_matters(spark, data_dir, tmp_p
         assert ranking.where("place = 1").first().feature == "vehicle_days"
 
 
+def test_signups_may_come_from_600_channels(spark, tables, tmp_path):
+    applicants = enumerate(tables["shoppers"] + tables["shoppers"][1:] + tables["shoppers"][2:])
+    campaigns = [row | {"shopper_id": number, "channel": f"campaign {number % 600}"} for number, row in applicants]
+    folder = made_up.write_tables(tmp_path / "tables", {"shoppers": campaigns})
+    tested = as_pandas(
+        shoppers.signup_conversion_model(spark, folder, str(tmp_path), strengths=(1.0,)).where("held_out")
+    )
+    for model in ("logistic", "forest"):
+        assert pairwise_auc(tested.converted, tested[f"{model}_probability"]) > 0.85
+        assert Outputs(spark, str(tmp_path)).read_table(f"signup_{model}_importance").count() > 500
+
+
 def test_incident_model_solves_the_poisson_equations(spark, data_dir):
     rows = as_pandas(shoppers.incident_count_model(spark, data_dir)).merge(sql_frame(data_dir, "FROM shoppers"))
     assert rows.expected_incidents.isna().equals(rows.channel == "referral")
@@ -44,6 +69,7 @@ def test_segments_separate_the_planted_trends_and_are_profiled(spark, data_dir,
     points = pressure["pressure"]
     within_segments = ((points - points.groupby(segment).transform("mean")) ** 2).mean().sum()
     assert within_segments < 0.25 * points.var().sum()
+    assert within_segments * len(points) <= 3 * ward_cost(points.to_numpy(), 7)
 
     profile = as_pandas(stores.store_segment_profile(spark, data_dir)).pivot(index="segment", columns="measure")
     assert np.allclose(profile["share"], (pressure["trend"] > 1).groupby(segment).mean())
@@ -57,7 +83,7 @@ def test_few_distinct_points_get_a_segment_each(spark, distinct):
     assert sorted(segment for _, segment in found) == list(range(distinct))
 
 
-def test_ward_keeps_a_remote_few_apart_from_two_crowds(spark):
+def test_splitting_keeps_a_remote_few_apart_from_two_crowds(spark):
     random = np.random.default_rng(10)
     planted = np.repeat([0, 1, 2], [900, 600, 3])
     x = np.array([0, 10, 400])[planted] + random.normal(size=len(planted))
