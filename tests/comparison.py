@@ -67,7 +67,9 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     with duckdb_over(data_dir) as connection:
         expected = connection.sql(sql)
         assert frame.columns == expected.columns
-        assert_same_rows(rows_of(frame), expected.fetchall())
+        rows = expected.fetchall()
+    assert rows, "two empty results prove nothing"
+    assert_same_rows(rows_of(frame), rows)
 
 
 def _same(a: object, b: object, tolerance: float) -> bool:
