@@ -54,6 +54,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_and_release(frame: DataFrame) -> DataFrame:
+    """``materialize``, then free the frame's shuffle files at once rather than at some later garbage collection."""
+    stored = materialize(frame)
+    frame._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    return stored
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame in executor memory and disk while it is read repeatedly. Lost blocks are recomputed."""
