@@ -23,10 +23,10 @@ _SPANS = "array<struct<start: int, length: int>>"
 def format_conversations(
     turns: DataFrame, trained_role: str = "assistant", part_turns: int = 1024, part_bytes: int = 1 << 24
 ) -> DataFrame:
-    """Return ``conv_id``, ``part``, ``n_messages``, ``formatted`` and ``loss_spans`` for each conversation.
+    """Return ``conv_id``, ``is_split``, ``part``, ``n_messages``, ``formatted`` and ``loss_spans``.
 
     A loss span is the start, from 0, and the length in code points of one text of the trained role.
-    A conversation with more than ``part_turns`` turns or ``part_bytes`` of text is continued in further
+    A conversation with more than ``part_turns`` turns or ``part_bytes`` of text is split into several
     rows, numbered by ``part``, so that none has to fit in one task. A turn is never cut.
 
     Turns are ordered by ``turn`` with nulls last, and ties by role and text. Repeated rows are all
@@ -37,11 +37,11 @@ def format_conversations(
         F.isnull("turn").alias("unplaced"), "turn", whole_text("role").alias("role"), whole_text().alias("text")
     )
     parts = _with_parts(turns.select("conv_id", turn.alias("turn")), part_turns, part_bytes)
-    collected = parts.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-    messages = collected.select("conv_id", "part", _merged(F.col("turns")).alias("messages"))
+    key = ["conv_id", "is_split", "part"]
+    collected = parts.groupBy(*key).agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    messages = collected.select(*key, _merged(F.col("turns")).alias("messages"))
     return messages.select(
-        "conv_id",
-        "part",
+        *key,
         F.size("messages").alias("n_messages"),
         F.array_join(F.transform("messages", _rendered), "").alias("formatted"),
         _loss_spans(F.col("messages"), trained_role).alias("loss_spans"),
@@ -72,14 +72,14 @@ def _with_parts(turns: DataFrame, part_turns: int, part_bytes: int) -> DataFrame
     keyed = turns.withColumn("conversation", F.struct("conv_id"))
     loads = keyed.groupBy("conversation").agg(F.sum(load).alias("total"))
     oversized = materialize(loads.where(F.col("total") > part_bytes))
-    first_part = F.lit(0).cast("long").alias("part")
+    unsplit = ["conv_id", "turn", F.lit(False).alias("is_split"), F.lit(0).cast("long").alias("part")]
     if oversized.isEmpty():
-        return turns.select("conv_id", "turn", first_part)
+        return turns.select(*unsplit)
     sized = lookup(keyed, oversized, ["conversation"], "left")
     long = sized.where("total is not null").withColumn("origin", F.spark_partition_id())
     placed = with_running_totals(long, ["conv_id"], ["turn", "origin"], {"load": load})
-    later_parts = placed.select("conv_id", "turn", F.floor((F.col("load_running") - load) / part_bytes))
-    return sized.where("total is null").select("conv_id", "turn", first_part).union(later_parts)
+    split = placed.select("conv_id", "turn", F.lit(True), F.floor((F.col("load_running") - load) / part_bytes))
+    return sized.where("total is null").select(*unsplit).union(split)
 
 
 def _escaped(text: Column) -> Column:

@@ -29,25 +29,22 @@ def chat_training_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_digests(formatted: DataFrame) -> DataFrame:
     """Read formatted conversations back, and count and digest their turns and the text under the loss mask.
 
-    A SHA-256 cannot be put together from parts, so the parts of a conversation meet in one row here.
+    A SHA-256 cannot be put together from parts, so the parts of a split conversation meet in one row here.
     """
-    parsed = formatted.withColumn("turns", parsed_turns(F.col("formatted")))
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    loss = masked_text(F.col("formatted"), F.col("loss_spans"))
-    part = F.struct("part", F.array_join(lines, "").alias("transcript"), loss.alias("loss"))
-    whole = parsed.groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        F.sum("n_messages").alias("n_messages"),
-        F.sum(F.length("formatted")).alias("formatted_chars"),
-        F.sort_array(F.collect_list(part)).alias("parts"),
-    )
-    all_loss = F.array_join("parts.loss", "")
+    counts = {"n_turns": F.size("turns"), "n_messages": F.col("n_messages"), "formatted_chars": F.length("formatted")}
+    texts = {"transcript": F.array_join(lines, ""), "loss": masked_text(F.col("formatted"), F.col("loss_spans"))}
+    parts = formatted.withColumn("turns", parsed_turns(F.col("formatted"))).withColumns(counts | texts)
+    in_order = F.sort_array(F.collect_list(F.struct("part", *texts)))
+    totals = [*map(F.sum, counts), *[F.array_join(in_order[name], "") for name in texts]]
+    rejoined = parts.where("is_split").groupBy("conv_id").agg(*totals)
+    whole = parts.where("not is_split").select("conv_id", *counts, *texts).union(rejoined)
     return whole.select(
         "conv_id",
         "n_turns",
-        F.sha2(F.array_join("parts.transcript", ""), 256).alias("turns_sha256"),
-        F.length(all_loss).cast("long").alias("loss_chars"),
-        F.sha2(all_loss, 256).alias("loss_sha256"),
+        F.sha2("transcript", 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
         "formatted_chars",
         "n_messages",
     )
