@@ -23,10 +23,16 @@ from aislewise.session import task_count
 
 
 def encode_documents(
-    documents: DataFrame, tokenizer_path: str | None = None, chunk_bytes: int = 512, bundle_bytes: int = BATCH_BYTES
+    documents: DataFrame,
+    tokenizer_path: str | None = None,
+    decode: bool = False,
+    chunk_bytes: int = 512,
+    bundle_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Return ``doc_id``, ``token_ids`` and ``reused_bytes`` (text whose ids were encoded elsewhere) per row.
 
+    ``decode`` adds what ``with_decoded_text`` would, without a second Python worker per task.
+
     The ids are exactly those of the tokenizers library for the whole text, whatever the chunk size. A
     null or empty text has no ids, long texts are encoded whole, repeated rows and null ids are
     returned as they come, and other columns are ignored.
@@ -66,7 +72,8 @@ def encode_documents(
         owned = received["digest"].filter(received["owned"]).to_pylist()
         reused.values[[places[digest] for digest in [*unshared, *owned]]] = 0
         reused_bytes = reused.totals(reused.values)
-        return pa.table({"doc_id": bundle["doc_id"], "token_ids": tokens.lists(), "reused_bytes": reused_bytes})
+        rows = pa.table({"doc_id": bundle["doc_id"], "token_ids": tokens.lists(), "reused_bytes": reused_bytes})
+        return rows.append_column("decoded", _decoded(tokens, encoder().spellings)) if decode else rows
 
     bundles = _bundled(documents, bundle_bytes).groupBy("bundle")
     # A bundle lists a chunk once, so even a chunk of every document has only one row per bundle here.
@@ -80,7 +87,7 @@ def encode_documents(
     owned = shared.where("owned").select("holder", "digest")
     encoded = bundles.cogroup(owned.groupBy("holder")).applyInArrow(encode_owned, "digest binary, ids binary")
     received = shared.join(encoded, "digest").select("holder", "digest", "owned", "ids")
-    result = "doc_id long, token_ids array<int>, reused_bytes long"
+    result = "doc_id long, token_ids array<int>, reused_bytes long" + (", decoded string" if decode else "")
     return bundles.cogroup(received.groupBy("holder")).applyInArrow(assemble, result)
 
 
@@ -94,12 +101,16 @@ def with_decoded_text(encoded: DataFrame, tokenizer_path: str | None = None) ->
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        parts = (spellings().decode(ids) for ids in Ragged.of_lists(lists).batches(BATCH_BYTES))
-        return pa.array([text.tobytes().decode(errors="replace") for part in parts for text in part], pa.string())
+        return _decoded(Ragged.of_lists(lists), spellings())
 
     return encoded.withColumn("decoded", decode("token_ids"))
 
 
+def _decoded(ids: Ragged, spellings: Spellings) -> pa.Array:
+    parts = map(spellings.decode, ids.batches(BATCH_BYTES))
+    return pa.array([text.tobytes().decode(errors="replace") for part in parts for text in part], pa.string())
+
+
 def _bundled(documents: DataFrame, bundle_bytes: int) -> DataFrame:
     """Compress each text and deal the rows into bundles, in a way that a repeated task repeats."""
     row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + 64

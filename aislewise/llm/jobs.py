@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from aislewise.llm import warc
 from aislewise.llm.arrays import Ragged
 from aislewise.llm.chat import format_conversations, masked_text, parsed_turns
-from aislewise.llm.chunked_bpe import encode_documents, with_decoded_text
+from aislewise.llm.chunked_bpe import encode_documents
 from aislewise.llm.decontamination import contamination
 from aislewise.llm.embedding_dedup import embedding_near_duplicates
 from aislewise.llm.jaccard_join import jaccard_join
@@ -101,7 +101,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_path: str | Non
 
 def tokens_with_digests(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """The ``token_ids`` of documents, with SHA-256 digests of the ids and of their decoded text."""
-    return with_decoded_text(encode_documents(documents, tokenizer_path), tokenizer_path).select(
+    return encode_documents(documents, tokenizer_path, decode=True).select(
         "doc_id",
         _token_count(),
         F.sha2(F.btrim(F.to_json("token_ids"), F.lit("[]")), 256).alias("ids_sha256"),

@@ -14,7 +14,7 @@ from aislewise.llm.arrays import Ragged, offsets_of
 from aislewise.llm.texts import SPACE
 
 DEFAULT_FILE = "byte_bpe_50k.json"
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 _WORDS_PER_CALL = 256
 
 # Byte-level vocabularies show these bytes as themselves, and the others as the characters from U+0100 on.
