@@ -1,13 +1,9 @@
 """Jobs over a corpus folder. Each applies one operator to a whole table and reports on every row."""
 
-import zlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.llm import warc
-from aislewise.llm.arrays import Ragged
 from aislewise.llm.chat import format_conversations, masked_text, parsed_turns
 from aislewise.llm.chunked_bpe import encode_documents
 from aislewise.llm.decontamination import contamination
@@ -54,15 +50,10 @@ def token_file_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_path: str | None = None, end_id: int = 2
 ) -> DataFrame:
     """Write all documents as compressed token files, and report each one's place and checksum from the files."""
-
-    @F.arrow_udf("long")
-    def crc32(lists: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(ids.astype("<u4")) for ids in Ragged.of_lists(lists)], pa.int64())
-
     folder = _run_folder(spark, out_dir, "tokens")
     write_token_files(read_corpus_table(spark, data_dir, "documents"), folder, end_id, tokenizer_path)
     stored = read_token_files(spark, folder)
-    return stored.select("doc_id", "start", _token_count(), crc32("token_ids").alias("ids_crc32"))
+    return stored.select("doc_id", "start", _token_count(), "ids_crc32")
 
 
 def document_token_counts(

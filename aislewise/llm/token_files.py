@@ -72,7 +72,7 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Return ``doc_id``, ``start`` (the number of ids before it) and ``token_ids`` of every document.
+    """Return ``doc_id``, ``start`` (the number of ids before it), ``token_ids`` and their ``ids_crc32``.
 
     Each block is fetched and decoded on its own. A block that fails a checksum fails the read.
     """
@@ -86,12 +86,16 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 for block in blocks:
                     stored = file.read_at(block["size"], block["offset"])
                     doc_ids, tokens = _unpack_block(stored, table, f"{name} at byte {block['offset']}")
-                    starts = block["start"] + tokens.offsets[:-1]
-                    yield pa.record_batch({"doc_id": doc_ids, "start": starts, "token_ids": tokens.lists()})
+                    ids = {"token_ids": tokens.lists(), "ids_crc32": list(map(_crc32, tokens))}
+                    yield pa.record_batch({"doc_id": doc_ids, "start": block["start"] + tokens.offsets[:-1], **ids})
 
     checkpoints = spark.read.schema(f"{_BLOCKS}, start long").parquet(f"{source}/checkpoints")
     spread = checkpoints.repartitionByRange(task_count(spark), "start").sortWithinPartitions("start")
-    return spread.mapInArrow(read, "doc_id long, start long, token_ids array<int>")
+    return spread.mapInArrow(read, "doc_id long, start long, token_ids array<int>, ids_crc32 long")
+
+
+def _crc32(ids: np.ndarray) -> int:
+    return zlib.crc32(ids.astype("<u4"))
 
 
 def _closed(tokens: Ragged, end_id: int) -> Ragged:
@@ -136,7 +140,7 @@ def _pack_block(doc_ids: pa.Array, tokens: Ragged, table: FrequencyTable) -> byt
     states, words = table.encode(tokens.values)
     columns = [doc_ids.fill_null(0).to_numpy(), doc_ids.is_null().to_numpy(zero_copy_only=False), tokens.lengths]
     sections = [np.rec.fromarrays(columns, dtype=_DOCUMENT), states.astype("<u8"), words.astype("<u4")]
-    ids_checksum = zlib.crc32(tokens.values.astype("<u4"))
+    ids_checksum = _crc32(tokens.values)
     header = struct.pack(_BLOCK_HEADER, len(tokens), len(tokens.values), len(states), len(words), ids_checksum)
     body = header + b"".join(section.tobytes() for section in sections)
     return body + zlib.crc32(body).to_bytes(4, "little")
@@ -151,7 +155,7 @@ def _unpack_block(stored: bytes, table: FrequencyTable, where: str) -> tuple[pa.
     states = np.frombuffer(sections, "<u8", n_lanes, documents.nbytes)
     words = np.frombuffer(sections, "<u4", n_words, documents.nbytes + states.nbytes)
     ids = table.decode(states, words, n_tokens)
-    if zlib.crc32(ids.astype("<u4")) != ids_checksum:
+    if _crc32(ids) != ids_checksum:
         raise ValueError(f"The ids decoded from {where} fail their checksum")
     doc_ids = pa.array(documents["doc_id"].copy(), mask=documents["no_id"].copy())
     return doc_ids, Ragged(ids, offsets_of(documents["length"]))
