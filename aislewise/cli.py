@@ -16,21 +16,23 @@ from aislewise import plans, streaming
 from aislewise.session import build_session
 from aislewise.sources.outputs import Outputs
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs() -> Jobs:
     """Every job by name."""
     areas = [module.name for module in pkgutil.iter_modules(plans.__path__) if module.ispkg]
     packages = [*[importlib.import_module(f"{plans.__name__}.{area}") for area in areas], streaming]
     return {name: getattr(package, name) for package in packages for name in package.__all__}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
     """A subcommand per job, with an option per argument."""
     parser = argparse.ArgumentParser(prog="aislewise", description="Retail and delivery analytics on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         _session, *parameters = inspect.signature(job).parameters.values()
@@ -40,14 +42,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
     """Run one job, then publish its result or show its first rows."""
-    arguments = vars(build_parser().parse_args(argv))
+    jobs = jobs or all_jobs()
+    arguments = vars(build_parser(jobs).parse_args(argv))
     name, result_dir = arguments.pop("job"), arguments.pop("result_dir")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("aislewise").setLevel(logging.INFO)
     spark = build_session()
-    result = all_jobs()[name](spark, **arguments)
+    result = jobs[name](spark, **arguments)
     if result_dir:
         Outputs(spark, result_dir).write_table(name, result)
     else:

@@ -87,6 +87,7 @@ def customer_lifetime_value(
         expected_purchases(purchases, weeks).alias("expected_purchases"),
         expected_spend(spend).alias("expected_spend"),
     )
+    values = materialize(values)
     Outputs(spark, out_dir).write_reports(
         purchase_parameters=_fit_table(spark, purchases, BGNBD_PARAMETERS),
         spend_parameters=_fit_table(spark, spend, SPEND_PARAMETERS),
