@@ -44,7 +44,7 @@ def json_fields(payload: ColumnOrName, schema: str) -> Column:
 
 
 def is_json(payload: ColumnOrName) -> Column:
-    """Whether the text is readable JSON."""
+    """Whether the text is one readable JSON object."""
     return F.try_parse_json(_if_whole(payload)).isNotNull()
 
 
@@ -54,9 +54,9 @@ def json_payload(*columns: ColumnOrName) -> Column:
 
 
 def _if_whole(payload: ColumnOrName) -> Column:
-    """The text if it is one JSON value. Spark's parsers stop at the value's end and ignore what follows."""
-    followed = F.concat(F.lit("["), payload, F.lit(",0,0]"))
-    return F.when(F.json_array_length(followed) == 3, as_column(payload))
+    """The text if it is one JSON object. Spark's parsers stop at the object's end and ignore what follows."""
+    followed = F.concat(F.lit("["), payload, F.lit(",{},{}]"))
+    return F.when(F.array_size(F.from_json(followed, "array<struct<unread: int>>")) == 3, as_column(payload))
 
 
 def _two_digit_number(text: ColumnOrName, pattern: str) -> Column:

@@ -272,7 +272,8 @@ def visits(draw):
                     "converted": draw.random() < 0.2,
                 }
             )
-    return resend(draw, spoil(draw, rows, keep=("stage", "visit_date")))
+    rows = resend(draw, spoil(draw, rows, keep=("stage", "visit_date")))
+    return [row | {"zone_id": position % 4 or None} for position, row in enumerate(rows)]
 
 
 def pickup_sessions(draw):
