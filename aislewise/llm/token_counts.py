@@ -3,7 +3,6 @@
 import json
 import re
 from collections.abc import Iterator, Mapping
-from functools import lru_cache, partial
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
@@ -17,8 +16,6 @@ from aislewise.llm.tables import id_and_text
 from aislewise.llm.texts import text_batches
 from aislewise.llm.vocabulary import Memo, chained, per_worker, split_words
 
-_REMEMBERED_PIECES = 1 << 16
-
 
 def count_tokens(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Return ``doc_id``, ``n_bytes`` and ``n_tokens`` for every row, in one pass without a shuffle.
@@ -68,11 +65,10 @@ class TokenCounter:
     def __init__(self, content: str):
         spec = json.loads(content)
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"])
-        ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}
+        self._ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}
         specials = sorted((token["content"] for token in spec["added_tokens"]), key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})")
         self._splitter = ByteLevel(add_prefix_space=False)
-        self._count_piece = lru_cache(_REMEMBERED_PIECES)(partial(symbols_after_merging, ranks=ranks))
         self._counts_of = Memo(self._count_words)
 
     def __call__(self, texts: Ragged) -> np.ndarray:
@@ -91,6 +87,6 @@ class TokenCounter:
                 else:
                     pieces = [piece for piece, _ in self._splitter.pre_tokenize_str(part)]
                     sizes.extend(map(len, pieces))
-                    counts.extend(map(self._count_piece, pieces))
+                    counts.extend(symbols_after_merging(piece, self._ranks) for piece in pieces)
         first_pieces = np.searchsorted(offsets_of(sizes), words.offsets)
         return np.diff(offsets_of(counts)[first_pieces]).tolist()

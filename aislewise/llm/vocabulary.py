@@ -14,7 +14,8 @@ from aislewise.llm.arrays import Ragged, offsets_of
 from aislewise.llm.texts import SPACE
 
 DEFAULT_FILE = "byte_bpe_50k.json"
-REMEMBERED_WORDS = 500_000
+MEMO_BYTES = 64 << 20
+_ENTRY_BYTES = 140
 _WORDS_PER_CALL = 256
 
 # Byte-level vocabularies show these bytes as themselves, and the others as the characters from U+0100 on.
@@ -54,20 +55,23 @@ def chained(words: Ragged) -> list[str]:
     return [run.tobytes().decode() for run in words.merged(np.flatnonzero(apart))]
 
 
-class Memo[K, V]:
-    """Remembers a bounded number of results of a function that works on many keys at a time."""
+class Memo[T]:
+    """Remembers, within a bounded number of bytes, the results of a function that takes many words at a time."""
 
-    def __init__(self, compute: Callable[[list[K]], list[V]]):
+    def __init__(self, compute: Callable[[list[bytes]], list[T]]):
         self._compute = compute
-        self._known: dict[K, V] = {}
+        self._known: dict[bytes, T] = {}
+        self._bytes = 0
 
-    def __call__(self, keys: list[K]) -> list[V]:
-        results = list(map(self._known.get, keys))
+    def __call__(self, words: list[bytes]) -> list[T]:
+        results = list(map(self._known.get, words))
         missing = [place for place, result in enumerate(results) if result is None]
-        for place, result in zip(missing, self._compute([keys[place] for place in missing]), strict=True):
-            results[place] = self._known[keys[place]] = result
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known = dict(zip(keys, results, strict=True))
+        new = [words[place] for place in missing]
+        for place, word, result in zip(missing, new, self._compute(new), strict=True):
+            results[place] = self._known[word] = result
+        self._bytes += sum(map(len, new)) + _ENTRY_BYTES * len(new)
+        if self._bytes > MEMO_BYTES:
+            self._known, self._bytes = dict(zip(words, results, strict=True)), 0
         return results
 
 
