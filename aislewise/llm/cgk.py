@@ -86,31 +86,32 @@ class Walk:
 
 @dataclass(frozen=True)
 class Repetition:
-    """A walk with the sorted keys of the items' windows, their starts, and a bitmap that rejects most other keys."""
+    """A walk with the sorted keys of the items' windows, their items, and a bitmap that rejects most other keys."""
 
     walk: Walk
     keys: np.ndarray
-    starts: np.ndarray
+    items: np.ndarray
     present: np.ndarray
 
     @classmethod
     def of(cls, walk: Walk, items: Ragged, starts: np.ndarray, width: int) -> Self:
-        """Index the windows of items under one walk."""
-        keys = np.concatenate([walk.keys(symbols) for _, symbols in _symbols(items, starts, width)]).ravel()
-        order = np.argsort(keys)
+        """Index the windows of items under one walk. An item lists a key once, however repetitive it is."""
+        by_window = np.concatenate([walk.keys(symbols) for _, symbols in _symbols(items, starts, width)])
+        entries = np.unique(by_window.astype(np.uint64) << 32 | items.row_at(starts).astype(np.uint64)[:, None])
+        keys = (entries >> 32).astype(np.uint32)
         present = np.zeros(8 << len(keys).bit_length(), bool)
         present[keys >> (33 - len(present).bit_length())] = True
-        return cls(walk, keys[order], starts[order // KEYS_PER_WALK].astype(np.int32), present)
+        return cls(walk, keys, entries.astype(np.uint32), present)
 
     def collisions(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each window that shares a key with a window of an item, and the start of that one."""
+        """Each window that shares a key with a window of an item, and that item."""
         keys = self.walk.keys(symbols).ravel()
         likely = np.flatnonzero(self.present.take(keys >> (33 - len(self.present).bit_length())))
         first = np.searchsorted(self.keys, keys[likely])
         found = self.keys.take(first, mode="clip") == keys[likely]
         hits, first = likely[found], first[found]
         counts = np.searchsorted(self.keys, keys[hits], "right") - first
-        return np.repeat(hits // KEYS_PER_WALK, counts), self.starts[spans(first, counts)]
+        return np.repeat(hits // KEYS_PER_WALK, counts), self.items[spans(first, counts)]
 
 
 def repetitions(items: Ragged, windows: Windows, random: np.random.Generator) -> Iterator[Repetition]:
@@ -124,14 +125,12 @@ def repetitions(items: Ragged, windows: Windows, random: np.random.Generator) ->
 
 
 def candidates(texts: Ragged, items: Ragged, windows: Windows, indexes: list[Repetition]) -> np.ndarray:
-    """Distinct rows of a text, an item that collides with it, and the byte of the text at which it would start."""
+    """Distinct rows of a text, an item, and the byte of the text at which a window that collides with it starts."""
     found = [np.empty((0, 3), np.int64)]
     for starts, symbols in _symbols(texts, windows.starts(texts), windows.width):
-        for index in indexes:
-            window, item_start = index.collisions(symbols)
-            text, item = texts.row_at(starts[window]), items.row_at(item_start)
-            place = starts[window] - texts.offsets[text] - (item_start - items.offsets[item])
-            found.append(np.stack([text, item, place], axis=1))
+        window, item = np.unique(np.hstack([index.collisions(symbols) for index in indexes]), axis=1)
+        text = texts.row_at(starts[window])
+        found.append(np.stack([text, item, starts[window] - texts.offsets[text]], axis=1))
     return np.unique(np.concatenate(found), axis=0)
 
 

@@ -107,8 +107,8 @@ class ItemSearch:
             proposed = cgk.candidates(spaced, items, windows, indexes)
             for text, item, first, last in _nearby_places(proposed, windows.width):
                 allowed, pair = self._allowed_edits(items[item]), (text, int(item_rows[item]))
-                margin = 2 * allowed + windows.stride // 2
-                passage = spaced[text][max(first - margin, 0) : last + len(items[item]) + margin]
+                reach = len(items[item]) + allowed
+                passage = spaced[text][max(first - reach, 0) : last + windows.width + reach]
                 edits = edits_within(items[item].tobytes(), passage.tobytes(), leaks.get(pair, allowed))
                 if edits is not None:
                     leaks[pair] = edits

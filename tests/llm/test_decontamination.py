@@ -46,6 +46,11 @@ def test_the_edit_bound_is_exact():
     assert ItemSearch(Ragged.of_texts([item]), LeakSettings())(Ragged.of_texts(texts)) == {(0, 0): allowed}
 
 
+def test_a_repetitive_item_in_a_long_repetitive_text():
+    search = ItemSearch(Ragged.of_texts(["0 " * 200]), LeakSettings())
+    assert search(Ragged.of_texts(["0," * 500_000, "0," * 150])) == {(0, 0): 0}
+
+
 def test_odd_rows_on_both_sides_in_several_blocks(spark):
     items = benchmark(
         spark, [(1, ITEMS[15]), (1, ITEMS[15]), (2, ITEMS[15]), (None, ITEMS[9]), (3, None), (4, ""), (5, "one id")]
