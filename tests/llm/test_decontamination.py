@@ -69,6 +69,4 @@ def test_odd_rows_on_both_sides_in_several_blocks(spark):
 
 def test_empty_tables(spark):
     assert contamination(documents(spark, []), benchmark(spark, [(1, ITEMS[9])])).collect() == []
-    assert [
-        row.contaminated for row in contamination(documents(spark, [(1, "a")]), benchmark(spark, [])).collect()
-    ] == [False]
+    assert contamination(documents(spark, [(1, "a")]), benchmark(spark, [])).collect() == [(1, False, 0, None, None)]
