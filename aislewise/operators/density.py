@@ -99,9 +99,8 @@ def _cell_links(cells: DataFrame, members: DataFrame) -> DataFrame:
     pieces = cells.withColumn("piece", F.xxhash64("setting", "cell"))
     spots = members.select("x", "y", F.xxhash64("setting", "cell").alias("piece"))
     ours, theirs = (
-        pieces.withColumnsRenamed(
-            {"cell": side, "piece": f"{side}_piece", "outposts": f"{side}_outposts"}
-        ) for side in "ab"
+        pieces.withColumnsRenamed({"cell": side, "piece": f"{side}_piece", "outposts": f"{side}_outposts"})
+        for side in "ab"
     )
     pairs = _stepped(ours, [step for step in _STEPS if step > (0, 0)]).join(theirs.drop("radius"), _CELL)
     touch = F.exists("a_outposts", lambda one: F.exists("b_outposts", lambda other: _within_radius(one, other)))
