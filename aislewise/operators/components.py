@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aislewise.operators.joins import lookup
 from aislewise.session import materialize
 
 
@@ -29,8 +30,8 @@ def _smallest_neighbor(links: DataFrame, node: str) -> DataFrame:
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Move every link from a node's larger neighbours to its smallest neighbour."""
-    moved = links.join(_smallest_neighbor(links, "low"), "low", "left")
+    """Move every link from a node's larger neighbours to its smallest neighbour. A star's centre is a hot key."""
+    moved = lookup(links, materialize(_smallest_neighbor(links, "low")), ["low"], "left")
     return moved.select("high", F.coalesce("smallest", "low").alias("low")).distinct()
 
 
