@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from aislewise.operators.joins import lookup
 from aislewise.session import materialize
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 ROW_KEY = "struct<doc_id: long, text_hash: long>"
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -18,7 +20,13 @@ SCHEMAS = {
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, one file or a folder."""
+    """Read ``<data_dir>/<name>.parquet``, one file or a folder.
+
+    Unless the session says otherwise, tasks then receive 8 MB of rows at a time. Spark's default of 64 MB
+    is held several times over, and outside the executor's heap.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "8m")
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

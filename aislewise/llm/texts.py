@@ -23,6 +23,7 @@ def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordB
         texts = Ragged.of_texts(batch["text"])
         for first, end in runs_of_size(texts.offsets, BATCH_BYTES):
             yield batch.slice(first, end - first), texts.between(first, end)
+        pa.default_memory_pool().release_unused()
 
 
 def lower_cased(texts: Ragged) -> Ragged:

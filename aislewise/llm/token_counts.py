@@ -69,12 +69,13 @@ class TokenCounter:
         specials = sorted((token["content"] for token in spec["added_tokens"]), key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})")
         self._splitter = ByteLevel(add_prefix_space=False)
-        self._counts_of = Memo(self._count_words)
+        self._counts_of = Memo()
 
     def __call__(self, texts: Ragged) -> np.ndarray:
         words, first_words = split_words(texts)
         distinct, which = words.distinct()
-        return Ragged(which, first_words).totals(np.array(self._counts_of(distinct), np.int64)[which])
+        counts = np.array(self._counts_of(distinct, self._count_words), np.int64)
+        return Ragged(which, first_words).totals(counts[which])
 
     def _count_words(self, spelled: list[bytes]) -> list[int]:
         words = Ragged.of_texts(spelled)

@@ -56,18 +56,20 @@ def chained(words: Ragged) -> list[str]:
 
 
 class Memo[T]:
-    """Remembers, within a bounded number of bytes, the results of a function that takes many words at a time."""
+    """Remembers, within a bounded number of bytes, the results of a function that takes many words at a time.
 
-    def __init__(self, compute: Callable[[list[bytes]], list[T]]):
-        self._compute = compute
+    The function is not kept, as a cycle through its owner would keep both alive after their job.
+    """
+
+    def __init__(self):
         self._known: dict[bytes, T] = {}
         self._bytes = 0
 
-    def __call__(self, words: list[bytes]) -> list[T]:
+    def __call__(self, words: list[bytes], compute: Callable[[list[bytes]], list[T]]) -> list[T]:
         results = list(map(self._known.get, words))
         missing = [place for place, result in enumerate(results) if result is None]
         new = [words[place] for place in missing]
-        for place, word, result in zip(missing, new, self._compute(new), strict=True):
+        for place, word, result in zip(missing, new, compute(new), strict=True):
             results[place] = self._known[word] = result
         self._bytes += sum(map(len, new)) + _ENTRY_BYTES * len(new)
         if self._bytes > MEMO_BYTES:
@@ -101,7 +103,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(content)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._ids_of = Memo(self._encode_words)
+        self._ids_of = Memo()
         specials = self._tokenizer.get_added_tokens_decoder().values()
         # How far a cut can change the splitting: a special token, a contraction and one more character.
         self.context_bytes = max((len(token.content.encode()) for token in specials), default=0) + 8
@@ -110,7 +112,7 @@ class Encoder:
         """The ids of each text."""
         words, first_words = split_words(texts)
         distinct, which = words.distinct()
-        ids = Ragged.of_texts(self._ids_of(distinct)).viewed(self.spellings.id_type)
+        ids = Ragged.of_texts(self._ids_of(distinct, self._encode_words)).viewed(self.spellings.id_type)
         return ids.take(which).merged(first_words)
 
     def _encode_words(self, spelled: list[bytes]) -> list[bytes]:
