@@ -2,7 +2,9 @@
 
 A word's vector is the sum of four rows of one table: two hashes of the word, so that a collision
 costs only a part of it, and hashes of its first four and six bytes, so that inflections share a stem.
-Filters of several widths slide over the whole text, and their maxima feed a logistic output.
+Filters of several widths slide over the whole text, and their maxima feed a logistic output. Each filter
+keeps its few highest distinct responses (k-max pooling; Kalchbrenner and others 2014), because a single
+maximum cannot tell one stray word from a text that is full of them.
 """
 
 from collections.abc import Sequence
@@ -18,9 +20,11 @@ TABLE_ROWS = 1 << 19
 DIMENSIONS = 8
 WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
+MAXIMA_PER_FILTER = 3
 
 _STEM_BYTES = (4, 6)
 _WIDEST = max(WIDTHS)
+_SAME_RESPONSE = 1e-5
 _TEXTS_PER_STEP = 32
 _DENSE_RATE, _EMBEDDING_RATE = 0.01, 0.02
 
@@ -39,24 +43,34 @@ class Network:
         """The probability of the positive class for each text."""
         rows, words = hashed_words(texts)
         vectors, offsets = _padded(self.word_vectors(rows).take(words.values, axis=0), words.offsets)
-        strongest = np.maximum.reduceat(self.responses(vectors, offsets), offsets[:-1], axis=1).T
-        return self.probabilities(np.maximum(strongest + self.filter_bias, 0))
+        return self.probabilities(self.pooled(vectors, offsets)[0])
 
     def word_vectors(self, rows: np.ndarray) -> np.ndarray:
         """Sum the table rows of each word."""
         return sum(self.embeddings.take(column, axis=0) for column in rows.T)
 
-    def responses(self, vectors: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The response of each filter (row) to each window (column), but for windows that reach the next text."""
+    def responses(self, vectors: np.ndarray) -> np.ndarray:
+        """The response of each filter (row) to each window (column)."""
         windows = len(vectors) - _WIDEST + 1
         stacked = np.hstack([vectors[shift : shift + windows] for shift in range(_WIDEST)])
-        responses = self.filters.reshape(_WIDEST * DIMENSIONS, -1).T @ stacked.T
-        responses[:, offsets[1:-1, None] - np.arange(1, _WIDEST)] = -np.inf
-        return responses
+        return self.filters.reshape(_WIDEST * DIMENSIONS, -1).T @ stacked.T
+
+    def pooled(self, vectors: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """By text, rank and filter: the rectified maximum, and the window that gave it."""
+        responses, filters = self.responses(vectors), np.arange(len(self.filter_bias))
+        maxima = np.empty((len(offsets) - 1, MAXIMA_PER_FILTER, len(filters)), np.float32)
+        winners = np.empty(maxima.shape, np.intp)
+        for text, (start, end) in enumerate(pairwise(offsets.tolist())):
+            own = responses[:, start : end - _WIDEST + 1].copy()
+            for rank in range(MAXIMA_PER_FILTER):
+                best = own.argmax(axis=1)
+                maxima[text, rank], winners[text, rank] = own[filters, best], start + best
+                own[own >= maxima[text, rank, :, None] - _SAME_RESPONSE] = -np.inf
+        return np.maximum(maxima + self.filter_bias, 0), winners
 
     def probabilities(self, pooled: np.ndarray) -> np.ndarray:
         """The logistic output layer."""
-        return 0.5 + 0.5 * np.tanh(0.5 * (pooled.astype(np.float64) @ self.output + self.output_bias))
+        return 0.5 + 0.5 * np.tanh(0.5 * (np.tensordot(pooled.astype(np.float64), self.output) + self.output_bias))
 
 
 def hashed_words(texts: Ragged) -> tuple[np.ndarray, Ragged]:
@@ -110,19 +124,17 @@ def loss_gradients(
     unpadded = network.word_vectors(batch.values)
     unpadded[:, 0] += ratios
     vectors, offsets = _padded(unpadded, batch.offsets)
-    responses = network.responses(vectors, offsets)
-    winners = np.stack([start + responses[:, start:end].argmax(axis=1) for start, end in pairwise(offsets)])
-    pooled = np.maximum(responses[np.arange(len(responses)), winners] + network.filter_bias, 0)
+    pooled, winners = network.pooled(vectors, offsets)
     error = (network.probabilities(pooled) - labels).astype(np.float32)
-    at_filter = error[:, None] * network.output * (pooled > 0)
+    at_filter = error[:, None, None] * network.output * (pooled > 0)
 
-    places = winners + np.arange(_WIDEST)[:, None, None]
-    at_filters = np.einsum("stfd,tf->sdf", vectors[places], at_filter) * _within_width()
-    at_words = np.einsum("sdf,tf->stfd", network.filters, at_filter)
-    word = places - offsets[:-1, None]
-    real = word < batch.lengths[:, None]
-    rows = batch.values[(word + batch.offsets[:-1, None])[real]]
-    return [at_filters, at_filter.sum(axis=0), pooled.T @ error, error.sum()], rows, at_words[real]
+    places = np.add.outer(np.arange(_WIDEST), winners)
+    at_filters = np.einsum("strfd,trf->sdf", vectors[places], at_filter) * _within_width()
+    at_words = np.einsum("sdf,trf->strfd", network.filters, at_filter)
+    word = places - offsets[:-1, None, None]
+    real = word < batch.lengths[:, None, None]
+    rows = batch.values[(word + batch.offsets[:-1, None, None])[real]]
+    return [at_filters, at_filter.sum(axis=(0, 1)), np.tensordot(error, pooled, 1), error.sum()], rows, at_words[real]
 
 
 def _within_width() -> np.ndarray:
@@ -138,7 +150,7 @@ def _untrained(random: np.random.Generator, labels: np.ndarray) -> Network:
         np.zeros((TABLE_ROWS, DIMENSIONS), np.float32),
         filters * _within_width(),
         -random.uniform(0, 1, count),
-        np.full(count, 0.1),
+        np.full((MAXIMA_PER_FILTER, count), 0.1 / MAXIMA_PER_FILTER),
         np.log([base_rate / (1 - base_rate)]),
     ]
     return Network(*[layer.astype(np.float32, copy=False) for layer in weights])

@@ -46,6 +46,17 @@ def test_wide_filters_learn_word_order():
     assert ((scores >= 0.5) == labels[600:]).mean() > 0.95
 
 
+def test_one_stray_word_is_told_from_several():
+    draw, labels = random.Random(0), [int(row % 4 == 0) for row in range(1000)]
+    rude = [f"zorp{ending}" for ending in "abcdefghijkl"]
+    texts = [
+        " ".join(f"{prose(draw.random(), 6)} {word}" for word in draw.sample(rude, count) + [""] * (4 - count))
+        for count in (4 if label else draw.randrange(2) for label in labels)
+    ]
+    scores = trained(texts[:800], labels[:800], steps=400).scores(Ragged.of_texts(texts[800:]))
+    assert ((scores >= 0.5) == labels[800:]).mean() >= 0.98
+
+
 def test_held_out_documents_and_odd_rows(spark):
     texts, toxic = labelled_texts(700)
     labels = labels_table(
