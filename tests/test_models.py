@@ -19,6 +19,7 @@ from aislewise.models.mixed import fit_mixed
 from aislewise.models.passes import cross_products, repeated_passes
 from aislewise.models.pooled_trees import PooledTrees, feature_importances, fit_pooled_trees, with_prediction
 from aislewise.models.scaling import fit_stats, stats_from_table, stats_table
+from aislewise.models.small_trees import grow_trees
 from aislewise.models.sparse_logistic import fit_sparse_logistic
 from aislewise.models.tree_settings import TreeSettings, candidates
 from aislewise.plans.supply import forecast
@@ -176,6 +177,43 @@ def test_grouped_trees_agree_when_scored_stored_or_compared(groups, learner):
     assert errors[1] == pytest.approx(((direct.prediction - direct.label) ** 2).sum())
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_a_small_tree_takes_the_splits_that_a_brute_force_search_takes(seed):
+    random = np.random.default_rng(seed)
+    features = np.column_stack([random.integers(levels, size=200) for levels in (20, 1, 2, 7, 2)]).astype(float)
+    label = features[:, 0] * features[:, 2] + features[:, 3] + random.normal(size=200)
+    features[::9, 3] = np.nan
+    residual, expected = label - label.mean(), np.zeros(200)
+
+    def explained(parts):
+        return sum(residual[part].sum() ** 2 / (part.sum() + 1) for part in parts)
+
+    def best_parts(rows):
+        sides = [(rows & (column > value), rows & ~(column > value)) for column in features.T for value in range(20)]
+        return max([[rows], *[pair for pair in sides if min(map(np.sum, pair)) >= 8]], key=explained)
+
+    leaves = [np.ones(200, bool)]
+    for _ in range(4):
+        leaves = [part for rows in leaves for part in best_parts(rows)]
+    for rows in leaves:
+        expected[rows] = residual[rows].sum() / (rows.sum() + 1)
+    settings = TreeSettings(depth=4, trees=1, learning_rate=1.0, subsample=1.0, min_leaf_rows=8)
+    (tree,) = grow_trees(features, label, settings)
+    assert tree.predict(features) == pytest.approx(expected)
+
+
+def test_a_stored_tree_sends_nan_where_training_sent_it(spark):
+    cases = [(math.nan, 0.0), (0.0, 0.0), (1.0, 10.0)] * 20
+    frame = literal_table(
+        spark,
+        [(1, row, 0, [value], label) for row, (value, label) in enumerate(cases)],
+        "store int, row int, fold int, features array<double>, label double",
+    )
+    scored = frame.join(fit_trees_by(frame, ["store"], ["row"], [TreeSettings(depth=2)]), "store")
+    actual, predicted = zip(*scored.select("label", tree_prediction(F.col("tree_model"), F.col("features"))).collect())
+    assert predicted == pytest.approx(actual, abs=0.1)
+
+
 def test_boosting_stops_early_and_needs_training_rows(groups):
     untrained = groups.where("group = 0 or role = 'validate'")
     fitted = as_pandas(predict_by(untrained, ["group"], ["id"], TreeSettings(trees=1000)))
