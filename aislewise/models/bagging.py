@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, Transformer
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions.draws import chosen
-from aislewise.functions.numeric import total
+from aislewise.functions.numeric import or_default, total
+from aislewise.models.encoding import Dictionary, code_column
 from aislewise.models.scaling import fit_stats
 from aislewise.session import materialize, run_together
 
@@ -32,9 +33,8 @@ def with_bagged_prediction(
 ) -> DataFrame:
     """Add ``prediction``, the mean of one model per sample of the training rows.
 
-    The models see range-scaled numbers and one flag per category level, so categories must have a
-    bounded domain. A level unseen in training sets no flag. If every sample is empty, the mean label
-    is predicted.
+    The models see range-scaled numbers and one sparse flag per category level. A level unseen in
+    training sets no flag. If every sample is empty, the mean label is predicted.
     """
     training = rows.where(is_training)
     mean, *sizes = training.agg(F.avg(label), *map(F.count_if, samples)).first()
@@ -43,15 +43,19 @@ def with_bagged_prediction(
         return rows.withColumn("prediction", F.lit(mean or 0.0))
 
     scaled = {f"_{name}": stats.scale(F.col(name), "range") for name, stats in fit_stats(training, numbers).items()}
-    codes = [f"_{name}_code" for name in categories]
+    dictionary = Dictionary.fit(training, categories)
+    # Levels are numbered within their category. The number after the last stands for all others and has no flag.
+    others = {code_column(name): max(size, 1) for name, size in dictionary.sizes.items()}
+    firsts = dict(zip(others, dictionary.first_codes.values()))
+    levels = {code: or_default(F.col(code) - firsts[code], other) for code, other in others.items()}
     flags = [f"_{name}_flags" for name in categories]
     stages = [
-        StringIndexer(inputCols=list(categories), outputCols=codes, handleInvalid="keep"),
-        OneHotEncoder(inputCols=codes, outputCols=flags),
+        OneHotEncoder(inputCols=list(levels), outputCols=flags),
         VectorAssembler(inputCols=[*scaled, *flags], outputCol="features"),
     ]
-    encoder = Pipeline(stages=stages).fit(training.withColumns(scaled))
-    encoded = materialize(encoder.transform(rows.withColumns(scaled)).select(*rows.columns, "features"))
+    widest = rows.sparkSession.range(1).withColumns({code: F.lit(other) for code, other in others.items()})
+    inputs = dictionary.with_codes(rows).withColumns(scaled | levels)
+    encoded = materialize(Pipeline(stages=stages).fit(widest).transform(inputs).select(*rows.columns, "features"))
 
     def fit(name: str) -> Transformer:
         estimator = LinearRegression(labelCol=label, predictionCol=name, regParam=_TIE_BREAK_PENALTY)

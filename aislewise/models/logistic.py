@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from aislewise.functions import ColumnOrName
 from aislewise.functions.draws import SEED, one_of
 from aislewise.functions.numeric import or_default, settled, vector
 from aislewise.models import newton, warn_unconverged
@@ -31,7 +32,7 @@ from aislewise.session import cached, materialize, task_count
 
 _TOLERANCE = 1e-6
 _BLOCK_ROWS = 4096
-_SCORES = "fold int, choice int, score double, positives double, negatives double"
+SCORES = "fold int, choice int, score double, positives double, negatives double"
 
 
 @dataclass(frozen=True)
@@ -64,14 +65,14 @@ def fit_logistic(
     if not summary["rows"]:
         return LinearModel(0.0, {}, {}, search.scaling, 1.0)
     stack = _ModelStack(summary, search)
-    rows = materialize(_counted_rows(training, [], features, label, row_key, search))
+    rows = materialize(counted_rows(training, [], features, label, row_key, search))
     with repeated_passes(rows, F.col("row")) as run_pass:
         fitted, _ = newton.minimize(lambda trial: run_pass(partial(stack.derivatives, trial)), stack.descent())
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (stack.left_out_scores(fitted, as_matrix(batch["row"])) for batch in batches if len(batch))
 
-    return stack.model(fitted, _best_choices(rows.mapInArrow(score, _SCORES), [], search).first().choice)
+    return stack.model(fitted, best_choices(rows.mapInArrow(score, SCORES), [], search).first().choice)
 
 
 def fit_logistic_by(
@@ -116,7 +117,7 @@ def fit_logistic_by(
     groups = grouped.groupBy("_model", by).agg(_summary(features, label).alias("summary"))
     unstarted = {"state": F.lit(None).cast("binary"), "done": F.lit(False)}
     groups = materialize(groups.withColumns({"blocks": F.ceil(F.col("summary.rows") / _BLOCK_ROWS), **unstarted}))
-    rows = _counted_rows(grouped, ["_model"], features, label, row_key, search)
+    rows = counted_rows(grouped, ["_model"], features, label, row_key, search)
     blocks = (
         lookup(rows, groups.select("_model", "blocks"), ["_model"])
         .withColumn("number", F.pmod(F.xxhash64("row"), "blocks"))
@@ -142,7 +143,7 @@ def fit_logistic_by(
             groups = materialize(stepped.select("_model", by, "summary", "blocks", "next.*"))
         else:
             warn_unconverged("Newton's method", f"{newton.MAX_PASSES} passes")
-        best = _best_choices(with_blocks(groups).mapInArrow(score, f"{_SCORES}, _model string"), ["_model"], search)
+        best = best_choices(with_blocks(groups).mapInArrow(score, f"{SCORES}, _model string"), ["_model"], search)
         models = groups.join(best, "_model").select(by, per_group(record, MODEL_RECORD, "choice").alias("model"))
         return materialize(models.select(by, "model.*"))
 
@@ -152,8 +153,13 @@ def _summary(features: Sequence[str], label: str) -> Column:
     return F.struct(F.count("*").alias("rows"), rate.alias("rate"), stats_aggregate(features).alias("stats"))
 
 
-def _counted_rows(
-    training: DataFrame, keys: Sequence[str], features: Sequence[str], label: str, row_key: str, search: LogisticSearch
+def counted_rows(
+    training: DataFrame,
+    keys: Sequence[str],
+    features: Sequence[ColumnOrName],
+    label: str,
+    row_key: str,
+    search: LogisticSearch,
 ) -> DataFrame:
     """Each distinct ``row`` of fold and features, led by its number of copies and of positives."""
     values = vector([one_of(row_key, search.folds, search.seed), *features]).alias("values")
@@ -161,7 +167,7 @@ def _counted_rows(
     return training.groupBy(*keys, values).agg(counts).select(*keys, F.concat("counts", "values").alias("row"))
 
 
-def _best_choices(scores: DataFrame, keys: Sequence[str], search: LogisticSearch) -> DataFrame:
+def best_choices(scores: DataFrame, keys: Sequence[str], search: LogisticSearch) -> DataFrame:
     """Per group, the position of the penalty whose left-out log-odds are best."""
     if search.criterion == "auc":
         by_fold = roc_auc(scores, [*keys, "choice", "fold"])
@@ -176,7 +182,7 @@ def _best_choices(scores: DataFrame, keys: Sequence[str], search: LogisticSearch
 class _ModelStack:
     """All models of one group, along the axes left-out fold and penalty.
 
-    One extra fold leaves nothing out and holds the final models. A block holds rows of ``_counted_rows``.
+    One extra fold leaves nothing out and holds the final models. A block holds rows of ``counted_rows``.
     """
 
     def __init__(self, summary: Mapping, search: LogisticSearch):

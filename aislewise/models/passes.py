@@ -1,9 +1,12 @@
-"""Passes over a table that add up arrays: the sufficient statistics behind the linear models."""
+"""Passes over a table that add up arrays: the sufficient statistics behind the models."""
 
 import io
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+import pickle
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +24,8 @@ Pass = Callable[[BlockSum], np.ndarray]
 
 _BLOCK_ROWS = 2048
 _FAN_IN = 32
+_GATHERED_PER_KEY = 4
+_KEYED_SUMS = "name string, part binary"
 
 
 def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -71,6 +76,33 @@ def weighted_passes(frame: DataFrame, columns: Iterable[ColumnOrName]) -> Abstra
     return repeated_passes(distinct, F.array_prepend("values", F.col("copies")))
 
 
+def sums_by_key[K: Hashable](
+    frame: DataFrame, partitions: int, summarize: Callable[[pa.RecordBatch], Iterable[tuple[K, np.ndarray]]]
+) -> Iterator[tuple[K, np.ndarray]]:
+    """One pass that adds up, key by key, the matrices that ``summarize`` makes of a frame's batches.
+
+    A column that starts with 0 must hold only zeros, and is not sent. The sums of many ``partitions``
+    are combined on the executors first, so that only a few per key are gathered.
+    """
+
+    def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {}
+        for key, matrix in chain.from_iterable(map(summarize, batches)):
+            sums[key] = sums[key] + matrix if key in sums else matrix
+        return _sparse_parts(sums.items())
+
+    parts = frame.mapInArrow(summarize_partition, _KEYED_SUMS)
+    while partitions > _GATHERED_PER_KEY:
+        partitions = math.ceil(partitions / _FAN_IN)
+        parts = (
+            parts.withColumn("branch", F.pmod(F.xxhash64("part"), F.lit(partitions)))
+            .repartition(task_count(frame.sparkSession), "name", "branch")
+            .sortWithinPartitions("name")
+            .mapInArrow(lambda batches: _sparse_parts(_dense_sums(batches)), _KEYED_SUMS)
+        )
+    return _dense_sums(parts.toArrow().sort_by("name").to_batches())
+
+
 def cross_products(frame: DataFrame, keys: Sequence[str], features: Column, label: Column) -> DataFrame:
     """Per group, the flat matrix ``moments`` = Z'Z of Z = [1, features, label].
 
@@ -108,6 +140,28 @@ def as_squares(flat: np.ndarray) -> np.ndarray:
     return flat.reshape(*flat.shape[:-1], width, width)
 
 
+def _sparse_parts(sums: Iterable[tuple[Hashable, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    names, parts = [], []
+    for key, matrix in sums:
+        filled = matrix[0] != 0
+        names.append(repr(key))
+        parts.append(pickle.dumps((key, matrix.shape, np.packbits(filled), matrix.take(np.flatnonzero(filled), 1))))
+    if names:
+        yield pa.record_batch({"name": names, "part": parts})
+
+
+def _dense_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Hashable, np.ndarray]]:
+    """Add up ``_sparse_parts`` that are sorted by name."""
+    parts = (pickle.loads(part.as_buffer()) for batch in batches for part in batch["part"])
+    for (key, shape), own in groupby(parts, itemgetter(0, 1)):
+        total = np.zeros(shape)
+        for _, _, filled, values in own:
+            columns = np.flatnonzero(np.unpackbits(filled).view(bool))
+            for row, amounts in zip(total, values):
+                row[columns] += amounts
+        yield key, total
+
+
 def _as_one_total(parts: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
     packed = io.BytesIO()
     np.save(packed, sum(parts))

@@ -1,50 +1,98 @@
-"""Logistic regression on categories with any number of levels, fitted by MLlib on sparse vectors.
+"""Logistic regression on numbers and on categories with any number of levels.
 
-``logistic`` searches far faster, but its Hessians grow with the square of the number of features.
+A row holds the codes of its levels, never their flags. The models of all folds and penalties advance
+by L-BFGS in the same passes, which sum gradients only. ``logistic`` needs fewer passes, but its
+Hessians grow with the square of the number of features.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import product
+from functools import partial, reduce
+from itertools import batched
 
 import numpy as np
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.stat import Summarizer
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislewise.functions.draws import one_of
-from aislewise.models.encoding import feature_names, fit_encoder, laid_out
-from aislewise.models.linear import importance_table
-from aislewise.models.logistic import LogisticSearch
-from aislewise.models.pooled_trees import with_prediction
+from aislewise.functions.numeric import or_default, vector
+from aislewise.models import lbfgs, warn_unconverged
+from aislewise.models.encoding import Dictionary, code_column
+from aislewise.models.logistic import SCORES, LogisticSearch, best_choices, counted_rows, sigmoid
+from aislewise.models.passes import Pass, as_matrix, repeated_passes
 from aislewise.models.scaling import fit_stats
-from aislewise.session import cached, run_together
-from aislewise.sources.tables import literal_table
+from aislewise.operators.ranking import with_place
+from aislewise.session import materialize
+
+_TOLERANCE_PER_ROW = 1e-9
+# Penalties take turns only where all their weights together would exceed this.
+_WEIGHTS_PER_PASS = 1 << 21
+
+
+@dataclass(frozen=True)
+class _Terms:
+    """The layout of a model's coefficients: the intercept, the numbers, and one per dictionary entry.
+
+    Inputs are rows of the numbers followed by the codes, with ``flags`` itself for a missing code.
+    """
+
+    numbers: int
+    flags: int
+
+    @property
+    def count(self) -> int:
+        return 1 + self.numbers + self.flags
+
+    def log_odds(self, coefficients: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+        """The log-odds by model and row."""
+        dense = coefficients[:, :1] + coefficients[:, 1 : 1 + self.numbers] @ inputs[:, : self.numbers].T
+        return sum((coefficients.take(at, 1, mode="clip") * (at < self.count) for at in self._places(inputs)), dense)
+
+    def totals(self, amounts: np.ndarray, inputs: np.ndarray, power: int = 1) -> np.ndarray:
+        """By model and term, the sum over rows of an amount times a power of the term's value."""
+        totals = np.zeros((len(amounts), self.count + 1))
+        totals[:, 0] = amounts.sum(axis=1)
+        totals[:, 1 : 1 + self.numbers] = amounts @ inputs[:, : self.numbers] ** power
+        for places in self._places(inputs):
+            order = np.argsort(places)
+            firsts = np.flatnonzero(np.diff(places[order], prepend=-1))
+            totals[:, places[order[firsts]]] += np.add.reduceat(amounts[:, order], firsts, axis=1)
+        return totals[:, :-1]
+
+    def _places(self, inputs: np.ndarray) -> np.ndarray:
+        return inputs[:, self.numbers :].T.astype(np.intp) + 1 + self.numbers
 
 
 @dataclass(frozen=True)
 class SparseLogistic:
-    """The columns that scale the numbers, the pipeline, and each feature's weight and population deviation."""
+    """The ``scaled`` numbers and the dictionary's flags, with the weight and population deviation of each."""
 
     scaled: Mapping[str, Column]
-    pipeline: PipelineModel | None = None
-    features: Sequence[str] = ()
-    weights: Sequence[float] = ()
-    spreads: Sequence[float] = ()
+    dictionary: Dictionary
+    penalty: float
+    intercept: float
+    weights: np.ndarray
+    spreads: np.ndarray
 
     def with_probability(self, frame: DataFrame, name: str) -> DataFrame:
         """Add the chance of the positive class; 0.5 if there was nothing to learn from."""
-        return with_prediction(frame.withColumns(self.scaled), self.pipeline, name, 0.5).drop(*self.scaled)
+        terms, coefficients = _Terms(len(self.scaled), self.dictionary.width), np.r_[self.intercept, self.weights]
+
+        @F.arrow_udf("double")
+        def log_odds(inputs: pa.Array) -> pa.Array:
+            return pa.array(terms.log_odds(coefficients[None], as_matrix(inputs))[0])
+
+        inputs = vector(_inputs(self.scaled, self.dictionary))
+        return self.dictionary.with_codes(frame).select(*frame.columns, sigmoid(log_odds(inputs)).alias(name))
 
     def importance(self, spark: SparkSession) -> DataFrame:
-        """Features ranked by weight times deviation."""
-        schema = "model string, features array<string>, weights array<double>, spreads array<double>"
-        return importance_table(
-            literal_table(spark, [("logistic", self.features, self.weights, self.spreads)], schema), "model"
-        )
+        """Features ranked by weight times deviation. The flags get their names from the dictionary's table."""
+        codes = np.arange(-len(self.scaled), self.dictionary.width)
+        names = pa.concat_arrays([pa.array(self.scaled.keys(), pa.string()), pa.nulls(self.dictionary.width, "string")])
+        columns = {"feature": names, "code": codes, "coefficient": self.weights, "spread": self.spreads}
+        terms = spark.createDataFrame(pa.table(columns | {"importance": self.weights * self.spreads}))
+        named = self.dictionary.named(terms).select(F.lit("logistic").alias("model"), "*").drop("code")
+        return with_place(named, [], [F.abs("importance").desc(), "feature"]).drop("places")
 
 
 def fit_sparse_logistic(
@@ -55,37 +103,76 @@ def fit_sparse_logistic(
     row_key: str,
     search: LogisticSearch,
 ) -> SparseLogistic:
-    """Fit with the L2 penalty that has the best mean exact AUC on left-out folds."""
-    stats = fit_stats(training, features)
-    scaled = {f"_scaled_{name}": stat.scale(F.col(name), search.scaling) for name, stat in stats.items()}
-    fold, outcome = one_of(row_key, search.folds, search.seed).alias("_fold"), F.col(label).cast("double")
-    folds = sorted(training.groupBy(fold).agg(F.count("*").alias("rows"), F.avg(outcome).alias("rate")).collect())
-    rows = sum(part.rows for part in folds)
-    if not rows:
-        return SparseLogistic(scaled)
-    training = training.withColumns(scaled)
-    encoder = fit_encoder(training, list(scaled), categories)
-    examples = laid_out(
-        encoder.transform(training), ["_features", outcome.alias("_label"), fold], [row_key], rows, search.seed
-    )
-    columns = {"labelCol": "_label", "rawPredictionCol": "_margins"}
-
-    def fit(frame: DataFrame, count: int, penalty: float) -> LogisticRegressionModel:
-        estimator = LogisticRegression(featuresCol="_features", predictionCol="_prediction", probabilityCol="_chances")
-        return estimator.setParams(regParam=penalty / count, standardization=False, **columns).fit(frame)
-
-    def left_out_auc(trial: tuple) -> float:
-        penalty, (number, count, _) = trial
-        scored = fit(examples.where(F.col("_fold") != number), rows - count, penalty).transform(examples)
-        return BinaryClassificationEvaluator(numBins=0, **columns).evaluate(scored.where(F.col("_fold") == number))
-
-    # A fold with one outcome has no AUC, and one that holds all rows leaves nothing to train on.
-    telling = [part for part in folds if 0 < part.rate < 1 and part.rows < rows]
-    with cached(examples):
-        scores = run_together(training.sparkSession, left_out_auc, product(search.penalties, telling))
-        best = np.reshape(scores, (len(search.penalties), len(telling))).sum(axis=1).round(9).argmax()
-        model = fit(examples, rows, search.penalties[best])
-        spreads = examples.agg(Summarizer.std(F.col("_features"))).first()[0].toArray() * np.sqrt(1 - 1 / rows)
-    names = [*features, *feature_names(encoder)[len(features) :]]
-    pipeline = PipelineModel([*encoder.stages, model])
-    return SparseLogistic(scaled, pipeline, names, model.coefficients.toArray().tolist(), spreads.tolist())
+    """Fit with the L2 penalty that does best on left-out folds. A null or unseen level sets no flag."""
+    scaled = {name: stat.scale(F.col(name), search.scaling) for name, stat in fit_stats(training, features).items()}
+    dictionary = Dictionary.fit(training, categories)
+    terms, penalties = _Terms(len(scaled), dictionary.width), np.array(search.penalties)
+    if training.isEmpty():
+        return SparseLogistic(scaled, dictionary, penalties[0], 0.0, *np.zeros((2, terms.count - 1)))
+    coded = dictionary.with_codes(training)
+    rows = materialize(counted_rows(coded, [], _inputs(scaled, dictionary), label, row_key, search))
+
+    def moments(block: np.ndarray) -> np.ndarray:
+        return np.r_[terms.totals(block[:, :2].T, block[:, 3:]), terms.totals(block[:, :1].T, block[:, 3:], 2)]
+
+    finals, scores = [], []
+    at_once = max(_WEIGHTS_PER_PASS // (terms.count * (search.folds + 1)), 1)
+    with repeated_passes(rows, F.col("row")) as run_pass:
+        sums, positives, squares = run_pass(moments)
+        for choices in map(np.array, batched(range(len(penalties)), at_once)):
+            fitted, converged = _fit_together(run_pass, terms, penalties[choices], search.folds, sums[0], positives[0])
+            finals += zip(fitted[-1], converged.all(axis=0))
+            scores.append(rows.mapInArrow(partial(_left_out_scores, terms, fitted, choices), SCORES))
+    choice = best_choices(reduce(DataFrame.union, scores), [], search).first().choice
+    coefficients, converged = finals[choice]
+    if not converged:
+        warn_unconverged("L-BFGS", f"{lbfgs.MAX_PASSES} passes")
+    spreads = np.sqrt(np.maximum(squares / sums[0] - (sums / sums[0]) ** 2, 0))
+    return SparseLogistic(scaled, dictionary, penalties[choice], coefficients[0], coefficients[1:], spreads[1:])
+
+
+def _inputs(scaled: Mapping[str, Column], dictionary: Dictionary) -> list[Column]:
+    return [*scaled.values(), *[or_default(code_column(name), dictionary.width) for name in dictionary.sizes]]
+
+
+def _fit_together(
+    run_pass: Pass, terms: _Terms, penalties: np.ndarray, folds: int, rows: float, positives: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Coefficients, and whether they converged, by left-out fold and penalty. The last fold leaves nothing out."""
+    shape = (folds + 1, len(penalties))
+    left_out = np.repeat(np.arange(folds + 1), len(penalties))[:, None]
+    shrinkage = np.tile(penalties, folds + 1)[:, None] * (np.arange(terms.count) > 0)
+
+    def derivatives(coefficients: np.ndarray, block: np.ndarray) -> np.ndarray:
+        inputs, trained = block[:, 3:], block[:, 2] != left_out
+        copies, hits = block[:, 0] * trained, block[:, 1] * trained
+        log_odds = terms.log_odds(coefficients, inputs)
+        softplus = np.logaddexp(0, log_odds)
+        chance = np.exp(log_odds - softplus)
+        loss = (copies * softplus - hits * log_odds).sum(axis=1)
+        gradient = terms.totals(copies * chance - hits, inputs)
+        return np.c_[loss, gradient, terms.totals(copies * chance * (1 - chance), inputs, 2)]
+
+    def evaluate(coefficients: np.ndarray) -> lbfgs.Evaluation:
+        loss, gradient, diagonal = np.split(run_pass(partial(derivatives, coefficients)), [1, 1 + terms.count], axis=1)
+        pull = shrinkage * coefficients
+        return loss[:, 0] + (pull * coefficients).sum(axis=1) / 2, gradient + pull, diagonal + shrinkage + 1e-12
+
+    start = np.zeros((len(left_out), terms.count))
+    rate = np.clip(positives / rows, 1e-6, 1 - 1e-6)
+    start[:, 0] = np.log(rate / (1 - rate))
+    fitted, converged = lbfgs.minimize(evaluate, start, _TOLERANCE_PER_ROW * rows)
+    return fitted.reshape(*shape, -1), converged.reshape(shape)
+
+
+def _left_out_scores(
+    terms: _Terms, fitted: np.ndarray, choices: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The log-odds of each row under each penalty, from the model that did not train on it."""
+    for block in (as_matrix(batch["row"]) for batch in batches if len(batch)):
+        for fold in np.unique(block[:, 2]).astype(np.int32):
+            rows = block[block[:, 2] == fold]
+            scores = terms.log_odds(fitted[fold], rows[:, 3:])
+            columns = [fold, choices.astype(np.int32)[:, None], scores, rows[:, 1], rows[:, 0] - rows[:, 1]]
+            names = ["fold", "choice", "score", "positives", "negatives"]
+            yield pa.record_batch([column.ravel() for column in np.broadcast_arrays(*columns)], names)

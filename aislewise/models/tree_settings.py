@@ -13,7 +13,13 @@ SEARCHES = ("random", "grid")
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """Boosted trees or a random forest. ``learning_rate`` matters to boosting only."""
+    """Boosted trees or a random forest. ``learning_rate`` matters to boosting only.
+
+    With a ``head_start``, pooled boosting begins a tree once the one before has that many levels, instead
+    of waiting for its leaves, and so takes that many passes per tree whatever the depth. Every split is
+    still chosen on the residuals of all earlier trees, grown at least as deep as the split itself, and
+    the last level and its leaves on those of the complete trees.
+    """
 
     learner: str = "boosting"
     depth: int = 5
@@ -22,6 +28,7 @@ class TreeSettings:
     subsample: float = 0.9
     min_leaf_rows: int = 1
     seed: int = SEED
+    head_start: int | None = None
 
     def __post_init__(self):
         if self.learner not in LEARNERS:

@@ -10,7 +10,8 @@ from aislewise.functions.dates import month_start
 from aislewise.functions.draws import SEED
 from aislewise.functions.numeric import vector
 from aislewise.models.grouped_trees import predict_by
-from aislewise.models.pooled_trees import feature_importances, fit_pooled_trees, with_prediction
+from aislewise.models.pooled_trees import fit_pooled_trees
+from aislewise.models.tree_model import feature_importances, with_prediction
 from aislewise.models.tree_settings import TreeSettings
 from aislewise.operators.series import with_trend
 from aislewise.plans.calendars.flags import flag_names, flag_vector, holiday_flags
@@ -30,6 +31,7 @@ def daily_demand_forecast(
     learner: str = "forest",
     depth: int = 7,
     trees: int = 30,
+    head_start: int = 1,
     keep_model: bool = False,
     seed: int = SEED,
 ) -> DataFrame:
@@ -41,7 +43,7 @@ def daily_demand_forecast(
     days = days.where(F.col("local_date") < month_start(month, 1)).withColumnRenamed("forecast", "current_forecast")
     rows = materialize(model_inputs(demand_features(days, read_table(spark, data_dir, "calendar_days"))))
     is_past = F.col("local_date") < month_start(month)
-    settings = TreeSettings(learner, depth, trees, min_leaf_rows=5, seed=seed)
+    settings = TreeSettings(learner, depth, trees, min_leaf_rows=5, seed=seed, head_start=head_start)
     model = fit_pooled_trees(rows.where(is_past), MODEL_FEATURES, "label", ZONE_DAY, [settings], weight="level")
 
     forecast = F.col("relative") * F.col("level")
@@ -58,7 +60,7 @@ def daily_demand_forecast(
     errors = forecasts.unpivot([], ["current_ape", "ape"], "error", "value").groupBy("error")
     outputs = Outputs(spark, out_dir)
     if keep_model and model:
-        outputs.write_model("demand_model", model)
+        model.save(outputs, "demand_model")
     outputs.write_reports(
         demand_errors=errors.agg(F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd")),
         demand_feature_importance=feature_importances(spark, model),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from aislewise.functions.draws import SEED, chosen
 from aislewise.functions.numeric import flag
 from aislewise.models.logistic import LogisticSearch, fit_logistic, sigmoid
-from aislewise.models.pooled_trees import fit_pooled_trees, with_prediction
+from aislewise.models.tree_classifiers import fit_tree_classifier, with_chance
 from aislewise.models.tree_settings import TreeSettings
 from aislewise.operators.scoring import classification_metrics
 from aislewise.plans.pickup.features import behavior_features, offer_features, session_volume_features
@@ -108,12 +108,12 @@ def pickup_model_comparison(spark: SparkSession, data_dir: str, seed: int = SEED
     }
 
     def fit(settings: TreeSettings) -> PipelineModel | None:
-        return fit_pooled_trees(training, BROWSING_FEATURES, label, [key], [settings], classify=True)
+        return fit_tree_classifier(training, BROWSING_FEATURES, label, key, settings)
 
     logistic = fit_logistic(training, BROWSING_FEATURES, label, key, LogisticSearch(seed=seed))
     scored = rows.where("held_out").withColumn("logistic", sigmoid(logistic.value()))
     for name, model in zip(learners, run_together(spark, fit, learners.values())):
-        scored = with_prediction(scored, model, name, default=0.5)
+        scored = with_chance(scored, model, name)
     scores = materialize(scored.unpivot(label, ["logistic", *learners], "model", "score"))
     return classification_metrics(scores, ["model"], label, "score").withColumnRenamed("rows", "sessions")
 

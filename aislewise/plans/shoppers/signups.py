@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from aislewise.functions.dates import is_weekend
 from aislewise.functions.draws import SEED, chosen
-from aislewise.functions.numeric import flag, or_default
+from aislewise.functions.numeric import clip, flag, or_default
 from aislewise.models.logistic import LogisticSearch
-from aislewise.models.pooled_trees import feature_importances, fit_pooled_trees, with_prediction
+from aislewise.models.pooled_trees import fit_pooled_trees
 from aislewise.models.sparse_logistic import fit_sparse_logistic
+from aislewise.models.tree_model import feature_importances, with_prediction
 from aislewise.models.tree_settings import TreeSettings
 from aislewise.operators.profiling import by_segment
 from aislewise.operators.scoring import best_thresholds
@@ -112,10 +113,11 @@ def signup_conversion_model(
             lambda: fit_sparse_logistic(
                 training, features, CATEGORIES, label, key, LogisticSearch(strengths, seed=seed)
             ),
-            lambda: fit_pooled_trees(training, features, label, [key], [settings], CATEGORIES, classify=True),
+            lambda: fit_pooled_trees(training, features, label, [key], [settings], CATEGORIES),
         ],
     )
     both = with_prediction(logistic.with_probability(rows, "logistic_probability"), forest, "forest_probability", 0.5)
+    both = both.withColumn("forest_probability", clip("forest_probability", 0.0, 1.0))
     probabilities = ["logistic_probability", "forest_probability"]
     scored = materialize(both.select(key, *_NUMBERS, label, "held_out", *probabilities))
     held_out = scored.where("held_out").unpivot("converted", probabilities, "model", "score")

@@ -1,7 +1,7 @@
 """How long the two legs of a delivery take: shopping in the store and the ride to the door."""
 
 from aislewise.plans.trips.rides import ride_cell_coverage, ride_duration_model, ride_features, ride_nearest_neighbors
-from aislewise.plans.trips.shopping import shopping_time_model, shopping_trip_features
+from aislewise.plans.trips.shopping import shopping_time_model, shopping_trip_category_codes, shopping_trip_features
 
 __all__ = [
     "ride_cell_coverage",
@@ -9,5 +9,6 @@ __all__ = [
     "ride_features",
     "ride_nearest_neighbors",
     "shopping_time_model",
+    "shopping_trip_category_codes",
     "shopping_trip_features",
 ]

@@ -45,3 +45,18 @@ SELECT order_id, retailer_id, fulfillment, count(DISTINCT line.item_id) AS item_
        if(ended_at < started_at, NULL, date_sub('second', started_at, ended_at)) AS duration
 FROM lines GROUP BY order_id, retailer_id, fulfillment, started_at, ended_at
 """
+
+SHOPPING_TRIP_CATEGORY_CODES = f"""
+WITH levels AS (
+    SELECT order_id, duration IS NOT NULL AS is_training, unnest([1, 2, 3, 4]) AS position,
+           unnest(['weekday', 'start_hour', 'fulfillment', 'retailer_id']) AS feature,
+           unnest([weekday, start_hour, NULL, retailer_id]) AS number,
+           unnest([weekday::TEXT, start_hour::TEXT, fulfillment, retailer_id::TEXT]) AS level
+    FROM ({SHOPPING_TRIP_FEATURES})
+), dictionary AS (
+    SELECT feature, level, row_number() OVER (ORDER BY position, number, level) - 1 AS code
+    FROM (SELECT DISTINCT position, feature, number, level FROM levels WHERE is_training AND level IS NOT NULL)
+)
+SELECT order_id, feature, is_training, level, code, (SELECT count(*) FROM dictionary) AS width
+FROM levels LEFT JOIN dictionary USING (feature, level)
+"""

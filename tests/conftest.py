@@ -1,5 +1,6 @@
 import contextlib
 import os
+import uuid
 from types import SimpleNamespace
 
 import pytest
@@ -68,3 +69,17 @@ def large_dimensions(monkeypatch):
     """Treat small tables as too large to broadcast and their busier keys as hot."""
     monkeypatch.setattr("aislewise.operators.joins.BROADCAST_ROWS", 10)
     monkeypatch.setattr("aislewise.operators.joins.ROWS_PER_TASK", 15)
+
+
+@pytest.fixture
+def jobs_of(spark):
+    """Runs an action and counts the Spark jobs that it starts."""
+
+    def count(action) -> int:
+        group = uuid.uuid4().hex
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+        action()
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    yield count
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)

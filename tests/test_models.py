@@ -17,13 +17,11 @@ from aislewise.models.linear import L1_SHARES, fit_penalized, least_squares_summ
 from aislewise.models.logistic import LogisticSearch, fit_logistic, fit_logistic_by
 from aislewise.models.mixed import fit_mixed
 from aislewise.models.passes import cross_products, repeated_passes
-from aislewise.models.pooled_trees import PooledTrees, feature_importances, fit_pooled_trees, with_prediction
 from aislewise.models.scaling import fit_stats, stats_from_table, stats_table
 from aislewise.models.small_trees import grow_trees
 from aislewise.models.sparse_logistic import fit_sparse_logistic
 from aislewise.models.tree_settings import TreeSettings, candidates
 from aislewise.plans.supply import forecast
-from aislewise.sources.outputs import Outputs
 from aislewise.sources.tables import literal_table
 from tests.comparison import as_pandas, pairwise_auc
 
@@ -221,25 +219,6 @@ def test_boosting_stops_early_and_needs_training_rows(groups):
     assert fitted.prediction.isna().equals(fitted.group == 1)
 
 
-def test_pooled_trees_are_tuned_and_survive_storage(spark, rows, tmp_path):
-    training = rows.withColumn("kind", F.when(F.col("id") % 3 == 0, "x"))
-    options = candidates(TreeSettings(trees=3), depth=(0, 2))
-    outputs = Outputs(spark, str(tmp_path))
-    outputs.write_model("model", fit_pooled_trees(training, FEATURES, "label", ["id"], options, ["kind"], folds=2))
-    model = outputs.read_model("model")
-    scored = as_pandas(with_prediction(rows.withColumn("kind", F.lit("unseen")), model, "value"))
-    assert (scored.value - scored.label).abs().mean() < 0.5
-    assert feature_importances(spark, model).first().feature == "a"
-
-
-def test_a_shared_boosting_fit_scores_like_separate_ones(rows):
-    trees = PooledTrees(rows, FEATURES, "label", ["id"], carried=["b", "y"])
-    options = candidates(TreeSettings(depth=2), trees=(2, 5))
-    errors = trees.squared_errors(options, [(F.lit(True), F.lit(True))], actual="y", unit="b")
-    scored = as_pandas(with_prediction(rows, trees.fit(options[0]), "value"))
-    assert errors[0, 0] == pytest.approx(((scored.value * scored.b - scored.y) ** 2).sum())
-
-
 def test_only_a_deep_candidate_finds_a_five_way_interaction(spark):
     bits = np.random.default_rng(8).random((1500, 5)) < 0.7
     examples = [(n, 0, n // 500, row.astype(float), float(row.sum() % 2)) for n, row in enumerate(bits)]
@@ -249,13 +228,6 @@ def test_only_a_deep_candidate_finds_a_five_way_interaction(spark):
     assert fit_trees_by(frame, ["zone"], ["id"], sorted(options, key=lambda o: o.depth)).first().tree_model.depth >= 5
 
 
-def test_a_category_with_600_levels_in_1000_rows_is_used(spark):
-    retailer = F.when(F.col("id") >= 400, F.col("id")).otherwise(0)
-    trips = spark.range(1000).select("id", retailer.alias("retailer"), (retailer == 0).cast("int").alias("slow"))
-    model = fit_pooled_trees(trips, [], "slow", ["id"], [TreeSettings(depth=1, trees=1)], ["retailer"])
-    assert feature_importances(spark, model).first() == (1, "retailer=0", 1.0)
-
-
 def test_random_search_draws_different_candidates_repeatably():
     first, second = (candidates(TreeSettings(), "random", 10, depth=range(2, 10), trees=(20, 30)) for _ in range(2))
     assert first == second

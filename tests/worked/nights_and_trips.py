@@ -51,6 +51,11 @@ EXAMPLES = {
         [(4, 0.0, 0.2, None, 0.2, math.log(5), math.log(5.5), 0.0, 0.0, 0.0, 1, 0, 1, 0, 1, 0, 0)], "row_id = 4"
     ),
     "shopping_trip_features": Example([(1, 3, None, 2, 2, 3.5, 0, 23, 90_000)]),
+    "shopping_trip_category_codes": Example(
+        [("weekday", "0", 0), ("start_hour", "23", 1), ("fulfillment", None, None), ("retailer_id", "3", 2)],
+        "is_training and width = 3",
+        "feature level code",
+    ),
     "ride_features": Example([(1, None, 0.125, 0.605, -7400, 4073, -7388, 4012, 0, 1, 1)]),
     "ride_cell_coverage": Example([("start_lat", 4073, 0, 1, "scoring_only")], "axis = 'start_lat'"),
 }
