@@ -3,11 +3,13 @@
 from aislewise.plans.sales.days import sales_log_diff_frame
 from aislewise.plans.sales.forecast import sales_comparable_forecast, sales_level_forecast, sales_model_search
 from aislewise.plans.sales.funding import store_funding_ranking
+from aislewise.plans.sales.pooled import sales_pooled_early_stopping
 
 __all__ = [
     "sales_comparable_forecast",
     "sales_level_forecast",
     "sales_log_diff_frame",
     "sales_model_search",
+    "sales_pooled_early_stopping",
     "store_funding_ranking",
 ]
