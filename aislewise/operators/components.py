@@ -1,5 +1,6 @@
 """Connected components of a graph given as an edge table."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.select(F.col("high").alias("node"), F.col("low").alias("component")).union(centres)
 
 
+def smallest_reachable(nodes: int, ends: np.ndarray) -> np.ndarray:
+    """The same labels for a graph inside one task, given as its number of nodes and the two rows of its edges' ends."""
+    root = np.arange(nodes)
+    while (root[ends[0]] != root[ends[1]]).any():
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        root = root[root]
+    return root
+
+
 def _ordered(edges: DataFrame, a: str, b: str) -> DataFrame:
     ends = [F.greatest(a, b).alias("high"), F.least(a, b).alias("low")]
     return edges.where(F.col(a) != F.col(b)).select(*ends).distinct()

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions.numeric import or_default
-from aislewise.operators.components import connected_components
+from aislewise.operators.components import connected_components, smallest_reachable
 from aislewise.operators.joins import lookup
 from aislewise.operators.reshape import stack
 from aislewise.session import materialize
@@ -151,11 +151,7 @@ def _joined_within_tiles(links: DataFrame) -> DataFrame:
 
     def to_stars(tile: pa.Table) -> pa.Table:
         names, ends = np.unique([tile["a"].to_numpy(), tile["b"].to_numpy()], return_inverse=True)
-        ends = ends.reshape(2, -1)
-        root = np.arange(len(names))
-        while (root[ends[0]] != root[ends[1]]).any():
-            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-            root = root[root]
+        root = smallest_reachable(len(names), ends.reshape(2, -1))
         return pa.table({"setting": pa.repeat(tile["setting"][0], len(names)), "a": names, "b": names[root]})
 
     tiled = links.withColumns({axis: F.round(F.col(axis) / _TILE_CELLS) for axis in ("column", "row")})

@@ -6,6 +6,7 @@ from aislewise.plans.stores.segments import (
     store_kmeans_sweep,
     store_pressure_segments,
     store_segment_profile,
+    store_trend_density_clusters,
 )
 from aislewise.plans.stores.turnover import store_turnover_rates, turnover_reconciliation
 
@@ -14,6 +15,7 @@ __all__ = [
     "store_kmeans_sweep",
     "store_pressure_segments",
     "store_segment_profile",
+    "store_trend_density_clusters",
     "store_turnover_rates",
     "store_wage_pressure",
     "turnover_reconciliation",

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from aislewise.functions.draws import SEED
 from aislewise.functions.text import zip5
 from aislewise.models.clustering import hierarchical_segments, kmeans_sweep
+from aislewise.operators.dbscan import dbscan
 from aislewise.operators.density import density_clusters
-from aislewise.operators.reshape import stack
+from aislewise.operators.reshape import complete_grid, stack
 from aislewise.operators.series import group_total
 from aislewise.plans.stores.pressure import MEASURES, SNAPSHOTS, store_wage_pressure
 from aislewise.session import materialize
@@ -98,3 +99,26 @@ def store_density_clusters(
     radii = {tenths: tenths / 10 + _RADIUS_SLACK for tenths in radius_tenths}
     clusters = density_clusters(points, "store_id", "staffing_pressure", "turnover_pressure", radii, min_stores)
     return clusters.withColumnRenamed("setting", "radius_tenths")
+
+
+def store_trend_density_clusters(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    radius_tenths: tuple[int, ...] = (*range(2, 11), 20, 40, 80),
+    min_stores: int = 10,
+) -> DataFrame:
+    """Dense groups and outliers among stores by the trends of all eight measures, for several radii.
+
+    Publishes ``trend_cluster_counts``, the clusters and the outliers at each radius.
+    """
+    points = store_points(store_wage_pressure(spark, data_dir), "trend")
+    radii = {tenths: tenths / 10 + _RADIUS_SLACK for tenths in radius_tenths}
+    found = dbscan(points, "store_id", points.columns[1:], radii, min_stores)
+    clusters = found.withColumnRenamed("setting", "radius_tenths")
+    counts = clusters.groupBy("radius_tenths").agg(
+        F.count_if(F.col("store_id") == F.col("cluster_id")).alias("clusters"),
+        F.count_if(F.col("role") == "noise").alias("outliers"),
+    )
+    Outputs(spark, out_dir).write_csv("trend_cluster_counts", complete_grid(counts, {"radius_tenths": radii}).fillna(0))
+    return clusters

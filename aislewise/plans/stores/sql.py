@@ -42,3 +42,25 @@ SELECT store_id,
 FROM (SELECT * EXCLUDE (scores, trading_days), unnest(range(1, 54)) AS n FROM stores)
 GROUP BY store_id HAVING headcount_mismatches + excess_weeks > 0
 """
+
+STORE_TREND_DENSITY_CLUSTERS = f"""
+WITH RECURSIVE points AS (
+    SELECT store_id, list(trend ORDER BY measure) AS point FROM ({STORE_WAGE_PRESSURE}) GROUP BY store_id
+), near AS (
+    SELECT radius_tenths, a.store_id, b.store_id AS other
+    FROM points a, points b, unnest([2, 3, 4, 5, 6, 7, 8, 9, 10, 20, 40, 80]) radii(radius_tenths)
+    WHERE 100 * ({" + ".join(f"(a.point[{at}] - b.point[{at}]) ** 2" for at in range(1, 9))}) <= radius_tenths ** 2
+), counted AS (
+    SELECT radius_tenths, store_id, count(*) AS neighbors FROM near GROUP BY ALL
+), reached AS (
+    SELECT radius_tenths, store_id, store_id AS origin FROM counted WHERE neighbors >= 10
+    UNION
+    SELECT radius_tenths, other, origin
+    FROM reached JOIN counted USING (radius_tenths, store_id) JOIN near USING (radius_tenths, store_id)
+    WHERE neighbors >= 10 AND origin <= store_id
+)
+SELECT radius_tenths, store_id, neighbors,
+       if(neighbors >= 10, 'core', if(min(origin) IS NULL, 'noise', 'border')) AS role, min(origin) AS cluster_id
+FROM counted LEFT JOIN reached USING (radius_tenths, store_id)
+GROUP BY radius_tenths, store_id, neighbors
+"""

@@ -60,6 +60,9 @@ EXAMPLES = {
         [(1, "county", 1.0, 2.0, 2.0, 1.0, -4, 2.5, -10.0), (2, "county", 1.0, 2.0, 3.0, 4.1, 9, 2.5, 23.4)],
         "measure = 'county'",
     ),
+    "store_trend_density_clusters": Example(
+        [(80, 1, 1, "noise", None), (80, 2, 1, "noise", None)], "radius_tenths = 80"
+    ),
     "store_turnover_rates": Example(
         [(1, 1, 1, 2, 10, 0.2), (1, 4, 1, None, 10, None), (1, 5, 2, 3, 0, 1.0), (1, 6, 2, 0, 0, 0.0)],
         "store_id = 1 and fiscal_week in (1, 4, 5, 6)",
