@@ -1,13 +1,18 @@
 """How long a batch waits for a shopper, and how that follows the supply ratio."""
 
+from collections.abc import Iterator
+from itertools import combinations_with_replacement
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.functions.numeric import or_default, vector
 from aislewise.functions.tiers import one_hot
+from aislewise.models.distributions import normal_two_sided
 from aislewise.models.linear import fit_ridge_by
 from aislewise.models.mixed import MixedModel, fit_mixed
 from aislewise.models.passes import cross_products
+from aislewise.models.reml import MixedInference, fit_restricted
 from aislewise.operators.quantiles import exact_quantiles
 from aislewise.operators.ranking import with_place
 from aislewise.plans.marketplace import ZONE_DAY, daily_totals, feed_records
@@ -19,6 +24,11 @@ MAX_SUPPLY_RATIO = 4.5
 PENALTIES = (0.001, 0.01, 0.1, 1.0, 10.0, 100.0)
 TERMS = ("intercept", "slope", *[f"weekday_{day}" for day in range(1, 7)])
 
+_INFERENCE = """
+    kind string, term string, other_term string, zones bigint, records bigint, estimate double, std_error double,
+    z_value double, p_value double
+"""
+
 
 def wait_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct hourly wait records that state a wait."""
@@ -64,8 +74,7 @@ def wait_time_mixed_effects(spark: SparkSession, data_dir: str, out_dir: str | N
     Publishes ``wait_mixed_model`` and ``wait_variance_components``.
     """
     outputs = Outputs(spark, out_dir)
-    examples = wait_examples(wait_records(spark, data_dir))
-    zones = materialize(cross_products(examples, ["zone_id"], F.col("features"), F.col("label")))
+    zones = _zone_moments(spark, data_dir)
     model = MixedModel.from_table(outputs.write_table("wait_mixed_model", fit_mixed(zones, len(TERMS)).to_table(spark)))
 
     components = [("residual", "residual", model.residual_variance)]
@@ -80,6 +89,22 @@ def wait_time_mixed_effects(spark: SparkSession, data_dir: str, out_dir: str | N
     )
 
 
+def wait_time_mixed_inference(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How supply and weekday move the log wait over all zones, by restricted maximum likelihood.
+
+    There is a 'fixed' row per term, with its standard error and two-sided significance, a 'covariance' row
+    per pair of the zones' random parts, and the 'residual' variance. Where the records cannot tell those
+    variances, all estimates are null. Publishes ``wait_mixed_fit``: the log-likelihood, and whether it converged.
+    """
+    zones = _zone_moments(spark, data_dir)
+    counts = zones.agg(F.count("*"), or_default(F.sum(F.col("moments")[0])).cast("bigint")).first()
+    fit = fit_restricted(zones)
+    outcome = (fit.log_likelihood, fit.converged) if fit else (None, False)
+    report = literal_table(spark, [outcome], "restricted_log_likelihood double, converged boolean")
+    Outputs(spark, out_dir).write_csv("wait_mixed_fit", report)
+    return literal_table(spark, [(*key, *counts, *values) for key, values in _estimates(fit)], _INFERENCE)
+
+
 def wait_time_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's typical hourly wait, daily wait and share of lost demand, as exact medians."""
     # A null date stands for all dates of the zone, so one ranking yields both kinds of median.
@@ -100,5 +125,22 @@ def wait_time_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _zone_moments(spark: SparkSession, data_dir: str) -> DataFrame:
+    examples = wait_examples(wait_records(spark, data_dir))
+    return materialize(cross_products(examples, ["zone_id"], F.col("features"), F.col("label")))
+
+
+def _estimates(fit: MixedInference | None) -> Iterator[tuple[tuple, tuple]]:
+    """The kind and terms of each row, with its estimate, standard error, z value and p value."""
+    untested = (None, None, None)
+    for at, term in enumerate(TERMS):
+        z_value = fit and fit.fixed[at] / fit.std_errors[at]
+        tested = (fit.std_errors[at], z_value, normal_two_sided(z_value)) if fit else untested
+        yield ("fixed", term, term), (fit and fit.fixed[at], *tested)
+    for (at, term), (other_at, other) in combinations_with_replacement(enumerate(TERMS), 2):
+        yield ("covariance", term, other), (fit and fit.covariance[at, other_at], *untested)
+    yield ("residual",) * 3, (fit and fit.residual_variance, *untested)
+
+
 def _by_term(coefficients: Column) -> list[Column]:
     return [coefficients[position].alias(term) for position, term in enumerate(TERMS)]
