@@ -8,9 +8,15 @@ from aislewise.plans.supply.forecast import (
     gap_model_scorecard,
 )
 from aislewise.plans.supply.hourly import availability_weekly_autocorrelation, gap_hourly_table
+from aislewise.plans.supply.publishing import publish_zone_forecasts, shared_forecast_publish
 from aislewise.plans.supply.quality import resent_row_report
 from aislewise.plans.supply.records import hourly_record_upsert
-from aislewise.plans.supply.wait_times import wait_time_mixed_effects, wait_time_targets, wait_time_zone_ridge
+from aislewise.plans.supply.wait_times import (
+    wait_time_mixed_effects,
+    wait_time_mixed_inference,
+    wait_time_targets,
+    wait_time_zone_ridge,
+)
 
 __all__ = [
     "availability_weekly_autocorrelation",
@@ -21,8 +27,11 @@ __all__ = [
     "gap_lag_features",
     "gap_model_scorecard",
     "hourly_record_upsert",
+    "publish_zone_forecasts",
     "resent_row_report",
+    "shared_forecast_publish",
     "wait_time_mixed_effects",
+    "wait_time_mixed_inference",
     "wait_time_targets",
     "wait_time_zone_ridge",
 ]

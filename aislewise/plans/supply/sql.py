@@ -1,5 +1,6 @@
 """The supply results stated in DuckDB SQL; the tests compare the jobs with them."""
 
+from aislewise.plans.demand.sql import HOURLY_DEMAND_FORECAST
 from aislewise.plans.shared_sql import DAILY_TOTALS, READABLE_RECORDS, VALID_ZONES, flag, json_number, json_text, local
 
 _COUNTED_ORDERS = f"""(
@@ -117,3 +118,11 @@ FROM (
 )
 GROUP BY source
 """
+
+SHARED_FORECAST_PUBLISH = f"""
+SELECT zone_id, local_date + (local_hour + 3) // 24 AS local_date, (local_hour + 3) % 24 AS local_hour,
+       'gap' AS forecast_type, naive AS forecast
+FROM ({GAP_LAG_FEATURES}) WHERE naive IS NOT NULL
+UNION ALL
+SELECT zone_id, local_date, local_hour, 'demand', forecast FROM ({HOURLY_DEMAND_FORECAST})
+"""

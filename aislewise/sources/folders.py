@@ -8,6 +8,7 @@ current one costs the same however many there are.
 import json
 import logging
 import re
+import uuid
 from contextlib import closing, suppress
 
 from py4j.protocol import Py4JJavaError
@@ -27,7 +28,7 @@ class Folder:
         self.path = path.rstrip("/")
         self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._own_versions: set[str] = set()
+        self._own_names: set[str] = set()
 
     def exists(self) -> bool:
         """Whether the path is a folder."""
@@ -41,9 +42,7 @@ class Folder:
     def next_version(self) -> str:
         """Name for a new version, later than every finished or abandoned one."""
         versions = self._recent_versions()
-        name = _after(versions[0] if versions else "v0")
-        self._own_versions.add(name)
-        return name
+        return _after(versions[0] if versions else "v0")
 
     def latest_version(self) -> str | None:
         """Name of the newest finished version."""
@@ -56,34 +55,71 @@ class Folder:
         self._write(draft, json.dumps(notes))
         if not self._files.rename(draft, marker):
             raise OSError(f"Could not finish {self.path}/{version}")
-        self._write(self._location.suffix(f"/{HINT}"), version)
-        _log.info("Published %s/%s", self.path, version)
+        self._announce(version)
+
+    def commit_after(self, base: str | None, notes: dict) -> str | None:
+        """Publish notes as the version that follows ``base``; None if another writer has done so first.
+
+        A draft folder is renamed to the version, which cannot replace a folder that holds a marker. This
+        needs a file system that renames folders in one step, as HDFS and POSIX do and plain S3 does not.
+        """
+        version, writer = _after(base or "v0"), uuid.uuid4().hex
+        while self._files.exists(self._child(version)) and not self._files.exists(self._marker(version)):
+            version = _after(version)
+        draft = self.own_name(f"_draft-{writer}")
+        self._write(self._marker(draft), json.dumps(notes | {"writer": writer}))
+        self._files.rename(self._child(draft), self._child(version))
+        if self.notes(version).get("writer") != writer:
+            # Renamed onto an existing folder, a draft either stays where it is or lands inside that folder.
+            for place in (draft, self.own_name(f"{version}/{draft}")):
+                self.remove_own(place)
+            return None
+        self._announce(version)
+        return self.own_name(version)
 
     def notes(self, version: str) -> dict:
         """The notes that a version was finished with."""
         return json.loads(self._read(self._marker(version)))
 
-    def remove_own_versions(self, keep: set[str]) -> None:
-        """Remove the versions that were begun through this very object, except for some."""
-        for name in self._own_versions - keep:
-            self._files.delete(self._location.suffix(f"/{name}"), True)
-        self._own_versions &= keep
+    def own_name(self, name: str) -> str:
+        """Note that a new folder inside this one is made through this very object, which may thus discard it."""
+        self._own_names.add(name)
+        return name
+
+    def remove_own(self, name: str) -> None:
+        """Remove a folder that has an ``own_name``."""
+        self._own_names.remove(name)
+        self._files.delete(self._child(name), True)
+
+    def clear_notes(self, version: str) -> None:
+        """Empty the notes of an outdated own commit. Its name stays taken, so that no slow writer can claim it."""
+        self._own_names.remove(version)
+        self._write(self._marker(version), "{}")
 
     def _recent_versions(self) -> list[str]:
         """The hinted version and all later ones, newest first. Only without a sound hint is the folder listed."""
-        hint, hinted = self._location.suffix(f"/{HINT}"), ""
+        hint, hinted = self._child(HINT), ""
         if self._files.exists(hint):
             with suppress(Py4JJavaError):
                 hinted = self._read(hint)
         if not (_VERSION.fullmatch(hinted) and self._files.exists(self._marker(hinted))):
             return self.versions()
         names = [hinted]
-        while self._files.exists(self._location.suffix(f"/{_after(names[0])}")):
+        while self._files.exists(self._child(_after(names[0]))):
             names.insert(0, _after(names[0]))
         return names
 
+    def _announce(self, version: str) -> None:
+        # Another writer may hold the hint file just now, and an outdated hint does no harm.
+        with suppress(Py4JJavaError):
+            self._write(self._child(HINT), version)
+        _log.info("Published %s/%s", self.path, version)
+
+    def _child(self, name: str):
+        return self._location.suffix(f"/{name}")
+
     def _marker(self, version: str):
-        return self._location.suffix(f"/{version}/{MARKER}")
+        return self._child(f"{version}/{MARKER}")
 
     def _read(self, location) -> str:
         with closing(self._files.open(location)) as stream:

@@ -26,6 +26,11 @@ def table(spark, tmp_path) -> KeyedTable:
     return KeyedTable(spark, str(tmp_path), SCHEMA, ["day", "key"], "day", "key")
 
 
+def written_by(spark, path: Path, commit: int) -> Path:
+    """The folder with the rows of a keyed table's n-th commit."""
+    return path / Folder(spark, str(path)).notes(f"v{commit:08d}")["rows"]
+
+
 def test_extracts_are_stacked_by_column_name(spark, tmp_path):
     literal_table(spark, [(1, float("nan"))], "user_id bigint, lost_estimate double").write.parquet(f"{tmp_path}/a")
     literal_table(spark, [("checkout", 2)], "stage string, user_id bigint").write.parquet(f"{tmp_path}/b")
@@ -89,7 +94,7 @@ def test_a_batch_of_one_entity_rewrites_one_bucket_and_lists_no_versions(spark,
     table.add(literal_table(spark, [(day, key, 1, 1) for day in (JANUARY, MARCH) for key in (1, 5000)], SCHEMA), 0)
     monkeypatch.delattr(Folder, "versions")
     table.add(literal_table(spark, [(MARCH, 5000, 1, 1)], SCHEMA), 1)
-    assert [path.name for path in tmp_path.glob("v00000002/part=*")] == ["part=2021-03-05_9"]
+    assert [path.name for path in written_by(spark, tmp_path, 2).glob("part=*")] == ["part=2021-03-05_9"]
     assert sorted(row[-1] for row in rows_of(table.read())) == [1, 1, 1, 2]
 
 
@@ -109,7 +114,7 @@ def test_expiry_removes_only_the_writers_own_outdated_versions(spark, table, tmp
     expiring = KeyedTable(spark, str(tmp_path), SCHEMA, ["day", "key"], "day", "key", keep_states=2)
     for batch_id in (1, 2, 3):
         expiring.add(batch, batch_id)
-    assert sorted(path.name[-1] for path in tmp_path.glob("v*")) == ["1", "3", "4"]
+    assert set(tmp_path.glob("rows-*")) == {written_by(spark, tmp_path, commit) for commit in (1, 3, 4)}
     assert rows_of(table.read()) == [(MARCH, 1, 4, 4)]
 
 
@@ -119,8 +124,8 @@ def test_upsert_keeps_the_newest_row_and_rewrites_only_touched_days(spark, table
     for _ in range(2):
         table.upsert(batch, ["version"])
         assert_same_rows(rows_of(table.read()), [(JANUARY, 1, 1, 10), (MARCH, 1, 5, 20), (MARCH, 2, 1, None)])
-    assert [path.name for path in Path(tmp_path, "v00000002").glob("part=*")] == ["part=2021-03-05_0"]
-    assert table.expired_versions() == [f"{tmp_path}/v00000002"]
+    assert [path.name for path in written_by(spark, tmp_path, 2).glob("part=*")] == ["part=2021-03-05_0"]
+    assert table.expired_versions() == [str(written_by(spark, tmp_path, 2))]
 
 
 def test_a_replayed_or_failed_batch_adds_nothing(spark, table):
