@@ -14,6 +14,9 @@ JOBS = (
     jobs.toxicity_report,
     jobs.similar_embeddings,
     jobs.contamination_report,
+    jobs.repeated_passage_report,
+    jobs.spelling_variant_report,
+    jobs.shared_prefix_report,
 )
 
 main(jobs={job.__name__: job for job in JOBS})

@@ -1,6 +1,6 @@
 """Ragged arrays: many variable-length rows in one NumPy buffer, as Arrow hands them to a task."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import Self
@@ -26,6 +26,31 @@ def runs_of_size(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
     return pairwise([*firsts.tolist(), len(offsets) - 1])
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches anew, into about so many rows, such that no run of equal values in a column is split."""
+    held = []
+    for piece in (batch[first : first + rows] for batch in batches for first in range(0, len(batch), rows)):
+        joined = pa.Table.from_batches([*held, piece]).combine_chunks().to_batches()[0]
+        keys = joined[key].to_numpy()
+        last_run = np.flatnonzero(keys != keys[-1]).max(initial=-1) + 1
+        if last_run:
+            yield joined[:last_run]
+        held = [joined[last_run:]]
+    yield from held
+
+
+def range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The smallest value in each of some non-empty ranges, from minima over spans of doubling width."""
+    minima, widths = np.empty(len(starts), values.dtype), ends - starts
+    pending, width = np.arange(len(starts)), 1
+    while len(pending):
+        covered = widths[pending] <= 2 * width
+        done, pending = pending[covered], pending[~covered]
+        minima[done] = np.minimum(values[starts[done]], values[ends[done] - width])
+        values, width = np.minimum(values[:-width], values[width:]), 2 * width
+    return minima
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one, with the SplitMix64 finaliser."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

@@ -10,6 +10,9 @@ from aislewise.llm.decontamination import contamination
 from aislewise.llm.embedding_dedup import embedding_near_duplicates
 from aislewise.llm.jaccard_join import jaccard_join
 from aislewise.llm.licenses import BASE_NOTICES, find_notices
+from aislewise.llm.prefix_trie import prefix_trie
+from aislewise.llm.spelling_variants import variant_groups, word_occurrences
+from aislewise.llm.substring_dedup import remove_repeats
 from aislewise.llm.tables import read_corpus_table
 from aislewise.llm.token_counts import count_tokens
 from aislewise.llm.token_files import read_token_files, write_token_files
@@ -160,6 +163,30 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return contamination(*(read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark")))
 
 
+def repeated_passage_report(spark: SparkSession, data_dir: str, min_bytes: int = 100) -> DataFrame:
+    """How much of every document repeats earlier text, with a digest of what is left without that."""
+    return remove_repeats(read_corpus_table(spark, data_dir, "documents"), min_bytes).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def spelling_variant_report(
+    spark: SparkSession, data_dir: str, min_length: int = 6, min_count: int = 5, ratio: float = 5.0
+) -> DataFrame:
+    """Every long and frequent word of the documents, with the more usual spelling that it is a variant of."""
+    occurrences = word_occurrences(read_corpus_table(spark, data_dir, "documents"), min_length)
+    return variant_groups(occurrences, min_length, min_count, ratio)
+
+
+def shared_prefix_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct beginning of the conversations, with the tokens that sharing it and what follows would save."""
+    return prefix_trie(read_corpus_table(spark, data_dir, "conversations"))
+
+
 def _held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5).eqNullSafe(0)
 

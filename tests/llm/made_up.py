@@ -16,7 +16,8 @@ _SYLLABLES = ["ka", "lo", "mi", "ne", "su", "ra", "te", "vo", "pi", "dü", "sha"
 # Names that the operators use for results or in between.
 CLASHING = (
     "n_tokens score threshold rejected kept component_id n_links node copies digest bundle origin tie part total"
-    " load matches token_ids decoded contaminated payload original region tile text_hash toxic rows"
+    " load matches token_ids decoded contaminated payload original region tile text_hash toxic rows key row id content"
+    " start edges lone n n_near form kind side step place layer path depth name"
 ).split()
 
 INSULTS = ["zorpish", "Quaxbag!", "wuzzock"]
