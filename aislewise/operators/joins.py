@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructField, StructType
 
 from aislewise.functions.numeric import or_default, total
 from aislewise.session import materialize
@@ -50,7 +50,7 @@ def salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how
     left = (
         facts.select("*", key_hash)
         .join(hot, "_key", "left")
-        .select(*facts.columns, F.pmod(F.xxhash64(*facts.columns), ways).alias("_salt"))
+        .select(*facts.columns, F.pmod(F.xxhash64(*map(_hashable, facts.schema)), ways).alias("_salt"))
     )
     right = (
         dimension.withColumns(same_types)
@@ -61,6 +61,12 @@ def salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
+def _hashable(field: StructField) -> Column:
+    """A column, as text if it holds maps or variants, which Spark refuses to hash."""
+    value, kind = F.col(f"`{field.name}`"), field.dataType.simpleString()
+    return value.cast("string") if "map<" in kind or "variant" in kind else value
+
+
 def _size(value: Column, kind: DataType) -> Column:
     """Roughly the bytes of a value. Columns of a fixed width are not even read."""
     if isinstance(kind, StructType):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from aislewise.operators.components import connected_components
 from aislewise.operators.density import density_clusters
 from aislewise.operators.intervals import neighbor_totals
-from aislewise.operators.joins import Dimension, lookup
+from aislewise.operators.joins import Dimension, lookup, salted_join
 from aislewise.operators.neighbors import nearest_neighbors
 from aislewise.operators.quantiles import exact_quantiles
 from aislewise.operators.ranking import with_place
@@ -138,3 +138,10 @@ def test_cells_can_be_linked_by_spots_that_are_not_outermost(spark, distance, cl
     points = np.r_[ring, ring + distance * np.array([np.cos(angles[3]), np.sin(angles[3])])]
     frame = literal_table(spark, zip(range(len(points)), *points.T), "id bigint, x double, y double")
     assert {row[-1] for row in rows_of(density_clusters(frame, "id", "x", "y", {1: 1.0}, 5))} == clusters
+
+
+@pytest.mark.parametrize("join", [lookup, salted_join])
+def test_facts_may_hold_maps_on_both_join_paths(spark, large_dimensions, join):
+    facts = spark.range(60).selectExpr("id % 2 as key", "map('n', id) as tags", "struct(map(1, id)) as nested")
+    joined = join(facts, spark.range(1).toDF("key"), ["key"])
+    assert sorted(row.tags["n"] for row in joined.collect()) == list(range(0, 60, 2))
