@@ -7,7 +7,7 @@ backslash after it, so that no text can hold a control string. Roles are percent
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewise.llm.tables import whole_text
@@ -18,16 +18,18 @@ from aislewise.session import materialize
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 _MESSAGES = "array<struct<role: string, texts: array<string>>>"
 _SPANS = "array<struct<start: int, length: int>>"
+_CHARACTERS_PER_PIECE = 1024
 
 
 def format_conversations(
     turns: DataFrame, trained_role: str = "assistant", part_turns: int = 1024, part_bytes: int = 1 << 24
 ) -> DataFrame:
-    """Return ``conv_id``, ``is_split``, ``part``, ``n_messages``, ``formatted`` and ``loss_spans``.
+    """Return ``conv_id``, ``is_split``, ``part``, ``open_role``, ``n_messages``, ``formatted`` and ``loss_spans``.
 
     A loss span is the start, from 0, and the length in code points of one text of the trained role.
     A conversation with more than ``part_turns`` turns or ``part_bytes`` of text is split into several
-    rows, numbered by ``part``, so that none has to fit in one task. A turn is never cut.
+    rows, numbered by ``part``, so that none has to fit in one task. Joined, they equal the unsplit text.
+    A turn is never cut, but a message may be: the next part then starts inside it, with its ``open_role``.
 
     Turns are ordered by ``turn`` with nulls last, and ties by role and text. Repeated rows are all
     kept. A null role or text is empty, and rows with a null ``conv_id`` are one conversation. An empty
@@ -37,33 +39,52 @@ def format_conversations(
         F.isnull("turn").alias("unplaced"), "turn", whole_text("role").alias("role"), whole_text().alias("text")
     )
     parts = _with_parts(turns.select("conv_id", turn.alias("turn")), part_turns, part_bytes)
-    key = ["conv_id", "is_split", "part"]
+    key = ["conv_id", "is_split", "part", "open_role", "stays_open"]
     collected = parts.groupBy(*key).agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     messages = collected.select(*key, _merged(F.col("turns")).alias("messages"))
+    is_continued = F.col("open_role").isNotNull()
+    first_position = -F.coalesce(F.length(_header(F.url_encode("open_role"))), F.lit(0))
+
+    def rendered(message: Column, number: Column) -> Column:
+        header = F.when(is_continued & (number == 0), "").otherwise(_header(message["role"]))
+        closer = F.when(F.col("stays_open") & (number == F.size("messages") - 1), SEPARATOR).otherwise(END)
+        return F.concat(header, F.array_join(message["texts"], SEPARATOR), closer)
+
     return messages.select(
-        *key,
-        F.size("messages").alias("n_messages"),
-        F.array_join(F.transform("messages", _rendered), "").alias("formatted"),
-        _loss_spans(F.col("messages"), trained_role).alias("loss_spans"),
+        *key[:-1],
+        (F.size("messages") - is_continued.cast("int")).alias("n_messages"),
+        F.array_join(F.transform("messages", rendered), "").alias("formatted"),
+        _loss_spans(F.col("messages"), trained_role, first_position).alias("loss_spans"),
     )
 
 
-def parsed_turns(formatted: Column) -> Column:
-    """The role and text of every turn that a formatted conversation was made of."""
+def parsed_turns(formatted: Column, open_role: Column | None = None) -> Column:
+    """The role and text of every turn that a formatted conversation, or a part of one, was made of."""
+    if open_role is not None:
+        formatted = F.concat_ws("", _header(F.url_encode(open_role)), formatted)
 
     def turns_of(header_and_body: Column) -> Column:
         role = F.url_decode(F.substr(header_and_body[0], F.lit(len(START) + 1)))
         texts = F.split(header_and_body[1], re.escape(SEPARATOR))
         return F.transform(texts, lambda text: F.struct(role.alias("role"), _unescaped(text).alias("text")))
 
-    messages = F.array_remove(F.split(formatted, re.escape(END)), "")
+    messages = F.array_remove(F.split(formatted, rf"{re.escape(END)}|{re.escape(SEPARATOR)}\z"), "")
     return F.flatten(F.transform(F.transform(messages, lambda message: F.split(message, "\n", 2)), turns_of))
 
 
 def masked_text(formatted: Column, loss_spans: Column) -> Column:
     """All text under the loss mask, unescaped, with nothing between the turns."""
-    texts = F.transform(loss_spans, lambda span: _unescaped(F.substr(formatted, span["start"] + 1, span["length"])))
-    return F.array_join(texts, "")
+    size = _CHARACTERS_PER_PIECE
+
+    def text_of(pieces: Column, span: Column) -> Column:
+        first, count = (F.floor(span[name] / size).cast("int") for name in ("start", "length"))
+        around = F.array_join(F.transform(F.sequence(first, first + count + 1), lambda at: F.get(pieces, at)), "")
+        return _unescaped(F.substr(around, span["start"] % size + 1, span["length"]))
+
+    # Finding a code point means scanning from the start, so the text is cut into short pieces once.
+    cut = F.array(F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{size}}}+"), 0))
+    texts = F.transform(cut, lambda pieces: F.transform(loss_spans, lambda span: text_of(pieces, span)))
+    return F.array_join(texts[0], "")
 
 
 def _with_parts(turns: DataFrame, part_turns: int, part_bytes: int) -> DataFrame:
@@ -73,13 +94,29 @@ def _with_parts(turns: DataFrame, part_turns: int, part_bytes: int) -> DataFrame
     loads = keyed.groupBy("conversation").agg(F.sum(load).alias("total"))
     oversized = materialize(loads.where(F.col("total") > part_bytes))
     unsplit = ["conv_id", "turn", F.lit(False).alias("is_split"), F.lit(0).cast("long").alias("part")]
+    unsplit += [F.lit(None).cast("string").alias("open_role"), F.lit(False).alias("stays_open")]
     if oversized.isEmpty():
         return turns.select(*unsplit)
     sized = lookup(keyed, oversized, ["conversation"], "left")
     long = sized.where("total is not null").withColumn("origin", F.spark_partition_id())
     placed = with_running_totals(long, ["conv_id"], ["turn", "origin"], {"load": load})
-    split = placed.select("conv_id", "turn", F.lit(True), F.floor((F.col("load_running") - load) / part_bytes))
-    return sized.where("total is null").select(*unsplit).union(split)
+    parts = placed.withColumn("part", F.floor((F.col("load_running") - load) / part_bytes))
+    split = parts.join(_open_messages(parts), ["conversation", "part"])
+    columns = ["conv_id", "turn", F.lit(True), "part", "open_role", "stays_open"]
+    return sized.where("total is null").select(*unsplit).union(split.select(*columns))
+
+
+def _open_messages(parts: DataFrame) -> DataFrame:
+    """For each part, the role of a message that it takes over, and whether it hands on its last one."""
+    in_order = Window.partitionBy("conversation").orderBy("part")
+    ends = F.min("turn")["role"].alias("first"), F.max("turn")["role"].alias("last")
+    roles = parts.groupBy("conversation", "part").agg(*ends)
+    return roles.select(
+        "conversation",
+        "part",
+        F.when(F.lag("last").over(in_order) == F.col("first"), F.col("first")).alias("open_role"),
+        F.lead("first").over(in_order).eqNullSafe(F.col("last")).alias("stays_open"),
+    )
 
 
 def _escaped(text: Column) -> Column:
@@ -105,11 +142,11 @@ def _merged(turns: Column) -> Column:
     return F.aggregate(F.transform(turns, as_message), F.array().cast(_MESSAGES), add)
 
 
-def _rendered(message: Column) -> Column:
-    return F.concat(F.lit(START), message["role"], F.lit("\n"), F.array_join(message["texts"], SEPARATOR), F.lit(END))
+def _header(encoded_role: Column) -> Column:
+    return F.concat(F.lit(START), encoded_role, F.lit("\n"))
 
 
-def _loss_spans(messages: Column, trained_role: str) -> Column:
+def _loss_spans(messages: Column, trained_role: str, first_position: Column) -> Column:
     """Walk through the messages with the position reached and the spans found so far."""
 
     def walk(position: Column, spans: Column) -> Column:
@@ -130,4 +167,4 @@ def _loss_spans(messages: Column, trained_role: str) -> Column:
             lambda after: walk(after["position"] - len(SEPARATOR) + len(END), after["spans"]),
         )
 
-    return F.aggregate(messages, walk(F.lit(0), F.array().cast(_SPANS)), past_message)["spans"]
+    return F.aggregate(messages, walk(first_position, F.array().cast(_SPANS)), past_message)["spans"]

@@ -66,6 +66,17 @@ def test_an_oversized_conversation_is_continued_in_parts(spark, many_partitions)
     assert (digests.n_turns, digests.loss_sha256) == (96, hashlib.sha256("".join(texts).encode()).hexdigest())
 
 
+def test_joined_parts_equal_the_unsplit_conversation(spark, many_partitions):
+    draw = random.Random(2)
+    roles = draw.choices(["assistant", "a user"], [4, 1], k=120)
+    turns = turns_table(spark, [(1, turn, role, "😀<|é" * draw.randrange(400)) for turn, role in enumerate(roles)])
+    whole, split = format_conversations(turns), format_conversations(turns, part_turns=8)
+    parts = sorted(split.collect(), key=lambda row: row.part)
+    assert {row.open_role for row in parts[1:]} >= {None, "assistant"}
+    assert "".join(row.formatted for row in parts) == whole.first().formatted
+    assert jobs.chat_digests(split).collect() == jobs.chat_digests(whole).collect()
+
+
 def test_digests_equal_those_of_the_source_rows(spark, sample_dir):
     digests = jobs.chat_digests(jobs.chat_training_text(spark, sample_dir)).drop("formatted_chars", "n_messages")
     assert in_any_order(digests.collect()) == in_any_order(sql_rows(CONVERSATION_DIGESTS, sample_dir, "conversations"))
