@@ -6,12 +6,13 @@ distance then decides. Texts are compared as lower-case UTF-8 bytes with one spa
 
 import math
 import pickle
-import warnings
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import islice, pairwise
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -28,20 +29,24 @@ from aislewise.session import materialize
 _TRIALS = 400
 _MOST_REPETITIONS = 64
 
+# Gives distinct, sorted rows of a text, an item and a place in the text that is worth verifying.
+Proposer = Callable[[Ragged], np.ndarray]
+
 
 @dataclass(frozen=True)
 class LeakSettings:
     """How close a passage must be to an item, and how surely it is found.
 
     ``edit_rate`` is the share of an item's bytes that may be edited. Verbatim items are always found;
-    for items with all edits used, walks are added until trials reach ``recall``. Items shorter than
-    ``min_item_bytes`` would match by chance and are no evidence. The benchmark is searched in blocks
-    of about ``block_bytes``, which bounds the index that executors receive.
+    for items with all edits used, walks are added until trials reach ``recall``, and where they do not,
+    exact seeds take over. Items under ``min_fuzzy_bytes`` would match by chance with edits or inside words,
+    so they count only as whole, unedited words. The benchmark is searched in blocks of about
+    ``block_bytes``, which bounds the index that executors receive.
     """
 
     edit_rate: float = 0.05
     recall: float = 0.95
-    min_item_bytes: int = 20
+    min_fuzzy_bytes: int = 20
     block_bytes: int = 1 << 20
     seed: int = 0
 
@@ -59,9 +64,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, settings: LeakSetting
 def contamination(documents: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
     """Return ``doc_id``, ``contaminated``, ``n_items``, and the closest ``item_id`` with its ``edits``, for every row.
 
-    Ties go to the smallest item id, and repeated items count once. Null and empty texts are clean, null
-    and empty items match nothing, and long texts are searched whole. Repeated rows and null ids are
-    returned as they come. An empty benchmark leaves all documents clean. Other columns are ignored.
+    Ties go to the smallest item id, and repeated items count once. Null and empty texts are clean, items
+    without any word match nothing, and long texts are searched whole. Repeated rows and null ids are
+    returned as they come. An empty benchmark leaves all documents clean, and no documents give no rows.
+    Other columns are ignored.
     """
     leaks = find_leaks(documents, benchmark, settings).groupBy("key")
     best = F.min(F.struct("edits", "item_id"))
@@ -89,23 +95,23 @@ class ItemSearch:
         random = np.random.default_rng(settings.seed)
         self._settings = settings
         self._classes = []
-        remaining = np.flatnonzero(items.lengths >= max(settings.min_item_bytes, 1))
+        remaining = np.flatnonzero(items.lengths >= max(settings.min_fuzzy_bytes, 1))
+        short = np.setdiff1d(np.flatnonzero(items.lengths), remaining).tolist()
+        self._short_items = _ExactSearch((b" %b " % items[row].tobytes(), row) for row in short)
         while len(remaining):
             lengths = items.lengths[remaining]
             windows = cgk.Windows.sized_for(int(lengths.min()))
             alike = (lengths < 2 * lengths.min()) | (windows.width == cgk.WIDEST_WINDOW)
             members = items.take(remaining[alike])
-            self._classes.append(
-                (remaining[alike], members, windows, self._enough_repetitions(members, windows, random))
-            )
+            self._classes.append((remaining[alike], members, windows, self._proposer(members, windows, random)))
             remaining = remaining[~alike]
 
     def __call__(self, texts: Ragged) -> dict[tuple[int, int], int]:
         """The fewest edits by row of the texts and row of the items, where they are few enough."""
-        spaced, leaks = _normalised(texts), {}
-        for item_rows, items, windows, indexes in self._classes:
-            proposed = cgk.candidates(spaced, items, windows, indexes)
-            for text, item, first, last in _nearby_places(proposed, windows.width):
+        spaced = _normalised(texts)
+        leaks = {(text, item): 0 for text, item, _ in self._short_items(spaced).tolist()}
+        for item_rows, items, windows, propose in self._classes:
+            for text, item, first, last in _nearby_places(propose(spaced), windows.width):
                 allowed, pair = self._allowed_edits(items[item]), (text, int(item_rows[item]))
                 reach = len(items[item]) + allowed
                 passage = spaced[text][max(first - reach, 0) : last + windows.width + reach]
@@ -117,10 +123,11 @@ class ItemSearch:
     def _allowed_edits(self, item: np.ndarray) -> int:
         return math.floor(len(item) * self._settings.edit_rate)
 
-    def _enough_repetitions(
-        self, items: Ragged, windows: cgk.Windows, random: np.random.Generator
-    ) -> list[cgk.Repetition]:
-        """Add walks until the share of edited items that they find is a standard error above the target."""
+    def _proposer(self, items: Ragged, windows: cgk.Windows, random: np.random.Generator) -> Proposer:
+        """Add walks until the share of edited items that they find is a standard error above the target.
+
+        Should that take too many, every item is searched by its pieces instead, which misses none.
+        """
         sources = random.integers(len(items), size=_TRIALS)
         trials = Ragged.of_texts([self._edited_in_noise(items[source], windows, random) for source in sources])
         recall = self._settings.recall
@@ -130,9 +137,9 @@ class ItemSearch:
             trial, item, _ = cgk.candidates(trials, items, windows, [index]).T
             found[trial[item == sources[trial]]] = True
             if found.mean() >= min(recall + math.sqrt(recall * (1 - recall) / _TRIALS), 1):
-                return indexes
-        warnings.warn(f"Items of {items.lengths.min()} bytes or more reach a recall of only {found.mean():.2f}")
-        return indexes
+                return partial(cgk.candidates, items=items, windows=windows, indexes=indexes)
+        pieces = (_pieces(item.tobytes(), self._allowed_edits(item)) for item in items)
+        return _ExactSearch((piece, row) for row, own in enumerate(pieces) for piece in own)
 
     def _edited_in_noise(self, item: np.ndarray, windows: cgk.Windows, random: np.random.Generator) -> bytes:
         edited = bytearray(item)
@@ -145,8 +152,7 @@ class ItemSearch:
 
 def edits_within(item: bytes, passage: bytes, allowed: int) -> int | None:
     """The fewest edits if they are at most ``allowed``, in which case one of ``allowed + 1`` pieces is intact."""
-    cuts = pairwise(len(item) * piece // (allowed + 1) for piece in range(allowed + 2))
-    if any(item[start:end] in passage for start, end in cuts) and (edits := fewest_edits(item, passage)) <= allowed:
+    if any(piece in passage for piece in _pieces(item, allowed)) and (edits := fewest_edits(item, passage)) <= allowed:
         return edits
     return None
 
@@ -171,6 +177,31 @@ def fewest_edits(item: bytes, passage: bytes) -> int:
     return fewest
 
 
+class _ExactSearch:
+    """A ``Proposer`` of every place where some byte string of an item ends. A space is put before each text."""
+
+    def __init__(self, strings: Iterable[tuple[bytes, int]]):
+        self._automaton, owners = ahocorasick.Automaton(), defaultdict(set)
+        for string, item in strings:
+            owners[string].add(item)
+            self._automaton.add_word(string.decode("latin-1"), owners[string])
+        self._automaton.make_automaton()
+
+    def __call__(self, texts: Ragged) -> np.ndarray:
+        found = [
+            (row, item, end)
+            for row, text in enumerate(texts if len(self._automaton) else ())
+            for end, items in self._automaton.iter(f" {text.tobytes().decode('latin-1')}")
+            for item in items
+        ]
+        return np.unique(np.array(found, np.int64).reshape(-1, 3), axis=0)
+
+
+def _pieces(item: bytes, allowed: int) -> list[bytes]:
+    """Parts of an item of which so many edits must leave one intact."""
+    return [item[start:end] for start, end in pairwise(len(item) * n // (allowed + 1) for n in range(allowed + 2))]
+
+
 def _normalised(texts: Ragged) -> Ragged:
     return Words(lower_cased(texts), SPLIT_AT_PUNCTUATION).texts
 

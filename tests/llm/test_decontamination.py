@@ -1,7 +1,9 @@
 """Benchmark decontamination. Items are made up, and corrupted on purpose, for the tests."""
 
 import random
+import re
 
+from aislewise.llm import decontamination, jobs
 from aislewise.llm.arrays import Ragged
 from aislewise.llm.decontamination import ItemSearch, LeakSettings, contamination, drop_contaminated, fewest_edits
 from aislewise.sources.tables import literal_table
@@ -39,6 +41,34 @@ def test_items_with_all_allowed_edits_reach_the_target_recall():
     assert all(item == row % 26 and edits <= len(ITEMS[item]) // 20 for (row, item), edits in found.items())
 
 
+def test_exact_seeds_take_over_where_the_walks_fall_short(monkeypatch):
+    monkeypatch.setattr(decontamination, "_MOST_REPETITIONS", 1)
+    draw = random.Random(2)
+    texts = [f"{prose(row, row % 9)} {mutated(item, len(item) // 20, draw)}" for row, item in enumerate(ITEMS * 5)]
+    found = ItemSearch(Ragged.of_texts(ITEMS), LeakSettings(recall=1.0))(Ragged.of_texts(texts))
+    assert set(found) == {(row, row % len(ITEMS)) for row in range(len(texts))}
+
+
+def test_short_items_count_as_whole_unedited_words(spark):
+    texts = ["Quiz: what is 17*23 + 4", "What is 17 * 23 + 4? 395.", "What is 17 * 23 + 45?", "Somewhat is 17 23 4"]
+    found = contamination(documents(spark, enumerate(texts)), benchmark(spark, [(1, "What is 17 * 23 + 4?")]))
+    assert {row.doc_id for row in found.collect() if row.contaminated} == {0, 1}
+
+
+def test_the_report_equals_every_item_against_every_document(spark, sample_dir):
+    def words_by_id(table: str) -> dict[int, bytes]:
+        rows = spark.read.parquet(f"{sample_dir}/{table}.parquet").collect()
+        return {row[0]: b" ".join(re.findall(rb"[a-z0-9\x80-\xff]+", row.text.lower().encode())) for row in rows}
+
+    items, expected = words_by_id("benchmark"), []
+    for doc_id, text in words_by_id("documents").items():
+        distances = {n: decontamination.edits_within(item, text, len(item) // 20) for n, item in items.items()}
+        leaks = sorted((edits, n) for n, edits in distances.items() if edits is not None)
+        expected.append((doc_id, bool(leaks), len(leaks), *(leaks[0][::-1] if leaks else (None, None))))
+    assert any(row[1] for row in expected)
+    assert in_any_order(jobs.contamination_report(spark, sample_dir).collect()) == in_any_order(expected)
+
+
 def test_the_edit_bound_is_exact():
     item = ITEMS[12]
     allowed = len(item) // 20
@@ -53,7 +83,7 @@ def test_a_repetitive_item_in_a_long_repetitive_text():
 
 def test_odd_rows_on_both_sides_in_several_blocks(spark):
     items = benchmark(
-        spark, [(1, ITEMS[15]), (1, ITEMS[15]), (2, ITEMS[15]), (None, ITEMS[9]), (3, None), (4, ""), (5, "one id")]
+        spark, [(1, ITEMS[15]), (1, ITEMS[15]), (2, ITEMS[15]), (None, ITEMS[9]), (3, None), (4, ""), (5, "one i")]
     )
     leaking = [
         (6, ITEMS[15].upper().replace(" ", ",\n")), (None, ITEMS[9]), (10, f"{prose(1, 400_000)} {ITEMS[15][1:]}")
