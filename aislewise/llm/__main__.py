@@ -7,7 +7,7 @@ JOBS = (
     jobs.chat_training_text,
     jobs.token_file_export,
     jobs.document_token_counts,
-    jobs.page_archive_export,
+    jobs.page_warc_export,
     jobs.bpe_round_trip,
     jobs.license_report,
     jobs.similar_documents,

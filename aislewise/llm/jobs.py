@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aislewise.functions.draws import SEED, chosen
 from aislewise.llm import warc
 from aislewise.llm.chat import format_conversations, masked_text, parsed_turns
 from aislewise.llm.chunked_bpe import encode_documents
@@ -33,7 +34,8 @@ def chat_digests(formatted: DataFrame) -> DataFrame:
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     counts = {"n_turns": F.size("turns"), "n_messages": F.col("n_messages"), "formatted_chars": F.length("formatted")}
     texts = {"transcript": F.array_join(lines, ""), "loss": masked_text(F.col("formatted"), F.col("loss_spans"))}
-    parts = formatted.withColumn("turns", parsed_turns(F.col("formatted"))).withColumns(counts | texts)
+    turns = parsed_turns(F.col("formatted"), F.col("open_role"))
+    parts = formatted.withColumn("turns", turns).withColumns(counts | texts)
     in_order = F.sort_array(F.collect_list(F.struct("part", *texts)))
     totals = [*map(F.sum, counts), *[F.array_join(in_order[name], "") for name in texts]]
     rejoined = parts.where("is_split").groupBy("conv_id").agg(*totals)
@@ -67,14 +69,14 @@ def document_token_counts(
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
-def page_archive_export(
+def page_warc_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, captured_at: str = "1970-01-01T00:00:00Z"
 ) -> DataFrame:
-    """Write all pages as seekable, indexed web archives, and report each record as it is read back."""
-    folder = _run_folder(spark, out_dir, "archives")
+    """Write all pages as seekable, indexed WARC files, and report each record as it is read back."""
+    folder = _run_folder(spark, out_dir, "warc")
     seekable = f"{folder}/seekable"
-    streams = warc.write_archives(read_corpus_table(spark, data_dir, "pages"), f"{folder}/streams", captured_at)
-    warc.normalise_archives(streams, seekable)
+    streams = warc.write_warc_files(read_corpus_table(spark, data_dir, "pages"), f"{folder}/streams", captured_at)
+    warc.normalise_warc_files(streams, seekable)
     headers = F.col("headers")
     holds_payload = headers["warc-type"] == "response"
     stated_bytes = F.col("http_headers")["content-length"].cast("long")
@@ -136,21 +138,24 @@ def similar_documents(spark: SparkSession, data_dir: str, shingle_words: int = 3
 
 
 def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document with a model trained on four fifths of the labels; the rest stay held out.
+    """Score every document with a model fitted and calibrated on four fifths of the labels; the rest stay held out.
 
     ``predicted`` cuts the score at 0.5, and ``rejected`` at the threshold of the document's language.
     """
-    documents, labels = read_corpus_table(spark, data_dir, "documents"), training_labels(spark, data_dir)
-    judged = judge_toxicity(documents, labels, fit_toxicity_model(documents, labels))
+    documents = read_corpus_table(spark, data_dir, "documents")
+    for_weights, for_thresholds = training_labels(spark, data_dir)
+    judged = judge_toxicity(documents, for_thresholds, fit_toxicity_model(documents, for_weights))
     predicted = (F.col("score") >= DEFAULT_THRESHOLD).cast("int")
     return judged.select(
         "doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted"), "threshold", "rejected"
     )
 
 
-def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labels that are not held out."""
-    return read_corpus_table(spark, data_dir, "labels").where(~_held_out())
+def training_labels(spark: SparkSession, data_dir: str, calibration: float = 0.2) -> tuple[DataFrame, DataFrame]:
+    """The labels that are not held out: those to fit the network on, and a share to calibrate its thresholds."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~_held_out())
+    calibrates = chosen("doc_id", calibration, SEED, "calibration")
+    return labels.where(~calibrates), labels.where(calibrates)
 
 
 def similar_embeddings(spark: SparkSession, data_dir: str, threshold: float = 0.9) -> DataFrame:

@@ -67,7 +67,7 @@ def find_notices(documents: DataFrame, notices: Sequence[Notice] = NOTICES, edit
     the one with the fewest edits, leftmost first.
 
     A null or empty text has no words and no matches, long texts are searched whole, repeated rows and
-    null ids are returned as they come, and other columns are ignored.
+    null ids are returned as they come, an empty table gives no rows, and other columns are ignored.
     """
     matches_type = to_arrow_type(DataType.fromDDL(_MATCHES))
 

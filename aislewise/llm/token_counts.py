@@ -22,7 +22,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str | None = None) -> Dat
 
     Counts equal those of the tokenizers library; a special token's string counts as one token. A null
     or empty text has no bytes and no tokens, long texts are counted whole, repeated rows and null ids
-    are returned as they come, and other columns are ignored.
+    are returned as they come, an empty table gives no rows, and other columns are ignored.
     """
     counter = per_worker(documents.sparkSession, tokenizer_path, TokenCounter)
 

@@ -1,15 +1,15 @@
-"""Web archives: writing pages as WARC, making whole-file gzip archives seekable, and reading them in parallel.
+"""WARC files: writing pages as records, making whole-file gzip streams seekable, and reading them in parallel.
 
-An archive compressed as one gzip stream can only be read from its start. The normaliser inflates it
+A file compressed as one gzip stream can only be read from its start. The normaliser inflates it
 once, writes every record as a gzip member of its own, and lists the members in a sidecar
-``<archive>.idx`` of JSON lines. From then on any task can fetch any record.
+``<file>.idx`` of JSON lines. From then on any task can fetch any record.
 """
 
 import gzip
 import json
 import zlib
 from collections.abc import Iterator
-from itertools import batched, chain, groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -26,17 +26,17 @@ from aislewise.session import materialize, task_count
 
 _GZIP = 16 + zlib.MAX_WBITS
 _RECORDS_PER_BATCH = 256
-_INDEX = "archive string, offset long, length long, record_type string, target_uri string"
+_INDEX = "warc_file string, offset long, length long, record_type string, target_uri string"
 _FIELDS = pa.map_(pa.string(), pa.string())
 _RECORDS = pa.schema(
-    {"archive": pa.string(), "offset": pa.int64(), "headers": _FIELDS, "http_headers": _FIELDS, "payload": pa.binary()}
+    dict(warc_file=pa.string(), offset=pa.int64(), headers=_FIELDS, http_headers=_FIELDS, payload=pa.binary())
 )
 
 
-def write_archives(
-    pages: DataFrame, folder: str, captured_at: str, revisit_bytes: int = 1000, archive_bytes: int = 1 << 28
+def write_warc_files(
+    pages: DataFrame, folder: str, captured_at: str, revisit_bytes: int = 1000, file_bytes: int = 1 << 28
 ) -> DataFrame:
-    """Write a record per page into whole-file gzip archives in a new folder; return the ``path`` of each.
+    """Write a record per page into single-stream gzip files in a new folder; return the ``path`` of each.
 
     Among pages with the same payload of at least ``revisit_bytes``, the largest ``page_id`` is the
     response and the others are revisits of it; repeated rows of that id are all responses, and a null
@@ -60,68 +60,73 @@ def write_archives(
         records = (page_record(**page, captured_at=captured_at) for part in slices for page in part.to_pylist())
         for number, first_record in enumerate(records):
             path = f"{target}/pages-{TaskContext.get().partitionId():07d}-{number:05d}.warc.gz"
-            with new_file(path) as file, gzip.GzipFile("", "wb", 1, file, mtime=0) as archive:
+            with new_file(path) as file, gzip.GzipFile("", "wb", 1, file, mtime=0) as stream:
                 for record in chain([first_record], records):
-                    archive.write(record)
-                    if archive.tell() >= archive_bytes:
+                    stream.write(record)
+                    if stream.tell() >= file_bytes:
                         break
             yield pa.record_batch({"path": [path]})
 
     return materialize(marked.mapInArrow(write, "path string"))
 
 
-def list_archives(spark: SparkSession, folder: str) -> DataFrame:
+def list_warc_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` of every ``.warc.gz`` file under a folder."""
     files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
     return files.select("path")
 
 
-def normalise_archives(archives: DataFrame, folder: str, level: int = 6) -> DataFrame:
-    """Rewrite each archive in ``path`` with a gzip member per record and a sidecar index, in a new folder.
+def normalise_warc_files(files: DataFrame, folder: str, level: int = 6) -> DataFrame:
+    """Rewrite each file in ``path`` with a gzip member per record and a sidecar index, in a new folder.
 
-    Returns ``source``, ``archive`` and ``n_records``. Archives are streamed, so neither they nor their
+    Returns ``source``, ``warc_file`` and ``n_records``. Files are streamed, so neither they nor their
     records need to fit in memory, and they may have any number of members already. Records keep their
-    bytes. Null and repeated paths are skipped; a damaged or cut-off archive fails the job by name.
+    bytes. Null and repeated paths are skipped; a damaged or cut-off file fails the job by name.
     """
-    target = create_folder(archives.sparkSession, folder)
+    target = create_folder(files.sparkSession, folder)
 
     def normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for task in chain.from_iterable(batch.to_pylist() for batch in batches):
             try:
-                n_records = _normalise(task["source"], target, task["archive"], level)
+                n_records = _normalise(task["source"], target, task["warc_file"], level)
             except (EOFError, ValueError, gzip.BadGzipFile, zlib.error) as error:
                 raise ValueError(f"{task['source']} is damaged: {error}") from error
             yield pa.RecordBatch.from_pylist([task | {"n_records": n_records}])
 
-    # The prefix keeps archives of the same name from different folders apart.
+    # The prefix keeps files of the same name from different folders apart.
     name = F.concat_ws("-", F.substring(F.sha1("path"), 1, 16), F.substring_index("path", "/", -1))
-    tasks = archives.select("path").dropna().distinct().select(F.col("path").alias("source"), name.alias("archive"))
-    spread = tasks.repartition(task_count(archives.sparkSession))
-    return materialize(spread.mapInArrow(normalise, "source string, archive string, n_records long"))
+    tasks = files.select("path").dropna().distinct().select(F.col("path").alias("source"), name.alias("warc_file"))
+    spread = tasks.repartition(task_count(files.sparkSession))
+    return materialize(spread.mapInArrow(normalise, "source string, warc_file string, n_records long"))
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """The sidecars of a normalised folder: ``archive``, ``offset``, ``length``, ``record_type``, ``target_uri``."""
+    """The sidecars of a normalised folder: ``warc_file``, ``offset``, ``length``, ``record_type``, ``target_uri``."""
     return spark.read.json(folder, _INDEX, mode="FAILFAST", pathGlobFilter="*.idx")
 
 
-def read_records(index: DataFrame, folder: str) -> DataFrame:
-    """Fetch the records of any rows of the index: ``archive``, ``offset``, two header maps and ``payload``.
+def read_records(index: DataFrame, folder: str, batch_bytes: int = 1 << 21) -> DataFrame:
+    """Fetch the records of any rows of the index: ``warc_file``, ``offset``, two header maps and ``payload``.
 
     Header names are in lower case. The payload of a record that holds no HTTP message is its whole block.
+    A task holds about ``batch_bytes`` of records, and at least one, at a time.
     """
     source = qualified(index.sparkSession, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries = chain.from_iterable(batch.to_pylist() for batch in batches)
-        for archive, members in groupby(entries, itemgetter("archive")):
-            with open_file(f"{source}/{archive}") as file:
-                for some in batched(members, _RECORDS_PER_BATCH):
-                    inflated = (zlib.decompress(file.read_at(one["length"], one["offset"]), _GZIP) for one in some)
-                    records = [one | parse_record(record) for one, record in zip(some, inflated, strict=True)]
-                    yield pa.RecordBatch.from_pylist(records, _RECORDS)
-
-    order = ["archive", "offset"]
+        records, size = [], 0
+        for name, members in groupby(entries, itemgetter("warc_file")):
+            with open_file(f"{source}/{name}") as file:
+                for member in members:
+                    record = zlib.decompress(file.read_at(member["length"], member["offset"]), _GZIP)
+                    records.append(member | parse_record(record))
+                    if (size := size + len(record)) >= batch_bytes:
+                        yield pa.RecordBatch.from_pylist(records, _RECORDS)
+                        records, size = [], 0
+        yield pa.RecordBatch.from_pylist(records, _RECORDS)
+
+    order = ["warc_file", "offset"]
     spread = index.select(*order, "length").repartitionByRange(task_count(index.sparkSession), *order)
     return spread.sortWithinPartitions(*order).mapInArrow(read, from_arrow_schema(_RECORDS))
 
@@ -130,16 +135,16 @@ def _normalise(source: str, folder: str, name: str, level: int) -> int:
     n_records = 0
     with (
         new_file(f"{folder}/{name}.idx") as index,
-        new_file(f"{folder}/{name}") as archive,
+        new_file(f"{folder}/{name}") as target,
         open_file(source) as compressed,
         gzip.GzipFile(mode="rb", fileobj=compressed) as stream,
     ):
         for headers, pieces in stream_records(stream):
-            offset, member = archive.tell(), zlib.compressobj(level, wbits=_GZIP)
+            offset, member = target.tell(), zlib.compressobj(level, wbits=_GZIP)
             for piece in pieces:
-                archive.write(member.compress(piece))
-            archive.write(member.flush())
-            place = {"archive": name, "offset": offset, "length": archive.tell() - offset}
+                target.write(member.compress(piece))
+            target.write(member.flush())
+            place = {"warc_file": name, "offset": offset, "length": target.tell() - offset}
             about = {"record_type": headers.get("warc-type"), "target_uri": headers.get("warc-target-uri")}
             index.write(f"{json.dumps(place | about)}\n".encode())
             n_records += 1

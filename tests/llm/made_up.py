@@ -55,7 +55,7 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 
 def with_clashing_columns(frame: DataFrame) -> DataFrame:
     """The frame with extra columns that an operator must not confuse with its own."""
-    return frame.selectExpr("*", *[f"'extra' as `{name}`" for name in CLASHING])
+    return frame.selectExpr("*", "map('made', 'up') as metadata", *[f"'extra' as `{name}`" for name in CLASHING])
 
 
 def in_any_order(rows: Iterable) -> list[str]:

@@ -1,10 +1,12 @@
 """The corpus pipeline on made-up documents with planted insults, copies and leaks."""
 
+import pytest
+
 import corpus_pipeline
 from aislewise.llm.tables import SCHEMAS
 from aislewise.sources.outputs import Outputs
 from aislewise.sources.tables import literal_table
-from tests.llm.made_up import labelled_texts, prose
+from tests.llm.made_up import ODD_ROWS, documents, in_any_order, labelled_texts, prose
 
 
 def test_each_stage_drops_its_own_cases_and_nothing_else(spark, library_ids, tmp_path):
@@ -30,3 +32,21 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, library_ids, tmp
         assert stored.columns == ["doc_id", "text", "lang", "source", "n_chars"]
         assert sorted(row.doc_id for row in stored.collect()) == sorted(left)
     assert {row.doc_id: row.token_ids for row in encoded.collect()} == {i: library_ids(corpus[i]) for i in left}
+
+
+@pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES])
+def test_each_stage_takes_odd_rows_ties_and_an_empty_table(spark, large_dimensions, tmp_path, name):
+    stage, item = dict(corpus_pipeline.STAGES)[name], "abcdefghij klmnopqrst uvwxyzabcd efghijk"
+    words = [f"w{number}" for number in range(9)]
+    # 21 shares exactly four of five shingles with 20, and 22 has exactly the two edits that the item allows.
+    ties = [(20, " ".join(words)), (21, " ".join(words[:8])), (22, f"{item[:-2]}zz")]
+    for table, rows in {"documents": [], "labels": [], "benchmark": [(1, item)]}.items():
+        literal_table(spark, rows, SCHEMAS[table]).write.parquet(f"{tmp_path}/{table}.parquet")
+    assert stage(spark, documents(spark, []), str(tmp_path)).isEmpty()
+
+    expected, table = ODD_ROWS + ties, documents(spark, ODD_ROWS + ties)
+    result = stage(spark, table, str(tmp_path))
+    for dropped in {"near_duplicates": [ties[1], (5, "the same row twice")], "decontamination": ties[2:]}.get(name, []):
+        expected.remove(dropped)
+    assert in_any_order(result.select("doc_id").collect()) == in_any_order(row[:1] for row in expected)
+    assert name == "bpe" or result.dtypes == table.dtypes
