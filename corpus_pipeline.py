@@ -1,6 +1,8 @@
 """From raw documents to token ids: drop toxic documents, near duplicates and benchmark leaks, then encode.
 
-Every stage takes the session, the documents that the stage before it kept, and the corpus folder.
+Every stage takes the session, the documents that the stage before it kept, and the corpus folder. All read
+whole texts, however long, treat a null text as empty, and give no rows for an empty table. The filtering stages
+keep every column of their input, whatever its name.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,23 +16,38 @@ from aislewise.sources.outputs import Outputs
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier trained on the corpus's labels rejects at its language's threshold."""
-    labels = training_labels(spark, sf_dir)
-    return drop_toxic(docs, labels, fit_toxicity_model(read_corpus_table(spark, sf_dir, "documents"), labels))
+    """Drop what a classifier trained on the corpus's labels rejects at its language's threshold.
+
+    A score equal to the threshold is rejected. Empty texts are scored like any other, a null language has
+    a threshold of its own, and repeated rows stay or go together.
+    """
+    for_weights, for_thresholds = training_labels(spark, sf_dir)
+    network = fit_toxicity_model(read_corpus_table(spark, sf_dir, "documents"), for_weights)
+    return drop_toxic(docs, for_thresholds, network)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group linked by a Jaccard similarity of 0.8 over five-word shingles."""
+    """Keep one document of each group linked by a Jaccard similarity of 0.8 over five-word shingles.
+
+    A similarity of exactly 0.8 links, and the smallest id stays. Of wholly repeated rows one stays.
+    Rows without words or without an id link with nothing, so all of them stay.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item, with up to and including 5% of it edited.
+
+    Empty texts stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each document, with digests of the ids and of the text that they decode to."""
+    """The token ids of each document, with digests of the ids and of the text that they decode to.
+
+    Every row, repeated or without an id, gives one row. An empty text has no ids, and other columns are dropped.
+    """
     return tokens_with_digests(docs)
 
 
