@@ -49,7 +49,7 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 100, part_excerpts: in
     originals = materialize_and_release(_originals(texts, min_bytes))
     excerpts = materialize_and_release(_excerpts(texts.join(originals, _DOCUMENT, "left"), min_bytes))
     firsts = _first_suffixes(_in_bounded_parts(excerpts.where("text is not null"), min_bytes, part_excerpts), min_bytes)
-    edges = materialize_and_release(_edges(excerpts, firsts))
+    edges = materialize_and_release(_edges(excerpts.where("text is null"), firsts))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, batch in text_batches(batches):
@@ -57,7 +57,7 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 100, part_excerpts: in
             yield pa.record_batch(dict(doc_id=rows["doc_id"], n_bytes=batch.lengths, removed=removed, kept=kept))
 
     schema = "doc_id long, n_bytes long, removed array<struct<start: long, length: long>>, kept binary"
-    return lookup(texts, edges, _DOCUMENT, "left").mapInArrow(cut, schema)
+    return texts.join(edges, _DOCUMENT, "left").mapInArrow(cut, schema)
 
 
 def _originals(texts: DataFrame, length: int) -> DataFrame:
@@ -68,27 +68,31 @@ def _originals(texts: DataFrame, length: int) -> DataFrame:
         for rows, batch in text_batches(batches):
             found = prefix_free.triggers(batch, width)
             prints = Ragged(prefix_free.fingerprints(batch.values, found.values, width), found.offsets)
-            yield rows.select(_DOCUMENT).append_column("prints", prints.lists())
+            yield rows.select(["id"]).append_column("prints", prints.lists())
 
-    # Triggers that share a fingerprint by chance are merely sorted without need.
+    # Triggers that share a fingerprint by chance, and those of rows that share an id, are merely sorted without need.
     lone = (
-        texts.select(*_DOCUMENT, "text")
-        .mapInArrow(sign, "id long, content long, prints array<long>")
-        .select(*_DOCUMENT, F.posexplode("prints").alias("number", "print"))
+        texts.select("id", "text")
+        .mapInArrow(sign, "id long, prints array<long>")
+        .select("id", F.posexplode("prints").alias("number", "print"))
         .groupBy("print")
-        .agg(F.count("*").alias("occurrences"), *[F.min(name).alias(name) for name in (*_DOCUMENT, "number")])
+        .agg(F.min("id").alias("id"), F.min("number").alias("number"), F.count("*").alias("occurrences"))
         .where("occurrences = 1")
-        .groupBy(*_DOCUMENT, F.expr("number div 64").alias("word"))
+        .groupBy("id", F.expr("number div 64").alias("word"))
         .agg(F.expr("bit_or(shiftleft(1L, number % 64))").alias("bits"))
-        .groupBy(*_DOCUMENT)
+        .groupBy("id")
         .agg(F.collect_list(F.struct("word", "bits")).alias("lone"))
+        .join(texts.groupBy("id").count().where("count = 1"), "id", "left_semi")
     )
     first = texts.groupBy(F.unhex(F.sha2("text", 256))).agg(F.min(F.struct(*_DOCUMENT)).alias("first"))
-    return first.select("first.*", F.lit(True).alias("original")).join(lone, _DOCUMENT, "left")
+    return first.select("first.*", F.lit(True).alias("original")).join(lone, "id", "left")
 
 
 def _excerpts(marked: DataFrame, length: int) -> DataFrame:
-    """An excerpt per trigger that is not lone. A later copy of a text has one for all suffixes, without bytes."""
+    """An excerpt per trigger of an original that is not lone, and rows without ``text`` for the doubtful suffixes.
+
+    Those are the runs of suffixes that have an excerpt, and all suffixes of a text's later copies.
+    """
     width = prefix_free.trigger_width(length)
 
     def excerpt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +100,8 @@ def _excerpts(marked: DataFrame, length: int) -> DataFrame:
             original = rows["original"].is_valid().to_numpy(False)
             found = prefix_free.triggers(batch, width)
             starts, suffixes = prefix_free.suffixes_by_phrase(batch, found, length)
-            wanted = np.flatnonzero(found.per_value(original) & (suffixes > 0) & ~_lone(rows["lone"], found))
+            doubtful = (suffixes > 0) & ~_lone(rows["lone"], found)
+            wanted = np.flatnonzero(doubtful & found.per_value(original))
             parts = prefix_free.fingerprints(batch.values, found.values[wanted], width)
             for first in range(0, len(wanted), _EXCERPTS_AT_ONCE):
                 some = wanted[first : first + _EXCERPTS_AT_ONCE]
@@ -104,9 +109,11 @@ def _excerpts(marked: DataFrame, length: int) -> DataFrame:
                 text = batch.cut(start, suffixes[some] + length - 1).binary().cast(pa.binary())
                 place = [start - batch.offsets[row], suffixes[some], found.values[some] - start]
                 yield _excerpt_rows(rows, row, *place, parts[first : first + len(some)], text)
-            copies = np.flatnonzero(~original & (batch.lengths >= length))
-            zeros, no_text = np.zeros(len(copies), np.int64), pa.nulls(len(copies), pa.binary())
-            yield _excerpt_rows(rows, copies, zeros, batch.lengths[copies] - length + 1, zeros, zeros, no_text)
+            starts, ends = starts[doubtful], (starts + suffixes)[doubtful]
+            opens = starts != np.roll(ends, 1)
+            starts, ends, row = starts[opens], ends[np.roll(opens, -1)], batch.row_at(starts[opens])
+            no_excerpt = [pa.nulls(len(row), kind) for kind in ("int64", "int64", "binary")]
+            yield _excerpt_rows(rows, row, starts - batch.offsets[row], ends - starts, *no_excerpt)
 
     return marked.mapInArrow(excerpt, _EXCERPTS)
 
@@ -180,12 +187,13 @@ def _first_suffixes(excerpts: DataFrame, length: int) -> DataFrame:
     return by_part.sortWithinPartitions("part").mapInArrow(sort, "id long, content long, start long, suffixes long")
 
 
-def _edges(excerpts: DataFrame, firsts: DataFrame) -> DataFrame:
+def _edges(doubtful: DataFrame, firsts: DataFrame) -> DataFrame:
     """For each document, the positions at which its doubtful suffixes, and the first ones among those, begin or end."""
-    runs = excerpts.select(*firsts.columns, F.lit(1).alias("doubtful"), F.lit(0).alias("first"))
+    runs = doubtful.select(*firsts.columns, F.lit(1).alias("doubtful"), F.lit(0).alias("first"))
     ends = F.posexplode(F.array("start", F.col("start") + F.col("suffixes"))).alias("is_end", "position")
     return (
         runs.union(firsts.select("*", F.lit(0), F.lit(1)))
+        .repartition(*_DOCUMENT)
         .select(*_DOCUMENT, "doubtful", "first", ends)
         .groupBy(*_DOCUMENT, "position")
         .agg(*[F.sum(F.col(name) * (1 - 2 * F.col("is_end"))).alias(name) for name in ("doubtful", "first")])
