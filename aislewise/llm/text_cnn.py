@@ -7,9 +7,11 @@ keeps its few highest distinct responses (k-max pooling; Kalchbrenner and others
 maximum cannot tell one stray word from a text that is full of them.
 """
 
+import io
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import Self
 
 import numpy as np
 
@@ -39,6 +41,16 @@ class Network:
     output: np.ndarray
     output_bias: np.ndarray
 
+    @classmethod
+    def unpacked(cls, packed: bytes) -> Self:
+        """Read back ``packed`` weights."""
+        return cls(**np.load(io.BytesIO(packed)))
+
+    def packed(self) -> bytes:
+        """The weights, compressed. Most rows of the table are never trained, so little is left of its 17 MB."""
+        np.savez_compressed(file := io.BytesIO(), **vars(self))
+        return file.getvalue()
+
     def scores(self, texts: Ragged) -> np.ndarray:
         """The probability of the positive class for each text."""
         rows, words = hashed_words(texts)

@@ -22,8 +22,9 @@ def judge_toxicity(documents: DataFrame, labels: DataFrame, network: Network) ->
     """Return ``doc_id``, ``lang``, ``score``, the language's ``threshold`` and ``rejected`` for every row.
 
     The score depends on the whole text and nothing else; a null text scores as an empty one. Thresholds
-    are calibrated on all documents that have a label. A null language counts as ``und``, repeated rows
-    and null ids are returned as they come, an empty table gives no rows, and other columns are ignored.
+    are calibrated on all documents with one of the ``labels``, which the network should not have been fitted
+    on. A score equal to its threshold is rejected. A null language counts as ``und``, repeated rows and
+    null ids are returned as they come, an empty table gives no rows, and other columns are ignored.
     """
     return _judged(documents, labels, network).select("key.doc_id", "lang", "score", "threshold", "rejected")
 
@@ -39,51 +40,55 @@ def fit_toxicity_model(
     rows_per_class: int = 4000,
     sample_bytes: int = 1 << 26,
     steps: int = 400,
+    skip_near_copies: bool = True,
     seed: int = 0,
 ) -> Network:
     """Train the classifier on a seeded sample of the documents whose ``labels.toxic`` is 0 or 1.
 
     The sample has at most ``rows_per_class`` whole texts of each class and about ``sample_bytes`` in
-    all, and is trained on by one task. A document with conflicting labels counts as toxic. Without
-    examples of both classes, every text scores the share of toxic labels.
+    all, and is trained on by one task. With ``skip_near_copies``, sampled texts of a class that share a
+    min-hash count once, so that the ordinary words of a much-copied text are not learned as toxic.
+
+    A document with conflicting labels counts as toxic. Without examples of both classes, every text
+    scores the share of toxic labels.
     """
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        examples, size = {}, 0
+        examples = {}
         for rows, texts in text_batches(batches):
-            if size < sample_bytes:
-                size += len(texts.values)
-                table_rows, words = hashed_words(texts)
-                for text, label in zip(words, rows["toxic"].to_pylist(), strict=True):
-                    examples.setdefault((label, _family(table_rows[text])), table_rows[text])
+            table_rows, words = hashed_words(texts)
+            for text, label in zip(words, rows["toxic"].to_pylist(), strict=True):
+                family = _family(table_rows[text]) if skip_near_copies else len(examples)
+                examples.setdefault((label, family), table_rows[text])
         network = train(list(examples.values()), np.array([label for label, _ in examples], int), steps, seed)
-        layers = vars(network)
-        shapes = [list(layer.shape) for layer in layers.values()]
-        yield pa.record_batch({"name": list(layers), "shape": shapes, "data": [w.tobytes() for w in layers.values()]})
+        yield pa.record_batch({"weights": [network.packed()]})
 
     known = _known_labels(labels).join(documents.select("doc_id"), "doc_id", "left_semi")
     draw = F.xxhash64("doc_id", F.lit(seed))
     clean, toxic = (known.where(F.col("toxic") == label).orderBy(draw).limit(rows_per_class) for label in (0, 1))
-    sample = id_and_text(documents).join(F.broadcast(clean.union(toxic)), "doc_id").distinct()
-    ordered = sample.repartition(1).sortWithinPartitions(draw, "text")
-    layers = ordered.mapInArrow(fit, "name string, shape array<long>, data binary").collect()
-    if not layers:
+    sample = materialize(id_and_text(documents).join(F.broadcast(clean.union(toxic)), "doc_id").distinct())
+    sizes = sorted(sample.groupBy(draw).agg(F.sum(F.octet_length("text"))).collect())
+    if not sizes:
         return train([], np.array([], int), steps, seed)
-    return Network(**{name: np.frombuffer(data, np.float32).reshape(shape) for name, shape, data in layers})
+    fitting = np.count_nonzero(np.cumsum([size for _, size in sizes]) <= sample_bytes)
+    ordered = sample.where(draw <= sizes[max(fitting - 1, 0)][0]).repartition(1).sortWithinPartitions(draw, "text")
+    return Network.unpacked(ordered.mapInArrow(fit, "weights binary").collect()[0].weights)
 
 
 def score_documents(documents: DataFrame, network: Network) -> DataFrame:
-    """Return the ``key``, ``lang`` and ``score`` of every row. The weights have a fixed size of 17 MB."""
-    weights = documents.sparkSession.sparkContext.broadcast(vars(network))
+    """Store and return the ``key``, ``lang`` and ``score`` of every row. The weights take 17 MB at most."""
+    weights = documents.sparkSession.sparkContext.broadcast(network.packed())
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        received = Network(**weights.value)
+        received = Network.unpacked(weights.value)
         for rows, texts in text_batches(batches):
             yield rows.select(["key", "lang"]).append_column("score", pa.array(received.scores(texts)))
 
     language = F.coalesce("lang", F.lit("und")).alias("lang")
     texts = documents.select(row_key(), language, whole_text().alias("text"))
-    return texts.mapInArrow(score, f"key {ROW_KEY}, lang string, score double")
+    scores = materialize(texts.mapInArrow(score, f"key {ROW_KEY}, lang string, score double"))
+    weights.destroy()
+    return scores
 
 
 def language_thresholds(scores: DataFrame, labels: DataFrame, min_per_class: int = 10) -> DataFrame:
@@ -106,7 +111,7 @@ def language_thresholds(scores: DataFrame, labels: DataFrame, min_per_class: int
 
 
 def _judged(documents: DataFrame, labels: DataFrame, network: Network) -> DataFrame:
-    scores = materialize(score_documents(documents, network))
+    scores = score_documents(documents, network)
     thresholds = materialize(language_thresholds(scores.withColumn("doc_id", F.col("key.doc_id")), labels))
     judged = lookup(scores, thresholds, ["lang"], "left").fillna({"threshold": DEFAULT_THRESHOLD})
     return judged.withColumn("rejected", F.col("score") >= F.col("threshold"))

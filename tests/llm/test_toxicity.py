@@ -1,6 +1,7 @@
 """The toxicity classifier. Its "insults" are nonsense words made up for the tests."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from aislewise.llm import jobs, text_cnn
 from aislewise.llm.arrays import Ragged
 from aislewise.llm.toxicity import drop_toxic, fit_toxicity_model, judge_toxicity, language_thresholds
 from aislewise.sources.tables import literal_table
+from tests.comparison import as_pandas, pairwise_auc
 from tests.llm.made_up import INSULTS, ODD_ROWS, documents, in_any_order, labelled_texts, prose
 
 
@@ -37,6 +39,37 @@ def test_gradients_equal_finite_differences():
         assert (losses[0] - losses[1]) / 0.002 == pytest.approx(gradient.flat[place], rel=0.02)
 
 
+def test_scores_equal_a_forward_pass_in_plain_loops():
+    texts = [prose(1, 30), "", "one", "same same same same same"]
+    network = trained(texts, [1, 0, 1, 0], steps=1)
+    network.embeddings[:] = np.random.default_rng(0).normal(0, 0.5, network.embeddings.shape)
+    network = text_cnn.Network.unpacked(network.packed())
+    rows, words = text_cnn.hashed_words(Ragged.of_texts(texts))
+    for text, score in zip(words, network.scores(Ragged.of_texts(texts)), strict=True):
+        vectors, log_odds = [network.embeddings[rows[word]].sum(axis=0) for word in text], network.output_bias[0]
+        for number, width in enumerate(np.repeat(text_cnn.WIDTHS, text_cnn.FILTERS_PER_WIDTH)):
+            windows = (vectors[start : start + width] for start in range(len(vectors) + 1))
+            responses = {sum(map(np.dot, window, network.filters[:, :, number])) for window in windows}
+            for weight, response in zip(network.output[:, number], sorted(responses, reverse=True)):
+                log_odds += weight * max(response + network.filter_bias[number], 0)
+        assert score == pytest.approx(1 / (1 + np.exp(-log_odds)), abs=1e-5)
+
+
+def test_a_score_equal_to_the_threshold_is_rejected(spark):
+    network = trained(["a"], [0], steps=1)
+    network.output_bias[:] = 0
+    (row,) = judge_toxicity(documents(spark, [(1, "a")]), labels_table(spark, []), network).collect()
+    assert (row.score, row.threshold, row.rejected) == (0.5, 0.5, True)
+
+
+def test_held_out_labels_of_the_larger_sample_are_ranked_well(spark, sample_dir):
+    folder = str(Path(sample_dir).with_name("sf0.1"))
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    held_out = as_pandas(jobs.toxicity_report(spark, folder).where("held_out").join(labels, "doc_id"))
+    assert pairwise_auc(held_out.toxic, held_out.score) > 0.95
+    assert held_out.rejected[held_out.toxic == 1].mean() > 0.85 and held_out.rejected[held_out.toxic == 0].mean() < 0.02
+
+
 def test_wide_filters_learn_word_order():
     draw, labels = random.Random(0), [row % 2 for row in range(700)]
     texts = [
