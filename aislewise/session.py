@@ -11,6 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_FEWEST_BYTES_PER_TASK = 1 << 20
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -53,9 +54,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into the shared folder, so later reads survive the loss of executors."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    """Compute a frame once into the shared folder, so later reads survive the loss of executors.
+
+    A small result of many tasks is read back in fewer partitions, as a scan of small files would be.
+    """
+    spark = frame.sparkSession
+    shared_folder(spark)
+    stored, cores = frame.checkpoint(), spark.sparkContext.defaultParallelism
+    files = stored._jdf.queryExecution().logical().rdd()
+    if files.getNumPartitions() <= cores:
+        return stored
+    folder = spark._jvm.org.apache.hadoop.fs.Path(files.getCheckpointFile().get())
+    size = folder.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(folder).getLength()
+    return stored.coalesce(max(cores, size // _FEWEST_BYTES_PER_TASK))
 
 
 def materialize_and_release(frame: DataFrame) -> DataFrame:
