@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from aislewise.functions import ColumnOrName, as_column
 
@@ -40,12 +41,15 @@ def zip5(postal_code: ColumnOrName) -> Column:
 
 def json_fields(payload: ColumnOrName, schema: str) -> Column:
     """Parse a JSON object. Broken JSON has no fields, and a field of the wrong type is null."""
-    return F.from_json(_if_whole(payload), schema, {"allowSingleQuotes": "false"})
+    # Spark's parsers ignore what follows an object. Inside a list, it changes or breaks the elements after it.
+    followed = F.concat(F.lit("["), payload, F.lit(",{},{}]"))
+    parsed = F.array(F.from_json(followed, ArrayType(StructType.fromDDL(schema)), {"allowSingleQuotes": "false"}))
+    return F.transform(parsed, lambda elements: F.when(F.array_size(elements) == 3, elements[0]))[0]
 
 
 def is_json(payload: ColumnOrName) -> Column:
     """Whether the text is one readable JSON object."""
-    return F.try_parse_json(_if_whole(payload)).isNotNull()
+    return json_fields(payload, "unread int").isNotNull() & F.try_parse_json(payload).isNotNull()
 
 
 def json_payload(*columns: ColumnOrName) -> Column:
@@ -53,12 +57,6 @@ def json_payload(*columns: ColumnOrName) -> Column:
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
 
 
-def _if_whole(payload: ColumnOrName) -> Column:
-    """The text if it is one JSON object. Spark's parsers stop at the object's end and ignore what follows."""
-    followed = F.concat(F.lit("["), payload, F.lit(",{},{}]"))
-    return F.when(F.array_size(F.from_json(followed, "array<struct<unread: int>>")) == 3, as_column(payload))
-
-
 def _two_digit_number(text: ColumnOrName, pattern: str) -> Column:
     number = F.regexp_extract(text, pattern, 1).try_cast("int")
     return F.when(number <= 99, number)
