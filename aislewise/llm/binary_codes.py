@@ -36,18 +36,31 @@ class Quantiser:
         vectors = signs / (factors[:, :, None] * math.sqrt(self.bits))
         return vectors[:, 0] @ self._first_to_second @ vectors[:, 1].T
 
-    def deviations(self, factors: np.ndarray, cosine: float) -> np.ndarray:
+    def deviations(self, factors: np.ndarray, cosine: float | np.ndarray) -> np.ndarray:
         """The standard error of each estimate, were the pair's true cosine the given one."""
         noise = np.maximum(1 / factors**2 - 1, 0)
         first, second = noise[:, :1], noise[:, 1]
         return np.sqrt(((1 - cosine**2) * (first + second) + first * second) / (self.bits - 1))
 
-    def undecided(self, codes: np.ndarray, factors: np.ndarray, threshold: float, confidence: float) -> np.ndarray:
-        """The pairs whose upper confidence bounds, in both directions, reach the threshold."""
+    def undecided(
+        self, codes: np.ndarray, factors: np.ndarray, threshold: float | np.ndarray, confidence: float
+    ) -> np.ndarray:
+        """The pairs whose upper confidence bounds, in both directions, reach their threshold."""
         possible = self.estimates(codes, factors) + confidence * self.deviations(factors, threshold) >= threshold
         return possible & possible.T
 
 
+def residuals(units: np.ndarray, origin: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
+    """The directions and lengths of unit vectors as seen from an origin inside the unit ball."""
+    lengths = np.linalg.norm(units - origin, axis=1)
+    return (units - origin) / lengths[:, None], lengths
+
+
+def residual_threshold(threshold: float, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The cosine between two residuals of these lengths at which their unit vectors reach the threshold."""
+    return np.clip((one**2 + other**2 - 2 * (1 - threshold)) / (2 * one * other), -1, 1)
+
+
 def bucket_bits(n_vectors: int, bucket_rows: int, threshold: float, recall: float, seed: int) -> np.ndarray:
     """For each hash table, the code bits that name a bucket.
 

@@ -3,19 +3,23 @@
 Sampled bits of the codes name buckets in several tables, and only codes travel to those buckets. There,
 confidence bounds on the estimated cosines rule out nearly all pairs. Vectors are fetched only for the
 rows that still have an undecided pair, and only those pairs are computed exactly.
+
+Embeddings often share a direction, which would crowd them into the same buckets. Codes therefore describe
+a vector's residual from the mean, and the residual's length is stored as a third correction factor.
 """
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aislewise.functions.numeric import finite
 from aislewise.llm.arrays import Ragged
-from aislewise.llm.binary_codes import Quantiser, bucket_bits, buckets
+from aislewise.llm.binary_codes import Quantiser, bucket_bits, buckets, residual_threshold, residuals
 from aislewise.llm.links import (
     NODE,
     REPORT,
@@ -31,6 +35,7 @@ from aislewise.session import materialize
 
 _CENTRE_SAMPLE = 2048
 _SAMPLED_PER_CENTRE = 4
+_SAMPLED_PER_ORIGIN = 256
 _PAIRS_AT_ONCE = 1 << 13
 _CODED = f"node {NODE}, dimension int, code binary, factors array<float>, kind long"
 
@@ -47,7 +52,8 @@ def embedding_near_duplicates(
 
     A link always has a cosine of at least ``threshold`` in double precision. A pair right at the
     threshold shares a bucket with the probability ``recall``, closer pairs more often, and is ruled out
-    there only if an estimate is ``confidence`` standard errors too low.
+    there only if an estimate is ``confidence`` standard errors too low. The mean is fitted on a sample
+    of 2,048 vectors; for the hundredth of all vectors that lie closest to it, the first chance is lower.
 
     Vectors that are null, empty, zero or hold a null or non-finite number link with nothing, nor do rows
     with a null id, nor vectors of different lengths with each other. Every row is a vector, so repeated
@@ -60,39 +66,70 @@ def embedding_near_duplicates(
     nodes = materialize(
         copies.agg(F.min("node").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
     )
-    bits = bucket_bits(nodes.count(), bucket_rows, threshold, recall, seed)
-    reports = _find_links(nodes.drop("digest"), bits, threshold, confidence, 4 * bucket_rows, seed)
+    sample = nodes.orderBy(F.xxhash64("node", F.lit(seed))).limit(_CENTRE_SAMPLE).select("vector").toArrow()["vector"]
+    origins, bucket_cosine = fit_origins(sample, threshold)
+    bits = bucket_bits(nodes.count(), bucket_rows, bucket_cosine, recall, seed)
+    reports = _find_links(nodes.drop("digest"), sample, origins, bits, threshold, confidence, 4 * bucket_rows, seed)
     vec_id, component_id = F.col("node.id"), F.col("component.id")
     return with_classes(rows.drop("vector"), nodes, reports).select(
-        vec_id.alias("vec_id"), "n_links", component_id.alias(
-            "component_id"
-        ), vec_id.eqNullSafe(component_id).alias("kept")
+        vec_id.alias("vec_id"),
+        "n_links",
+        component_id.alias("component_id"),
+        vec_id.eqNullSafe(component_id).alias("kept"),
     )
 
 
-def _with_digests(embeddings: DataFrame) -> DataFrame:
-    """Each row's ``node``, ``vector`` and, if it can link, the ``digest`` that its exact copies share."""
+def fit_origins(sample: pa.Array | pa.ChunkedArray, threshold: float) -> tuple[dict[int, np.ndarray], float]:
+    """By dimension, the point to take residuals from, and the cosine that the residuals of linked vectors reach.
+
+    The point lies on the way to the mean, where the bits of links differ most from those of unrelated vectors.
+    Only vectors without a link in the sample count, so that a flood of near copies does not move it.
+    """
 
-    @F.arrow_udf("binary")
-    def digest(vectors: pa.Array) -> pa.Array:
-        rows = (row.astype(np.float64) for row in Ragged.of_lists(vectors))
-        digests = [xxhash.xxh3_128_digest(row) if row.any() and np.isfinite(row).all() else None for row in rows]
-        return pa.array(digests, pa.binary())
+    def cost(units: np.ndarray, origin: np.ndarray) -> tuple[float, float]:
+        """The power of the number of vectors with which the tables grow, and the cosine of links."""
+        directions, lengths = residuals(units, origin)
+        linked = residual_threshold(threshold, *np.quantile(lengths, [0.01, 0.01]))
+        unrelated = np.median(np.einsum("ij,ij->i", directions[1:], directions[:-1]))
+        agreeing = np.log1p(-np.arccos(np.clip([linked, unrelated], -0.999, 0.999)) / math.pi)
+        return agreeing[0] / agreeing[1], float(linked)
 
+    origins, cosines = {}, [threshold]
+    for dimension, _, vectors in _by_dimension(sample):
+        units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        units = units[(units @ units.T >= threshold).sum(axis=1) <= 1]
+        if len(units) >= _SAMPLED_PER_ORIGIN:
+            origins[dimension] = min(np.outer([0, 0.5, 0.8, 0.99], units.mean(axis=0)), key=partial(cost, units))
+            cosines.append(cost(units, origins[dimension])[1])
+    return origins, min(cosines)
+
+
+def _with_digests(embeddings: DataFrame) -> DataFrame:
+    """Each row's ``node``, ``vector`` and, if it can link, the ``digest`` that its exact copies share."""
+    is_finite = F.forall("embedding", lambda number: finite(number).isNotNull())
+    can_link = F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda number: number != 0)
+    digest = F.array(*[F.xxhash64(F.lit(half), "embedding") for half in range(2)])
     return embeddings.select(
         node_of("vec_id", F.col("embedding")).alias("node"),
         F.col("embedding").alias("vector"),
-        F.when(F.col("vec_id").isNotNull(), digest("embedding")).alias("digest"),
+        F.when(can_link, digest).alias("digest"),
     )
 
 
 def _find_links(
-    nodes: DataFrame, bits: np.ndarray, threshold: float, confidence: float, block_rows: int, seed: int
+    nodes: DataFrame,
+    sample: pa.ChunkedArray,
+    origins: dict[int, np.ndarray],
+    bits: np.ndarray,
+    threshold: float,
+    confidence: float,
+    block_rows: int,
+    seed: int,
 ) -> DataFrame:
     spark = nodes.sparkSession
     # Vectors within half the threshold's angle of one centre all link, so a flood of near copies needs no pairs.
     core_cosine = math.cos(math.acos(threshold) / 2) + 1e-9
-    shared = spark.sparkContext.broadcast({"centres": _dense_centres(nodes, core_cosine, seed)})
+    shared = spark.sparkContext.broadcast({"centres": _dense_centres(sample, core_cosine)})
 
     def quantiser(dimension: int) -> Quantiser:
         if dimension not in shared.value:
@@ -103,23 +140,24 @@ def _find_links(
         for batch in batches:
             for dimension, rows, vectors in _by_dimension(batch["vector"]):
                 units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-                codes, factors = quantiser(dimension).encode(units)
+                directions, lengths = residuals(units, origins.get(dimension, 0.0))
+                codes, factors = quantiser(dimension).encode(directions)
                 centres = shared.value["centres"].get(dimension, np.zeros((1, dimension)))
                 core = (units @ centres.T >= core_cosine).argmax(axis=1)
                 yield pa.record_batch({
                     "node": batch["node"].take(rows),
                     "dimension": np.full(len(rows), dimension, np.int32),
                     "code": pa.array(map(bytes, codes), pa.binary()),
-                    "factors": pa.array(list(factors)),
+                    "factors": pa.array(list(np.c_[factors, lengths].astype(np.float32))),
                     "kind": np.where(core, dimension * _CENTRE_SAMPLE + core, 0),
                     "buckets": pa.array(list(buckets(codes, bits))),
                 })
 
     def undecided_pairs(tile: pa.Table) -> np.ndarray:
         codes = Ragged.of_texts(tile["code"].combine_chunks()).values.reshape(len(tile), -1)
-        factors = Ragged.of_lists(tile["factors"]).values.reshape(-1, 2)
-        kinds = tile["kind"].to_numpy()
-        pairs = quantiser(tile["dimension"][0].as_py()).undecided(codes, factors, threshold, confidence)
+        factors, lengths = np.hsplit(Ragged.of_lists(tile["factors"]).values.reshape(-1, 3), [2])
+        kinds, needed = tile["kind"].to_numpy(), residual_threshold(threshold, lengths, lengths.T)
+        pairs = quantiser(tile["dimension"][0].as_py()).undecided(codes, factors, needed, confidence)
         pairs &= facing(tile) & ((kinds[:, None] != kinds) | (kinds == 0))
         # A pair belongs to the first table in which it shares a bucket.
         for earlier in buckets(codes, bits[: tile["table"][0].as_py()]).T:
@@ -149,11 +187,10 @@ def _find_links(
     return reports.unionByName(core_links(coded.where("kind != 0").join(nodes, "node"), "kind"))
 
 
-def _dense_centres(nodes: DataFrame, core_cosine: float, seed: int) -> dict[int, np.ndarray]:
+def _dense_centres(sample: pa.ChunkedArray, core_cosine: float) -> dict[int, np.ndarray]:
     """By dimension, a zero row and then the centres of the tight groups in a sample of fixed size."""
-    sample = nodes.orderBy(F.xxhash64("node", F.lit(seed))).limit(_CENTRE_SAMPLE).select("vector").toArrow()
     centres = {}
-    for dimension, _, vectors in _by_dimension(sample["vector"]):
+    for dimension, _, vectors in _by_dimension(sample):
         units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
         near = units @ units.T >= 2 * core_cosine**2 - 1
         found = [np.zeros(dimension)]
