@@ -21,6 +21,8 @@ from aislewise.llm.texts import BATCH_BYTES, text_batches
 from aislewise.llm.vocabulary import Encoder, Spellings, per_worker
 from aislewise.session import task_count
 
+_BUNDLES_PER_LOT = 4096
+
 
 def encode_documents(
     documents: DataFrame,
@@ -35,7 +37,7 @@ def encode_documents(
 
     The ids are exactly those of the tokenizers library for the whole text, whatever the chunk size. A
     null or empty text has no ids, long texts are encoded whole, repeated rows and null ids are
-    returned as they come, and other columns are ignored.
+    returned as they come, an empty table gives no rows, and other columns are ignored.
     """
     encoder = per_worker(documents.sparkSession, tokenizer_path, Encoder)
 
@@ -76,17 +78,15 @@ def encode_documents(
         return rows.append_column("decoded", _decoded(tokens, encoder().spellings)) if decode else rows
 
     bundles = _bundled(documents, bundle_bytes).groupBy("bundle")
-    # A bundle lists a chunk once, so even a chunk of every document has only one row per bundle here.
-    holders = Window.partitionBy("digest")
-    shared = (
-        bundles.applyInArrow(list_chunks, "holder long, digest binary")
-        .withColumn("owned", F.col("holder") == F.min_by("holder", F.xxhash64("holder", "digest")).over(holders))
-        .withColumn("holders", F.count("*").over(holders))
-        .where("holders > 1 and digest is not null")
-    )
-    owned = shared.where("owned").select("holder", "digest")
+    shared = _shared_chunks(bundles.applyInArrow(list_chunks, "holder long, digest binary"))
+    owned = shared.where(F.array_contains("holders", F.col("owner"))).select(F.col("owner").alias("holder"), "digest")
     encoded = bundles.cogroup(owned.groupBy("holder")).applyInArrow(encode_owned, "digest binary, ids binary")
-    received = shared.join(encoded, "digest").select("holder", "digest", "owned", "ids")
+    received = (
+        shared.join(encoded, "digest")
+        .repartition("digest", F.array_min("holders"))
+        .withColumn("holder", F.explode("holders"))
+        .select("holder", "digest", (F.col("holder") == F.col("owner")).alias("owned"), "ids")
+    )
     result = "doc_id long, token_ids array<int>, reused_bytes long" + (", decoded string" if decode else "")
     return bundles.cogroup(received.groupBy("holder")).applyInArrow(assemble, result)
 
@@ -111,6 +111,26 @@ def _decoded(ids: Ragged, spellings: Spellings) -> pa.Array:
     return pa.array([text.tobytes().decode(errors="replace") for part in parts for text in part], pa.string())
 
 
+def _shared_chunks(listed: DataFrame) -> DataFrame:
+    """The chunks of more than one bundle, each with its ``owner`` and a row per lot of its ``holders``.
+
+    Even a chunk of every document thus has only one row per several gigabytes under its digest.
+    """
+    lots = Window.partitionBy("digest")
+    claims = F.transform("holders", lambda holder: F.struct(F.xxhash64(holder, "digest"), holder.alias("holder")))
+    return (
+        listed.where("digest is not null")
+        .withColumn("lot", F.expr(f"holder div {_BUNDLES_PER_LOT}"))
+        .repartition("digest", "lot")
+        .groupBy("digest", "lot")
+        .agg(F.collect_list("holder").alias("holders"))
+        .drop("lot")
+        .withColumn("owner", F.min(F.array_min(claims)).over(lots)["holder"])
+        .withColumn("bundles", F.sum(F.size("holders")).over(lots))
+        .where("bundles > 1")
+    )
+
+
 def _bundled(documents: DataFrame, bundle_bytes: int) -> DataFrame:
     """Compress each text and deal the rows into bundles, in a way that a repeated task repeats."""
     row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + 64
