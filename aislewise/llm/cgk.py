@@ -1,4 +1,4 @@
-"""The CGK embedding (Chakraborty, Goldenberg and Koucky 2016) with bit sampling, and an index of items built on it.
+"""The CGK embedding (Chakraborty, Goldenberg and Koucky 2016) with bit sampling.
 
 A walk copies the current symbol of a string to a tape, then moves on or stays, by a random bit that
 depends on the tape position and the symbol. Walks over two strings a few edits apart tend to fall back
@@ -19,11 +19,11 @@ from aislewise.llm.arrays import Ragged, spans
 from aislewise.llm.texts import SPACE
 
 KEYS_PER_WALK = 4
-WIDEST_WINDOW = 512
 
 _SYMBOLS = 32
 _WINDOWS_AT_ONCE = 4096
-_CHANCE_HITS_PER_KEY = 3e-5
+# For independent symbols. Prose collides far more often, and each collision sends an excerpt through a shuffle.
+_CHANCE_HITS_PER_KEY = 1e-7
 
 
 @dataclass(frozen=True)
@@ -39,7 +39,7 @@ class Windows:
         """The widest windows of which any passage of this length holds one."""
         snap = min(item_bytes // 10, 8)
         stride = max((item_bytes - snap) // 3, 1)
-        return cls(min(item_bytes - snap - stride + 1, WIDEST_WINDOW), min(stride, WIDEST_WINDOW // 2), snap)
+        return cls(item_bytes - snap - stride + 1, stride, snap)
 
     def starts(self, texts: Ragged, every_offset: bool = False) -> np.ndarray:
         """Where windows start in the texts; for items, wherever a document's window could."""
@@ -84,57 +84,21 @@ class Walk:
         return keys
 
 
-@dataclass(frozen=True)
-class Repetition:
-    """A walk with the sorted keys of the items' windows, their items, and a bitmap that rejects most other keys."""
-
-    walk: Walk
-    keys: np.ndarray
-    items: np.ndarray
-    present: np.ndarray
-
-    @classmethod
-    def of(cls, walk: Walk, items: Ragged, starts: np.ndarray, width: int) -> Self:
-        """Index the windows of items under one walk. An item lists a key once, however repetitive it is."""
-        by_window = np.concatenate([walk.keys(symbols) for _, symbols in _symbols(items, starts, width)])
-        entries = np.unique(by_window.astype(np.uint64) << 32 | items.row_at(starts).astype(np.uint64)[:, None])
-        keys = (entries >> 32).astype(np.uint32)
-        present = np.zeros(8 << len(keys).bit_length(), bool)
-        present[keys >> (33 - len(present).bit_length())] = True
-        return cls(walk, keys, entries.astype(np.uint32), present)
-
-    def collisions(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each window that shares a key with a window of an item, and that item."""
-        keys = self.walk.keys(symbols).ravel()
-        likely = np.flatnonzero(self.present.take(keys >> (33 - len(self.present).bit_length())))
-        first = np.searchsorted(self.keys, keys[likely])
-        found = self.keys.take(first, mode="clip") == keys[likely]
-        hits, first = likely[found], first[found]
-        counts = np.searchsorted(self.keys, keys[hits], "right") - first
-        return np.repeat(hits // KEYS_PER_WALK, counts), self.items[spans(first, counts)]
-
-
-def repetitions(items: Ragged, windows: Windows, random: np.random.Generator) -> Iterator[Repetition]:
-    """Independent indexes of the items, without end. Keys sample more positions the more windows there are."""
-    starts = windows.starts(items, every_offset=True)
-    shares = np.bincount(items.values % _SYMBOLS) / len(items.values)
-    chance = min(shares @ shares, 0.5)
-    samples = min(math.ceil(math.log(_CHANCE_HITS_PER_KEY / len(starts), chance)), 2 * windows.width)
+def walks(width: int, samples: int, seed: int) -> Iterator[Walk]:
+    """Independent walks without end; the same ones for the same arguments."""
+    random = np.random.default_rng([seed, width])
     while True:
-        yield Repetition.of(Walk.drawn(windows.width, samples, random), items, starts, windows.width)
+        yield Walk.drawn(width, samples, random)
 
 
-def candidates(texts: Ragged, items: Ragged, windows: Windows, indexes: list[Repetition]) -> np.ndarray:
-    """Distinct rows of a text, an item, and the byte of the text at which a window that collides with it starts."""
-    found = [np.empty((0, 3), np.int64)]
-    for starts, symbols in _symbols(texts, windows.starts(texts), windows.width):
-        window, item = np.unique(np.hstack([index.collisions(symbols) for index in indexes]), axis=1)
-        text = texts.row_at(starts[window])
-        found.append(np.stack([text, item, starts[window] - texts.offsets[text]], axis=1))
-    return np.unique(np.concatenate(found), axis=0)
+def samples_needed(some_items: Ragged, n_items: int, windows: Windows) -> int:
+    """How many positions a key must sample to rarely hit any of ``n_items`` such items by chance."""
+    indexed = len(windows.starts(some_items, every_offset=True)) * n_items / len(some_items)
+    shares = np.bincount(some_items.values % _SYMBOLS) / len(some_items.values)
+    return min(math.ceil(math.log(_CHANCE_HITS_PER_KEY / indexed, min(shares @ shares, 0.5))), 2 * windows.width)
 
 
-def _symbols(texts: Ragged, starts: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def window_symbols(texts: Ragged, starts: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Some starts at a time, with their windows as columns. Letters and the space keep symbols of their own."""
     for first in range(0, len(starts), _WINDOWS_AT_ONCE):
         some = starts[first : first + _WINDOWS_AT_ONCE]

@@ -1,36 +1,32 @@
-"""Finds benchmark items inside documents, up to a few edits.
+"""Finds benchmark items inside documents, up to a few edits, in one scan of the documents.
 
-Repeated bit sampling of CGK embeddings proposes a document, an item and a place; the exact edit
-distance then decides. Texts are compared as lower-case UTF-8 bytes with one space between words.
+Repeated bit sampling of CGK embeddings puts the windows of items and of documents into buckets. The scan
+keeps excerpts around the windows whose buckets pass a Bloom filter, a join on the buckets pairs those with
+items, and the exact edit distance decides. Items and their buckets stay in tables, whatever their number.
+Texts are compared as lower-case UTF-8 bytes with one space between words.
 """
 
-import math
-import pickle
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
-from functools import partial, reduce
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from itertools import islice, pairwise
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewise.llm import cgk
-from aislewise.llm.arrays import Ragged
+from aislewise.llm.arrays import Ragged, mix
+from aislewise.llm.key_filter import KeyFilter
+from aislewise.llm.leak_keys import SampledWalks, Scheme, Seeds, WholeWords, walks_needed
 from aislewise.llm.tables import ROW_KEY, row_key, whole_text, without_rows
 from aislewise.llm.texts import SPLIT_AT_PUNCTUATION, Words, lower_cased, text_batches
 from aislewise.operators.joins import lookup
-from aislewise.session import materialize
+from aislewise.session import materialize, task_count
 
-_TRIALS = 400
-_MOST_REPETITIONS = 64
-
-# Gives distinct, sorted rows of a text, an item and a place in the text that is worth verifying.
-Proposer = Callable[[Ragged], np.ndarray]
+_TRIAL_ITEMS = 64
+# Edits throw the walks over wider windows out of step for good, and their tables outgrow a task.
+_WIDEST_WALK = 1024
 
 
 @dataclass(frozen=True)
@@ -38,27 +34,63 @@ class LeakSettings:
     """How close a passage must be to an item, and how surely it is found.
 
     ``edit_rate`` is the share of an item's bytes that may be edited. Verbatim items are always found;
-    for items with all edits used, walks are added until trials reach ``recall``, and where they do not,
-    exact seeds take over. Items under ``min_fuzzy_bytes`` would match by chance with edits or inside words,
-    so they count only as whole, unedited words. The benchmark is searched in blocks of about
-    ``block_bytes``, which bounds the index that executors receive.
+    for items with all edits used, walks are added until trials reach ``recall``. Where ``most_walks`` do
+    not, and for items of several kilobytes, exact seeds take over, which miss nothing. Items under
+    ``min_fuzzy_bytes`` would match by chance with edits or inside words, so they count only as whole,
+    unedited words. ``filter_bytes`` bounds the Bloom filter that executors receive. It never changes the
+    result, but a filter of less than about four times the benchmark's size lets much text into the join.
     """
 
     edit_rate: float = 0.05
     recall: float = 0.95
     min_fuzzy_bytes: int = 20
-    block_bytes: int = 1 << 20
+    most_walks: int = 64
+    filter_bytes: int = 128 << 20
     seed: int = 0
 
+    def __post_init__(self):
+        if not 0 <= self.edit_rate < 1 or not 0 < self.recall <= 1:
+            raise ValueError("edit_rate must be in [0, 1) and recall in (0, 1]")
+
+    def allowed_edits(self, item_bytes: int) -> int:
+        """The most edits with which an item of this length still counts as found."""
+        return int(item_bytes * self.edit_rate)
+
+
+@dataclass(frozen=True)
+class Band:
+    """Items whose lengths are within a factor of two, and so share a window size; or short items of one length."""
+
+    shortest: int
+    longest: int
+    n_items: int
+    samples: int = 0
+    walks: int = 0
+
+    def scheme(self, settings: LeakSettings) -> Scheme:
+        """How these items and the windows of documents get their buckets."""
+        if self.shortest < settings.min_fuzzy_bytes:
+            return WholeWords(self.shortest)
+        if not self.walks:
+            return Seeds(self.shortest, settings.edit_rate)
+        windows = cgk.Windows.sized_for(self.shortest)
+        return SampledWalks(windows, list(islice(cgk.walks(windows.width, self.samples, settings.seed), self.walks)))
+
+    def longest_passage(self, settings: LeakSettings) -> int:
+        """The most bytes that an occurrence of one of these items can take."""
+        return self.longest + (0 if self.shortest < settings.min_fuzzy_bytes else settings.allowed_edits(self.longest))
+
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
     """Return a document's ``key``, the ``item_id`` and the fewest ``edits`` for each item found in it."""
-    items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
-    blocks = (items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) // settings.block_bytes + 1
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    texts = documents.select(row_key(), whole_text().alias("text"))
-    found = (_search_block(texts, items.where(block == number).toArrow(), settings) for number in range(blocks))
-    return reduce(DataFrame.union, found)
+    items = normalised_items(benchmark)
+    bands = plan_bands(items, settings)
+    buckets = _item_buckets(items, bands, settings)
+    excerpts = _likely_excerpts(documents, KeyFilter.of(buckets, "bucket", settings.filter_bytes), bands, settings)
+    collisions = lookup(excerpts.select("excerpt", F.explode("buckets").alias("bucket")), buckets, ["bucket"])
+    candidates = lookup(materialize(collisions.select("excerpt", "item").distinct()), items, ["item"])
+    verified = _verified(candidates.join(excerpts.drop("buckets").hint("merge"), "excerpt"), settings)
+    return verified.groupBy("key", "item_id").agg(F.min("edits").alias("edits"))
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
@@ -86,68 +118,45 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, settings: Leak
     return without_rows(documents, find_leaks(documents, benchmark, settings))
 
 
-class ItemSearch:
-    """The indexes of one block of items. Items whose lengths are within a factor of two share a window size."""
-
-    def __init__(self, texts: Ragged, settings: LeakSettings):
-        spaced = _normalised(texts)
-        items = spaced.cut(spaced.offsets[:-1], np.maximum(spaced.lengths - 1, 0))
-        random = np.random.default_rng(settings.seed)
-        self._settings = settings
-        self._classes = []
-        remaining = np.flatnonzero(items.lengths >= max(settings.min_fuzzy_bytes, 1))
-        short = np.setdiff1d(np.flatnonzero(items.lengths), remaining).tolist()
-        self._short_items = _ExactSearch((b" %b " % items[row].tobytes(), row) for row in short)
-        while len(remaining):
-            lengths = items.lengths[remaining]
-            windows = cgk.Windows.sized_for(int(lengths.min()))
-            alike = (lengths < 2 * lengths.min()) | (windows.width == cgk.WIDEST_WINDOW)
-            members = items.take(remaining[alike])
-            self._classes.append((remaining[alike], members, windows, self._proposer(members, windows, random)))
-            remaining = remaining[~alike]
-
-    def __call__(self, texts: Ragged) -> dict[tuple[int, int], int]:
-        """The fewest edits by row of the texts and row of the items, where they are few enough."""
-        spaced = _normalised(texts)
-        leaks = {(text, item): 0 for text, item, _ in self._short_items(spaced).tolist()}
-        for item_rows, items, windows, propose in self._classes:
-            for text, item, first, last in _nearby_places(propose(spaced), windows.width):
-                allowed, pair = self._allowed_edits(items[item]), (text, int(item_rows[item]))
-                reach = len(items[item]) + allowed
-                passage = spaced[text][max(first - reach, 0) : last + windows.width + reach]
-                edits = edits_within(items[item].tobytes(), passage.tobytes(), leaks.get(pair, allowed))
-                if edits is not None:
-                    leaks[pair] = edits
-        return leaks
-
-    def _allowed_edits(self, item: np.ndarray) -> int:
-        return math.floor(len(item) * self._settings.edit_rate)
-
-    def _proposer(self, items: Ragged, windows: cgk.Windows, random: np.random.Generator) -> Proposer:
-        """Add walks until the share of edited items that they find is a standard error above the target.
-
-        Should that take too many, every item is searched by its pieces instead, which misses none.
-        """
-        sources = random.integers(len(items), size=_TRIALS)
-        trials = Ragged.of_texts([self._edited_in_noise(items[source], windows, random) for source in sources])
-        recall = self._settings.recall
-        found, indexes = np.zeros(_TRIALS, bool), []
-        for index in islice(cgk.repetitions(items, windows, random), _MOST_REPETITIONS):
-            indexes.append(index)
-            trial, item, _ = cgk.candidates(trials, items, windows, [index]).T
-            found[trial[item == sources[trial]]] = True
-            if found.mean() >= min(recall + math.sqrt(recall * (1 - recall) / _TRIALS), 1):
-                return partial(cgk.candidates, items=items, windows=windows, indexes=indexes)
-        pieces = (_pieces(item.tobytes(), self._allowed_edits(item)) for item in items)
-        return _ExactSearch((piece, row) for row, own in enumerate(pieces) for piece in own)
-
-    def _edited_in_noise(self, item: np.ndarray, windows: cgk.Windows, random: np.random.Generator) -> bytes:
-        edited = bytearray(item)
-        for kind, place, source in random.random((self._allowed_edits(item), 3)).tolist():
-            at = int(place * len(edited))
-            edited[at : at + (kind < 2 / 3)] = [item[int(source * len(item))]] * (kind > 1 / 3)
-        before, after = (random.choice(item, size).tobytes() for size in random.integers(1, 1 + windows.stride, 2))
-        return before + edited + after
+def normalised_items(benchmark: DataFrame) -> DataFrame:
+    """Store the distinct items that have a word: a number ``item``, the ``item_id`` and the normalised ``text``."""
+
+    def normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in text_batches(batches):
+            spaced = _normalised(texts)
+            trimmed = spaced.cut(spaced.offsets[:-1], np.maximum(spaced.lengths - 1, 0))
+            yield pa.record_batch({"item_id": rows["item_id"], "text": trimmed.binary()}).filter(trimmed.lengths > 0)
+
+    given = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
+    distinct = given.repartition(task_count(benchmark.sparkSession), "item_id", "text").distinct()
+    items = distinct.mapInArrow(normalise, "item_id long, text binary")
+    return materialize(items.withColumn("item", F.monotonically_increasing_id()))
+
+
+def plan_bands(items: DataFrame, settings: LeakSettings) -> list[Band]:
+    """Group ``normalised_items`` by length. A task per band finds its number of walks by trials on a few items."""
+    size = F.octet_length("text")
+    is_fuzzy = size >= settings.min_fuzzy_bytes
+    shortest = items.agg(F.min(F.when(is_fuzzy, size))).first()[0] or 1
+    banded = items.withColumn("band", F.when(is_fuzzy, F.length(F.bin(F.floor(size / shortest)))).otherwise(-size))
+    totals = banded.groupBy("band").agg(F.min(size), F.max(size), F.count("*"))
+    bands = {number: Band(*sizes) for number, *sizes in totals.collect()}
+    windows_of = {number: cgk.Windows.sized_for(band.shortest) for number, band in bands.items() if number > 0}
+
+    def calibrate(table: pa.Table) -> pa.Table:
+        number, some = table["band"][0].as_py(), Ragged.of_texts(sorted(table["text"].to_pylist()))
+        windows = windows_of[number]
+        samples = cgk.samples_needed(some, bands[number].n_items, windows)
+        walks = cgk.walks(windows.width, samples, settings.seed)
+        needed = walks_needed(some, windows, walks, settings.edit_rate, settings.recall, settings.most_walks)
+        return pa.table({"band": [number], "samples": [samples], "walks": [needed]})
+
+    drawn = F.row_number().over(Window.partitionBy("band").orderBy(F.xxhash64("text")))
+    walked = banded.where(F.col("band").isin([n for n, windows in windows_of.items() if windows.width <= _WIDEST_WALK]))
+    tried = walked.select("band", "text", drawn.alias("drawn")).where(F.col("drawn") <= _TRIAL_ITEMS).groupBy("band")
+    for number, samples, walks in tried.applyInArrow(calibrate, "band long, samples long, walks long").collect():
+        bands[number] = replace(bands[number], samples=samples, walks=walks)
+    return sorted(bands.values(), key=lambda band: band.shortest)
 
 
 def edits_within(item: bytes, passage: bytes, allowed: int) -> int | None:
@@ -177,54 +186,89 @@ def fewest_edits(item: bytes, passage: bytes) -> int:
     return fewest
 
 
-class _ExactSearch:
-    """A ``Proposer`` of every place where some byte string of an item ends. A space is put before each text."""
+def _item_buckets(items: DataFrame, bands: Sequence[Band], settings: LeakSettings) -> DataFrame:
+    """Store every ``bucket`` that a window of an ``item`` falls into."""
 
-    def __init__(self, strings: Iterable[tuple[bytes, int]]):
-        self._automaton, owners = ahocorasick.Automaton(), defaultdict(set)
-        for string, item in strings:
-            owners[string].add(item)
-            self._automaton.add_word(string.decode("latin-1"), owners[string])
-        self._automaton.make_automaton()
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schemes = [band.scheme(settings) for band in bands]
+        for rows, texts in text_batches(batches):
+            for band, scheme in zip(bands, schemes):
+                own = np.flatnonzero((texts.lengths >= band.shortest) & (texts.lengths <= band.longest))
+                members, numbers = texts.take(own), rows["item"].to_numpy()[own]
+                for starts, keys in scheme.of_items(members):
+                    item, bucket = np.repeat(numbers[members.row_at(starts)], keys.shape[1]), keys.ravel()
+                    _, once = np.unique(bucket + mix(item.view(np.uint64)), return_index=True)
+                    yield pa.record_batch({"bucket": bucket[once].view(np.int64), "item": item[once]})
 
-    def __call__(self, texts: Ragged) -> np.ndarray:
-        found = [
-            (row, item, end)
-            for row, text in enumerate(texts if len(self._automaton) else ())
-            for end, items in self._automaton.iter(f" {text.tobytes().decode('latin-1')}")
-            for item in items
-        ]
-        return np.unique(np.array(found, np.int64).reshape(-1, 3), axis=0)
+    return materialize(items.mapInArrow(index, "bucket long, item long"))
 
 
-def _pieces(item: bytes, allowed: int) -> list[bytes]:
-    """Parts of an item of which so many edits must leave one intact."""
-    return [item[start:end] for start, end in pairwise(len(item) * n // (allowed + 1) for n in range(allowed + 2))]
+def _likely_excerpts(
+    documents: DataFrame, known: KeyFilter, bands: Sequence[Band], settings: LeakSettings
+) -> DataFrame:
+    """Scan the documents, and store each numbered ``excerpt`` with its ``key``, ``passage`` and likely ``buckets``."""
+    pages = documents.sparkSession.sparkContext.broadcast(known.pages)
 
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schemes, received = [band.scheme(settings) for band in bands], KeyFilter(pages.value)
+        for rows, texts in text_batches(batches):
+            spaced = _normalised(texts)
+            for band, scheme in zip(bands, schemes):
+                row, passages, buckets = _excerpts(spaced, scheme, received, band.longest_passage(settings))
+                yield pa.record_batch(
+                    {"key": rows["key"].take(row), "passage": passages.binary(), "buckets": buckets.lists()}
+                )
 
-def _normalised(texts: Ragged) -> Ragged:
-    return Words(lower_cased(texts), SPLIT_AT_PUNCTUATION).texts
+    texts = documents.select(row_key(), whole_text().alias("text"))
+    found = texts.mapInArrow(scan, f"key {ROW_KEY}, passage binary, buckets array<long>")
+    stored = materialize(
+        found.withColumns({"excerpt": F.monotonically_increasing_id(), "buckets": F.array_distinct("buckets")})
+    )
+    pages.destroy()
+    return stored
 
 
-def _nearby_places(proposed: np.ndarray, gap: int) -> list[list[int]]:
-    """Merge sorted candidates of one text and item into their first and last place, to verify them once."""
-    steps = np.diff(proposed, axis=0, prepend=-1)
-    opens = steps[:, :2].any(axis=1) | (steps[:, 2] > gap)
-    return np.column_stack([proposed[opens], proposed[np.roll(opens, -1), 2]]).tolist()
+def _excerpts(texts: Ragged, scheme: Scheme, known: KeyFilter, longest: int) -> tuple[np.ndarray, Ragged, Ragged]:
+    """The row, bytes and buckets of excerpts that hold every passage of up to ``longest`` bytes around a likely window.
 
+    Nearby windows share an excerpt, whose size is bounded by the items and not by the text.
+    """
+    hits = [(np.empty(0, np.int64), np.empty(0, np.uint64))]
+    for starts, keys in scheme.of_texts(texts):
+        likely = known.passing(keys.ravel())
+        hits.append((starts[likely // keys.shape[1]], keys.ravel()[likely]))
+    starts, buckets = map(np.concatenate, zip(*hits))
+    rows = texts.row_at(starts)
+    stretch = starts - (starts - texts.offsets[rows]) % (4 * longest)
+    bounds = np.append(np.flatnonzero(np.diff(stretch, prepend=-1)), len(starts))
+    first, last, row = starts[bounds[:-1]], starts[bounds[1:] - 1], rows[bounds[:-1]]
+    reach = 0 if isinstance(scheme, WholeWords) else longest
+    begin = np.maximum(first - reach, texts.offsets[row])
+    end = np.minimum(last + scheme.width + reach, texts.offsets[row + 1])
+    return row, texts.cut(begin, end - begin), Ragged(buckets.view(np.int64), bounds)
+
+
+def _verified(candidates: DataFrame, settings: LeakSettings) -> DataFrame:
+    """The ``key``, ``item_id`` and ``edits`` of the candidates whose ``passage`` does hold the item's ``text``."""
+
+    def edits_of(item: bytes, passage: bytes) -> int | None:
+        if len(item) < settings.min_fuzzy_bytes:
+            return 0 if b" %b " % item in b" %b " % passage else None
+        return edits_within(item, passage, settings.allowed_edits(len(item)))
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            edits = pa.array(map(edits_of, batch["text"].to_pylist(), batch["passage"].to_pylist()), pa.int64())
+            yield batch.select(["key", "item_id"]).append_column("edits", edits).filter(edits.is_valid())
+
+    pairs = candidates.select("key", "item_id", "text", "passage")
+    return pairs.mapInArrow(verify, f"key {ROW_KEY}, item_id long, edits long")
 
-def _search_block(texts: DataFrame, items: pa.Table, settings: LeakSettings) -> DataFrame:
-    """One pass over all documents for one block of items."""
-    items = items.sort_by([("item_id", "ascending"), ("text", "ascending")])
-    built = ItemSearch(Ragged.of_texts(items["text"].combine_chunks()), settings), items["item_id"].combine_chunks()
-    shared = texts.sparkSession.sparkContext.broadcast(cloudpickle.dumps(built))
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find, item_ids = pickle.loads(shared.value)
-        for rows, batch in text_batches(batches):
-            row, item, edits = np.array([(*pair, edits) for pair, edits in find(batch).items()], int).reshape(-1, 3).T
-            yield pa.record_batch({"key": rows["key"].take(row), "item_id": item_ids.take(item), "edits": edits})
+def _pieces(item: bytes, allowed: int) -> list[bytes]:
+    """Parts of an item of which so many edits must leave one intact."""
+    return [item[start:end] for start, end in pairwise(len(item) * n // (allowed + 1) for n in range(allowed + 2))]
 
-    found = materialize(texts.mapInArrow(search, f"key {ROW_KEY}, item_id long, edits long"))
-    shared.destroy()
-    return found
+
+def _normalised(texts: Ragged) -> Ragged:
+    return Words(lower_cased(texts), SPLIT_AT_PUNCTUATION).texts

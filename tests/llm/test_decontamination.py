@@ -3,9 +3,14 @@
 import random
 import re
 
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
 from aislewise.llm import decontamination, jobs
-from aislewise.llm.arrays import Ragged
-from aislewise.llm.decontamination import ItemSearch, LeakSettings, contamination, drop_contaminated, fewest_edits
+from aislewise.llm.decontamination import LeakSettings, contamination, drop_contaminated, fewest_edits, find_leaks
+from aislewise.llm.key_filter import KeyFilter
+from aislewise.llm.leak_keys import SampledWalks, Seeds
 from aislewise.sources.tables import literal_table
 from tests.llm.made_up import ODD_ROWS, documents, edit_distances, in_any_order, mutated, prose, with_clashing_columns
 
@@ -19,6 +24,17 @@ def benchmark(spark, rows):
     return with_clashing_columns(literal_table(spark, rows, "item_id long, text string"))
 
 
+def search(spark, items, texts, settings=LeakSettings()) -> dict[tuple[int, int], int]:
+    """The edits of every leak, by position of the text and of the item."""
+    leaks = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, list(enumerate(items))), settings)
+    return {(row.key.doc_id, row.item_id): row.edits for row in leaks.collect()}
+
+
+def schemes(table, settings=LeakSettings()) -> dict:
+    bands = decontamination.plan_bands(decontamination.normalised_items(table), settings)
+    return {band: band.scheme(settings) for band in bands}
+
+
 def test_verification_equals_the_textbook_edit_distance():
     draw = random.Random(0)
     for _ in range(300):
@@ -26,26 +42,25 @@ def test_verification_equals_the_textbook_edit_distance():
         assert fewest_edits(item, passage) == min(edit_distances(item, passage, anywhere=True))
 
 
-def test_verbatim_items_are_found_at_every_offset():
-    search = ItemSearch(Ragged.of_texts(ITEMS), LeakSettings(edit_rate=0))
+def test_verbatim_items_are_found_at_every_offset(spark):
     texts = ["q" * offset + item for offset in range(120) for item in ITEMS]
-    assert search(Ragged.of_texts(texts)) == {(row, row % len(ITEMS)): 0 for row in range(len(texts))}
+    found = search(spark, ITEMS, texts, LeakSettings(edit_rate=0))
+    assert found == {(row, row % len(ITEMS)): 0 for row in range(len(texts))}
 
 
-def test_items_with_all_allowed_edits_reach_the_target_recall():
+def test_items_with_all_allowed_edits_reach_the_target_recall(spark):
     draw, items = random.Random(1), ITEMS[:26] * 30
     edited = [mutated(item, len(item) // 20, draw) for item in items]
     texts = [f"{prose(row, row % 70)} {passage} {prose(-row - 1, 30)}" for row, passage in enumerate(edited)]
-    found = ItemSearch(Ragged.of_texts(ITEMS[:26]), LeakSettings())(Ragged.of_texts(texts))
+    found = search(spark, ITEMS[:26], texts)
     assert len(found) >= 0.95 * len(texts)
     assert all(item == row % 26 and edits <= len(ITEMS[item]) // 20 for (row, item), edits in found.items())
 
 
-def test_exact_seeds_take_over_where_the_walks_fall_short(monkeypatch):
-    monkeypatch.setattr(decontamination, "_MOST_REPETITIONS", 1)
+def test_exact_seeds_take_over_where_the_walks_fall_short(spark):
     draw = random.Random(2)
     texts = [f"{prose(row, row % 9)} {mutated(item, len(item) // 20, draw)}" for row, item in enumerate(ITEMS * 5)]
-    found = ItemSearch(Ragged.of_texts(ITEMS), LeakSettings(recall=1.0))(Ragged.of_texts(texts))
+    found = search(spark, ITEMS, texts, LeakSettings(recall=1.0, most_walks=1))
     assert set(found) == {(row, row % len(ITEMS)) for row in range(len(texts))}
 
 
@@ -69,19 +84,63 @@ def test_the_report_equals_every_item_against_every_document(spark, sample_dir):
     assert in_any_order(jobs.contamination_report(spark, sample_dir).collect()) == in_any_order(expected)
 
 
-def test_the_edit_bound_is_exact():
+def test_the_edit_bound_is_exact(spark):
     item = ITEMS[12]
     allowed = len(item) // 20
     texts = [item[:-edits] + "z" * edits for edits in (allowed, allowed + 1)]
-    assert ItemSearch(Ragged.of_texts([item]), LeakSettings())(Ragged.of_texts(texts)) == {(0, 0): allowed}
+    assert search(spark, [item], texts) == {(0, 0): allowed}
+
+
+def test_a_repetitive_item_in_a_long_repetitive_text(spark):
+    assert search(spark, ["0 " * 200], ["0," * 500_000, "0," * 150]) == {(0, 0): 0}
+
+
+def test_the_sample_benchmark_is_searched_by_walks_over_item_sized_windows(spark, sample_dir):
+    planned = schemes(spark.read.parquet(f"{sample_dir}/benchmark.parquet"))
+    assert planned
+    for band, scheme in planned.items():
+        assert isinstance(scheme, SampledWalks) and 0.3 * band.longest <= scheme.width <= band.shortest
+
+
+def test_a_very_long_item_is_found_by_its_seeds(spark):
+    item = " ".join(ITEMS[30:])
+    assert [type(scheme) for scheme in schemes(benchmark(spark, [(0, item)])).values()] == [Seeds]
+    texts = [f"{prose(1, 50)} {mutated(item, len(item) // 20, random.Random(3))}", item[: len(item) // 2]]
+    assert set(search(spark, [item], texts)) == {(0, 0)}
+
+
+def test_a_benchmark_too_large_to_broadcast_takes_one_scan_and_a_full_filter_loses_nothing(spark, large_dimensions):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    items = [prose(5000 + seed, 30) for seed in range(1000)]
+    texts = [f"{prose(row, 20)} {items[row * 10 * (row % 2)]} {prose(-row - 1, 20)}" for row in range(100)]
+    table = documents(spark, enumerate(texts)).select("doc_id", "text")
+    leaks = find_leaks(
+        table.mapInArrow(counted, table.schema), benchmark(spark, list(enumerate(items))), LeakSettings(filter_bytes=1)
+    )
+    assert {(row.key.doc_id, row.item_id) for row in leaks.collect()} == {(n, n * 10 * (n % 2)) for n in range(100)}
+    assert scanned.value == len(texts)
+
+
+def test_the_filter_passes_all_its_keys_and_few_others_within_its_size(spark):
+    keys = spark.range(50_000).select(F.xxhash64("id").alias("bucket"))
+    known = KeyFilter.of(keys, "bucket", 200_000)
+    assert known.pages.nbytes <= 200_000
+    assert len(known.passing(keys.toArrow()["bucket"].to_numpy().view(np.uint64))) == 50_000
+    assert len(known.passing(np.random.default_rng(0).integers(1 << 64, size=100_000, dtype=np.uint64))) < 200
 
 
-def test_a_repetitive_item_in_a_long_repetitive_text():
-    search = ItemSearch(Ragged.of_texts(["0 " * 200]), LeakSettings())
-    assert search(Ragged.of_texts(["0," * 500_000, "0," * 150])) == {(0, 0): 0}
+def test_impossible_settings_are_refused():
+    with pytest.raises(ValueError):
+        LeakSettings(edit_rate=1)
 
 
-def test_odd_rows_on_both_sides_in_several_blocks(spark):
+def test_odd_rows_on_both_sides(spark):
     items = benchmark(
         spark, [(1, ITEMS[15]), (1, ITEMS[15]), (2, ITEMS[15]), (None, ITEMS[9]), (3, None), (4, ""), (5, "one i")]
     )
@@ -91,7 +150,7 @@ def test_odd_rows_on_both_sides_in_several_blocks(spark):
     table = documents(spark, ODD_ROWS + leaking)
     expected = [(doc_id, False, 0, None, None) for doc_id, _ in ODD_ROWS]
     expected += [(6, True, 2, 1, 0), (None, True, 1, None, 0), (10, True, 2, 1, 1)]
-    assert in_any_order(contamination(table, items, LeakSettings(block_bytes=400)).collect()) == in_any_order(expected)
+    assert in_any_order(contamination(table, items).collect()) == in_any_order(expected)
     kept = drop_contaminated(table, items)
     assert kept.dtypes == table.dtypes
     assert in_any_order(kept.select("doc_id", "text").collect()) == in_any_order(ODD_ROWS)
