@@ -18,12 +18,12 @@ import numpy as np
 from aislewise.llm.arrays import Ragged, spans
 from aislewise.llm.texts import SPACE
 
-KEYS_PER_WALK = 4
+KEYS_PER_WALK = 8
 
 _SYMBOLS = 32
 _WINDOWS_AT_ONCE = 4096
 # For independent symbols. Prose collides far more often, and each collision sends an excerpt through a shuffle.
-_CHANCE_HITS_PER_KEY = 1e-7
+_CHANCE_HITS_PER_KEY = 1e-6
 
 
 @dataclass(frozen=True)

@@ -88,8 +88,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, settings: LeakSetting
     buckets = _item_buckets(items, bands, settings)
     excerpts = _likely_excerpts(documents, KeyFilter.of(buckets, "bucket", settings.filter_bytes), bands, settings)
     collisions = lookup(excerpts.select("excerpt", F.explode("buckets").alias("bucket")), buckets, ["bucket"])
-    candidates = lookup(materialize(collisions.select("excerpt", "item").distinct()), items, ["item"])
-    verified = _verified(candidates.join(excerpts.drop("buckets").hint("merge"), "excerpt"), settings)
+    candidates = lookup(excerpts.drop("buckets"), materialize(collisions.drop("bucket").distinct()), ["excerpt"])
+    verified = _verified(lookup(candidates, items, ["item"]), settings)
     return verified.groupBy("key", "item_id").agg(F.min("edits").alias("edits"))
 
 
@@ -207,10 +207,10 @@ def _likely_excerpts(
     documents: DataFrame, known: KeyFilter, bands: Sequence[Band], settings: LeakSettings
 ) -> DataFrame:
     """Scan the documents, and store each numbered ``excerpt`` with its ``key``, ``passage`` and likely ``buckets``."""
-    pages = documents.sparkSession.sparkContext.broadcast(known.pages)
+    pages, probes = documents.sparkSession.sparkContext.broadcast(known.pages), known.probes
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schemes, received = [band.scheme(settings) for band in bands], KeyFilter(pages.value)
+        schemes, received = [band.scheme(settings) for band in bands], KeyFilter(pages.value, probes)
         for rows, texts in text_batches(batches):
             spaced = _normalised(texts)
             for band, scheme in zip(bands, schemes):

@@ -1,5 +1,6 @@
 """A Bloom filter of bounded size that executors fill, to spare a join the keys that cannot match."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 
 from aislewise.llm.arrays import mix
 
-_BITS_PER_KEY = 64
-_PROBES = 4
+_BITS_PER_KEY = 128
+_MOST_PROBES = 6
 _PAGE_BITS = 16
 _PAGE_BYTES = (1 << _PAGE_BITS) // 8
 
@@ -22,17 +23,19 @@ class KeyFilter:
     """Pages of bits for evenly spread 64-bit keys. A key's top bits pick the page that holds all its probes."""
 
     pages: np.ndarray
+    probes: int
 
     @classmethod
     def of(cls, keys: DataFrame, column: str, most_bytes: int) -> Self:
         """The filter of a column of longs, in at most ``most_bytes`` but at least two pages. One task fills a page."""
-        wanted = min(keys.count() * _BITS_PER_KEY // 8, most_bytes)
-        top_bits = max((wanted // _PAGE_BYTES).bit_length() - 1, 1)
+        count = max(keys.count(), 1)
+        top_bits = max((min(count * _BITS_PER_KEY // 8, most_bytes) // _PAGE_BYTES).bit_length() - 1, 1)
+        probes = min(math.ceil(math.log(2) * 2 ** (top_bits + _PAGE_BITS) / count), _MOST_PROBES)
 
         def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own, used = cls._empty(top_bits), np.zeros(1 << top_bits, bool)
+            own, used = cls._empty(top_bits, probes), np.zeros(1 << top_bits, bool)
             for batch in batches:
-                for probe in range(_PROBES):
+                for probe in range(probes):
                     bits = own._bits(batch[column].to_numpy().view(np.uint64), probe)
                     np.bitwise_or.at(own.pages.ravel(), bits >> 3, (1 << (bits & 7)).astype(np.uint8))
                     used[bits >> _PAGE_BITS] = True
@@ -40,7 +43,7 @@ class KeyFilter:
                 yield pa.record_batch({"page": np.flatnonzero(used), "bits": list(map(bytes, own.pages[used]))})
 
         by_page = keys.select(column).repartition(F.shiftrightunsigned(column, 64 - top_bits))
-        whole = cls._empty(top_bits)
+        whole = cls._empty(top_bits, probes)
         for page, bits in by_page.mapInArrow(fill, "page long, bits binary").collect():
             whole.pages[page] = np.frombuffer(bits, np.uint8)
         return whole
@@ -48,13 +51,13 @@ class KeyFilter:
     def passing(self, keys: np.ndarray) -> np.ndarray:
         """The positions of all keys that were put in, and of a few others."""
         likely = np.flatnonzero(self._is_set(keys, 0))
-        for probe in range(1, _PROBES):
+        for probe in range(1, self.probes):
             likely = likely[self._is_set(keys[likely], probe)]
         return likely
 
     @classmethod
-    def _empty(cls, top_bits: int) -> Self:
-        return cls(np.zeros((1 << top_bits, _PAGE_BYTES), np.uint8))
+    def _empty(cls, top_bits: int, probes: int) -> Self:
+        return cls(np.zeros((1 << top_bits, _PAGE_BYTES), np.uint8), probes)
 
     def _is_set(self, keys: np.ndarray, probe: int) -> np.ndarray:
         bits = self._bits(keys, probe)
