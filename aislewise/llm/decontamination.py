@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewise.llm import cgk
-from aislewise.llm.arrays import Ragged, mix
+from aislewise.llm.arrays import Ragged
 from aislewise.llm.key_filter import KeyFilter
 from aislewise.llm.leak_keys import SampledWalks, Scheme, Seeds, WholeWords, walks_needed
 from aislewise.llm.tables import ROW_KEY, row_key, whole_text, without_rows
@@ -187,7 +187,7 @@ def fewest_edits(item: bytes, passage: bytes) -> int:
 
 
 def _item_buckets(items: DataFrame, bands: Sequence[Band], settings: LeakSettings) -> DataFrame:
-    """Store every ``bucket`` that a window of an ``item`` falls into."""
+    """Every ``bucket`` that a window of an ``item`` falls into. They are stored as lists, which are read faster."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schemes = [band.scheme(settings) for band in bands]
@@ -196,11 +196,13 @@ def _item_buckets(items: DataFrame, bands: Sequence[Band], settings: LeakSetting
                 own = np.flatnonzero((texts.lengths >= band.shortest) & (texts.lengths <= band.longest))
                 members, numbers = texts.take(own), rows["item"].to_numpy()[own]
                 for starts, keys in scheme.of_items(members):
-                    item, bucket = np.repeat(numbers[members.row_at(starts)], keys.shape[1]), keys.ravel()
-                    _, once = np.unique(bucket + mix(item.view(np.uint64)), return_index=True)
-                    yield pa.record_batch({"bucket": bucket[once].view(np.int64), "item": item[once]})
+                    member, first = np.unique(members.row_at(starts), return_index=True)
+                    buckets = Ragged(keys.ravel().view(np.int64), np.append(first, len(starts)) * keys.shape[1])
+                    yield pa.record_batch({"item": numbers[member], "buckets": buckets.lists()})
 
-    return materialize(items.mapInArrow(index, "bucket long, item long"))
+    listed = items.mapInArrow(index, "item long, buckets array<long>")
+    stored = materialize(listed.withColumn("buckets", F.array_distinct("buckets")))
+    return stored.select("item", F.explode("buckets").alias("bucket"))
 
 
 def _likely_excerpts(
