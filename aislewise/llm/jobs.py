@@ -8,6 +8,7 @@ from aislewise.llm import warc
 from aislewise.llm.chat import format_conversations, masked_text, parsed_turns
 from aislewise.llm.chunked_bpe import encode_documents
 from aislewise.llm.decontamination import contamination
+from aislewise.llm.digests import digests_of_parts
 from aislewise.llm.embedding_dedup import embedding_near_duplicates
 from aislewise.llm.jaccard_join import jaccard_join
 from aislewise.llm.licenses import BASE_NOTICES, find_notices
@@ -29,25 +30,24 @@ def chat_training_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_digests(formatted: DataFrame) -> DataFrame:
     """Read formatted conversations back, and count and digest their turns and the text under the loss mask.
 
-    A SHA-256 cannot be put together from parts, so the parts of a split conversation meet in one row here.
+    The parts of a split conversation are digested one after the other, so no row ever holds all of it.
     """
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    counts = {"n_turns": F.size("turns"), "n_messages": F.col("n_messages"), "formatted_chars": F.length("formatted")}
-    texts = {"transcript": F.array_join(lines, ""), "loss": masked_text(F.col("formatted"), F.col("loss_spans"))}
     turns = parsed_turns(F.col("formatted"), F.col("open_role"))
-    parts = formatted.withColumn("turns", turns).withColumns(counts | texts)
-    in_order = F.sort_array(F.collect_list(F.struct("part", *texts)))
-    totals = [*map(F.sum, counts), *[F.array_join(in_order[name], "") for name in texts]]
-    rejoined = parts.where("is_split").groupBy("conv_id").agg(*totals)
-    whole = parts.where("not is_split").select("conv_id", *counts, *texts).union(rejoined)
-    return whole.select(
-        "conv_id",
-        "n_turns",
-        F.sha2("transcript", 256).alias("turns_sha256"),
-        F.length("loss").cast("long").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        "formatted_chars",
-        "n_messages",
+    read_back = formatted.withColumns({"turns": turns, "loss": masked_text(F.col("formatted"), F.col("loss_spans"))})
+    texts = {"turns_sha256": F.array_join(lines, ""), "loss_sha256": F.col("loss")}
+    counts = {
+        "n_turns": F.size("turns"),
+        "loss_chars": F.length("loss"),
+        "formatted_chars": F.length("formatted"),
+        "n_messages": F.col("n_messages"),
+    }
+    parts = read_back.withColumns(texts | {name: count.cast("long") for name, count in counts.items()})
+    digests = parts.where("not is_split").select("conv_id", *[F.sha2(name, 256).alias(name) for name in texts], *counts)
+    if not (split := parts.where("is_split")).isEmpty():
+        digests = digests.unionByName(digests_of_parts(split, "conv_id", "part", list(texts), list(counts)))
+    return digests.select(
+        "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars", "n_messages"
     )
 
 
