@@ -137,7 +137,7 @@ def _descend(search: DataFrame, boxes: DataFrame, count: int, key: str, xs: Sequ
 
 
 def _join(search: DataFrame, table: DataFrame, on: str, table_rows: int) -> DataFrame:
-    if table_rows <= joins.BROADCAST_ROWS:
+    if table_rows <= joins.BROADCAST_ROWS and joins.Dimension(table).is_small:
         return search.join(F.broadcast(table), on)
     return joins.salted_join(materialize(search), table, [on])
 
