@@ -9,7 +9,8 @@ from aislewise.sources.tables import literal_table
 
 def digests(spark, rows) -> dict:
     parts = literal_table(spark, rows, "id long, part int, text string, turns int").repartition(5)
-    return {row.id: (row.text, row.turns) for row in digests_of_parts(parts, "id", "part", ["text"], ["turns"]).collect()}
+    digested = digests_of_parts(parts, "id", "part", ["text"], ["turns"])
+    return {row.id: (row.text, row.turns) for row in digested.collect()}
 
 
 def sha256(text: str) -> str:
