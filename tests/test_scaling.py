@@ -1,6 +1,11 @@
 """What keeps planning time, shuffles and the memory of a task in bounds as tables grow."""
 
+from pyspark.sql import DataFrame
+
 from aislewise.operators.components import connected_components
+from aislewise.plans.traffic.counts import read_clean_traffic
+from aislewise.plans.traffic.forecast import trading_days
+from aislewise.sources.tables import read_table
 from tests.comparison import assert_same_rows, rows_of
 
 
@@ -8,3 +13,12 @@ def test_size_estimates_do_not_compound_along_a_chain(spark):
     labels = connected_components(spark.range(20).selectExpr("id a", "id + 1 b"))
     assert labels._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length() < 70
     assert_same_rows(rows_of(labels), [(node, 0) for node in range(21)])
+
+
+def plan_of(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def test_hourly_traffic_is_never_broadcast(spark, data_dir):
+    plan = plan_of(trading_days(read_clean_traffic(spark, data_dir), read_table(spark, data_dir, "calendar_days")))
+    assert "BroadcastHashJoin [store_id" not in plan
