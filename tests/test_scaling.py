@@ -1,7 +1,11 @@
 """What keeps planning time, shuffles and the memory of a task in bounds as tables grow."""
 
+import numpy as np
+import pytest
 from pyspark.sql import DataFrame
 
+from aislewise.models.small_trees import Sample, grow_trees, unseen_values
+from aislewise.models.tree_settings import TreeSettings, candidates
 from aislewise.operators.components import connected_components
 from aislewise.plans.traffic.counts import read_clean_traffic
 from aislewise.plans.traffic.forecast import trading_days
@@ -22,3 +26,20 @@ def plan_of(frame: DataFrame) -> str:
 def test_hourly_traffic_is_never_broadcast(spark, data_dir):
     plan = plan_of(trading_days(read_clean_traffic(spark, data_dir), read_table(spark, data_dir, "calendar_days")))
     assert "BroadcastHashJoin [store_id" not in plan
+
+
+def random_sample(rows: int, unseen: int) -> Sample:
+    random = np.random.default_rng(rows)
+    features = random.choice([np.nan, 0, 1, 2, 3, 4], (rows + unseen, 5))
+    return Sample(features[:rows], random.normal(size=rows), features[rows:])
+
+
+@pytest.mark.parametrize("sizes", [[(1, 1), (7, 3), (60, 80)], [(400, 5), (300, 1)], []])
+def test_small_trees_grown_together_equal_those_grown_alone(sizes):
+    samples = [random_sample(*size) for size in sizes]
+    choices = {"learner": ("boosting", "forest"), "depth": (0, 2, 7), "trees": (2, 5), "min_leaf_rows": (1, 4)}
+    options = candidates(TreeSettings(), **choices)
+    for sample, values in zip(samples, unseen_values(samples, options), strict=True):
+        for option in options:
+            alone = [tree.predict(sample.unseen) for tree in grow_trees(sample.features, sample.label, option)]
+            assert np.array_equal(values[option], alone)
