@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import DataFrame
 
+from aislewise.models import grouped_trees, small_trees
 from aislewise.models.small_trees import Sample, grow_trees, unseen_values
 from aislewise.models.tree_settings import TreeSettings, candidates
 from aislewise.operators.components import connected_components
@@ -43,3 +44,11 @@ def test_small_trees_grown_together_equal_those_grown_alone(sizes):
         for option in options:
             alone = [tree.predict(sample.unseen) for tree in grow_trees(sample.features, sample.label, option)]
             assert np.array_equal(values[option], alone)
+
+
+def test_a_grid_of_small_trees_takes_no_more_steps_than_its_longest_fit(monkeypatch):
+    steps, best_splits = [], small_trees._best_splits
+    monkeypatch.setattr(small_trees, "_best_splits", lambda *sums: steps.append(1) or best_splits(*sums))
+    options = candidates(TreeSettings(), depth=(2, 4), trees=(3, 6), learning_rate=(0.05, 0.1))
+    (predicted,) = grouped_trees._predict_with_each(options, [random_sample(90, 9)])
+    assert list(predicted) == options and len(steps) <= 4 * 6
