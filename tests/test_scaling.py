@@ -3,13 +3,16 @@
 import numpy as np
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from aislewise.models import grouped_trees, small_trees
+from aislewise.models import grouped_trees, pooled_trees, small_trees
+from aislewise.models.pooled_trees import TRAIN, VALIDATE, PooledTrees
 from aislewise.models.small_trees import Sample, grow_trees, unseen_values
 from aislewise.models.tree_settings import TreeSettings, candidates
 from aislewise.operators.components import connected_components
 from aislewise.plans.traffic.counts import read_clean_traffic
 from aislewise.plans.traffic.forecast import trading_days
+from aislewise.session import materialize
 from aislewise.sources.tables import read_table
 from tests.comparison import assert_same_rows, rows_of
 
@@ -52,3 +55,20 @@ def test_a_grid_of_small_trees_takes_no_more_steps_than_its_longest_fit(monkeypa
     options = candidates(TreeSettings(), depth=(2, 4), trees=(3, 6), learning_rate=(0.05, 0.1))
     (predicted,) = grouped_trees._predict_with_each(options, [random_sample(90, 9)])
     assert list(predicted) == options and len(steps) <= 4 * 6
+
+
+THIRDS = [f"if(id % 3 = {fold}, '{VALIDATE}', '{TRAIN}')" for fold in range(3)]
+
+
+def pooled_example(spark) -> PooledTrees:
+    return PooledTrees(spark.range(300).selectExpr("id", "id % 17 x", "sin(id % 17) y"), ["x"], "y", ["id"])
+
+
+def test_a_forest_stores_its_rows_once_with_few_folds_per_task(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(pooled_trees, "_FEWEST_ROWS_PER_TASK", 10)
+    monkeypatch.setattr(pooled_trees, "materialize", lambda frame: stored.append(materialize(frame)) or stored[-1])
+    (fits,) = pooled_example(spark).fit([TreeSettings("forest", depth=2, trees=3)], list(map(F.expr, THIRDS)))
+    (blocks,) = [frame for frame in stored if "block" in frame.columns]
+    assert blocks.select(F.spark_partition_id(), "fold").distinct().count() <= 6
+    assert [len(fit.errors[VALIDATE]) for fit in fits] == [3, 3, 3]
