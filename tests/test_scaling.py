@@ -1,5 +1,7 @@
 """What keeps planning time, shuffles and the memory of a task in bounds as tables grow."""
 
+from datetime import date, timedelta
+
 import numpy as np
 import pytest
 from pyspark.sql import DataFrame
@@ -10,11 +12,12 @@ from aislewise.models.pooled_trees import TRAIN, VALIDATE, PooledTrees
 from aislewise.models.small_trees import Sample, grow_trees, unseen_values
 from aislewise.models.tree_settings import TreeSettings, candidates
 from aislewise.operators.components import connected_components
-from aislewise.plans.traffic.counts import read_clean_traffic
+from aislewise.plans.traffic.counts import STORE_HOUR, read_clean_traffic
 from aislewise.plans.traffic.forecast import trading_days
+from aislewise.plans.traffic.shares import with_shares
 from aislewise.session import materialize
-from aislewise.sources.tables import read_table
-from tests.comparison import assert_same_rows, rows_of
+from aislewise.sources.tables import literal_table, read_table
+from tests.comparison import as_pandas, assert_same_rows, rows_of
 
 
 def test_size_estimates_do_not_compound_along_a_chain(spark):
@@ -72,3 +75,19 @@ def test_a_forest_stores_its_rows_once_with_few_folds_per_task(spark, monkeypatc
     (blocks,) = [frame for frame in stored if "block" in frame.columns]
     assert blocks.select(F.spark_partition_id(), "fold").distinct().count() <= 6
     assert [len(fit.errors[VALIDATE]) for fit in fits] == [3, 3, 3]
+
+
+def three_days(spark) -> tuple[DataFrame, DataFrame]:
+    """Two hours of one store on each of three days, and a calendar that compares a day with the one before."""
+    days = [date(2018, 6, day) for day in (1, 2, 3)]
+    rows = [(1, day, hour, count, 0) for day in days for hour, count in ((8, 1), (9, 3))]
+    schema = "store_id bigint, cal_date date, sale_hour int, in_clean bigint, out_clean bigint"
+    calendar = literal_table(spark, [(day, day - timedelta(1)) for day in days], "cal_date date, comparable_date date")
+    return materialize(literal_table(spark, rows, schema)), calendar
+
+
+def test_shares_are_looked_up_in_whole_days(spark):
+    hours, calendar = three_days(spark)
+    shares = with_shares(hours.select(*STORE_HOUR), hours, calendar)
+    assert "Window" not in plan_of(shares) and "BroadcastHashJoin [store_id" not in plan_of(shares)
+    assert as_pandas(shares, *STORE_HOUR).in_share.tolist() == [0.0038, 0.0253, 0.25, 0.75, 0.25, 0.75]
