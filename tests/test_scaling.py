@@ -14,6 +14,7 @@ from aislewise.models.tree_settings import TreeSettings, candidates
 from aislewise.operators.components import connected_components
 from aislewise.plans.traffic.counts import STORE_HOUR, read_clean_traffic
 from aislewise.plans.traffic.forecast import trading_days
+from aislewise.plans.traffic.publish import hourly_forecasts
 from aislewise.plans.traffic.shares import with_shares
 from aislewise.session import materialize
 from aislewise.sources.tables import literal_table, read_table
@@ -91,3 +92,11 @@ def test_shares_are_looked_up_in_whole_days(spark):
     shares = with_shares(hours.select(*STORE_HOUR), hours, calendar)
     assert "Window" not in plan_of(shares) and "BroadcastHashJoin [store_id" not in plan_of(shares)
     assert as_pandas(shares, *STORE_HOUR).in_share.tolist() == [0.0038, 0.0253, 0.25, 0.75, 0.25, 0.75]
+
+
+def test_only_the_forecast_span_meets_the_daily_forecasts(spark):
+    (hours, calendar), day = three_days(spark), date(2018, 6, 3)
+    schema = "store_id bigint, cal_date date, in_daily double, out_daily double"
+    hourly = hourly_forecasts(hours, literal_table(spark, [(1, day, 8.0, 0.0)], schema), calendar, date(2018, 5, 1))
+    assert f">= {day}" in plan_of(hourly)
+    assert as_pandas(hourly, "sale_hour").in_forecast.tolist() == [2, 6]
