@@ -16,11 +16,13 @@ from aislewise.sources.tables import read_table
 
 FORECAST_TYPES = ("gap", "demand")
 _SCHEMA = "zone_id bigint, local_date date, local_hour int, forecast_type string, forecast double"
+# A job writes all dates of one type for some zones, so a part per day would only multiply its files.
+_PARTS = ("forecast_type", "trunc(local_date, 'month')", "pmod(zone_id, 16)")
 
 
 def forecast_table(spark: SparkSession, path: str) -> KeyedTable:
     """The stored table with one forecast per zone, local hour and type."""
-    return KeyedTable(spark, path, _SCHEMA, [*ZONE_HOUR, "forecast_type"], "local_date", "zone_id")
+    return KeyedTable(spark, path, _SCHEMA, [*ZONE_HOUR, "forecast_type"], "local_date", "zone_id", part_by=_PARTS)
 
 
 def forecast_records(spark: SparkSession, data_dir: str, forecast_type: str) -> DataFrame:

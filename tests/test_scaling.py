@@ -12,11 +12,13 @@ from aislewise.models.pooled_trees import TRAIN, VALIDATE, PooledTrees
 from aislewise.models.small_trees import Sample, grow_trees, unseen_values
 from aislewise.models.tree_settings import TreeSettings, candidates
 from aislewise.operators.components import connected_components
+from aislewise.plans.supply import publishing
 from aislewise.plans.traffic.counts import STORE_HOUR, read_clean_traffic
 from aislewise.plans.traffic.forecast import trading_days
 from aislewise.plans.traffic.publish import hourly_forecasts
 from aislewise.plans.traffic.shares import with_shares
 from aislewise.session import materialize
+from aislewise.sources.keyed_table import KeyedTable
 from aislewise.sources.tables import literal_table, read_table
 from tests.comparison import as_pandas, assert_same_rows, rows_of
 
@@ -100,3 +102,20 @@ def test_only_the_forecast_span_meets_the_daily_forecasts(spark):
     hourly = hourly_forecasts(hours, literal_table(spark, [(1, day, 8.0, 0.0)], schema), calendar, date(2018, 5, 1))
     assert f">= {day}" in plan_of(hourly)
     assert as_pandas(hourly, "sale_hour").in_forecast.tolist() == [2, 6]
+
+
+def test_writers_of_other_types_and_zones_rewrite_nothing(spark, tmp_path):
+    table = publishing.forecast_table(spark, str(tmp_path))
+    for zone, kind in ((1, "gap"), (2, "gap"), (1, "demand")):
+        records = [(zone, date(2021, 3, day), 9, kind, 1.0) for day in (1, 2)]
+        table.upsert(literal_table(spark, records, publishing._SCHEMA))
+    assert table.read().count() == 6 and len(list(tmp_path.rglob("*.parquet"))) == 3
+
+
+def test_a_forecast_table_stored_by_day_keeps_its_parts(spark, tmp_path):
+    key, schema = (1, date(2021, 3, 1), 9, "gap"), publishing._SCHEMA
+    keys = ["zone_id", "local_date", "local_hour", "forecast_type"]
+    by_day = KeyedTable(spark, str(tmp_path), schema, keys, "local_date", "zone_id")
+    by_day.upsert(literal_table(spark, [(*key, 1.0)], schema))
+    publishing.forecast_table(spark, str(tmp_path)).upsert(literal_table(spark, [(*key, 2.0)], schema))
+    assert rows_of(by_day.read()) == [(*key, 2.0)]
