@@ -1,5 +1,6 @@
 """What keeps planning time, shuffles and the memory of a task in bounds as tables grow."""
 
+from dataclasses import replace
 from datetime import date, timedelta
 
 import numpy as np
@@ -8,8 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.models import grouped_trees, pooled_trees, small_trees
+from aislewise.models.binning import Bins
 from aislewise.models.pooled_trees import TRAIN, VALIDATE, PooledTrees
 from aislewise.models.small_trees import Sample, grow_trees, unseen_values
+from aislewise.models.tree_levels import Block, Growth, histograms
 from aislewise.models.tree_settings import TreeSettings, candidates
 from aislewise.operators.components import connected_components
 from aislewise.plans.supply import publishing
@@ -80,6 +83,21 @@ def test_a_forest_stores_its_rows_once_with_few_folds_per_task(spark, monkeypatc
     assert [len(fit.errors[VALIDATE]) for fit in fits] == [3, 3, 3]
 
 
+@pytest.mark.parametrize("base", [TreeSettings(head_start=1), TreeSettings("forest")], ids=lambda base: base.learner)
+def test_rows_with_equal_bins_are_routed_once_and_give_the_same_histograms(base):
+    random, settings = np.random.default_rng(2), replace(base, depth=3, trees=4)
+    bins, label = random.integers(0, 3, (2, 500), np.uint16), random.normal(size=500)
+    columns = label, random.uniform(1, 2, 500), label, label, random.integers(0, 1 << 62, 500)
+    merged, plain = Block.of(bins, *columns), Block(bins, *columns)
+    assert merged.bins.shape == (2, 9)
+    growth = Growth(settings, Bins([[0, 1], [0, 1]], {}), 2)
+    while growth.unsplit:
+        request = growth.nodes, growth.unsplit, settings, growth.widths
+        sums = histograms(*request, plain, 0.0)
+        assert histograms(*request, merged, 0.0) == pytest.approx(sums)
+        growth.advance(sums)
+
+
 def three_days(spark) -> tuple[DataFrame, DataFrame]:
     """Two hours of one store on each of three days, and a calendar that compares a day with the one before."""
     days = [date(2018, 6, day) for day in (1, 2, 3)]
