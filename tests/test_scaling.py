@@ -98,6 +98,19 @@ def test_rows_with_equal_bins_are_routed_once_and_give_the_same_histograms(base)
         growth.advance(sums)
 
 
+def test_tree_passes_take_no_more_tasks_than_cores(spark, monkeypatch):
+    used, sums_by_key = [], pooled_trees.sums_by_key
+    monkeypatch.setattr(pooled_trees, "_FEWEST_ROWS_PER_TASK", 10)
+    monkeypatch.setattr(pooled_trees, "sums_by_key", lambda *work: used.append(work[1]) or sums_by_key(*work))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "20")
+    try:
+        pooled_example(spark).fit([TreeSettings(depth=1, trees=1)], [F.lit(TRAIN)])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert set(used) == {spark.sparkContext.defaultParallelism}
+
+
 def three_days(spark) -> tuple[DataFrame, DataFrame]:
     """Two hours of one store on each of three days, and a calendar that compares a day with the one before."""
     days = [date(2018, 6, day) for day in (1, 2, 3)]
