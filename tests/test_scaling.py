@@ -150,3 +150,8 @@ def test_a_forecast_table_stored_by_day_keeps_its_parts(spark, tmp_path):
     by_day.upsert(literal_table(spark, [(*key, 1.0)], schema))
     publishing.forecast_table(spark, str(tmp_path)).upsert(literal_table(spark, [(*key, 2.0)], schema))
     assert rows_of(by_day.read()) == [(*key, 2.0)]
+
+
+def test_hours_are_packed_into_days_after_one_shuffle(spark, data_dir):
+    shuffles = [line for line in plan_of(read_clean_traffic(spark, data_dir)).splitlines() if "Exchange" in line]
+    assert shuffles and not any("sale_hour" in line for line in shuffles)
