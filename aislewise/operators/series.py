@@ -51,7 +51,7 @@ def extend_hourly(
         .repartition(task_count(series.sparkSession), entity)
         .withColumn(day, F.explode(F.sequence(F.lit(first), F.lit(last))))
         .withColumn(hour, F.explode(F.sequence(F.lit(0), F.lit(23))))
-        .join(series.where(F.col(day).between(first, last)), list(keys), "left_anti")
+        .join(series.where(F.col(day).between(first, last)).hint("merge"), list(keys), "left_anti")
         .withColumns({name: F.lit(value) for name, value in {**fill, "is_future": True}.items()})
     )
     return series.withColumn("is_future", F.lit(False)).unionByName(future, allowMissingColumns=True)

@@ -15,6 +15,7 @@ from aislewise.models.small_trees import Sample, grow_trees, unseen_values
 from aislewise.models.tree_levels import Block, Growth, histograms
 from aislewise.models.tree_settings import TreeSettings, candidates
 from aislewise.operators.components import connected_components
+from aislewise.operators.series import extend_hourly
 from aislewise.plans.supply import publishing
 from aislewise.plans.traffic.counts import STORE_HOUR, read_clean_traffic
 from aislewise.plans.traffic.forecast import trading_days
@@ -155,3 +156,8 @@ def test_a_forecast_table_stored_by_day_keeps_its_parts(spark, tmp_path):
 def test_hours_are_packed_into_days_after_one_shuffle(spark, data_dir):
     shuffles = [line for line in plan_of(read_clean_traffic(spark, data_dir)).splitlines() if "Exchange" in line]
     assert shuffles and not any("sale_hour" in line for line in shuffles)
+
+
+def test_extending_a_series_does_not_broadcast_its_hours(spark):
+    extended = extend_hourly(three_days(spark)[0], STORE_HOUR, date(2018, 6, 3), date(2018, 6, 4), {"in_clean": 0})
+    assert "Broadcast" not in plan_of(extended) and extended.count() == 4 + 48
