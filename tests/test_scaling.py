@@ -17,7 +17,7 @@ from aislewise.models.tree_settings import TreeSettings, candidates
 from aislewise.operators.components import connected_components
 from aislewise.operators.series import extend_hourly
 from aislewise.plans.supply import publishing
-from aislewise.plans.traffic.counts import STORE_HOUR, read_clean_traffic
+from aislewise.plans.traffic.counts import STORE_HOUR, daily_traffic, read_clean_traffic
 from aislewise.plans.traffic.forecast import trading_days
 from aislewise.plans.traffic.publish import hourly_forecasts
 from aislewise.plans.traffic.shares import with_shares
@@ -161,3 +161,13 @@ def test_hours_are_packed_into_days_after_one_shuffle(spark, data_dir):
 def test_extending_a_series_does_not_broadcast_its_hours(spark):
     extended = extend_hourly(three_days(spark)[0], STORE_HOUR, date(2018, 6, 3), date(2018, 6, 4), {"in_clean": 0})
     assert "Broadcast" not in plan_of(extended) and extended.count() == 4 + 48
+
+
+def assert_shuffled_before_grouping(frame: DataFrame, key: str) -> None:
+    """The innermost shuffle by a key has a number of partitions that Spark may not lower."""
+    shuffles = [line for line in plan_of(frame).splitlines() if "Exchange hashpartitioning" in line and key in line]
+    assert "REPARTITION_BY_NUM" in shuffles[-1]
+
+
+def test_scan_tasks_hold_no_counter_readings(spark, data_dir):
+    assert_shuffled_before_grouping(daily_traffic(read_table(spark, data_dir, "store_traffic")), "counter_id")
