@@ -16,6 +16,7 @@ from aislewise.models.tree_levels import Block, Growth, histograms
 from aislewise.models.tree_settings import TreeSettings, candidates
 from aislewise.operators.components import connected_components
 from aislewise.operators.series import extend_hourly
+from aislewise.plans import traffic
 from aislewise.plans.supply import publishing
 from aislewise.plans.traffic.counts import STORE_HOUR, daily_traffic, read_clean_traffic
 from aislewise.plans.traffic.forecast import trading_days
@@ -171,3 +172,7 @@ def assert_shuffled_before_grouping(frame: DataFrame, key: str) -> None:
 
 def test_scan_tasks_hold_no_counter_readings(spark, data_dir):
     assert_shuffled_before_grouping(daily_traffic(read_table(spark, data_dir, "store_traffic")), "counter_id")
+
+
+def test_aligning_years_holds_no_readings_in_scan_tasks(spark, data_dir):
+    assert_shuffled_before_grouping(traffic.traffic_year_alignment(spark, data_dir), "counter_id")
