@@ -176,3 +176,7 @@ def test_scan_tasks_hold_no_counter_readings(spark, data_dir):
 
 def test_aligning_years_holds_no_readings_in_scan_tasks(spark, data_dir):
     assert_shuffled_before_grouping(traffic.traffic_year_alignment(spark, data_dir), "counter_id")
+
+
+def test_finding_informative_flags_holds_no_readings_in_scan_tasks(spark, data_dir):
+    assert_shuffled_before_grouping(traffic.store_informative_flags(spark, data_dir), "counter_id")
