@@ -27,6 +27,7 @@ from aislewise.models.linear import MODEL_RECORD, LinearModel
 from aislewise.models.passes import as_matrix, repeated_passes
 from aislewise.models.scaling import Scaling, read_stats, stats_aggregate
 from aislewise.operators.joins import lookup
+from aislewise.operators.partitioning import tasks_for
 from aislewise.operators.scoring import roc_auc
 from aislewise.session import cached, materialize, task_count
 
@@ -143,7 +144,9 @@ def fit_logistic_by(
             groups = materialize(stepped.select("_model", by, "summary", "blocks", "next.*"))
         else:
             warn_unconverged("Newton's method", f"{newton.MAX_PASSES} passes")
-        best = best_choices(with_blocks(groups).mapInArrow(score, f"{SCORES}, _model string"), ["_model"], search)
+        scores = with_blocks(groups).mapInArrow(score, f"{SCORES}, _model string")
+        scored_rows = groups.agg(or_default(F.sum("summary.rows"))).first()[0] * len(search.penalties)
+        best = best_choices(scores, ["_model"], search, tasks_for(training.sparkSession, scored_rows))
         models = groups.join(best, "_model").select(by, per_group(record, MODEL_RECORD, "choice").alias("model"))
         return materialize(models.select(by, "model.*"))
 
@@ -167,10 +170,10 @@ def counted_rows(
     return training.groupBy(*keys, values).agg(counts).select(*keys, F.concat("counts", "values").alias("row"))
 
 
-def best_choices(scores: DataFrame, keys: Sequence[str], search: LogisticSearch) -> DataFrame:
+def best_choices(scores: DataFrame, keys: Sequence[str], search: LogisticSearch, tasks: int | None = None) -> DataFrame:
     """Per group, the position of the penalty whose left-out log-odds are best."""
     if search.criterion == "auc":
-        by_fold = roc_auc(scores, [*keys, "choice", "fold"])
+        by_fold = roc_auc(scores, [*keys, "choice", "fold"], tasks)
         losses = by_fold.groupBy(*keys, "choice").agg((-F.avg(or_default("auc", 0.5))).alias("loss"))
     else:
         score, copies = F.col("score"), F.col("positives") + F.col("negatives")

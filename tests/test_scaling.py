@@ -15,6 +15,7 @@ from aislewise.models.small_trees import Sample, grow_trees, unseen_values
 from aislewise.models.tree_levels import Block, Growth, histograms
 from aislewise.models.tree_settings import TreeSettings, candidates
 from aislewise.operators.components import connected_components
+from aislewise.operators.scoring import roc_auc
 from aislewise.operators.series import extend_hourly
 from aislewise.plans import traffic
 from aislewise.plans.supply import publishing
@@ -25,7 +26,7 @@ from aislewise.plans.traffic.shares import with_shares
 from aislewise.session import materialize
 from aislewise.sources.keyed_table import KeyedTable
 from aislewise.sources.tables import literal_table, read_table
-from tests.comparison import as_pandas, assert_same_rows, rows_of
+from tests.comparison import as_pandas, assert_same_rows, pairwise_auc, rows_of
 
 
 def test_size_estimates_do_not_compound_along_a_chain(spark):
@@ -180,3 +181,9 @@ def test_aligning_years_holds_no_readings_in_scan_tasks(spark, data_dir):
 
 def test_finding_informative_flags_holds_no_readings_in_scan_tasks(spark, data_dir):
     assert_shuffled_before_grouping(traffic.store_informative_flags(spark, data_dir), "counter_id")
+
+
+def test_auc_over_a_given_number_of_tasks_is_exact(spark):
+    rows = spark.range(400).selectExpr("sin(id % 90) score", "double(id % 7 < 3) positives", "1 - positives negatives")
+    data = as_pandas(rows)
+    assert roc_auc(rows, [], tasks=7).first().auc == pytest.approx(pairwise_auc(data.positives, data.score))
