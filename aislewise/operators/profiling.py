@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from aislewise.functions import ColumnOrName
 from aislewise.functions.aggregates import correlation
 from aislewise.functions.tiers import equal_width_bin
+from aislewise.operators.partitioning import spread_by
 from aislewise.operators.quantiles import quantile, ranked_values
 from aislewise.operators.reshape import complete_grid, stack
 
@@ -40,7 +41,8 @@ def column_profile(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 def duplicate_counts(frame: DataFrame, keys: Sequence[str], identity: Sequence[str]) -> DataFrame:
     """Per group: its ``rows``, how many are ``surplus`` copies, and the ``most_copies`` of one identity."""
     return (
-        frame.groupBy(*keys, *identity)
+        spread_by(frame, [*keys, *identity])
+        .groupBy(*keys, *identity)
         .agg(F.count("*").alias("copies"))
         .groupBy(*keys)
         .agg(

@@ -15,6 +15,7 @@ from aislewise.models.small_trees import Sample, grow_trees, unseen_values
 from aislewise.models.tree_levels import Block, Growth, histograms
 from aislewise.models.tree_settings import TreeSettings, candidates
 from aislewise.operators.components import connected_components
+from aislewise.operators.profiling import duplicate_counts
 from aislewise.operators.scoring import roc_auc
 from aislewise.operators.series import extend_hourly
 from aislewise.plans import traffic
@@ -187,3 +188,10 @@ def test_auc_over_a_given_number_of_tasks_is_exact(spark):
     rows = spark.range(400).selectExpr("sin(id % 90) score", "double(id % 7 < 3) positives", "1 - positives negatives")
     data = as_pandas(rows)
     assert roc_auc(rows, [], tasks=7).first().auc == pytest.approx(pairwise_auc(data.positives, data.score))
+
+
+def test_more_ids_are_counted_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("aislewise.operators.partitioning.GROUPS_PER_TASK", 10)
+    counts = duplicate_counts(spark.range(90).selectExpr("id % 2 source", "id % 80 id"), ["source"], ["id"])
+    assert ", 9), REPARTITION_BY_NUM" in plan_of(counts)
+    assert_same_rows(rows_of(counts), [(0, 45, 5, 2), (1, 45, 5, 2)])
