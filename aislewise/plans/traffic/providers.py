@@ -63,7 +63,7 @@ def traffic_hourly_backtest(
     learner: str = "boosting",
 ) -> DataFrame:
     """The provider comparison with the library's own hourly forecast taking part as 'in_house'."""
-    clean = materialize(_read_with_providers(spark, data_dir))
+    clean = _read_with_providers(spark, data_dir, reused=True)
     calendar = read_table(spark, data_dir, "calendar_days")
     daily = materialize(daily_forecasts(clean, calendar, first_day, last_day, calendar_trees(learner)))
     own = hourly_forecasts(clean.drop("comparable_date"), daily, calendar, model_date=first_day)
@@ -71,8 +71,8 @@ def traffic_hourly_backtest(
     return provider_scores(entered, calendar, (*PROVIDERS, "in_house"), first_day, last_day)
 
 
-def _read_with_providers(spark: SparkSession, data_dir: str) -> DataFrame:
+def _read_with_providers(spark: SparkSession, data_dir: str, reused: bool = False) -> DataFrame:
     required = ("store_id", "traffic_date", "sale_hour", "in_count", *PROVIDERS)
     traffic = read_table(spark, data_dir, "store_traffic", required)
     stores, calendar = read_tables(spark, data_dir, "stores", "calendar_days")
-    return clean_traffic(traffic, opening_hours(stores), calendar, also_sum=PROVIDERS)
+    return clean_traffic(traffic, opening_hours(stores), calendar, also_sum=PROVIDERS, reused=reused)
