@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aislewise.plans.traffic.counts import daily_traffic
+from aislewise.session import task_count
 from aislewise.sources.delimited import normalize_names, read_keyed_files
 from aislewise.sources.outputs import Outputs
 from aislewise.sources.tables import read_table
@@ -19,7 +20,9 @@ def export_store_files(outputs: Outputs, daily: DataFrame) -> str:
     """Publish ``store_files``: numbered rows in one file per store, whose id is only in the path."""
     row_number = F.row_number().over(Window.partitionBy("store_id").orderBy("cal_date"))
     columns = [F.col(name).alias(name.upper()) for name in ("cal_date", "in_count", "out_count")]
-    numbered = daily.select("store_id", row_number.alias("ROW_NUMBER"), *columns)
+    # Opening a file costs more than its rows, so Spark must not merge these partitions by their bytes.
+    by_store = daily.repartition(task_count(outputs.spark), "store_id")
+    numbered = by_store.select("store_id", row_number.alias("ROW_NUMBER"), *columns)
     return outputs.write_csv("store_files", numbered, by="store_id")
 
 

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from aislewise.functions.dates import parse_date
 from aislewise.operators.reshape import drop_empty_columns
+from aislewise.session import task_count
+
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def read_delimited(
@@ -23,7 +26,13 @@ def read_delimited(
 def read_keyed_files(spark: SparkSession, folder: str, schema: str, key: str, pattern: str) -> DataFrame:
     """Stack all CSV files under a folder, taking an id from each file's path by a one-group pattern."""
     id_text = F.regexp_extract(F.col("_metadata.file_path"), pattern, 1)
-    rows = read_delimited(spark, folder, schema, check_header=False)
+    # Left alone, Spark starts a task for each subfolder just to list it.
+    before = spark.conf.get(_LISTING_TASKS)
+    spark.conf.set(_LISTING_TASKS, min(int(before), task_count(spark)))
+    try:
+        rows = read_delimited(spark, folder, schema, check_header=False)
+    finally:
+        spark.conf.set(_LISTING_TASKS, before)
     return rows.select(id_text.cast("bigint").alias(key), "*")
 
 
