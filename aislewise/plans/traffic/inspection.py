@@ -21,11 +21,13 @@ def store_informative_flags(spark: SparkSession, data_dir: str) -> DataFrame:
         daily_traffic(read_table(spark, data_dir, "store_traffic"))
         .where("in_count > 0")
         .join(flags, "cal_date")
-        .withColumn("days", group_total(F.lit(1), "store_id"))
-        .select("store_id", "days", F.explode("flags").alias("feature"))
-        .groupBy("store_id", "feature", "days")
+        # Every day also counts under a null feature, so days are counted where they are and never sorted by store.
+        .select("store_id", F.explode(F.array_append("flags", F.lit(None).cast("string"))).alias("feature"))
+        .groupBy("store_id", "feature")
         .agg(F.count("*").alias("flagged_days"))
+        .withColumn("days", group_total(F.when(F.col("feature").isNull(), F.col("flagged_days")), "store_id"))
         .where("flagged_days < days")
+        .select("store_id", "feature", "days", "flagged_days")
     )
 
 
