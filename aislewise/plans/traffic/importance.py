@@ -30,7 +30,8 @@ def calendar_importance(days: DataFrame, calendar: DataFrame, settings: TreeSett
     counts = (
         days.groupBy("cal_date")
         .count()
-        .join(dates, "cal_date")
+        # Spark takes a list for a single value, so it would broadcast the features however many there are.
+        .join(dates.hint("merge"), "cal_date")
         .select("count", F.posexplode("features").alias("position", "value"))
         .groupBy("position")
         .agg(
