@@ -69,3 +69,25 @@ def test_spellings_that_share_a_hash_keep_their_own_dates(spark, monkeypatch):
     expected = counts.dated_rows(readings)
     assert expected.count() == 4
     assert_same_rows(rows_of(counts.distinct_readings(readings).select(expected.columns)), rows_of(expected))
+
+
+def test_the_model_search_reserves_no_memory_page_for_its_features(spark, data_dir):
+    search = forecast.traffic_model_search(spark, data_dir, draws=1)
+    assert max(size for _, size in broadcasts(search)) < SMALL_BROADCAST
+
+
+def test_the_model_search_never_broadcasts_features_that_measure_too_large(spark, data_dir, monkeypatch):
+    expected = rows_of(forecast.traffic_model_search(spark, data_dir, draws=1))
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 100_000)
+    search = forecast.traffic_model_search(spark, data_dir, draws=1)
+    assert not any("cal_date" in columns or "features" in columns for columns, _ in broadcasts(search))
+    assert_same_rows(rows_of(search), expected)
+
+
+@pytest.mark.parametrize("kind", ["date", "timestamp_ntz", "string"])
+def test_a_lookup_of_dates_equals_a_plain_join_whatever_the_type_of_the_facts_key(spark, kind):
+    facts, dates = dated_tables(spark)
+    facts = facts.withColumn("day", F.col("day").cast(kind))
+    joined, plain = joins.lookup(facts, dates, ["day"], "left"), facts.join(dates, "day", "left")
+    assert joined.schema == plain.schema
+    assert_same_rows(rows_of(joined), rows_of(plain))
