Forecast publishing: shuffle by keys that also serve the next step

Symptom: shared_forecast_publish shuffled 407 MB for 85 MB of input.
Evidence: Each grouping scattered what the next one needed together. Dropping copies left 5.6 million partial hourly sums (64 MB), hourly demand was shuffled twice before its profile (61 MB), and upserts by key and then by part (97 MB).
Fix: Drop copies by zone and day, gather demand days once by zone, season and weekday, and merge keys within the shuffle by part. Upserts of revisions, added sums and merges into few stored parts still merge first.
Effect: at 1 GB of input CPU 1320 -> 1430 s, shuffle 4.67 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.85 GB, longest task 29 -> 31 s, peak JVM execution memory of a task 741 -> 369 MB; at 6 GB of input CPU 5479 -> 4350 s, shuffle 28.88 -> 19.89 GB, spill 3.49 -> 0.00 GB, read 5.25 -> 5.07 GB, longest task 44 -> 41 s, peak JVM execution memory of a task 856 -> 638 MB; with hot keys, at 1 GB of input CPU 1206 -> 1258 s, shuffle 4.07 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.81 GB, longest task 25 -> 28 s, peak JVM execution memory of a task 707 -> 336 MB.

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aislewise.functions import ColumnOrName
 from aislewise.session import task_count
 
 GROUPS_PER_TASK = 1_000_000
@@ -21,3 +22,11 @@ def spread_by(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     Left alone, each scan task would hold all its distinct rows in memory, only to merge a few of them.
     """
     return frame.repartition(tasks_for(frame.sparkSession, frame.count()), *keys)
+
+
+def gather_by(frame: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
+    """Shuffle rows once for several steps that group them by these keys or more.
+
+    One task then does the work of two stages, so it gets half as many rows as usual.
+    """
+    return frame.repartition(2 * task_count(frame.sparkSession), *keys)

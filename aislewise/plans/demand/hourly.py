@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from aislewise.functions.dates import month_id
 from aislewise.functions.numeric import finite, settled
 from aislewise.functions.tiers import recode
+from aislewise.operators.partitioning import gather_by
 from aislewise.operators.series import group_total
 from aislewise.plans.marketplace import ZONE_DAY, ZONE_HOUR, daily_totals, live_days
 from aislewise.session import materialize
@@ -14,25 +15,26 @@ from aislewise.sources.tables import read_table
 
 # The months of each season; the shape of a day differs between them.
 SEASON_MONTHS = {1: (6, 7, 8), 2: (9, 10), 3: (11, 12, 1, 2), 4: (3, 4, 5)}
-PROFILE_KEYS = ["zone_id", "season", "weekday", "local_hour"]
+_ALIKE_DAYS = ["zone_id", "season", "weekday"]
+PROFILE_KEYS = [*_ALIKE_DAYS, "local_hour"]
 
 
 def hourly_shares(zone_days: DataFrame) -> DataFrame:
     """Each zone-hour's ``demand``, fulfilled plus lost, with its ``share`` of the ``day_demand``."""
     season = recode(F.month("local_date"), {month: k for k, months in SEASON_MONTHS.items() for month in months})
+    days = live_days(zone_days).withColumns({"season": season, "weekday": F.weekday("local_date")})
+    day = [*_ALIKE_DAYS, "local_date"]
     return (
-        live_days(zone_days)
-        .select(*ZONE_DAY, F.inline("hourly"))
-        .select(*ZONE_HOUR, (F.col("fulfilled") + finite("lost")).alias("demand"))
+        # One shuffle of whole days serves the hourly sums, the day totals and the profile.
+        gather_by(days, _ALIKE_DAYS)
+        .select(*day, F.inline("hourly"))
+        .select(*day, "local_hour", (F.col("fulfilled") + finite("lost")).alias("demand"))
         .dropna()
-        .groupBy(*ZONE_HOUR)
+        .groupBy(*day, "local_hour")
         .agg(F.sum("demand").alias("demand"))
-        # One shuffle by zone serves the day totals, the profile and every ranking after it.
-        .repartition("zone_id")
-        .withColumn("day_demand", group_total("demand", *ZONE_DAY))
+        .withColumn("day_demand", group_total("demand", *day))
         .where("day_demand > 0")
         .withColumn("share", F.col("demand") / F.col("day_demand"))
-        .withColumns({"season": season, "weekday": F.weekday("local_date")})
     )
 
 
